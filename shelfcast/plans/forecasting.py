@@ -95,8 +95,10 @@ def forecast_file_handover(
         store.read(f"forecasts_{name}").select(F.lit(name).alias("file_format"), "*")
         for name in HANDOVER_FORMATS
     )
-    both = from_csv.unionByName(from_json)
-    return require_values(both, (*REPORT_KEY, *FORECAST_FIGURES), "the forecast files")
+    # An empty product code is valid, and in CSV it looks like a missing one.
+    return require_values(from_csv, ("date", *FORECAST_FIGURES), "forecasts_csv").unionByName(
+        require_values(from_json, (*REPORT_KEY, *FORECAST_FIGURES), "forecasts_json")
+    )
 
 
 def forecast_components(

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.scaling import ranked
-from shelfcast.schemas import FORECASTS, POSITIONS, REPORT_KEY
+from shelfcast.schemas import FORECASTS, POSITIONS, SERIES
 from shelfcast.sources.files import csv_header, read_csv_columns, require_values
 from shelfcast.sources.tables import read_table
 
-_DEMAND = (*REPORT_KEY, "forecast_units")
+_DATED_DEMAND = ("date", "forecast_units")
 
 
 def read_positions(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
@@ -27,5 +27,5 @@ def read_forecasts(spark: SparkSession, data_dir: str, csv: str | None = None) -
     """The forecast file. Of a CSV file, only the series, date and point forecast are needed."""
     if csv is None:
         return read_table(spark, data_dir, "planner_forecasts")
-    schema = StructType([FORECASTS[name] for name in _DEMAND])
-    return require_values(read_csv_columns(spark, csv, schema), _DEMAND, csv)
+    schema = StructType([FORECASTS[name] for name in (*SERIES, *_DATED_DEMAND)])
+    return require_values(read_csv_columns(spark, csv, schema), _DATED_DEMAND, csv)
