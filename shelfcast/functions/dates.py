@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD_SHAPES = {
-    "yyyy": r"(?!0000)\d{4}",
-    "MM": r"\d\d",
-    "dd": r"\d\d",
-    "M": r"\d\d?",
-    "d": r"\d\d?",
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "dd": "(?<day>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "d": "(?<day>[0-9]{1,2})",
 }
 
 # Spreadsheet serial numbers count days from this date, up to 9999-12-31.
@@ -18,13 +18,15 @@ _SERIAL_EPOCH = "1899-12-30"
 _SERIALS_OF_YEARS_1_TO_9999 = (-693_593, 2_958_465)
 
 
-def parse_date(text: Column, pattern: str) -> Column:
-    """Read trimmed text as a real day written in a numeric `pattern`; anything else is null.
+def parse_date(cell: Column, pattern: str) -> Column:
+    """Read text, padded or not, as a real day in a numeric `pattern`; anything else is null.
 
-    The digits are counted first, as Spark's parser also takes signed years and extra zeros.
+    The fields are rearranged and cast. Spark's pattern parser is slower, depends on session
+    settings, and also takes signed years and extra zeros.
     """
     shape = re.sub("y+|M+|d+", lambda field: _FIELD_SHAPES[field[0]], re.escape(pattern))
-    return F.try_to_date(F.when(text.rlike(rf"\A{shape}\z"), text), pattern)
+    iso = F.regexp_replace(cell, rf"(?Us)\A(?:\s*{shape}\s*|.*)\z", "${year}-${month}-${day}")
+    return iso.try_cast("date")
 
 
 def date_from_serial(serial: Column) -> Column:

@@ -7,20 +7,23 @@ rules here. For 2.675, stored as 2.67499999..., `round_scaled` gives 2.68 and `r
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NOT_PART_OF_A_DECIMAL = r"[^0-9.eE+-]"
+_BEYOND_PLAIN_DIGITS = r"[^0-9.]"
+_PADDED_DECIMAL = r"(?U)\A\s*([0-9.eE+-]+)\s*\z"
 
 
-def to_number(text: Column) -> Column:
-    """Read trimmed text as a plain or scientific decimal; anything else is null.
+def to_number(cell: Column) -> Column:
+    """Read text, padded or not, as a plain or scientific decimal; anything else is null.
 
     A bare cast would also accept `NaN`, `Infinity`, `7d` and hexadecimal literals.
     """
-    return finite(F.when(~text.rlike(_NOT_PART_OF_A_DECIMAL), text).try_cast("double"))
+    unpadded = F.regexp_extract(cell, _PADDED_DECIMAL, 1)
+    text = F.when(cell.rlike(_BEYOND_PLAIN_DIGITS), unpadded).otherwise(cell)
+    return finite(text.try_cast("double"))
 
 
 def finite(value: Column) -> Column:
-    """The value, or null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """The value, or null in place of NaN and the infinities, which times zero are NaN too."""
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def round_scaled(value: Column, digits: int = 0) -> Column:

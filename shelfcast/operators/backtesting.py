@@ -13,6 +13,7 @@ from shelfcast.operators.forecasting import (
     prepare_history,
     whole_figures,
 )
+from shelfcast.operators.scaling import spread
 from shelfcast.operators.series import demand, holdout_start, whole_series
 from shelfcast.schemas import SERIES
 from shelfcast.settings import ForecastSettings
@@ -78,9 +79,7 @@ def tune_settings(
         *(F.struct(F.lit(f).alias("flexibility"), F.lit(h).alias("harmonics")) for f, h in pairs)
     )
     series = prepare_history(history, settings).where("status = 'ok'")
-    # A fixed task count: by size alone, adaptive execution would merge these costly small rows.
-    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    series = series.select(*SERIES, "last_date", "reports").repartition(tasks, *SERIES)
+    series = spread(series.select(*SERIES, "last_date", "reports"), "sku")
 
     trials = _rolling_origins(series, origins, settings.horizon).select("*", F.inline(candidates))
     trials = trials.withColumn("held", F.when(_is_testable(settings), F.col("held")))

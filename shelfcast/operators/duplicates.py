@@ -6,7 +6,7 @@ aggregate, which folds such a key's copies within each input split before anythi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.feeds import lacks_key
@@ -14,28 +14,37 @@ from shelfcast.schemas import FIGURES, REPORT_KEY, REPORT_VALUES
 
 
 def dedup_first(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    is_valid_key: Column | None = None,
 ) -> DataFrame:
-    """Per key, `values` from the one row that comes first in `order`, and the key's `copies`."""
+    """Per valid key, `values` from the one row that comes first in `order`, and its `copies`.
+
+    Invalid keys are dropped by their count. A plain filter would be pushed down to the scan, where
+    a key that is parsed from text would be parsed a second time.
+    """
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     first = F.min_by(F.struct(*order, *values), position)
-    counted = rows.groupBy(*key).agg(first.alias("first"), F.count("*").alias("copies"))
-    return counted.select(*key, "first.*", "copies")
+    copies = F.count("*") if is_valid_key is None else F.count_if(is_valid_key)
+    counted = rows.groupBy(*key).agg(first.alias("first"), copies.alias("copies"))
+    return counted.where("copies > 0").select(*key, "first.*", "copies")
 
 
 def first_reports(
     rows: DataFrame, order: Sequence[str] = ("row_id",), values: Sequence[str] = REPORT_VALUES
 ) -> DataFrame:
     """The first report of each product, region and date, even if a later one is more complete."""
-    return dedup_first(rows.where(~lacks_key()), REPORT_KEY, order, values)
+    return dedup_first(rows, REPORT_KEY, order, values, is_valid_key=~lacks_key())
 
 
 def conflicting_reports(rows: DataFrame) -> DataFrame:
     """The keys whose copies disagree on a figure, with what keep-first cleaning would retain."""
     versions = (
-        rows.where(~lacks_key())
-        .groupBy(*REPORT_KEY, *FIGURES)
-        .agg(F.count("*").alias("copies"), F.min("row_id").alias("row_id"))
+        rows.groupBy(*REPORT_KEY, *FIGURES)
+        .agg(F.count_if(~lacks_key()).alias("copies"), F.min("row_id").alias("row_id"))
+        .where("copies > 0")
     )
     return (
         versions.groupBy(*REPORT_KEY)

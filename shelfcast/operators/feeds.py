@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import parse_date
 from shelfcast.functions.numbers import to_number
 from shelfcast.functions.text import is_bad_label, is_blank, strip_text
-from shelfcast.schemas import FIGURES, MAPPED_CELLS, require_columns
+from shelfcast.schemas import FIGURES, LABELS, MAPPED_CELLS, require_columns
 from shelfcast.settings import FeedLayout
 
 Feeds = Mapping[FeedLayout, DataFrame]
@@ -20,7 +20,7 @@ ORIGIN = ("row_id", "source_file", "received_at")
 def standardise(raw: DataFrame, layout: FeedLayout, numbers: Sequence[str] = ()) -> DataFrame:
     """One feed as in `union_sources`, along with any of its own further columns of `numbers`."""
     rows = type_cells(_cells(raw, layout, numbers), [layout])
-    return rows.withColumns({name: to_number(strip_text(name)) for name in numbers})
+    return rows.withColumns({name: to_number(F.col(name)) for name in numbers})
 
 
 def union_sources(feeds: Feeds) -> DataFrame:
@@ -37,13 +37,13 @@ def union_sources(feeds: Feeds) -> DataFrame:
 
 def type_cells(cells: DataFrame, layouts: Sequence[FeedLayout]) -> DataFrame:
     """Trim and parse text cells in standard columns. Each row's `region` sets its date pattern."""
-    trimmed = cells.withColumns({name: strip_text(name) for name in MAPPED_CELLS})
-    region, text = F.col("region"), F.col("date")
-    date = F.lit(None)
+    region, date = F.col("region"), F.lit(None)
     for layout in layouts:
-        parsed = parse_date(text, layout.date_pattern)
+        parsed = parse_date(F.col("date"), layout.date_pattern)
         date = F.when(region == layout.region, parsed).otherwise(date)
-    return trimmed.withColumns({"date": date, **{name: to_number(F.col(name)) for name in FIGURES}})
+    texts = {name: strip_text(name) for name in ("sku", *LABELS)}
+    figures = {name: to_number(F.col(name)) for name in FIGURES}
+    return cells.withColumns({"date": date, **texts, **figures})
 
 
 def lacks_key() -> Column:

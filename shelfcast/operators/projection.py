@@ -124,17 +124,29 @@ def rolling_order_schedule(
 
     def add_month(schedule: Column, month: Column) -> Column:
         carried = F.try_element_at(schedule, F.lit(-1))["closing_stock"]
-        opening = F.coalesce(carried, clip_at_zero(F.col("current_inventory")))
+        opening = F.coalesce(carried, "on_hand")
         rest = opening - month["forecast_units"]
-        top_up = whole_lots(policy.target_cover * average - rest, moq)
-        receipt = F.when(rest < policy.safety_cover * average, top_up).otherwise(0)
-        row = F.struct(month["date"], opening, month["forecast_units"], receipt, rest + receipt)
-        return F.concat(schedule, F.array(row).cast(_SCHEDULE))
+        receipt = F.when(rest < F.col("floor"), whole_lots(F.col("goal") - rest, moq)).otherwise(0)
+        row = F.struct(
+            month["date"].alias("month"),
+            opening.alias("opening_stock"),
+            month["forecast_units"].alias("demand"),
+            receipt.alias("receipt_units"),
+            (rest + receipt).alias("closing_stock"),
+        )
+        return F.concat(schedule, F.array(row))
 
     orderable = with_figures(positions).where((average > 0) & (moq > 0))
+    levels = {
+        "on_hand": clip_at_zero(F.col("current_inventory")),
+        "floor": policy.safety_cover * average,
+        "goal": policy.target_cover * average,
+    }
     schedule = F.aggregate("path", F.array().cast(_SCHEDULE), add_month)
-    months = attach_forecast(orderable, forecasts).select(
-        "position_id", *SERIES, "lead_time_weeks", F.inline_outer(schedule)
+    months = (
+        attach_forecast(orderable, forecasts)
+        .withColumns(levels)
+        .select("position_id", *SERIES, "lead_time_weeks", F.inline_outer(schedule))
     )
     ordered_on = shift_days(F.col("month"), F.col("lead_time_weeks") * -7)
     order_date = F.when(F.col("receipt_units") > 0, ordered_on)

@@ -1,4 +1,4 @@
-"""Joins and rankings that keep working when one key holds much of the table."""
+"""Partitioning, joins and rankings that keep all tasks busy, however uneven the data."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import checkpointed
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are small but costly to process, by `key`, over all shuffle tasks.
+
+    Judging by their size alone, adaptive execution would leave them to a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

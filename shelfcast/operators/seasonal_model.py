@@ -18,16 +18,22 @@ import pyarrow as pa
 ESTIMATES = ("trend", "seasonal", "point", "low", "high")
 
 _YEAR = 365.25
+# Where the trend may bend, as shares of the history. The last fifth only sets the final slope.
 _KNOTS = np.linspace(0, 0.8, 7)[1:]
+# Prior deviations of the level, the yearly slope and the first harmonic. Higher harmonics are
+# expected to be much smaller, unless a sharp peak or dip recurs.
 _LEVEL_PRIOR, _SLOPE_PRIOR, _SEASON_PRIOR = 10.0, 0.12, 0.27
-_TYPICAL_NOISE = 0.2
+# How many times more the trend may move in a series that a calm trend fails to follow.
+_FREED_TREND = 10
+# The usual noise as a share of demand, and the number of reports that this guess is worth.
+_TYPICAL_NOISE, _NOISE_PRIOR_REPORTS = 0.2, 3
 _LOWEST_NOISY_LEVEL = 0.1
-_NOISE_PRIOR_ROWS = 3
-_SPIKE_FROM, _SPIKE_CAP = 1.5, 2.5
-_STEPS = 7
+# In standard deviations: where a report starts to lose weight, and where it is an outlier.
+_DOUBT_FROM, _OUTLIER_FROM = 1.5, 2.5
+_SPIKE_SHARE = 0.07
 
 _PADDING = 8
-_DATES_PER_FIT = 16_384
+_DATES_PER_FIT = 8_192
 
 
 def estimate_batch(batch: pa.RecordBatch, interval_width: float) -> pa.ListArray:
@@ -48,7 +54,7 @@ def estimate_batch(batch: pa.RecordBatch, interval_width: float) -> pa.ListArray
         at, known = _grid(starts[rows], lengths[rows], width)
         to, wanted = _grid(target_starts[rows], target_lengths[rows], target_width)
         try:
-            model = _Model(days[at], units[at], known, flexibility[rows], harmonics)
+            model = _Model(days[at], units[at], known, flexibility[rows], harmonics).fit()
             figures[:, to[wanted]] = model.estimate(target_days[to], interval_width)[:, wanted]
         except np.linalg.LinAlgError:
             for alone in rows[:, None] if len(rows) > 1 else ():
@@ -62,77 +68,123 @@ def estimate_batch(batch: pa.RecordBatch, interval_width: float) -> pa.ListArray
                 fill(alike[first : first + step])
 
     fields = [batch["targets"].flatten(), *map(pa.array, figures)]
+    estimates = pa.StructArray.from_arrays(fields, ["date", *ESTIMATES])
     offsets = pa.array(np.r_[0, np.cumsum(target_lengths)], pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["date", *ESTIMATES]))
+    return pa.ListArray.from_arrays(offsets, estimates)
 
 
 class _Model:
-    """The posterior mode of each series, by reweighted Gauss-Newton steps."""
+    """The posterior mode of each series, found by reweighted Gauss-Newton steps."""
 
     def __init__(self, days, units, known, flexibility, harmonics):
-        self.start, self.harmonics = days[:, :1], np.arange(1, harmonics + 1)
-        self.years = (days[:, -1:] - self.start) / _YEAR
-        count = _row_sum(known)
+        self.days, self.known, self.harmonics = days, known, np.arange(1, harmonics + 1)
+        self.years = (days[:, -1:] - days[:, :1]) / _YEAR
         self.varies = (units != units[:, :1]).any(axis=1, keepdims=True)
-        self.mean = np.where(self.varies, _row_sum(units * known) / count, units[:, :1])
-        demand = np.where(self.varies, units / self.mean, 1.0)
+        self.mean = np.where(self.varies, _row_sum(units * known) / _row_sum(known), units[:, :1])
+        self.demand = np.where(self.varies, units / self.mean, 1.0)
 
         ones = np.ones_like(self.years)
-        bend_prior = flexibility * np.sqrt(self.years / len(_KNOTS)) * np.ones_like(_KNOTS)
-        season_prior = ones * np.tile(_SEASON_PRIOR / self.harmonics**2, 2)
-        precision = np.c_[ones * _LEVEL_PRIOR, ones * _SLOPE_PRIOR, bend_prior, season_prior] ** -2.0
-        prior = precision[:, None, :] * np.eye(precision.shape[1])
-
-        terms = self._terms(days)
-        self.weights, self.dispersion = np.zeros_like(precision), ones
-        _, _, fitted, gradient = self._evaluate(terms)
-        for step in range(_STEPS):
-            residual, variance = demand - fitted, self._variance(fitted)
-            surprise = np.abs(residual) / np.sqrt(variance)
-            trust = np.minimum(1, _SPIKE_FROM / surprise) ** (1 if step < 2 else 1.5)
-            weighted = (gradient * (known * trust / variance)[..., None]).swapaxes(1, 2)
-            self.covariance = np.linalg.inv(weighted @ gradient + prior)
-            pull = _times(weighted, residual) - precision * self.weights
-            self.weights = self.weights + _times(self.covariance, pull)
-
-            _, _, fitted, gradient = self._evaluate(terms)
-            spent = _row_sum(1 - self.covariance.diagonal(axis1=1, axis2=2) * precision)
-            spare = np.maximum(count - spent, 0.5)
-            squares = np.minimum((demand - fitted) ** 2 / self._variance(fitted), _SPIKE_CAP**2)
-            measured = np.maximum(self.dispersion * _row_sum(squares * known) / spare, 1e-6)
-            self.dispersion = measured ** (spare / (spare + _NOISE_PRIOR_ROWS))
+        bends = flexibility * np.sqrt(self.years / len(_KNOTS)) * np.ones_like(_KNOTS)
+        self.trend_prior = np.c_[ones * _LEVEL_PRIOR, ones * _SLOPE_PRIOR, bends]
+        self.season_prior = ones * np.tile(_SEASON_PRIOR / self.harmonics**2, 2)
+        self.weights = np.zeros_like(np.c_[self.trend_prior, self.season_prior])
+        self.dispersion = ones
+        self.terms = self._terms(days)
+
+    def fit(self):
+        """Fit a calm trend and a smooth season, then free whichever leaves a pattern behind."""
+        for _ in range(3):
+            self._step(recurring=False)
+        surprise = self._surprise()[0] * self.known
+        recurring = self._recurring_outliers(surprise)
+        self.season_prior[recurring.any(axis=1)] = _SEASON_PRIOR
+        self.trend_prior[self._strays_for_long(surprise), 1:] *= _FREED_TREND
+        for _ in range(4):
+            self._step(recurring)
+        return self
 
     def estimate(self, days, interval_width):
         """The figures named in `ESTIMATES`, stacked. The interval leans upward, as demand does."""
-        trend, season, fitted, gradient = self._evaluate(self._terms(days))
+        terms = self._terms(days)
+        trend, season = self._parts(terms)
+        gradient = self._gradient(terms)
         point = np.maximum(trend, 0) * np.maximum(1 + season, 0)
-        variance = self._variance(fitted) + ((gradient @ self.covariance) * gradient).sum(axis=2)
+        variance = self._noise(point) + ((gradient @ self.covariance) * gradient).sum(axis=2)
         reach = NormalDist().inv_cdf(0.5 + interval_width / 2) * np.sqrt(variance) * self.varies
         lean = np.minimum(reach**2 / (4 * np.maximum(point, _LOWEST_NOISY_LEVEL)), reach / 2)
         low, high = np.maximum(point - reach + lean, 0), point + reach + lean
         mean = self.mean
         return np.stack([trend * mean, season, point * mean, low * mean, high * mean])
 
-    def _terms(self, days):
-        time, years = ((days - self.start) / _YEAR)[..., None], self.years[..., None]
-        trend = [np.ones_like(time), time - years / 2, np.abs(time - years * _KNOTS) / 2]
-        angle = 2 * np.pi / _YEAR * days[..., None] * self.harmonics
-        return np.concatenate(trend, axis=2), np.concatenate([np.cos(angle), np.sin(angle)], axis=2)
-
-    def _evaluate(self, terms):
-        trend_terms, season_terms = terms
-        trend_weights, season_weights = np.hsplit(self.weights, [trend_terms.shape[2]])
-        trend = 1 + _times(trend_terms, trend_weights)
-        season = _times(season_terms, season_weights)
-        slopes = [trend_terms * (1 + season)[..., None], season_terms * trend[..., None]]
-        return trend, season, trend * (1 + season), np.concatenate(slopes, axis=2)
-
-    def _variance(self, fitted):
-        """Counting noise, which rules slow movers, plus noise in proportion to the level."""
+    def _step(self, recurring):
+        precision = np.c_[self.trend_prior, self.season_prior] ** -2.0
+        surprise, deviation = self._surprise()
+        trust = np.where(recurring, 1, np.minimum(1, _DOUBT_FROM / np.abs(surprise)) ** 1.5)
+        gradient = self._gradient(self.terms)
+        weighted = (gradient * (self.known * trust / deviation**2)[..., None]).swapaxes(1, 2)
+        curvature = weighted @ gradient + precision[:, None, :] * np.eye(precision.shape[1])
+        self.covariance = np.linalg.inv(curvature)
+        pull = _times(weighted, surprise * deviation) - precision * self.weights
+        self.weights = self.weights + _times(self.covariance, pull)
+
+        freedom_spent = _row_sum(1 - self.covariance.diagonal(axis1=1, axis2=2) * precision)
+        spare = np.maximum(_row_sum(self.known) - freedom_spent, 0.5)
+        measured = np.maximum(self.dispersion * self._squared_surprise() / spare, 1e-6)
+        self.dispersion = measured ** (spare / (spare + _NOISE_PRIOR_REPORTS))
+
+    def _squared_surprise(self):
+        """Summed with the few worst outliers capped. Frequent ones are lumpy demand, and count."""
+        sizes = np.sort(np.abs(self._surprise()[0]) * self.known, axis=1)
+        spikes = np.ceil(_row_sum(self.known) * _SPIKE_SHARE).astype(int)
+        cap = np.maximum(_OUTLIER_FROM, np.take_along_axis(sizes, -1 - spikes, axis=1))
+        return _row_sum(np.minimum(sizes, cap) ** 2)
+
+    def _strays_for_long(self, surprise):
+        """Whether successive misses are correlated by more than three standard errors."""
+        correlation = _row_sum(surprise[:, 1:] * surprise[:, :-1]) / _row_sum(surprise**2)
+        return (correlation * np.sqrt(_row_sum(self.known)) > 3).ravel()
+
+    def _recurring_outliers(self, surprise):
+        """The outliers whose month of the year mostly strays the same way, and at least twice."""
+        month = self.days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12
+        slot = month + 12 * np.arange(len(month))[:, None]
+
+        def in_same_month(marked):
+            return np.bincount(slot.ravel(), (marked & self.known).ravel())[slot]
+
+        needed = np.maximum(2, in_same_month(True) // 2 + 1)
+        above, below = surprise > _OUTLIER_FROM, surprise < -_OUTLIER_FROM
+        return above & (in_same_month(above) >= needed) | below & (in_same_month(below) >= needed)
+
+    def _surprise(self):
+        """Each report's distance from the fit in standard deviations, and that deviation."""
+        trend, season = self._parts(self.terms)
+        fitted = trend * (1 + season)
+        deviation = np.sqrt(self._noise(fitted))
+        return (self.demand - fitted) / deviation, deviation
+
+    def _noise(self, fitted):
+        """The variance of counting, which rules slow movers, plus one that scales with demand."""
         level = np.maximum(fitted, _LOWEST_NOISY_LEVEL)
         counting = level / np.where(self.varies, self.mean, 1)
         return self.dispersion * (counting + (_TYPICAL_NOISE * level) ** 2)
 
+    def _terms(self, days):
+        time, years = ((days - self.days[:, :1]) / _YEAR)[..., None], self.years[..., None]
+        trend = [np.ones_like(time), time - years / 2, np.abs(time - years * _KNOTS) / 2]
+        distinct_days, places = np.unique(days, return_inverse=True)
+        angle = 2 * np.pi / _YEAR * distinct_days[:, None] * self.harmonics
+        return np.concatenate(trend, axis=2), np.c_[np.cos(angle), np.sin(angle)][places]
+
+    def _parts(self, terms):
+        trend_weights, season_weights = np.hsplit(self.weights, [self.trend_prior.shape[1]])
+        return 1 + _times(terms[0], trend_weights), _times(terms[1], season_weights)
+
+    def _gradient(self, terms):
+        trend, season = self._parts(terms)
+        slopes = [terms[0] * (1 + season)[..., None], terms[1] * trend[..., None]]
+        return np.concatenate(slopes, axis=2)
+
 
 def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All values as doubles (dates as day numbers), and each list's start and length."""

@@ -95,8 +95,8 @@ def seasonal_profile_clusters(history: DataFrame, clusters: int = 6) -> DataFram
             *SERIES, by_month("means[{m}] / level").alias("profile")
         )
     )
-    count = profiles.count()
-    if not count:
+    count, shapes_differ = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
+    if not shapes_differ:
         return profiles.withColumn("cluster", F.lit(0))
 
     # Starts are drawn per partition, so the layout must follow from the data alone.

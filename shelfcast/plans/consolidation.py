@@ -10,10 +10,12 @@ from shelfcast.operators import audit, reports
 from shelfcast.operators.consolidation import clean_products
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import rejected_rows, union_sources
+from shelfcast.operators.portable_views import planning_views
 from shelfcast.operators.reports import FACT_TABLE
 from shelfcast.operators.series import slice_rows
 from shelfcast.schemas import FACT
 from shelfcast.settings import FEEDS, RISK_LABELS
+from shelfcast.sources.catalog import save_table
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_feeds
 
@@ -38,17 +40,24 @@ REVENUE_AT_RISK_BY_CATEGORY = """
 
 
 def consolidate_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalog_database: str | None = None,
 ) -> DataFrame:
     """Turn the regional feeds into one clean fact table with dollar values, metrics and risk.
 
     Stores `sales_planning`, a `quarantine` of rows without product or date and an `audit` of what
-    was cleaned, and defines the planning views. Returns the stored table.
+    was cleaned, and returns the stored table. It and the planning views are named in this session
+    and, given a `catalog_database`, for everyone who shares the catalog.
     """
     store = Store.for_job(spark, "consolidate_sales", output_dir)
     rows = union_sources(read_feeds(spark, data_dir))
     store_fact(store, first_reports(rows), rejected_rows(rows))
     store.commit()
+    if catalog_database:
+        views = planning_views(f"{catalog_database}.{FACT_TABLE}", quote="`")
+        save_table(store, FACT_TABLE, catalog_database, views)
     fact = store.read(FACT_TABLE)
     reports.register_views(fact)
     return fact

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.schemas import TEXT, conform, require_columns, schema_of
 
+FILE_FORMATS = ("parquet", "csv", "json")
+
 # RFC 4180 quoting. Spark's own default escapes with backslashes, which spreadsheets misread.
 _CSV = {"header": True, "quote": '"', "escape": '"'}
 

@@ -12,6 +12,7 @@ second writer's commit fails.
 
 import bisect
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -30,6 +31,7 @@ from shelfcast.sources.filesystem import FileSystem
 MAX_CHANGES = 24
 
 _CHANGE, _KEPT = "_change", "_kept"
+_DATA_FOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
 
 
 class Store:
@@ -132,7 +134,9 @@ class Store:
             f"{self.root}/{name}/{folder}"
             for name, table in self._tables.items()
             for folder in self._files.names_in(f"{self.root}/{name}")
-            if folder not in table["folders"] and int(folder.split("-")[0]) <= self.version
+            if (ours := _DATA_FOLDER.fullmatch(folder))
+            and int(ours["version"]) <= self.version
+            and folder not in table["folders"]
         ]
 
     def _add_change(self, name: str, rows: DataFrame, key: list[str], keep: Column) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfcast.functions.dates import date_from_serial
 from shelfcast.functions.numbers import to_number
 from shelfcast.operators.feeds import type_cells
-from shelfcast.operators.scaling import ranked
+from shelfcast.operators.scaling import ranked, spread
 from shelfcast.schemas import BOOLEAN, INT, LONG, MAPPED_CELLS, TEXT, WORKBOOKS, schema_of
 from shelfcast.settings import FEEDS, FeedLayout
 from shelfcast.sources import xlsx
@@ -103,9 +103,8 @@ def unpack(
                     records = []
         yield pa.RecordBatch.from_struct_array(pa.array(records, record_type))
 
-    # Unpacking costs far more per byte than a shuffle, so the files are evened out first.
-    spread = workbooks.select(WORKBOOKS.names).repartition("file_id")
-    return spread.mapInArrow(unpack_batches, _UNPACKED)
+    files = spread(workbooks.select(WORKBOOKS.names), "file_id")
+    return files.mapInArrow(unpack_batches, _UNPACKED)
 
 
 def verdicts(unpacked: DataFrame) -> DataFrame:
