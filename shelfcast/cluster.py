@@ -1,15 +1,20 @@
-"""What jobs need from the cluster: a shared folder, checkpoints and side-by-side actions."""
+"""What jobs need from the cluster: a shared folder, reuse of results and safe broadcasts."""
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -42,6 +47,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors within a block. Lost parts are computed again from the input."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure a table of keys now, and mark it for broadcast only if it is under the limit.
+
+    Adaptive execution finds that out too, but only once the other side has been shuffled.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    (size,) = keys.agg(F.sum(row_bytes)).first()
+    return F.broadcast(keys) if (size or 0) <= BROADCAST_LIMIT_BYTES else keys
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that each fills the others' idle cores."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -60,12 +60,38 @@ def forecast_accuracy(archive: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def biased_series(
+    archive: DataFrame, history: DataFrame, limit: float = 4.0, min_months: int = 6
+) -> DataFrame:
+    """The series whose standing forecasts keep missing to one side.
+
+    The tracking signal is the summed error in units of the mean absolute error. Misses that cancel
+    keep it near zero, and it equals the number of months if all lean the same way.
+    """
+    error = F.col("forecast_units") - F.col("actual_units")
+    signal = F.col("tracking_signal")
+    return (
+        standing_forecasts(archive)
+        .join(monthly_actuals(history), list(SERIES_MONTH))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("months"),
+            F.sum(error).alias("total_error"),
+            F.avg(F.abs(error)).alias("mean_abs_error"),
+        )
+        .withColumn("tracking_signal", F.try_divide("total_error", "mean_abs_error"))
+        .where((F.col("months") >= min_months) & (F.abs(signal) > limit))
+        .withColumn("direction", F.when(signal > 0, "too high").otherwise("too low"))
+    )
+
+
 def forecast_revisions(archive: DataFrame) -> DataFrame:
     """How each run changed a month's forecast from the last run that included that month."""
     run_order = Window.partitionBy(*REPORT_KEY).orderBy("run_date")
     previous = F.lag(F.struct("run_date", *FORECAST_FIGURES)).over(run_order)
     units, before = F.col("forecast_units"), F.col("previous")
     change = units - before["forecast_units"]
+    low, high = before["forecast_low"], before["forecast_high"]
     return (
         archive.withColumn("previous", previous)
         .where(before.isNotNull())
@@ -77,7 +103,7 @@ def forecast_revisions(archive: DataFrame) -> DataFrame:
             units,
             change.alias("change_units"),
             (F.try_divide(change, before["forecast_units"]) * 100).alias("change_pct"),
-            (~units.between(before["forecast_low"], before["forecast_high"])).alias("left_interval"),
+            (~units.between(low, high)).alias("left_interval"),
         )
     )
 
@@ -131,7 +157,8 @@ def demand_outlook(archive: DataFrame, history: DataFrame) -> DataFrame:
     ).where(is_report | F.expr("run_date = newest_run AND month > last.date"))
 
     sums = [sum_or_zero(units).alias(units) for units in ("actual_units", "forecast_units")]
-    series_months = placed.groupBy(*SERIES_MONTH, F.col("last.category").alias("category")).agg(*sums)
+    category = F.col("last.category").alias("category")
+    series_months = placed.groupBy(*SERIES_MONTH, category).agg(*sums)
     groups = ("month", "region", "category")
     finest = series_months.groupBy(*groups).agg(*sums, F.count("*").alias("series_count"))
     level = F.when(F.grouping("region") == 1, "total").when(F.grouping("category") == 1, "region")

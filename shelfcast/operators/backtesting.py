@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_number, month_start
+from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.forecasting import (
     MIN_KNOWN_ROWS,
     estimate,
@@ -49,7 +50,7 @@ def backtest(history: DataFrame, settings: ForecastSettings = ForecastSettings()
 
 
 def backtest_summary(tested: DataFrame) -> DataFrame:
-    """One row: the total absolute error of the model and of last year, and the interval hit rate."""
+    """One row: the total absolute errors of model and last year, and the interval hit rate."""
     return tested.selectExpr(
         "count(*) AS actuals",
         "sum(abs(forecast_units - actual_units)) AS model_error",
@@ -64,45 +65,60 @@ def tune_settings(
     flexibilities: Sequence[float] = FLEXIBILITIES,
     harmonics: Sequence[int] = HARMONICS,
     origins: int = 3,
-    min_gain: float = 0.10,
+    min_gain: float = 0.2,
 ) -> DataFrame:
     """Choose each forecastable series' `flexibility` and `harmonics` by rolling-origin trials.
 
-    The last `origins` horizons of a series are forecast in turn from what came before them, under
-    every pair of candidates. The best of many noisy scores flatters itself, so a series leaves
-    `settings` only for a pair that cuts its mean absolute error by the share `min_gain`. A series
-    too short for any trial keeps `settings` and has null errors.
+    The `best_` columns show the pair of candidates with the least mean absolute error. The best of
+    many noisy scores flatters itself, so it is chosen over `settings` only if it cuts the error by
+    the share `min_gain`. A series too short for any trial keeps `settings` and has null errors.
     """
     default = (float(settings.flexibility), settings.harmonics)
     pairs = dict.fromkeys([default, *itertools.product(map(float, flexibilities), harmonics)])
+    scores = _score_candidates(history, list(pairs), origins, settings)
+
+    error = F.col("mean_abs_error")
+    is_default = (F.col("flexibility") == default[0]) & (F.col("harmonics") == default[1])
+    merit = F.struct(error.isNull(), error, ~is_default, "harmonics", "flexibility")
+    series = scores.groupBy(*SERIES).agg(
+        F.max("origins").alias("origins"),
+        F.max("tested_rows").alias("tested_rows"),
+        F.max(F.when(is_default, error)).alias("default_mean_abs_error"),
+        *(F.min(merit)[name].alias(f"best_{name}") for name in (*MODEL_SETTINGS, "mean_abs_error")),
+    )
+    is_clear = F.col("best_mean_abs_error") < F.col("default_mean_abs_error") * (1 - min_gain)
+    chosen = (
+        F.when(is_clear, F.col(f"best_{name}")).otherwise(usual).alias(name)
+        for name, usual in zip(MODEL_SETTINGS, default, strict=True)
+    )
+    return series.select(*SERIES, *chosen, *series.columns[len(SERIES) :])
+
+
+def _score_candidates(
+    history: DataFrame, pairs: list[tuple[float, int]], origins: int, settings: ForecastSettings
+) -> DataFrame:
+    """Forecast each series' last horizons in turn from what came before, under every pair."""
     candidates = F.array(
         *(F.struct(F.lit(f).alias("flexibility"), F.lit(h).alias("harmonics")) for f, h in pairs)
     )
     series = prepare_history(history, settings).where("status = 'ok'")
-    series = spread(series.select(*SERIES, "last_date", "reports"), "sku")
-
-    trials = _rolling_origins(series, origins, settings.horizon).select("*", F.inline(candidates))
-    trials = trials.withColumn("held", F.when(_is_testable(settings), F.col("held")))
+    series = spread(series.select(*SERIES, "last_date", "reports"), *SERIES)
+    trials = (
+        _rolling_origins(series, origins, settings.horizon)
+        .withColumn("held", F.when(_is_testable(settings), F.col("held")))
+        .select("*", F.inline(candidates))
+    )
     misses = F.zip_with("held", "estimates", lambda held, at: F.abs(held["units"] - at["point"]))
     scored = _estimate_held_out(trials, settings).withColumn("misses", misses)
+    trial_error = F.aggregate("misses", F.lit(0.0), lambda total, miss: total + miss)
     # Summed as decimals, so that the choice cannot depend on the order in which trials finish.
-    error = F.aggregate("misses", F.lit(0.0), lambda total, miss: total + miss)
-    scores = scored.groupBy(*SERIES, "flexibility", "harmonics").agg(
+    error = F.sum(trial_error.try_cast("decimal(28,6)")).cast("double")
+    tested_rows = sum_or_zero(F.array_size("misses"))
+    return scored.groupBy(*SERIES, *MODEL_SETTINGS).agg(
         F.count("misses").alias("origins"),
-        F.coalesce(F.sum(F.array_size("misses")), F.lit(0)).alias("tested_rows"),
-        F.sum(error.try_cast("decimal(28,6)")).cast("double").alias("error"),
-    )
-
-    mean_error = F.try_divide("error", "tested_rows").alias("mean_abs_error")
-    is_default = (F.col("flexibility") == default[0]) & (F.col("harmonics") == default[1])
-    to_beat = F.when(is_default, mean_error * (1 - min_gain)).otherwise(mean_error)
-    merit = F.struct(F.isnull(to_beat), to_beat, ~is_default, "harmonics", "flexibility")
-    choice = F.struct("flexibility", "harmonics", "origins", "tested_rows", mean_error)
-    chosen = scores.groupBy(*SERIES).agg(
-        F.min_by(choice, merit).alias("choice"),
-        F.max(F.when(is_default, mean_error)).alias("default_mean_abs_error"),
+        tested_rows.alias("tested_rows"),
+        F.try_divide(error, tested_rows).alias("mean_abs_error"),
     )
-    return chosen.select(*SERIES, "choice.*", "default_mean_abs_error")
 
 
 def _rolling_origins(series: DataFrame, origins: int, horizon: int) -> DataFrame:

@@ -1,14 +1,15 @@
-"""Periods that were reported more than once.
+"""Periods that were reported more than once, and products that have more than one spelling.
 
-A catch-all product code can hold a large share of a feed. Everything here is therefore an
+A catch-all product code can hold a large share of a feed. Everything here therefore starts with an
 aggregate, which folds such a key's copies within each input split before anything is shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.text import is_blank
 from shelfcast.operators.feeds import lacks_key
 from shelfcast.schemas import FIGURES, REPORT_KEY, REPORT_VALUES
 
@@ -58,3 +59,21 @@ def conflicting_reports(rows: DataFrame) -> DataFrame:
         )
         .where("versions > 1")
     )
+
+
+def spelling_variants(rows: DataFrame) -> DataFrame:
+    """The product codes that differ only in case from a more often used code.
+
+    Consolidation keeps them apart, so each takes periods away from the usual code's series.
+    """
+    codes = (
+        rows.where(~is_blank(F.col("sku")))
+        .groupBy("sku")
+        .agg(F.count("*").alias("feed_rows"), F.min("source_file").alias("example_file"))
+    )
+    most_used = Window.partitionBy(F.lower("sku")).orderBy(F.desc("feed_rows"), "sku")
+    return codes.select(
+        "*",
+        F.first("sku").over(most_used).alias("usual_sku"),
+        F.first("feed_rows").over(most_used).alias("usual_feed_rows"),
+    ).where("sku != usual_sku")

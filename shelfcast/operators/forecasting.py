@@ -29,12 +29,16 @@ _ESTIMATES = ArrayType(schema_of(date=DATE, **dict.fromkeys(seasonal_model.ESTIM
 _LARGEST_FORECAST = 2.0**62
 
 
-def forecast_demand(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def forecast_demand(
+    history: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """A point forecast and an interval for each series and each of its next month starts."""
     return finalise_forecast(fit_forecast(prepare_history(history, settings), settings))
 
 
-def prepare_history(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def prepare_history(
+    history: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """One row per series: its labels, its `reports` in date order and whether it can be fitted.
 
     The labels are the series' smallest pair, so a renamed product is not forecast twice.
@@ -126,7 +130,8 @@ def whole_figures() -> list[Column]:
 def finalise_forecast(fitted: DataFrame, keep_unfitted: bool = False) -> DataFrame:
     """One row per series and forecast month. Unfitted series can be kept as a row without date."""
     months = F.inline_outer("estimates") if keep_unfitted else F.inline("estimates")
-    return fitted.select(*SERIES, *LABELS, months).select(*SERIES, *LABELS, "date", *whole_figures())
+    estimates = fitted.select(*SERIES, *LABELS, months)
+    return estimates.select(*SERIES, *LABELS, "date", *whole_figures())
 
 
 def actuals(series: DataFrame) -> DataFrame:
@@ -136,7 +141,9 @@ def actuals(series: DataFrame) -> DataFrame:
     return reports.select(*SERIES, *LABELS, "date", units.alias("actual_units"))
 
 
-def forecast_status(series: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def forecast_status(
+    series: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """For prepared or fitted series: the months that get a forecast, or the reason for none."""
     last_month = F.when(F.col("status") == "ok", month_start("last_date"))
     return series.select(

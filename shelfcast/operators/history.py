@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_number, month_start
 from shelfcast.functions.money import in_usd, money_sum, to_cents, to_dollars
+from shelfcast.functions.numbers import clip_at_zero
 from shelfcast.operators.metrics import stock_cover
 from shelfcast.operators.scaling import ranked
 from shelfcast.operators.series import demand, in_date_order, latest_date, whole_series
 from shelfcast.schemas import REPORT_KEY, SERIES
-from shelfcast.settings import FEEDS
+from shelfcast.settings import FEEDS, Policy
 
 FEED_REGIONS = tuple(layout.region for layout in FEEDS)
 
@@ -81,6 +82,33 @@ def sku_region_comparison(history: DataFrame, regions: Sequence[str] = FEED_REGI
     return years.withColumn("price_ratio", ratio)
 
 
+def inventory_turnover(history: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Per region, category and year: the cost of what was sold over the cost of the stock held.
+
+    A series holds its mean reported stock for the months in which it reports, so neither a part
+    year nor four-weekly reports distort `turns_per_year`. Only complete, priced reports count.
+    """
+    unit_cost = in_usd("local_price") * policy.cost_ratio
+    groups = ("region", "category", "year")
+    series = (
+        history.withColumns({"unit_cost": unit_cost, "year": F.year("date")})
+        .where("unit_cost > 0 AND units_sold IS NOT NULL AND current_inventory IS NOT NULL")
+        .groupBy(*groups, "sku")
+        .agg(
+            F.sum(demand() * F.col("unit_cost")).alias("sold"),
+            F.avg(clip_at_zero(F.col("current_inventory")) * F.col("unit_cost")).alias("held"),
+            F.expr("bit_count(bit_or(shiftleft(1, month(date))))").alias("months"),
+        )
+    )
+    stock_years = F.sum(F.col("held") * F.col("months") / 12)
+    return series.groupBy(*groups).agg(
+        F.count("*").alias("skus"),
+        F.sum("sold").alias("cost_of_sales_usd"),
+        stock_years.alias("mean_stock_usd"),
+        F.try_divide(F.sum("sold"), stock_years).alias("turns_per_year"),
+    )
+
+
 def risk_transitions(history: DataFrame) -> DataFrame:
     """How often a series' risk band leads to each band at its next report, by region and year."""
     moves = stock_cover(history).select(

@@ -25,7 +25,9 @@ def planning_metrics(
     risk_labels: Sequence[str] = RISK_LABELS,
 ) -> DataFrame:
     """Add every metric. Row-wise ones come last, so that they are not carried through a shuffle."""
-    windowed = reports.withColumns({"rolling_3m_avg": rolling_mean(), "_year_ago": units_before(12)})
+    windowed = reports.withColumns(
+        {"rolling_3m_avg": rolling_mean(), "_year_ago": units_before(12)}
+    )
     growth = yoy_growth(F.col("units_sold"), F.col("_year_ago"))
     dated = windowed.withColumns({"yoy_growth_pct": growth, **calendar_parts(F.col("date"))})
     return with_cover(convert_currency(dated.drop("_year_ago"), rates), risk_labels)

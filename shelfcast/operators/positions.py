@@ -27,7 +27,9 @@ def inventory_position(fact: DataFrame, averages: DataFrame) -> DataFrame:
     return positions.withColumn("risk_level", risk_band(F.col("coverage_months")))
 
 
-def attach_lead_time(rows: DataFrame, lead_times: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def attach_lead_time(
+    rows: DataFrame, lead_times: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
     """Add `lead_time_weeks` by exact category, or the policy's default."""
     return rows.join(lead_times, "category", "left").fillna(
         {"lead_time_weeks": policy.default_lead_weeks}
@@ -58,7 +60,8 @@ def attach_forecast(
     """
     dated = _keyed(forecasts).groupBy(*REPORT_KEY).agg(*(F.sum(f).alias(f) for f in figures))
     so_far = in_date_order().rowsBetween(Window.unboundedPreceding, 0)
-    running = dated.withColumn("to_date", F.struct(*(F.sum(f).over(so_far).alias(f) for f in figures)))
+    to_date = F.struct(*(F.sum(figure).over(so_far).alias(figure) for figure in figures))
+    running = dated.withColumn("to_date", to_date)
     path = F.sort_array(F.collect_list(F.struct("date", *figures, "to_date")))
     return look_up(positions, running.groupBy(*SERIES).agg(path.alias("path")), SERIES, how)
 

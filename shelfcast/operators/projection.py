@@ -92,7 +92,9 @@ def stockout_scenarios(
     )
 
 
-def excess_stock(positions: DataFrame, forecasts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def excess_stock(
+    positions: DataFrame, forecasts: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
     """The positions that still exceed the target cover by a unit when their forecast ends."""
     total, excess = F.col("forecast_total"), F.col("excess_units")
     wanted = policy.target_cover * clip_at_zero(F.col("forecast_monthly_avg"))

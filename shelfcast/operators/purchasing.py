@@ -72,6 +72,29 @@ def fund_by_priority(plan: DataFrame, budget_share: float = 0.5) -> DataFrame:
     )
 
 
+def combined_orders(decided: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """One supplier order per product and month from the regions' needed orders.
+
+    Each region alone rounds up to whole lots. Adding their requirements first, in whole units,
+    rounds only once, and `saved_units` is the stock that this avoids buying.
+    """
+    stock, average = F.col("current_inventory"), F.col("forecast_monthly_avg")
+    requirement = net_requirement(stock, average, F.col("lead_time_weeks"), policy.target_cover)
+    month = month_start(F.greatest("order_date", F.lit(policy.as_of)))
+    together = order_quantity(F.col("required_units"), F.col("moq"), F.lit(True))
+    return (
+        decided.where("order_needed")
+        .groupBy("sku", month.alias("month"), "moq")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(F.ceil(requirement)).alias("required_units"),
+            F.sum("order_qty").alias("separate_units"),
+        )
+        .withColumn("combined_units", together)
+        .withColumn("saved_units", F.col("separate_units") - F.col("combined_units"))
+    )
+
+
 def policy_scenarios(
     positions: DataFrame,
     forecasts: DataFrame,
@@ -90,7 +113,8 @@ def policy_scenarios(
         for target, safety, delay in dict.fromkeys(itertools.product(targets, safeties, delays))
     )
     scenarios = f"inline(array({mixes})) AS ({', '.join(scenario)})"
-    stock, average, target = map(F.col, ("current_inventory", "forecast_monthly_avg", "target_cover"))
+    stock, average = F.col("current_inventory"), F.col("forecast_monthly_avg")
+    target = F.col("target_cover")
     at_end = stock_left(stock, F.col("forecast_total"))
     needed = reorder_decision(is_below_safety(at_end, average, F.col("safety_cover")), target)
     lead_weeks = F.col("lead_time_weeks") + F.col("delay_weeks")
@@ -141,7 +165,8 @@ def affordable_target_cover(
     )
     steps = F.sequence(floor, F.least(floor + gap - 1, F.lit(top)))
     fine = _price_steps(look_up(buyable, gaps, ["region"]), steps, gaps.columns, policy)
-    outcome = F.struct((step / 100).alias("target_cover"), "cost_usd", "total_units", "orders_placed")
+    target = (step / 100).alias("target_cover")
+    outcome = F.struct(target, "cost_usd", "total_units", "orders_placed")
     return (
         fine.where(affordable | (step == floor))
         .groupBy("region", "budget_usd")
@@ -154,7 +179,8 @@ def _price_steps(
     positions: DataFrame, steps: Column, groups: Sequence[str], policy: Policy
 ) -> DataFrame:
     """Each group's orders at each target `step`, totalled within the task that reads them."""
-    stock, average, weeks = map(F.col, ("current_inventory", "forecast_monthly_avg", "lead_time_weeks"))
+    stock, average = F.col("current_inventory"), F.col("forecast_monthly_avg")
+    weeks = F.col("lead_time_weeks")
     requirement = net_requirement(stock, average, weeks, F.col("step") / 100)
     units = F.col("units")
     return (

@@ -5,15 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpointed
+from shelfcast.cluster import broadcast_if_small, checkpointed
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are small but costly to process, by `key`, over all shuffle tasks.
 
-    Judging by their size alone, adaptive execution would leave them to a few tasks.
+    Judging by their size alone, adaptive execution would leave them to a few tasks. The key is
+    hashed so that Spark cannot mistake an earlier, coalesced shuffle for this one.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, F.xxhash64(*key))
+
+
+def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch. A small batch costs only a scan."""
+    return table.join(broadcast_if_small(batch.select(*key).distinct()), list(key), "left_semi")
 
 
 def look_up(
@@ -43,22 +50,22 @@ def ranked(
     and shifted by the blocks before it. Only one summary row per block meets in a single task.
     Blocks are cut by sampling, so they are checkpointed: a retried task must see the same ones.
     """
-    amounts = rows.withColumn("_amount", F.lit(0) if amount is None else amount)
-    blocks = checkpointed(
-        amounts.repartitionByRange(*groups, *order).withColumn("_block", F.spark_partition_id())
+    tagged = rows.withColumns(
+        {"_group": F.struct(F.lit(0), *groups), "_amount": F.lit(0) if amount is None else amount}
     )
-    block_key = ["_block", *groups]
-    sizes = blocks.groupBy(*block_key).agg(F.count("*").alias("n"), F.sum("_amount").alias("sum"))
-    group = Window.partitionBy(*groups)
-    so_far = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    block = F.struct(F.spark_partition_id().alias("number"), "_group")
+    blocks = checkpointed(tagged.repartitionByRange(*groups, *order).withColumn("_block", block))
+    sizes = blocks.groupBy("_block").agg(F.count("*").alias("n"), F.sum("_amount").alias("sum"))
+    group = Window.partitionBy("_block._group")
+    so_far = group.orderBy("_block.number")
     offsets = sizes.select(
-        F.struct(*block_key).alias("_key"),
+        "_block",
         (F.sum("n").over(so_far) - F.col("n")).alias("_rows_before"),
         (F.sum("sum").over(so_far) - F.col("sum")).alias("_amount_before"),
         F.sum("sum").over(group).alias("total_amount"),
     )
-    in_block = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = blocks.withColumn("_key", F.struct(*block_key)).join(offsets, "_key")
+    in_block = Window.partitionBy("_block").orderBy(*order)
+    placed = blocks.join(offsets, "_block")
     totals = placed.select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(in_block)).alias("rank"),

@@ -13,12 +13,9 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import clip_at_zero
 from shelfcast.schemas import LABELS, SERIES
 
-# Region leads, so that rows leave a window already sorted for a write partitioned by region.
-WINDOW_KEY = ("region", "sku")
-
 
 def whole_series() -> WindowSpec:
-    return Window.partitionBy(*WINDOW_KEY)
+    return Window.partitionBy(*SERIES)
 
 
 def in_date_order() -> WindowSpec:

@@ -65,10 +65,14 @@ def forecast_new_products(
     is_new = (F.col("history_rows") < settings.min_rows) & (F.array_max("reports") > 0)
     level = sum_of_months("units[{m}]") / sum_of_months("reports[{m}] * season[{m}]")
     months = look_up(series.where(is_new), _borrowed_seasons(series, settings), GROUP).select(
-        "*", level.alias("level"), F.explode(months_after("last_date", settings.horizon)).alias("date")
+        "*",
+        level.alias("level"),
+        F.explode(months_after("last_date", settings.horizon)).alias("date"),
     )
     forecast = F.col("level") * F.element_at("season", F.month("date"))
-    return months.select(*SERIES, "date", "category", "history_rows", forecast.alias("forecast_units"))
+    return months.select(
+        *SERIES, "date", "category", "history_rows", forecast.alias("forecast_units")
+    )
 
 
 def _borrowed_seasons(series: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -98,6 +102,7 @@ def _borrowed_seasons(series: DataFrame, settings: ForecastSettings) -> DataFram
         peers = Window.partitionBy("month", *scope)
         evidence = F.sum("weighted").over(peers) + factor * _WIDER_GROUP_WEIGHT
         factor = evidence / (F.sum("weight").over(peers) + _WIDER_GROUP_WEIGHT)
-    monthly = groups.repartition("month").withColumn("factor", F.greatest(factor, F.lit(_LOWEST_FACTOR)))
+    factor = F.greatest(factor, F.lit(_LOWEST_FACTOR))
+    monthly = groups.repartition("month").withColumn("factor", factor)
     season = F.sort_array(F.collect_list(F.struct("month", "factor")))["factor"]
     return monthly.groupBy(*GROUP).agg(season.alias("season"))

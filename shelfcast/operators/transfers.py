@@ -17,7 +17,8 @@ def regional_transfers(positions: DataFrame, policy: Policy = Policy()) -> DataF
     """
     stock, average = F.col("current_inventory"), F.col("forecast_monthly_avg")
     sound = positions.dropna(subset=list(SERIES)).where((stock >= 0) & (average >= 0))
-    listed = dedup_first(sound, SERIES, ["position_id"], ["current_inventory", "forecast_monthly_avg"])
+    figures = ["current_inventory", "forecast_monthly_avg"]
+    listed = dedup_first(sound, SERIES, ["position_id"], figures)
     spare = F.floor(stock - policy.target_cover * average)
     need = F.ceil(policy.safety_cover * average - stock)
     parties = listed.select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import sum_or_zero
+from shelfcast.operators.scaling import matching
 from shelfcast.schemas import REPORT_KEY, REPORT_VALUES, SERIES
 
 # Of two versions of a row, the later arrival wins, and then the higher id.
@@ -57,8 +58,8 @@ def apply_updates(merged: DataFrame, updates: DataFrame) -> DataFrame:
 
 def updated_series(history: DataFrame, updates: DataFrame) -> DataFrame:
     """The whole merged history of just the series that have an update, partitioned by series."""
-    touched = updates.where(is_valid_update()).select(*SERIES).distinct()
-    own_rows = as_mergeable(history.join(touched, list(SERIES), "left_semi")).drop("origin")
+    touched = matching(history, updates.where(is_valid_update()), SERIES)
+    own_rows = as_mergeable(touched).drop("origin")
     return winning_updates(own_rows.unionByName(winning_updates(updates)).repartition(*SERIES))
 
 
@@ -73,7 +74,7 @@ def superseding_updates(winners: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def restatement_impact(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each region and month that updates touch: what they change, and units before and after."""
+    """Per region and month that updates touch: what they change, and the units before and after."""
     both = _as_version(as_mergeable(history), "old").join(
         _as_version(winning_updates(updates), "new"), list(REPORT_KEY), "full"
     )

@@ -12,7 +12,7 @@ from shelfcast.sources.tables import read_demand, read_history, read_table
 def inventory_position(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the planner's stock list, as CSV, from each series' latest report and newest forecast."""
+    """Build the planner's CSV stock list from each series' latest report and newest forecast."""
     store = Store.for_job(spark, "inventory_position", output_dir)
     history = metrics.convert_currency(read_history(spark, data_dir))
     averages = archive.latest_run_average(_archive(spark, data_dir))
@@ -27,6 +27,11 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.forecast_accuracy(_archive(spark, data_dir), read_demand(spark, data_dir))
 
 
+def forecast_bias_alerts(spark: SparkSession, data_dir: str, limit: float = 4.0) -> DataFrame:
+    """List the series that past runs kept forecasting too high or too low."""
+    return archive.biased_series(_archive(spark, data_dir), read_demand(spark, data_dir), limit)
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the forecast for a month changed from one run to the next."""
     return archive.forecast_revisions(_archive(spark, data_dir))

@@ -24,7 +24,9 @@ _PAIRS = f"""{MONTHLY_ACTUALS},
 
 INVENTORY_POSITION = f"""
     WITH {LATEST_REPORTS}, {_NEWEST_RUNS},
-    averages AS (SELECT sku, region, sum(forecast_units) / count(*) AS mean FROM newest GROUP BY ALL)
+    averages AS (
+        SELECT sku, region, sum(forecast_units) / count(*) AS mean FROM newest GROUP BY ALL
+    )
     SELECT sku, region, product_name, category, {PRICE_USD} AS price_usd, current_inventory,
            mean AS forecast_monthly_avg,
            {scaled("current_inventory / nullif(mean, 0)", 1)} AS coverage_months,
@@ -42,6 +44,19 @@ FORECAST_ACCURACY = f"""
     FROM pairs GROUP BY ALL
 """
 
+FORECAST_BIAS_ALERTS = f"""
+    WITH {_PAIRS},
+    standing AS (
+        SELECT * FROM pairs WHERE run_date <= date AND day(date) = 1
+        QUALIFY run_date = max(run_date) OVER (PARTITION BY sku, region, date)
+    )
+    SELECT sku, region, count(*) AS months, sum(miss) AS total_error,
+           sum(abs(miss)) / count(*) AS mean_abs_error,
+           total_error / nullif(mean_abs_error, 0) AS tracking_signal,
+           CASE WHEN total_error > 0 THEN 'too high' ELSE 'too low' END AS direction
+    FROM standing GROUP BY sku, region HAVING months >= 6 AND abs(tracking_signal) > 4
+"""
+
 FORECAST_REVISIONS = """
     SELECT n.sku, n.region, n.date, n.run_date, p.run_date AS previous_run_date,
            p.forecast_units AS previous_units, n.forecast_units,

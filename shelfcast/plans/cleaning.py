@@ -38,6 +38,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.conflicting_reports(_standard_rows(spark, data_dir))
 
 
+def sku_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find product codes typed in the wrong case, which split one product into two."""
+    return duplicates.spelling_variants(_standard_rows(spark, data_dir))
+
+
 def sku_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each product to the category that its kept reports name most often."""
     kept = duplicates.first_reports(_standard_rows(spark, data_dir), values=["category"])

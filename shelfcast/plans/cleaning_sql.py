@@ -47,6 +47,20 @@ DUPLICATE_CONFLICTS = f"""
     FROM standard WHERE NOT rejected GROUP BY sku, region, date HAVING versions > 1
 """
 
+SKU_SPELLING_VARIANTS = f"""
+    WITH {KEPT_REPORTS},
+    codes AS (
+        SELECT sku, count(*) AS feed_rows, min(source_file) AS example_file
+        FROM standard WHERE sku <> '' GROUP BY sku
+    ),
+    usual AS (
+        SELECT first(sku ORDER BY feed_rows DESC, sku) AS usual_sku,
+               max(feed_rows) AS usual_feed_rows
+        FROM codes GROUP BY lower(sku)
+    )
+    SELECT * FROM codes JOIN usual ON lower(sku) = lower(usual_sku) AND sku <> usual_sku
+"""
+
 SKU_CATEGORY_MAP = f"""
     WITH {REPAIRED_REPORTS},
     tallies AS (SELECT sku, sum(votes) AS total, count(*) AS candidates FROM votes GROUP BY sku)
@@ -82,7 +96,8 @@ NET_REVENUE_CHECK = f"""
                {number("discount_pct")} AS discount, {number("net_revenue_usd")} AS reported_net
         FROM feed_us
     )
-    SELECT row_id, {scaled(exact("units * price", 2) + " * (1 - discount / 100)", 2)} AS net_revenue,
+    SELECT row_id,
+           {scaled(exact("units * price", 2) + " * (1 - discount / 100)", 2)} AS net_revenue,
            reported_net, CASE WHEN reported_net IS NULL THEN 'derived' ELSE 'mismatch' END AS status
     FROM parsed
     WHERE net_revenue IS NOT NULL AND coalesce(abs(net_revenue - reported_net) >= 0.015, true)

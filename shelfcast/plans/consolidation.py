@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import side_by_side
+from shelfcast.cluster import checkpointed, side_by_side
 from shelfcast.operators import audit, reports
 from shelfcast.operators.consolidation import clean_products
 from shelfcast.operators.duplicates import first_reports
@@ -98,14 +98,17 @@ def export_master_extracts(
     store.replace("master", ordered, file_format, partition_by=["extract"])
     master = store.read("master")
     store.replace("inventory_risk", reports.risk_list(reports.latest_snapshot(master)), file_format)
-    store.commit()
 
     extracts = {
         "All Regions": master,
         **{layout.region: slice_rows(master, extract=layout.region) for layout in FEEDS},
         "Inventory Risk": store.read("inventory_risk"),
     }
-    return audit.extract_sizes({name: rows.drop("extract") for name, rows in extracts.items()})
+    sizes = checkpointed(
+        audit.extract_sizes({name: rows.drop("extract") for name, rows in extracts.items()})
+    )
+    store.commit()
+    return sizes
 
 
 def store_fact(
@@ -120,8 +123,9 @@ def store_fact(
         lambda: store.replace("quarantine", rejected),
     )
     sent = figures.get
+    cleaning_audit = audit.cleaning_audit(sent, store.read("quarantine"))
     side_by_side(
         store.spark,
         lambda: audit.verify_profile(audit.table_profile(store.read(FACT_TABLE)), sent, FACT_TABLE),
-        lambda: store.replace("audit", audit.cleaning_audit(sent, store.read("quarantine")), "json"),
+        lambda: store.replace("audit", cleaning_audit, "json"),
     )

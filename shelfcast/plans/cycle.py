@@ -1,6 +1,7 @@
 """The monthly planning cycle: consolidate, forecast, derive stock positions and plan orders."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,22 +77,33 @@ def run_planning_cycle(
     return store.read("plan").select(*_RESULT)
 
 
-def dropped_series(store: Store) -> DataFrame:
-    """The series that a finished cycle left out, with the `stage` and the `reason`."""
-    first, *others = (
-        store.read(f"dropped_at_{stage}").select(F.lit(stage).alias("stage"), "*")
+def cycle_dropped_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForecastSettings = ForecastSettings(),
+    policy: Policy = Policy(),
+) -> DataFrame:
+    """List the series that the cycle leaves without a plan, with the stage and the reason.
+
+    Whatever is unfinished of the cycle in `output_dir` is run first.
+    """
+    root = Store.for_job(spark, "cycle_dropped_series", output_dir).root
+    run_planning_cycle(spark, data_dir, root, settings, policy)
+    store = Store(spark, root)
+    dropped = (
+        store.read(f"dropped_at_{stage}").select(*SERIES, F.lit(stage).alias("stage"), "reason")
         for stage in STAGES
     )
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, dropped)
 
 
 def _consolidate(store: Store, data_dir: str) -> None:
     rows = union_sources(read_feeds(store.spark, data_dir))
     store_fact(store, first_reports(rows), rejected_rows(rows))
     undated = store.read("quarantine").where("sku != ''").select(*SERIES).distinct()
-    lost = undated.join(store.read(FACT_TABLE).select(*SERIES).distinct(), list(SERIES), "left_anti")
+    loaded = store.read(FACT_TABLE).select(*SERIES).distinct()
+    lost = undated.join(loaded, list(SERIES), "left_anti")
     store.replace("dropped_at_consolidate", lost.withColumn("reason", F.lit("no valid date")))
 
 
@@ -130,7 +142,8 @@ def _plan(store: Store, data_dir: str, policy: Policy) -> None:
         lambda: require_unique(minimums, ["sku"], "order_minimums"),
     )
     with_terms = attach_terms(positions, lead_times, minimums, policy)
-    assessed = checkpointed(replenishment.assess_positions(with_terms, store.read("forecasts"), policy))
+    forecasts = store.read("forecasts")
+    assessed = checkpointed(replenishment.assess_positions(with_terms, forecasts, policy))
     decided = replenishment.decide_orders(assessed, policy)
     plan = decided.select(*dict.fromkeys(replenishment.PLAN_COLUMNS + _RESULT))
     _store_stage(store, "plan", "plan", plan, replenishment.unplanned_positions(assessed))

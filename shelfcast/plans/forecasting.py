@@ -50,6 +50,14 @@ def forecast_demand(
     return forecasts
 
 
+def forecast_run_summary(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """Fit every series without storing anything, and count what a real run would publish."""
+    series = forecasting.prepare_history(read_demand(spark, data_dir), settings)
+    return forecasting.forecast_run_summary(forecasting.fit_forecast(series, settings))
+
+
 def export_actuals(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +79,7 @@ def forecast_status(
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
-    """Report and store for every series whether it can be forecast, for which months, or why not."""
+    """Store for every series whether it can be forecast, for which months, or why not."""
     store = Store.for_job(spark, "forecast_status", output_dir)
     series = forecasting.prepare_history(read_demand(spark, data_dir), settings)
     store.replace("forecast_status", forecasting.forecast_status(series, settings))

@@ -26,6 +26,15 @@ FORECAST_STATUS = f"""
     FROM demand_history GROUP BY sku, region
 """
 
+FORECAST_RUN_SUMMARY = f"""
+    SELECT 6 * count(*) FILTER (status = 'ok') AS forecast_rows,
+           count(DISTINCT sku) FILTER (status = 'ok') AS forecast_skus,
+           (SELECT count(*) FROM ({ACTUALS})) AS actuals_rows,
+           count(*) FILTER (status = 'too_short') AS short_series,
+           count(*) FILTER (status = 'failed') AS failed_series
+    FROM ({FORECAST_STATUS})
+"""
+
 FORECAST_AVERAGE = """
     SELECT sku, region, sum(forecast_units) / count(*) AS forecast_monthly_avg,
            count(*) AS forecast_rows, count(DISTINCT date) AS forecast_dates,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import history, series
+from shelfcast.settings import Policy
 from shelfcast.sources.tables import read_demand, read_history
 
 
@@ -26,6 +27,11 @@ def sku_region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sku_region_comparison(read_history(spark, data_dir))
 
 
+def inventory_turnover(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """Show how many times a year each region and category sells the stock that it holds."""
+    return history.inventory_turnover(read_history(spark, data_dir), policy)
+
+
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how series move between stock risk bands from one report to the next."""
     return history.risk_transitions(read_history(spark, data_dir))

@@ -59,7 +59,7 @@ def merge_delivery(store: Store, rows: DataFrame) -> None:
         fact = clean_reports(arrived).select(FACT.names)
         store.replace(FACT_TABLE, fact, partition_by=["region"])
         return
-    affected = store.read(_DELIVERED_REPORTS).join(arrived.select("sku"), "sku", "left_semi")
+    affected = store.read_matching(_DELIVERED_REPORTS, arrived, ["sku"])
     revised = clean_products(first_reports(affected.repartition("sku")))
     store.upsert(FACT_TABLE, revised.select(FACT.names), ["sku"])
 
@@ -75,7 +75,8 @@ def merge_history_updates(
     store = Store.for_job(spark, "merge_history_updates", output_dir)
     arrived = read_table(spark, data_dir, "history_updates")
     if _MERGED_HISTORY in store:
-        rows = updates.apply_updates(store.read(_MERGED_HISTORY), arrived).where("changed")
+        stored = store.read_matching(_MERGED_HISTORY, arrived, REPORT_KEY)
+        rows = updates.apply_updates(stored, arrived).where("changed")
     else:
         rows = updates.apply_updates(updates.as_mergeable(read_history(spark, data_dir)), arrived)
     invalid = arrived.where(~updates.is_valid_update()).distinct()
@@ -115,12 +116,13 @@ def refresh_changed_forecasts(
     history_files, update_files = fingerprints(spark, data_dir, "demand_history", "history_updates")
     basis = [history_files, repr(settings)]
     if store.marks.get("forecast_basis") != basis:
-        store.replace("live_forecasts", figures(forecasting.forecast_demand(history, settings), False))
+        forecasts = forecasting.forecast_demand(history, settings)
+        store.replace("live_forecasts", figures(forecasts, refitted=False))
         store.commit(forecast_basis=basis, refitted_for=None)
     if store.marks["refitted_for"] != update_files:
         touched = updates.updated_series(history, read_table(spark, data_dir, "history_updates"))
         fitted = forecasting.fit_forecast(forecasting.prepare_history(touched, settings), settings)
-        refits = figures(forecasting.finalise_forecast(fitted, keep_unfitted=True), True)
+        refits = figures(forecasting.finalise_forecast(fitted, keep_unfitted=True), refitted=True)
         store.upsert("live_forecasts", refits, SERIES, keep=F.isnotnull("date"))
         store.commit(refitted_for=update_files)
     return store.read("live_forecasts")

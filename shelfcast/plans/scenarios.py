@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import projection, purchasing, transfers
+from shelfcast.operators.replenishment import assess_positions, decide_orders
 from shelfcast.plans.replenishment import read_plan, with_terms
 from shelfcast.settings import Policy
 from shelfcast.sources.planner_files import read_forecasts, read_positions
 
 
 def stockout_scenarios(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Find when each position runs short under low, point and high demand, and the sales at risk."""
+    """Find when each position runs short under low, point and high demand, and what that costs."""
     positions, forecasts = read_positions(spark, data_dir), read_forecasts(spark, data_dir)
     return projection.stockout_scenarios(positions, forecasts, policy)
 
@@ -44,6 +45,15 @@ def purchase_calendar(spark: SparkSession, data_dir: str, policy: Policy = Polic
     return purchasing.purchase_calendar(read_plan(spark, data_dir, policy), policy)
 
 
+def combined_purchase_orders(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy()
+) -> DataFrame:
+    """Pool the regions' orders for a product and month, so that its minimum is met only once."""
+    positions = with_terms(read_positions(spark, data_dir), data_dir, policy)
+    assessed = assess_positions(positions, read_forecasts(spark, data_dir), policy)
+    return purchasing.combined_orders(decide_orders(assessed, policy), policy)
+
+
 def fund_orders_by_priority(
     spark: SparkSession, data_dir: str, policy: Policy = Policy(), budget_share: float = 0.5
 ) -> DataFrame:

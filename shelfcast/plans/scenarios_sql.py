@@ -128,6 +128,16 @@ PURCHASE_CALENDAR = f"""
     FROM events GROUP BY region, category, month
 """
 
+COMBINED_PURCHASE_ORDERS = f"""
+    WITH {PLAN_ROWS}
+    SELECT sku, {month_of("greatest(arrival - 7 * w, DATE '2024-12-01')")} AS month, moq,
+           count(*) AS orders, sum(ceil(greatest(short, 0)))::BIGINT AS required_units,
+           sum(quantity)::BIGINT AS separate_units,
+           greatest((required_units + moq - 1) // moq, 1) * moq AS combined_units,
+           separate_units - combined_units AS saved_units
+    FROM sized WHERE needed GROUP BY 1, 2, 3
+"""
+
 FUNDED_ORDERS = f"""
     WITH {PLAN_ROWS}
     SELECT position_id, sku, region, urgency, row_number() OVER queue AS priority, order_value_usd,

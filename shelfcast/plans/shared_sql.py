@@ -26,7 +26,8 @@ def number(cell: str) -> str:
 
 
 def day(cell: str, day_first: bool = False) -> str:
-    shape, form = (r"\d\d?/\d\d?/\d{4}", "%d/%m/%Y") if day_first else (r"\d{4}-\d\d-\d\d", "%Y-%m-%d")
+    shape = r"\d\d?/\d\d?/\d{4}" if day_first else r"\d{4}-\d\d-\d\d"
+    form = "%d/%m/%Y" if day_first else "%Y-%m-%d"
     text = trimmed(cell)
     return f"""CASE WHEN regexp_full_match({text}, '{shape}') AND NOT contains({text}, '0000')
         THEN try_strptime({text}, '{form}')::DATE END"""

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.cluster import new_run_folder, side_by_side
+from shelfcast.cluster import broadcast_if_small, new_run_folder, side_by_side
+from shelfcast.operators.scaling import matching
 from shelfcast.schemas import BOOLEAN, INT
 from shelfcast.sources.files import read_files, write_files
 from shelfcast.sources.filesystem import FileSystem
@@ -82,9 +83,9 @@ class Store:
                 rows = _newest_rows(rows, changed, table["key"])
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows in the columns of `like` if it does not exist yet."""
-        return self.read(name) if name in self else like.limit(0)
+    def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share a key with a batch of like rows; none before the first one."""
+        return matching(self.read(name), batch, key) if name in self else batch.limit(0)
 
     def replace(
         self,
@@ -182,6 +183,6 @@ def _newest_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Dat
     last_change = changes.groupBy(whole_key.alias("_key")).agg(F.max(_CHANGE).alias("_last"))
     return (
         rows.withColumn("_key", whole_key)
-        .join(last_change, "_key", "left")
+        .join(broadcast_if_small(last_change), "_key", "left")
         .where(f"_last IS NULL OR ({_CHANGE} = _last AND {_KEPT})")
     )

@@ -4,7 +4,6 @@ Files are spread over tasks, which only unpack cells to text. Trimming and typin
 by the same rules as for the feeds.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -52,7 +51,7 @@ def workbook_folder(
     )
     name, parent = (F.split_part("path", F.lit("/"), F.lit(-depth)) for depth in (1, 2))
     feeds = [
-        F.when(part.rlike(rf"(?i)^({re.escape(it.code)}|{re.escape(it.region)})(?!\p{{L}})"), it.code)
+        F.when(part.rlike(rf"(?i)^(\Q{it.code}\E|\Q{it.region}\E)(?!\p{{L}})"), it.code)
         for part in (name, parent)
         for it in layouts
     ]

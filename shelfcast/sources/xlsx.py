@@ -5,7 +5,6 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -69,10 +68,13 @@ def _cells(row: Element, shared: list[str]) -> dict[int, str]:
 def _text(string: Element) -> str:
     """Join a string's formatted runs, leaving out its phonetic hints."""
     runs = (run for run in string if not run.tag.endswith("}rPh"))
-    text = "".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    pieces = (node for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    text = "".join(piece.text or "" for piece in pieces)
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-@cache
 def _column_number(letters: str) -> int:
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number

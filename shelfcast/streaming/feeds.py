@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import cached
 from shelfcast.functions.text import is_bad_label
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import ORIGIN, lacks_key, rejected_rows, union_sources
@@ -55,19 +56,15 @@ def stream_delivery_quality(
 
 
 def _ingest(store: Store, batch: DataFrame) -> None:
-    batch.persist()
-    try:
+    with cached(batch):
         arrived = first_reports(batch).select("region", "row_id", *MAPPED_CELLS, "currency")
-        stored = store.read_or_empty("first_reports", arrived)
-        earlier = (
-            arrived.join(stored.selectExpr(*REPORT_KEY, "row_id AS stored"), list(REPORT_KEY), "left")
-            .where("stored IS NULL OR row_id < stored")
-            .select(arrived.columns)
+        stored = store.read_matching("first_reports", arrived, REPORT_KEY)
+        rivals = stored.selectExpr(*REPORT_KEY, "row_id AS stored_row_id")
+        winners = arrived.join(rivals, list(REPORT_KEY), "left").where(
+            "stored_row_id IS NULL OR row_id < stored_row_id"
         )
-        store.upsert("first_reports", earlier, REPORT_KEY)
+        store.upsert("first_reports", winners.select(arrived.columns), REPORT_KEY)
         store.upsert("quarantine", rejected_rows(batch), ["region", "row_id"])
-    finally:
-        batch.unpersist()
 
 
 def _standard_rows(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

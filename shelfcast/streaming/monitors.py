@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpointed, side_by_side
+from shelfcast.cluster import cached
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.money import in_usd
 from shelfcast.functions.numbers import sum_or_zero
@@ -43,7 +43,8 @@ def stream_cover_alerts(
     """
     reports = read_stream(spark, data_dir, "demand_history", HISTORY, pace)
     slim = reports.select(*REPORT_KEY, *_COVER_FIGURES)
-    return maintain("stream_cover_alerts", slim, _review_cover, output_dir, pace).read("cover_alerts")
+    store = maintain("stream_cover_alerts", slim, _review_cover, output_dir, pace)
+    return store.read("cover_alerts")
 
 
 def stream_forecast_exceptions(
@@ -81,19 +82,15 @@ def stream_forecast_exceptions(
 
 
 def _adjust_totals(store: Store, batch: DataFrame) -> None:
-    winners = checkpointed(superseding_updates(store.read_or_empty("winning_updates", batch), batch))
-    withdrawn = winners.where("withdrawn IS NOT NULL").select("region", "date", "withdrawn.*")
-    moves = _as_totals(winners, 1).unionByName(_as_totals(withdrawn, -1))
-    totals = (
-        moves.unionByName(store.read_or_empty("update_totals", moves))
-        .groupBy("region", "month")
-        .agg(*(sum_or_zero(name).alias(name) for name in _TOTALS))
-    )
-    side_by_side(
-        store.spark,
-        lambda: store.upsert("winning_updates", winners.drop("withdrawn"), REPORT_KEY),
-        lambda: store.replace("update_totals", totals),
-    )
+    stored = store.read_matching("winning_updates", batch, REPORT_KEY)
+    with cached(superseding_updates(stored, batch)) as winners:
+        withdrawn = winners.where("withdrawn IS NOT NULL").select("region", "date", "withdrawn.*")
+        amounts = _as_totals(winners, 1).unionByName(_as_totals(withdrawn, -1))
+        if "update_totals" in store:
+            amounts = amounts.unionByName(store.read("update_totals"))
+        sums = (sum_or_zero(name).alias(name) for name in _TOTALS)
+        store.upsert("winning_updates", winners.drop("withdrawn"), REPORT_KEY)
+        store.replace("update_totals", amounts.groupBy("region", "month").agg(*sums))
 
 
 def _as_totals(reports: DataFrame, sign: int) -> DataFrame:
@@ -108,23 +105,19 @@ def _as_totals(reports: DataFrame, sign: int) -> DataFrame:
 
 
 def _review_cover(store: Store, batch: DataFrame) -> None:
-    stored = store.read_or_empty("recent_reports", batch).join(batch, list(SERIES), "left_semi")
+    stored = store.read_matching("recent_reports", batch, SERIES)
     both = batch.selectExpr("*", "0 AS age").unionByName(stored.selectExpr("*", "1 AS age"))
     reports = dedup_first(both.repartition(*SERIES), REPORT_KEY, ["age"], _COVER_FIGURES)
     place = F.row_number().over(whole_series().orderBy(F.desc("date")))
-    recent = checkpointed(
-        stock_cover(reports.withColumn("place", place).where(F.col("place") <= ROLLING_REPORTS))
-    )
-    latest = recent.where("place = 1").selectExpr(
-        *REPORT_KEY,
-        "current_inventory",
-        "rolling_3m_avg AS avg_monthly_demand",
-        "inventory_coverage_months AS coverage_months",
-        "inventory_risk",
-    )
-    is_open = F.col("coverage_months") < ALERT_UNDER_MONTHS
-    side_by_side(
-        store.spark,
-        lambda: store.upsert("recent_reports", recent.select(batch.columns), SERIES),
-        lambda: store.upsert("cover_alerts", latest, SERIES, keep=is_open),
-    )
+    newest = reports.withColumn("place", place).where(F.col("place") <= ROLLING_REPORTS)
+    with cached(stock_cover(newest)) as recent:
+        latest = recent.where("place = 1").selectExpr(
+            *REPORT_KEY,
+            "current_inventory",
+            "rolling_3m_avg AS avg_monthly_demand",
+            "inventory_coverage_months AS coverage_months",
+            "inventory_risk",
+        )
+        is_open = F.col("coverage_months") < ALERT_UNDER_MONTHS
+        store.upsert("recent_reports", recent.select(batch.columns), SERIES)
+        store.upsert("cover_alerts", latest, SERIES, keep=is_open)

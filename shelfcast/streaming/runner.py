@@ -44,7 +44,8 @@ def read_stream(
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(path)
 
 
 def maintain(
@@ -67,7 +68,8 @@ def maintain(
         apply_batch(store, batch)
         store.commit(**{job: {"last_batch": batch_id}})
 
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
+    interval = pace.poll_interval
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
     query = writer.start(checkpointLocation=f"{root}/_streams/{job}")
     try:

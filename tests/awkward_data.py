@@ -17,7 +17,7 @@ NUMBER_CELLS = [
     *("0", "0", "-0", "1", "2.5", "3.5", "7", "10", "12", "40", "-3", "+8", ".5", "6.", "2.675"),
     *("12E+00", "1e-1", "1,200", "NaN", "inf", "7d", "0x10", "n/a", "-", "1e999", "", None),
 ]
-BAD_DATE_CELLS = ["2023-02-30", "31/2/2023", "2023-1-01", "001/3/2023", "0000-01-01", "Q1", "", None]
+BAD_DATES = ["2023-02-30", "31/2/2023", "2023-1-01", "001/3/2023", "0000-01-01", "Q1", "", None]
 UNITS = [0, 0, 0, 1, 2, 2.5, 3.5, 7, 10, 10, 12, 15, 40, 900, -3, -0.25, None]
 STOCKS = [0.0, 0.0, -4.0, 1.0, 2.5, 7.0, 10.0, 15.0, 24.0, 30.0, 45.0, 150.0, 900.0, None]
 PRICES = [0.0, 2.675, 10.0, 19.99, 0.125, 1234.565, -5.0, None]
@@ -43,14 +43,14 @@ def write_awkward_tables(folder, seed: int) -> str:
 
 def _feed(rng, layout):
     def padded(cell):
-        spaces = ["", "", "", " ", "\t", " ", "　 ", "\n"]
+        spaces = ["", "", "", " ", "\t", "\u00a0", "\u3000 ", "\n"]
         return cell if cell is None else rng.choice(spaces) + cell + rng.choice(spaces)
 
     def period():
         date = month(rng.randrange(26), "2022-10-01") + dt.timedelta(rng.choice([0, 0, 0, 14]))
         day_first = [f"{date:%d/%m/%Y}", f"{date.day}/{date.month}/{date.year}"]
         good = rng.choice(day_first) if layout.code == "EU" else str(date)
-        return good if rng.random() < 0.9 else rng.choice(BAD_DATE_CELLS)
+        return good if rng.random() < 0.9 else rng.choice(BAD_DATES)
 
     numbers = ["units_sold", "local_price", "local_revenue", "current_inventory", "discount_pct"]
     rows = []

@@ -75,7 +75,7 @@ def feed_row(layout, row_id, received="2024-01-05", **cells):
 
 def position(position_id, stock, average, cover, **other):
     """A stock position. Unless told otherwise, each is for a product of its own."""
-    figures = {"current_inventory": stock, "forecast_monthly_avg": average, "coverage_months": cover}
+    figures = dict(current_inventory=stock, forecast_monthly_avg=average, coverage_months=cover)
     usual = {"sku": f"P{position_id}", "region": "USA", "category": "Tarps", "price_usd": 10.0}
     return {"position_id": position_id} | usual | figures | other
 

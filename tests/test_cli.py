@@ -36,7 +36,7 @@ def test_any_result_can_be_saved(spark, small_data, output):
 
 
 def test_connection_properties_come_from_a_file(spark, small_data, tmp_path):
-    url = Database.in_process(spark, "from_command_line").url
+    url = Database.in_process(spark, f"{tmp_path}/database").url
     # The account is made up for the test.
     (tmp_path / "account").write_text("user=buyer\npassword=not=secret\n")
     options = ["--jdbc-url", url, "--jdbc-properties", str(tmp_path / "account")]

@@ -60,11 +60,12 @@ def test_the_cycle_equals_its_stages(spark, small_data, tmp_path, tables):
         if units and row["current_inventory"] is not None:
             mean = fmean(units)
             cover = float(np.round(row["current_inventory"] / mean, 1)) if mean else 0.0
-            derived = {"forecast_units": units, "forecast_monthly_avg": mean, "coverage_months": cover}
-            positions.append(row | derived | {"position_id": len(positions), "last_date": row["date"]})
+            derived = dict(forecast_units=units, forecast_monthly_avg=mean, coverage_months=cover)
+            positions.append(dict(row | derived, position_id=len(positions), last_date=row["date"]))
     terms = {name: table_rows(data, name) for name in ("lead_times", "order_minimums")}
     handed = write_tables(tmp_path, stock_positions=positions, planner_forecasts=forecasts, **terms)
-    planned = [positions[row["position_id"]] | row for row in records(run_sql(handed, REPLENISHMENT_PLAN))]
+    plan = records(run_sql(handed, REPLENISHMENT_PLAN))
+    planned = [positions[row["position_id"]] | row for row in plan]
 
     found = cycle.run_planning_cycle(spark, data)
     assert planned
@@ -73,7 +74,7 @@ def test_the_cycle_equals_its_stages(spark, small_data, tmp_path, tables):
 
 def test_every_dropped_series_has_a_stage_and_a_reason(spark, data, output):
     assert values(cycle.run_planning_cycle(spark, data, output), "sku", by=["sku"]) == ["planned"]
-    dropped = cycle.dropped_series(Store(spark, output))
+    dropped = cycle.cycle_dropped_series(spark, data, output)
     assert values(dropped, "sku", "stage", "reason", by=["sku"]) == [
         ("no stock", "position", "no stock was ever reported"),
         ("no units", "forecast", "fewer than 2 reports with units"),
@@ -103,7 +104,8 @@ def test_only_unfinished_or_outdated_stages_run_again(spark, data, output, monke
     assert run() == (2, 24.0, 50)
     assert run() == (0, 24.0, 50)
     assert run(policy=Policy(default_moq=7)) == (1, 24.0, 35)
-    write_tables(data, feed_us=[feed_row(US, 99, sku="planned", date=str(month(6)), current_inventory="9")])
+    newest = feed_row(US, 99, sku="planned", date=str(month(6)), current_inventory="9")
+    write_tables(data, feed_us=[newest])
     assert run() == (4, 9.0, 50)
 
 

@@ -47,7 +47,7 @@ def true_demand(date: dt.date) -> float:
 
 
 def test_a_constant_series_forecasts_its_constant(history):
-    constants = {"zero": (0, 0), "returns": (-3, 0), "half": (2.5, 2), "more": (3.5, 4), "big": (1e9, 1e9)}
+    constants = {"a": (0, 0), "b": (-3, 0), "c": (2.5, 2), "d": (3.5, 4), "e": (1e9, 1e9)}
     rows = [
         row
         for sku, (units, _) in constants.items()
@@ -235,7 +235,7 @@ def test_tuning_frees_a_turning_trend_and_feeds_the_forecast(spark, tmp_path, ou
     default = ForecastSettings()
     assert (tuned.origins, tuned.tested_rows) == (3, 18)
     assert tuned.flexibility > default.flexibility
-    assert tuned.mean_abs_error < tuned.default_mean_abs_error
+    assert tuned.best_mean_abs_error < tuned.default_mean_abs_error
     assert (young.flexibility, young.harmonics) == (default.flexibility, default.harmonics)
-    assert (young.origins, young.mean_abs_error) == (0, None)
+    assert (young.origins, young.best_mean_abs_error) == (0, None)
     assert error(jobs.forecast_demand(spark, data, output)) < untuned

@@ -36,8 +36,9 @@ def check(apply):
 
 def test_strip_text_removes_every_kind_of_white_space(check):
     separators = "\x1c\x1d\x1e\x1f"
-    spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
-    check(text.strip_text, "string", {f"{spaces}a b{spaces}": "a b", spaces: "", "à": "à", None: None})
+    spaces = "".join(set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - set(separators))
+    cases = {f"{spaces}a b{spaces}": "a b", spaces: "", "à": "à", None: None}
+    check(text.strip_text, "string", cases)
 
 
 def test_title_case_starts_a_word_after_any_non_letter(check):
@@ -60,8 +61,9 @@ def test_placeholders_are_case_sensitive(check):
 
 
 def test_to_number_takes_only_decimals(check):
-    good = {" 12 ": 12.0, " -.5\t": -0.5, "+6.": 6.0, "12E+00": 12.0, "1e-2": 0.01}
-    bad = ["1,000", "", ".", "NaN", "Infinity", "1d", "7f", "0x1p3", "1e", "1 2", "１２", "1e999", None]
+    good = {" 12 ": 12.0, "\u00a0-.5\t": -0.5, "+6.": 6.0, "12E+00": 12.0, "1e-2": 0.01}
+    bad = ["1,000", "", ".", "NaN", "Infinity", "1d", "7f", "0x1p3", "1e", "1 2", "１２", "1e999"]
+    bad.append(None)
     check(numbers.to_number, "string", good | dict.fromkeys(bad))
 
 
@@ -77,7 +79,7 @@ def test_to_number_follows_the_decimal_grammar(apply, cells):
 
 def test_iso_dates_need_every_digit(check):
     bad = ["2023-3-02", "2023-02-29", "0000-01-01", "+12023-01-01", "2023-03-02 10:00", "2023", ""]
-    good = {"　2024-02-29\n": day("2024-02-29")}
+    good = {"\u30002024-02-29\n": day("2024-02-29")}
     check(lambda cell: dates.parse_date(cell, "yyyy-MM-dd"), "string", good | dict.fromkeys(bad))
 
 
@@ -88,7 +90,8 @@ def test_day_first_dates_may_drop_leading_zeros(check):
 
 
 def test_serial_numbers_become_days(check):
-    cases = {44652.0: day("2022-04-01"), 44652.9: day("2022-04-01"), 0.0: day("1899-12-30"), 1e30: None}
+    cases = dict.fromkeys([44652.0, 44652.9], day("2022-04-01"))
+    cases |= {0.0: day("1899-12-30"), 1e30: None}
     check(dates.date_from_serial, "double", cases)
 
 
@@ -142,7 +145,8 @@ def test_clipping_and_truncating_keep_nulls(check):
 
 
 def test_only_known_currencies_have_a_rate(check):
-    check(money.usd_rate, "string", {"AUD": 0.645, "USD": 1.0, "usd": None, "CAD": None, None: None})
+    cases = {"AUD": 0.645, "USD": 1.0, "usd": None, "CAD": None, None: None}
+    check(money.usd_rate, "string", cases)
 
 
 def test_risk_bands_exclude_their_upper_bound(check):

@@ -38,7 +38,10 @@ def feeds(tmp_path):
             feed_row(AU, 1, "2024-11-01", units_sold="40", category=""),
             feed_row(AU, 9, "2024-12-01", units_sold="999"),
         ],
-        feed_eu=[feed_row(EU, 1, "2024-12-03", category="tents"), feed_row(EU, 2, "2024-12-03", sku="")],
+        feed_eu=[
+            feed_row(EU, 1, "2024-12-03", category="tents"),
+            feed_row(EU, 2, "2024-12-03", sku=""),
+        ],
         feed_us=[feed_row(US, 1, "2024-01-01", sku="untouched")],
     )
 

@@ -113,7 +113,8 @@ def test_ranks_and_running_sums_cross_block_borders(spark):
         expected = sorted((-amount, n) for name, n, amount in rows if name == group)
         amounts = [-amount for amount, _ in expected]
         ours = sorted((row for row in found if row["group"] == group), key=lambda row: row["rank"])
-        assert [(row["rank"], row["n"]) for row in ours] == list(enumerate((n for _, n in expected), 1))
+        assert [row["rank"] for row in ours] == list(range(1, len(expected) + 1))
+        assert [row["n"] for row in ours] == [n for _, n in expected]
         assert [row["running_amount"] for row in ours] == list(accumulate(amounts))
         assert {row["total_amount"] for row in ours} == {sum(amounts)}
 

@@ -65,7 +65,8 @@ def test_batches_stops_and_replays_do_not_matter(spark, tmp_path, output, monkey
     assert store.marks[job.__name__] == {"last_batch": 2}
     if job is feeds.stream_feed_ingest:
         rejected = f"WITH {KEPT_REPORTS} SELECT region, row_id FROM standard WHERE rejected"
-        assert_same_rows(store.read("quarantine").select("region", "row_id"), run_sql(whole, rejected))
+        quarantined = store.read("quarantine").select("region", "row_id")
+        assert_same_rows(quarantined, run_sql(whole, rejected))
 
 
 def test_an_alert_opens_and_clears_as_reports_arrive(spark, tmp_path, output):

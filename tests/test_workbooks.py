@@ -63,7 +63,8 @@ def test_every_kind_of_cell_is_read():
 
 
 def test_only_numeric_cells_are_date_serials(spark, tmp_path):
-    rows = [[101, None, None, 44652, "1e1"], [], ["A", " ", None, "44652", "x"], [None] * 8 + ["note"]]
+    only_a_note = [None] * 8 + ["note"]
+    rows = [[101, None, None, 44652, "1e1"], [], ["A", " ", None, "44652", "x"], only_a_note]
     data = write_tables(tmp_path, feed_workbooks=[upload(1, workbook([AU_HEADERS, *rows]))])
     columns = ("sheet_row", "sku", "product_name", "date", "units_sold", "currency")
     assert values(workbooks.read_workbooks(spark, data), *columns, by=["sheet_row"]) == [
@@ -156,4 +157,5 @@ def test_the_intake_report_accounts_for_every_sample_row(spark, sample_data):
 
 
 def test_no_workbooks_give_an_empty_table(spark, tmp_path):
-    assert workbooks.consolidate_workbooks(spark, write_tables(tmp_path, feed_workbooks=[])).isEmpty()
+    data = write_tables(tmp_path, feed_workbooks=[])
+    assert workbooks.consolidate_workbooks(spark, data).isEmpty()
