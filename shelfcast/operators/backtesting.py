@@ -10,6 +10,7 @@ from shelfcast.functions.dates import month_number, month_start
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.forecasting import (
     MIN_KNOWN_ROWS,
+    MODEL_SETTINGS,
     estimate,
     prepare_history,
     whole_figures,
