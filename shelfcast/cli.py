@@ -64,8 +64,13 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     outputs.add_argument("--superseded", action="store_true", help="list outdated folders instead")
     for name, job in jobs.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data-dir", required=True, help="the folder of input tables")
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.add_argument("--data-dir", default=".", help="the folder of input tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save-to", metavar="DIR", help="write the result to a new folder")
         command.add_argument("--save-as", choices=FILE_FORMATS, default="parquet")

@@ -56,14 +56,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure a table of keys now, and mark it for broadcast only if it is under the limit.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure one side of a join now, and mark it for broadcast only if it is under the limit.
 
     Adaptive execution finds that out too, but only once the other side has been shuffled.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    (size,) = keys.agg(F.sum(row_bytes)).first()
-    return F.broadcast(keys) if (size or 0) <= BROADCAST_LIMIT_BYTES else keys
+    (size,) = rows.agg(F.sum(row_bytes)).first()
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_LIMIT_BYTES else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -69,7 +69,7 @@ def spelling_variants(rows: DataFrame) -> DataFrame:
     codes = (
         rows.where(~is_blank(F.col("sku")))
         .groupBy("sku")
-        .agg(F.count("*").alias("feed_rows"), F.min("source_file").alias("example_file"))
+        .agg(F.count("*").alias("feed_rows"), F.max("received_at").alias("last_received"))
     )
     most_used = Window.partitionBy(F.lower("sku")).orderBy(F.desc("feed_rows"), "sku")
     return codes.select(

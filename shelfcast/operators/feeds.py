@@ -64,26 +64,26 @@ def rejected_rows(rows: DataFrame, origin: Sequence[str] = ORIGIN) -> DataFrame:
 
 def cell_defects(rows: DataFrame) -> DataFrame:
     """One row for each missing, placeholder or unparseable cell of the standard rows."""
+    text_tests = {"sku": is_blank, "product_name": is_blank, "category": is_bad_label}
+    flags = {
+        f"bad_{field}": text_tests.get(field, F.isnull)(F.col(field)) for field in MAPPED_CELLS
+    }
 
     def finding(field: str) -> Column:
-        typed, value = F.col(f"typed.{field}"), F.col(field)
+        typed = F.col(f"typed.{field}")
         defect = F.when(is_blank(strip_text(typed)), "missing")
         defect = defect.otherwise("placeholder" if field == "category" else "unparseable")
-        is_defective = {"sku": is_blank, "product_name": is_blank, "category": is_bad_label}
         return F.when(
-            is_defective.get(field, F.isnull)(value),
+            F.col(f"bad_{field}"),
             F.struct(F.lit(field).alias("field"), defect.alias("defect"), typed.alias("raw_value")),
         )
 
-    findings = rows.select(
-        "region",
-        "row_id",
-        "source_file",
-        lacks_key().alias("row_rejected"),
-        F.inline(F.array(*map(finding, MAPPED_CELLS))),
-    )
-    return findings.where("field IS NOT NULL").select(
-        "region", "row_id", "field", "source_file", "defect", "raw_value", "row_rejected"
+    findings = F.when(F.greatest(*flags), F.array(*map(finding, MAPPED_CELLS)))
+    return (
+        rows.withColumns({**flags, "row_rejected": lacks_key()})
+        .select("region", "row_id", "source_file", "row_rejected", F.inline(findings))
+        .where("field IS NOT NULL")
+        .select("region", "row_id", "field", "source_file", "defect", "raw_value", "row_rejected")
     )
 
 

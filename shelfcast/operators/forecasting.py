@@ -1,16 +1,15 @@
 """Forecasts, actuals and fit status for every series.
 
-One aggregate folds a history into a row per series. Those rows cross to Python in Arrow batches,
-which is far cheaper than a pandas frame per series, and Spark shapes all results from them.
+One aggregate folds a history into a row per series. Only those rows' dates and units cross to
+Python, in Arrow batches, which is far cheaper than a pandas frame per series. Spark shapes all
+results from what comes back.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from shelfcast.functions.dates import month_start, months_after
 from shelfcast.functions.numbers import to_whole
@@ -26,7 +25,6 @@ MIN_KNOWN_ROWS = 2
 MODEL_SETTINGS = ("flexibility", "harmonics")
 
 _ESTIMATES = ArrayType(schema_of(date=DATE, **dict.fromkeys(seasonal_model.ESTIMATES, DOUBLE)))
-_LARGEST_FORECAST = 2.0**62
 
 
 def forecast_demand(
@@ -39,28 +37,28 @@ def forecast_demand(
 def prepare_history(
     history: DataFrame, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """One row per series: its labels, its `reports` in date order and whether it can be fitted.
+    """One row per series: its `reports` in date order, and whether it can be fitted.
 
-    The labels are the series' smallest pair, so a renamed product is not forecast twice.
+    If the history has labels, the series gets its smallest pair, so a renamed product is not
+    forecast twice.
     """
     series = history.groupBy(*SERIES).agg(
-        F.min(label_order()).alias("labels"),
+        *(F.min(label_order())[name].alias(name) for name in _labels_in(history)),
         F.count("*").alias("history_rows"),
         F.count("units_sold").alias("known_rows"),
         F.max("date").alias("last_date"),
         reports_in_date_order().alias("reports"),
     )
-    rows, known = F.col("history_rows"), F.col("known_rows")
-    too_short, too_empty = rows < settings.min_rows, known < MIN_KNOWN_ROWS
+    too_short = F.col("history_rows") < settings.min_rows
+    too_empty = F.col("known_rows") < MIN_KNOWN_ROWS
     return series.withColumns(
         {
-            **{name: F.col(f"labels.{name}") for name in LABELS},
             "status": F.when(too_short, "too_short").when(too_empty, "failed").otherwise("ok"),
             "reason": F.when(too_short, f"fewer than {settings.min_rows} reports").when(
                 too_empty, f"fewer than {MIN_KNOWN_ROWS} reports with units"
             ),
         }
-    ).drop("labels")
+    )
 
 
 def reports_in_date_order() -> Column:
@@ -89,34 +87,24 @@ def estimate(
     It is null where there are no targets or the fit fails. Columns named `flexibility` and
     `harmonics`, where present and filled, override the settings for their row.
     """
-    known = F.filter(reports, lambda report: report["units"].isNotNull())
-    own = {
-        name: F.coalesce(*{name} & set(series.columns), F.lit(getattr(settings, name)))
-        for name in MODEL_SETTINGS
-    }
-    task = F.struct(
-        F.col("_known.date").alias("known_dates"),
-        F.col("_known.units").alias("known_units"),
-        F.coalesce(targets, F.array()).alias("targets"),
-        own["flexibility"].cast("double").alias("flexibility"),
-        own["harmonics"].cast("int").alias("harmonics"),
-    )
     width = settings.interval_width
 
-    def estimate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tasks = pa.RecordBatch.from_struct_array(batch["_task"])
-            estimates = seasonal_model.estimate_batch(tasks, width)
-            yield batch.drop_columns("_task").append_column("estimates", estimates)
-
-    tasks = series.withColumn("_known", known).select(*series.columns, task.alias("_task"))
-    schema = StructType(list(series.schema.toNullable())).add("estimates", _ESTIMATES)
-    estimates = F.col("estimates")
-    usable = (F.size(estimates) > 0) & F.forall(
-        estimates, lambda at: F.abs(at["trend"]) + at["high"] < _LARGEST_FORECAST
+    @F.arrow_udf(_ESTIMATES)
+    def fit_and_estimate(tasks: pa.Array) -> pa.Array:
+        return seasonal_model.estimate_batch(pa.RecordBatch.from_struct_array(tasks), width)
+
+    def setting(name: str) -> Column:
+        usual = F.lit(getattr(settings, name))
+        return F.coalesce(name, usual) if name in series.columns else usual
+
+    task = F.struct(
+        F.filter(reports, lambda report: report["units"].isNotNull()).alias("known"),
+        F.coalesce(targets, F.array()).alias("targets"),
+        setting("flexibility").cast("double").alias("flexibility"),
+        setting("harmonics").cast("int").alias("harmonics"),
     )
-    estimated = tasks.mapInArrow(estimate_batches, schema)
-    return estimated.withColumn("estimates", F.when(usable, estimates))
+    # The fit is repeatable. The mark only stops Spark from copying it into later filters.
+    return series.withColumn("estimates", fit_and_estimate.asNondeterministic()(task))
 
 
 def whole_figures() -> list[Column]:
@@ -130,8 +118,8 @@ def whole_figures() -> list[Column]:
 def finalise_forecast(fitted: DataFrame, keep_unfitted: bool = False) -> DataFrame:
     """One row per series and forecast month. Unfitted series can be kept as a row without date."""
     months = F.inline_outer("estimates") if keep_unfitted else F.inline("estimates")
-    estimates = fitted.select(*SERIES, *LABELS, months)
-    return estimates.select(*SERIES, *LABELS, "date", *whole_figures())
+    named = (*SERIES, *_labels_in(fitted))
+    return fitted.select(*named, months).select(*named, "date", *whole_figures())
 
 
 def actuals(series: DataFrame) -> DataFrame:
@@ -195,3 +183,7 @@ def forecast_average(forecasts: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def _labels_in(rows: DataFrame) -> list[str]:
+    return [name for name in LABELS if name in rows.columns]

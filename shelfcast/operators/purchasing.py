@@ -58,7 +58,7 @@ def fund_by_priority(plan: DataFrame, budget_share: float = 0.5) -> DataFrame:
     orders = plan.where("order_needed AND order_value_usd > 0").select(
         "position_id", *SERIES, "urgency", "coverage_months", "order_value_usd"
     )
-    queue = ranked(orders, priority_order(), amount=to_cents(F.col("order_value_usd")))
+    queue = ranked(orders, priority_order(), groups=[], amount=to_cents(F.col("order_value_usd")))
     spent = F.col("running_amount")
     budget = F.col("total_amount") * F.lit(budget_share).cast("decimal(9,6)")
     return queue.select(

@@ -9,7 +9,7 @@ from shelfcast.functions.numbers import round_exact, sum_or_zero, to_whole
 from shelfcast.functions.stock import net_requirement, order_quantity, order_urgency, urgency_rank
 from shelfcast.operators.positions import attach_forecast, blocking_problems
 from shelfcast.operators.projection import first_breach
-from shelfcast.operators.scaling import ranked
+from shelfcast.operators.scaling import numbered
 from shelfcast.settings import Policy
 
 DAYS_PER_MONTH = 30
@@ -132,13 +132,14 @@ def priority_order() -> list[Column]:
 
 
 def prioritise_plan(plan: DataFrame) -> DataFrame:
+    """The plan in the order in which buyers should work through it."""
     return plan.orderBy(*priority_order())
 
 
 def planner_list(plan: DataFrame) -> DataFrame:
-    """The plan as one numbered work list over all regions, without the policy columns."""
+    """The plan as one sorted, numbered work list over all regions, without the policy columns."""
     shown = plan.drop("safety_stock_months", "target_cover_months", "order_needed")
-    return ranked(shown, priority_order()).select(F.col("rank").alias("priority"), *shown.columns)
+    return numbered(shown, priority_order(), "priority")
 
 
 def urgency_summary(plan: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.money import money_sum
 from shelfcast.functions.numbers import mean_of_tenths
 from shelfcast.operators.series import latest_date
+from shelfcast.schemas import LABELS, SERIES
 
 FACT_TABLE = "sales_planning"
 MASTER_ORDER = ("region", "sku", "date")
@@ -36,6 +37,7 @@ def register_views(fact: DataFrame) -> None:
 
 
 def sort_master(fact: DataFrame) -> DataFrame:
+    """The fact rows in the order that planners read them."""
     return fact.orderBy(*MASTER_ORDER)
 
 
@@ -51,15 +53,20 @@ def monthly_summary(fact: DataFrame, rounded: bool = True) -> DataFrame:
     worst: a Critical and a Healthy report give Healthy.
     """
     mean, total = (mean_of_tenths, money_sum) if rounded else (F.avg, F.sum)
-    groups = ("region", "category", "sku", "product_name", "year", "month", "month_name")
-    return fact.groupBy(*groups).agg(
-        F.sum("units_sold").alias("total_units"),
-        total(F.col("revenue_usd")).alias("total_revenue_usd"),
-        mean(F.col("rolling_3m_avg")).alias("avg_3m_demand"),
-        mean(F.col("inventory_coverage_months")).alias("avg_coverage_months"),
-        F.max("inventory_risk").alias("inventory_risk"),
-        F.max("current_inventory").alias("current_inventory"),
+    figures = {
+        "total_units": F.sum("units_sold"),
+        "total_revenue_usd": total(F.col("revenue_usd")),
+        "avg_3m_demand": mean(F.col("rolling_3m_avg")),
+        "avg_coverage_months": mean(F.col("inventory_coverage_months")),
+        "inventory_risk": F.max("inventory_risk"),
+        "current_inventory": F.max("current_inventory"),
+    }
+    calendar = ("year", "month", "month_name")
+    # Fact rows come by series and date. Grouped in that order, they need next to no sorting.
+    months = fact.groupBy(*SERIES, *calendar, *LABELS).agg(
+        *(figure.alias(name) for name, figure in figures.items())
     )
+    return months.select("region", "category", "sku", "product_name", *calendar, *figures)
 
 
 def regional_performance(fact: DataFrame) -> DataFrame:

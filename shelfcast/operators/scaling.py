@@ -14,13 +14,20 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Judging by their size alone, adaptive execution would leave them to a few tasks. The key is
     hashed so that Spark cannot mistake an earlier, coalesced shuffle for this one.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, F.xxhash64(*key))
 
 
+def keys_of(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A batch's distinct keys. If they are few, joining a table to them costs only a scan."""
+    return broadcast_if_small(batch.select(*key).distinct())
+
+
 def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch. A small batch costs only a scan."""
-    return table.join(broadcast_if_small(batch.select(*key).distinct()), list(key), "left_semi")
+    """The rows of a large table whose key occurs in a batch."""
+    return table.join(keys_of(batch, key), list(key), "left_semi")
 
 
 def look_up(
@@ -37,22 +44,32 @@ def look_up(
     return rows.withColumn("_key", whole_key).join(keyed, "_key", how).drop("_key")
 
 
+def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Sort all rows by a total `order` and put their number, from 1, in a first column `name`.
+
+    A plain `row_number` would pull the table into one task. Here each sorted block counts its own
+    rows and is shifted by the sizes of the blocks before it, so the one broadcast holds a row per
+    task. Blocks are cut by sampling, and are checkpointed so that a retry sees the same ones.
+    """
+    ids = {"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    blocks = checkpointed(rows.orderBy(*order).withColumns(ids))
+    sizes = blocks.groupBy("_block").agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))
+    last_number = F.sum("n").over(Window.orderBy("_block"))
+    shifts = sizes.select("_block", (last_number - F.col("last_id")).alias("_shift"))
+    number = F.col("_id") + F.col("_shift")
+    return blocks.join(F.broadcast(shifts), "_block").select(number.alias(name), *rows.columns)
+
+
 def ranked(
-    rows: DataFrame,
-    order: Sequence[Column],
-    groups: Sequence[str] = (),
-    amount: Column | None = None,
+    rows: DataFrame, order: Sequence[Column], groups: Sequence[str], amount: Column
 ) -> DataFrame:
-    """Number each group's rows from 1 in a total `order`, however large the group is.
+    """Rank each group's rows from 1 in a total `order` and add up an exact `amount` along it.
 
-    Adds `rank` and, for an exact `amount`, its `running_amount` through the row and its
-    `total_amount` in the group. The rows are cut into sorted blocks, each ranked by its own task
-    and shifted by the blocks before it. Only one summary row per block meets in a single task.
-    Blocks are cut by sampling, so they are checkpointed: a retried task must see the same ones.
+    Adds `rank`, the `running_amount` through the row and the group's `total_amount`. As in
+    `numbered`, a group of any size is cut into sorted blocks that tasks work on separately, and
+    only one summary row per block meets in a single task.
     """
-    tagged = rows.withColumns(
-        {"_group": F.struct(F.lit(0), *groups), "_amount": F.lit(0) if amount is None else amount}
-    )
+    tagged = rows.withColumns({"_group": F.struct(F.lit(0), *groups), "_amount": amount})
     block = F.struct(F.spark_partition_id().alias("number"), "_group")
     blocks = checkpointed(tagged.repartitionByRange(*groups, *order).withColumn("_block", block))
     sizes = blocks.groupBy("_block").agg(F.count("*").alias("n"), F.sum("_amount").alias("sum"))
@@ -65,11 +82,9 @@ def ranked(
         F.sum("sum").over(group).alias("total_amount"),
     )
     in_block = Window.partitionBy("_block").orderBy(*order)
-    placed = blocks.join(offsets, "_block")
-    totals = placed.select(
+    return blocks.join(offsets, "_block").select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(in_block)).alias("rank"),
         (F.col("_amount_before") + F.sum("_amount").over(in_block)).alias("running_amount"),
         "total_amount",
     )
-    return totals.drop("running_amount", "total_amount") if amount is None else totals

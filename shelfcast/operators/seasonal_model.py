@@ -32,19 +32,21 @@ _LOWEST_NOISY_LEVEL = 0.1
 _DOUBT_FROM, _OUTLIER_FROM = 1.5, 2.5
 _SPIKE_SHARE = 0.07
 
+_LARGEST_FIGURE = 2.0**62
 _PADDING = 8
 _DATES_PER_FIT = 8_192
 
 
 def estimate_batch(batch: pa.RecordBatch, interval_width: float) -> pa.ListArray:
-    """For each row, fit `known_dates` and `known_units` and estimate at its `targets`.
+    """For each row, fit the dates and units in `known` and estimate at its `targets`.
 
     Rows of similar length are fitted together. Padding depends on the row alone, so its figures do
-    not change with the rest of the batch. A failed fit gives NaN.
+    not change with the rest of the batch. A row without targets, or whose fit fails, gives null.
     """
-    days, starts, lengths = _flatten(batch["known_dates"])
-    units, _, _ = _flatten(batch["known_units"])
-    target_days, target_starts, target_lengths = _flatten(batch["targets"])
+    days, units = map(_as_doubles, batch["known"].flatten().flatten())
+    starts, lengths = _extents(batch["known"])
+    target_days = _as_doubles(batch["targets"].flatten())
+    target_starts, target_lengths = _extents(batch["targets"])
     flexibility = batch["flexibility"].to_numpy()[:, None]
     shapes = np.c_[_padded(lengths), _padded(target_lengths), batch["harmonics"].to_numpy()]
     figures = np.full((len(ESTIMATES), len(target_days)), np.nan)
@@ -66,11 +68,7 @@ def estimate_batch(batch: pa.RecordBatch, interval_width: float) -> pa.ListArray
             step = max(1, _DATES_PER_FIT // max(shape))
             for first in range(0, len(alike), step):
                 fill(alike[first : first + step])
-
-    fields = [batch["targets"].flatten(), *map(pa.array, figures)]
-    estimates = pa.StructArray.from_arrays(fields, ["date", *ESTIMATES])
-    offsets = pa.array(np.r_[0, np.cumsum(target_lengths)], pa.int32())
-    return pa.ListArray.from_arrays(offsets, estimates)
+    return _as_lists(batch["targets"], figures)
 
 
 class _Model:
@@ -186,11 +184,26 @@ class _Model:
         return np.concatenate(slopes, axis=2)
 
 
-def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All values as doubles (dates as day numbers), and each list's start and length."""
+def _as_doubles(values: pa.Array) -> np.ndarray:
+    """Dates become day numbers."""
+    return values.to_numpy(zero_copy_only=False).astype(float)
+
+
+def _extents(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list starts among the values of all lists, and its length."""
     lengths = lists.value_lengths().to_numpy()
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(float)
-    return values, np.cumsum(lengths) - lengths, lengths
+    return np.cumsum(lengths) - lengths, lengths
+
+
+def _as_lists(targets: pa.ListArray, figures: np.ndarray) -> pa.ListArray:
+    """Each row's targets with their figures, unless one is NaN or too large for a whole number."""
+    starts, lengths = _extents(targets)
+    is_usable = (np.abs(figures) < _LARGEST_FIGURE).all(axis=0)
+    is_null = lengths == 0
+    is_null[np.repeat(np.arange(len(lengths)), lengths)[~is_usable]] = True
+    estimates = pa.StructArray.from_arrays([targets.flatten(), *figures], ["date", *ESTIMATES])
+    offsets = pa.array(np.r_[starts, len(estimates)], pa.int32())
+    return pa.ListArray.from_arrays(offsets, estimates, mask=pa.array(is_null))
 
 
 def _padded(lengths: np.ndarray) -> np.ndarray:

@@ -1,11 +1,16 @@
-"""Late and restated history rows. Each update is a whole new version of its row."""
+"""Late and restated history rows. Each update is a whole new version of its row.
+
+Updates are usually far fewer than the history's rows. No join here is a full outer one, so that
+updates that measure as small are broadcast and the history is only scanned.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import broadcast_if_small
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import sum_or_zero
-from shelfcast.operators.scaling import matching
+from shelfcast.operators.scaling import keys_of, matching
 from shelfcast.schemas import REPORT_KEY, REPORT_VALUES, SERIES
 
 # Of two versions of a row, the later arrival wins, and then the higher id.
@@ -13,6 +18,7 @@ VERSION = ("received_at", "update_id")
 
 
 def is_valid_update() -> Column:
+    """True for an update that says which product and date it is for."""
     return F.isnotnull("sku") & F.isnotnull("date")
 
 
@@ -23,80 +29,87 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return winners.select(*REPORT_KEY, "newest.*")
 
 
-def as_mergeable(history: DataFrame) -> DataFrame:
-    """A history that no update has touched yet, in the shape that `apply_updates` maintains."""
-    return history.withColumns(
+def superseding_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The winning updates that are newer than what is stored, each with the `withdrawn` row.
+
+    That is null for a new key. A stored version of nulls is older than any update.
+    """
+    rivals = stored.select(*REPORT_KEY, F.struct("*").alias("withdrawn"))
+    stored_version = F.struct(*(f"withdrawn.{name}" for name in VERSION))
+    return (
+        winning_updates(updates)
+        .join(rivals, list(REPORT_KEY), "left")
+        .where(F.struct(*VERSION) > stored_version)
+    )
+
+
+def merge_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history with its updates applied. Each row names its `origin` and its version."""
+    untouched = history.withColumns(
         {
             "origin": F.lit("kept"),
             "received_at": F.lit(None).cast("timestamp_ntz"),
             "update_id": F.lit(None).cast("long"),
         }
     )
+    keys = keys_of(updates, REPORT_KEY)
+    replaced = untouched.join(keys, list(REPORT_KEY), "left_semi")
+    kept = untouched.join(keys, list(REPORT_KEY), "left_anti")
+    return kept.unionByName(changed_rows(replaced, updates))
 
 
-def apply_updates(merged: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert updates into a mergeable history, marking the rows that this `changed`.
+def changed_rows(merged: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that further updates add to a merged history or replace in it.
 
     Every row remembers its version, so batches can be applied in any order, or twice.
     """
-    origin, changed = F.col("origin"), F.col("changed")
-    new_origin = F.when(origin.isin("kept", "updated"), "updated").otherwise("inserted")
-    both = _as_version(merged, "old", "origin").join(
-        _as_version(winning_updates(updates), "new"), list(REPORT_KEY), "full"
-    )
-    return (
-        both.withColumn("changed", _is_newer())
-        .withColumns(
-            {
-                "row": F.when(changed, F.col("new")).otherwise(F.col("old")),
-                "origin": F.when(changed, new_origin).otherwise(origin),
-            }
-        )
-        .select("region", "sku", "date", "row.values.*", "origin", "row.version.*", "changed")
-    )
+    changes = superseding_updates(merged.select(*REPORT_KEY, *VERSION, "origin"), updates)
+    was_in_history = F.col("withdrawn.origin").isin("kept", "updated")
+    origin = F.when(was_in_history, "updated").otherwise("inserted")
+    return changes.withColumn("origin", origin).drop("withdrawn")
 
 
-def updated_series(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """The whole merged history of just the series that have an update, partitioned by series."""
+def updated_demand(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """All merged units of just the series that have an update, partitioned by series."""
     touched = matching(history, updates.where(is_valid_update()), SERIES)
-    own_rows = as_mergeable(touched).drop("origin")
-    return winning_updates(own_rows.unionByName(winning_updates(updates)).repartition(*SERIES))
-
-
-def superseding_updates(winners: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that beat the stored winners, each with the `withdrawn` values, if any."""
-    both = _as_version(winning_updates(updates), "new").join(
-        _as_version(winners, "old"), list(REPORT_KEY), "left"
-    )
-    return both.where(_is_newer()).select(
-        *REPORT_KEY, "new.version.*", "new.values.*", F.col("old.values").alias("withdrawn")
+    old = touched.selectExpr(*REPORT_KEY, "units_sold", "false AS is_update")
+    new = winning_updates(updates).selectExpr(*REPORT_KEY, "units_sold", "true AS is_update")
+    return (
+        old.unionByName(new)
+        .repartition(*SERIES)
+        .groupBy(*REPORT_KEY)
+        .agg(F.max_by("units_sold", "is_update").alias("units_sold"))
     )
 
 
 def restatement_impact(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Per region and month that updates touch: what they change, and the units before and after."""
-    both = _as_version(as_mergeable(history), "old").join(
-        _as_version(winning_updates(updates), "new"), list(REPORT_KEY), "full"
+    values, new = F.struct(*REPORT_VALUES), F.col("new")
+    winners = winning_updates(updates).select(*REPORT_KEY, values.alias("new"))
+    month = ("region", month_start("date").alias("month"))
+    reported = (
+        history.join(broadcast_if_small(winners), list(REPORT_KEY), "left")
+        .groupBy(*month)
+        .agg(
+            F.count_if(values != new).alias("changed"),
+            F.count_if(values == new).alias("unchanged"),
+            F.sum("units_sold").alias("before"),
+            F.sum(F.when(new.isNull(), F.col("units_sold"))).alias("after"),
+        )
     )
-    old, new = F.col("old.values"), F.col("new.values")
+    restated = winners.groupBy(*month).agg(
+        F.count("*").alias("winners"), F.sum("new.units_sold").alias("after")
+    )
+    changed, unchanged = sum_or_zero("changed"), sum_or_zero("unchanged")
     return (
-        both.groupBy("region", month_start("date").alias("month"))
+        reported.unionByName(restated, allowMissingColumns=True)
+        .groupBy("region", "month")
         .agg(
-            F.count_if(old.isNull()).alias("inserted_rows"),
-            F.count_if(old != new).alias("changed_rows"),
-            F.count_if(old == new).alias("unchanged_rows"),
-            sum_or_zero(old["units_sold"]).alias("units_before"),
-            sum_or_zero(F.coalesce(new, old)["units_sold"]).alias("units_after"),
+            (F.sum("winners") - changed - unchanged).alias("inserted_rows"),
+            changed.alias("changed_rows"),
+            unchanged.alias("unchanged_rows"),
+            sum_or_zero("before").alias("units_before"),
+            sum_or_zero("after").alias("units_after"),
         )
-        .where("inserted_rows + changed_rows + unchanged_rows > 0")
+        .where("inserted_rows IS NOT NULL")
     )
-
-
-def _as_version(rows: DataFrame, name: str, *kept: str) -> DataFrame:
-    row = F.struct(F.struct(*VERSION).alias("version"), F.struct(*REPORT_VALUES).alias("values"))
-    return rows.select(*REPORT_KEY, row.alias(name), *kept)
-
-
-def _is_newer() -> Column:
-    """An untouched row's version holds nulls, which sort before any real version."""
-    return F.isnull("old") | (F.isnotnull("new") & (F.col("new.version") > F.col("old.version")))

@@ -12,7 +12,11 @@ from shelfcast.sources.tables import read_demand, read_history, read_table
 def inventory_position(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the planner's CSV stock list from each series' latest report and newest forecast."""
+    """Join each series' last reported stock to its newest archived forecast.
+
+    One row per series that has both, with dollar price, mean forecast, cover and risk. It is stored
+    as `positions_csv`, which `plan_replenishment` can take as its stock list.
+    """
     store = Store.for_job(spark, "inventory_position", output_dir)
     history = metrics.convert_currency(read_history(spark, data_dir))
     averages = archive.latest_run_average(_archive(spark, data_dir))
@@ -23,22 +27,37 @@ def inventory_position(
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score past forecast runs against actual demand, by region and months ahead."""
+    """Measure how good the archived forecasts turned out, per region and months ahead.
+
+    Gives the mean and the volume-weighted absolute error, the bias and how often the interval held.
+    Forecasts of months without known sales are not scored.
+    """
     return archive.forecast_accuracy(_archive(spark, data_dir), read_demand(spark, data_dir))
 
 
 def forecast_bias_alerts(spark: SparkSession, data_dir: str, limit: float = 4.0) -> DataFrame:
-    """List the series that past runs kept forecasting too high or too low."""
+    """List the series that past runs kept forecasting too high or too low.
+
+    A series appears once its summed error exceeds `limit` times its mean absolute error.
+    """
     return archive.biased_series(_archive(spark, data_dir), read_demand(spark, data_dir), limit)
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the forecast for a month changed from one run to the next."""
+    """Set each archived forecast beside the previous one for the same series and month.
+
+    Gives the change in units and percent, and whether the new figure `left_interval` of the old
+    one.
+    """
     return archive.forecast_revisions(_archive(spark, data_dir))
 
 
 def demand_outlook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Feed the planning dashboard with one JSON timeline of actual and forecast demand."""
+    """Chain actual and forecast demand into the monthly timeline that the dashboard draws.
+
+    One row per month at each `level`: category, region and total. A series' newest forecast takes
+    over after its last report. Stored as JSON in `demand_outlook`.
+    """
     store = Store.for_job(spark, "demand_outlook", output_dir)
     timeline = checkpointed(
         archive.demand_outlook(_archive(spark, data_dir), read_demand(spark, data_dir))
@@ -51,7 +70,11 @@ def demand_outlook(spark: SparkSession, data_dir: str, output_dir: str | None =
 def safety_stock_from_errors(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
-    """Size each series' safety stock from its past forecast errors, beside the flat policy."""
+    """Work out the buffer that each series' own forecast errors call for over its lead time.
+
+    `safety_units` aims to cover nineteen lead times in twenty, and `flat_policy_units` is what the
+    policy holds instead. A series needs six scored forecasts.
+    """
     return archive.safety_stock_from_errors(
         _archive(spark, data_dir),
         read_demand(spark, data_dir),

@@ -10,15 +10,21 @@ from shelfcast.sources.tables import read_feed, read_feeds, read_history
 
 
 def standardise_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the regional layouts in one typed schema. No row is dropped, repaired or merged."""
+    """Put all regional feeds into the same typed columns, one row per feed row.
+
+    Cells are trimmed, and a date or number that cannot be read becomes null. Nothing is dropped,
+    repaired or merged, so `region` and `row_id` lead back to what the sender typed.
+    """
     rows = _standard_rows(spark, data_dir)
     return rows.select("region", "row_id", "source_file", *MAPPED_CELLS, "currency")
 
 
 def feed_defects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every missing, placeholder or unreadable cell, so that senders can correct it.
+    """Name each faulty feed cell, so that its sender can fix it at the source.
 
-    Rows that lose their product or date this way are stored whole in `quarantine`.
+    One row per feed row and field that is `missing`, a `placeholder` or `unparseable`, with the
+    cell as typed. Rows that lose their product or date this way are also stored whole in
+    `quarantine`.
     """
     store = Store.for_job(spark, "feed_defects", output_dir)
     rows = _standard_rows(spark, data_dir)
@@ -28,23 +34,39 @@ def feed_defects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def dedup_first_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only the first report of each product, region and period, and count its copies."""
+    """Reduce the feeds to one report per product, region and date.
+
+    The lowest `row_id` wins as a whole, even if a later copy is more complete, and `copies` says
+    how many there were. Rows without a product or a valid date are left out.
+    """
     kept = duplicates.first_reports(_standard_rows(spark, data_dir))
     return kept.select("region", "row_id", *MAPPED_CELLS, "currency", "copies")
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the periods reported with differing figures, which keep-first cleaning would hide."""
+    """Find the periods whose repeated reports disagree, before deduplication hides them.
+
+    One row per product, region and date with more than one version of its four figures, showing the
+    units that are kept and the range that was reported.
+    """
     return duplicates.conflicting_reports(_standard_rows(spark, data_dir))
 
 
 def sku_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find product codes typed in the wrong case, which split one product into two."""
+    """Find product codes typed in the wrong case, which split one product into two.
+
+    One row per code that equals a more often used one apart from case, with that `usual_sku` and
+    when the variant last arrived.
+    """
     return duplicates.spelling_variants(_standard_rows(spark, data_dir))
 
 
 def sku_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each product to the category that its kept reports name most often."""
+    """Elect a category for each product, with the vote counts behind it.
+
+    Every deduplicated report of any region has one vote. Blanks and placeholders abstain, and a tie
+    goes to the spelling that sorts first.
+    """
     kept = duplicates.first_reports(_standard_rows(spark, data_dir), values=["category"])
     return categories.category_mode(kept)
 
@@ -52,9 +74,11 @@ def sku_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Repair placeholder and badly cased categories, and list every change.
+    """Clean the categories of the deduplicated reports, and return a log of the changes.
 
-    All kept reports are stored, repaired, in `repaired_reports`.
+    A blank or placeholder is `filled` with the product's elected category, or stays `unresolved`.
+    Any other category is at most `recased`. All reports are stored, repaired, in
+    `repaired_reports`.
     """
     store = Store.for_job(spark, "repair_categories", output_dir)
     kept = duplicates.first_reports(_standard_rows(spark, data_dir))
@@ -64,7 +88,11 @@ def repair_categories(
 
 
 def impute_units_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the history's missing units and stock from medians, saying where each came from."""
+    """Close the gaps in the history's units and stock with medians of the same series.
+
+    Units come from the same month of other years if possible, and otherwise from the whole series.
+    `units_source` and `inventory_filled` keep estimates apart from what was reported.
+    """
     filled = imputation.impute(read_history(spark, data_dir).repartition(*SERIES))
     return filled.fillna({"units_source": "none"}).select(
         *REPORT_KEY, "units_sold", "units_source", "current_inventory", "inventory_filled"
@@ -72,7 +100,11 @@ def impute_units_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_planning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive dollar values, calendar fields, demand, growth, cover and risk for the history."""
+    """Compute the fact table's metrics for each row of the stored history, filling nothing.
+
+    These are the dollar price and revenue, calendar fields, the mean of three reports, growth over
+    twelve reports, months of stock cover and the risk band.
+    """
     return metrics.planning_metrics(read_history(spark, data_dir)).select(
         *REPORT_KEY,
         "year",
@@ -89,18 +121,29 @@ def derive_planning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_revenue_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive US net revenue from quantity, price and discount where it is missing or disagrees."""
+    """Recompute the US feed's net revenue from units, list price and discount.
+
+    Returns the feed rows where this supplies a missing figure (`derived`) or is more than a cent
+    away from the reported one (`mismatch`).
+    """
     rows = feeds.standardise(read_feed(spark, data_dir, US), US, [pricing.DISCOUNT])
     return pricing.net_revenue_check(rows)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what consolidation changes: rejected rows, duplicates, categories and units."""
+    """Sum up in one row how much cleaning the feeds need.
+
+    Rejected, duplicate and clean rows add up to the raw ones. Bad categories and missing units are
+    counted among the clean rows, before and after repair.
+    """
     return audit.quality_report(_standard_rows(spark, data_dir))
 
 
 def rows_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each region's raw rows with the rows that reach the fact table."""
+    """Account for every raw row of each region as rejected, duplicate or clean.
+
+    One row per region that sent any, with its number of source files and products.
+    """
     return audit.rows_by_region(_standard_rows(spark, data_dir))
 
 

@@ -50,7 +50,7 @@ DUPLICATE_CONFLICTS = f"""
 SKU_SPELLING_VARIANTS = f"""
     WITH {KEPT_REPORTS},
     codes AS (
-        SELECT sku, count(*) AS feed_rows, min(source_file) AS example_file
+        SELECT sku, count(*) AS feed_rows, max(received_at) AS last_received
         FROM standard WHERE sku <> '' GROUP BY sku
     ),
     usual AS (

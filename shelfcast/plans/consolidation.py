@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpointed, side_by_side
 from shelfcast.operators import audit, reports
-from shelfcast.operators.consolidation import clean_products
+from shelfcast.operators.consolidation import clean_products, clean_reports
 from shelfcast.operators.duplicates import first_reports
-from shelfcast.operators.feeds import rejected_rows, union_sources
+from shelfcast.operators.feeds import union_sources
 from shelfcast.operators.portable_views import planning_views
 from shelfcast.operators.reports import FACT_TABLE
 from shelfcast.operators.series import slice_rows
 from shelfcast.schemas import FACT
 from shelfcast.settings import FEEDS, RISK_LABELS
 from shelfcast.sources.catalog import save_table
+from shelfcast.sources.intake import Intake, read_intake
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_feeds
 
@@ -44,16 +45,20 @@ def consolidate_sales(
     data_dir: str,
     output_dir: str | None = None,
     catalog_database: str | None = None,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the regional feeds into one clean fact table with dollar values, metrics and risk.
+    """Build `sales_planning`, the one cleaned table that all planning works from.
 
-    Stores `sales_planning`, a `quarantine` of rows without product or date and an `audit` of what
-    was cleaned, and returns the stored table. It and the planning views are named in this session
-    and, given a `catalog_database`, for everyone who shares the catalog.
+    It has a row per product, region and date: the first report of that period, with its category
+    repaired, missing units and stock filled, and dollar values, rolling demand, growth, cover and
+    risk added. Reads the feed tables, or the XLSX files under `workbook_dir`.
+
+    The table is read back and verified, then published with a `quarantine` of rows that lack a
+    product or date and an `audit` of what was cleaned. It and the planning views are named in this
+    session and, given a `catalog_database`, for everyone who shares the catalog.
     """
     store = Store.for_job(spark, "consolidate_sales", output_dir)
-    rows = union_sources(read_feeds(spark, data_dir))
-    store_fact(store, first_reports(rows), rejected_rows(rows))
+    store_fact(store, read_intake(spark, data_dir, workbook_dir))
     store.commit()
     if catalog_database:
         views = planning_views(f"{catalog_database}.{FACT_TABLE}", quote="`")
@@ -83,17 +88,20 @@ def query_planning_views(
 
 
 def export_master_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    fact_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the consolidated data for planners: all regions, each region and the risk list.
+    """Write the planners' extracts of the fact table, and return the size of each as read back.
 
-    `master` is written once, in order, with a folder per region that can be handed on alone.
-    Returns the size of each extract as read back.
+    `master` holds all rows in order, with a folder per region that can be handed on alone.
+    `inventory_risk` holds the latest date, least cover first. The rows come from the consolidation
+    stored in `fact_dir`, or else straight from the feeds.
     """
     store = Store.for_job(spark, "export_master_extracts", output_dir)
-    # Cleaning needs a shuffle by product anyway. By ranges, it also puts the files in order.
-    by_product = first_reports(union_sources(read_feeds(spark, data_dir))).repartitionByRange("sku")
-    fact = clean_products(by_product).select(*FACT.names, F.col("region").alias("extract"))
+    fact = _fact_in_product_ranges(spark, data_dir, fact_dir).withColumn("extract", F.col("region"))
     ordered = fact.sortWithinPartitions("extract", "sku", "date")
     store.replace("master", ordered, file_format, partition_by=["extract"])
     master = store.read("master")
@@ -111,16 +119,15 @@ def export_master_extracts(
     return sizes
 
 
-def store_fact(
-    store: Store, kept: DataFrame, rejected: DataFrame, risk_labels: Sequence[str] = RISK_LABELS
-) -> None:
-    """Write the fact table, quarantine and audit, and verify the table. The caller commits."""
-    by_product = audit.mark_products(kept.repartition("sku"))
-    cleaned, figures = audit.observe_cleaning(clean_products(by_product, risk_labels=risk_labels))
+def store_fact(store: Store, intake: Intake, risk_labels: Sequence[str] = RISK_LABELS) -> None:
+    """Write and verify the fact table, with its audit and what is set aside. The caller commits."""
+    cleaned = clean_reports(intake.reports, risk_labels=risk_labels)
+    observed, figures = audit.observe_cleaning(cleaned)
+    set_aside = {name: (rows, "parquet") for name, rows in intake.set_aside.items()}
     side_by_side(
         store.spark,
-        lambda: store.replace(FACT_TABLE, cleaned.select(FACT.names), partition_by=["region"]),
-        lambda: store.replace("quarantine", rejected),
+        lambda: store.replace(FACT_TABLE, observed.select(FACT.names), partition_by=["region"]),
+        lambda: store.replace_all(set_aside),
     )
     sent = figures.get
     cleaning_audit = audit.cleaning_audit(sent, store.read("quarantine"))
@@ -129,3 +136,11 @@ def store_fact(
         lambda: audit.verify_profile(audit.table_profile(store.read(FACT_TABLE)), sent, FACT_TABLE),
         lambda: store.replace("audit", cleaning_audit, "json"),
     )
+
+
+def _fact_in_product_ranges(spark: SparkSession, data_dir: str, fact_dir: str | None) -> DataFrame:
+    if fact_dir:
+        return Store(spark, fact_dir).read(FACT_TABLE).repartitionByRange("sku")
+    # Cleaning needs a shuffle by product anyway. By ranges, it also puts the files in order.
+    by_product = first_reports(union_sources(read_feeds(spark, data_dir))).repartitionByRange("sku")
+    return clean_products(by_product).select(FACT.names)

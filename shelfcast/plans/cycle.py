@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import checkpointed, side_by_side
 from shelfcast.operators import forecasting, replenishment
 from shelfcast.operators.audit import require_rule, require_unique
-from shelfcast.operators.duplicates import first_reports
-from shelfcast.operators.feeds import rejected_rows, union_sources
 from shelfcast.operators.positions import attach_terms, inventory_position
 from shelfcast.operators.reports import FACT_TABLE
 from shelfcast.plans.consolidation import store_fact
 from shelfcast.schemas import DEMAND, FORECASTS, SERIES, conform
-from shelfcast.settings import FEEDS, ForecastSettings, Policy
+from shelfcast.settings import ForecastSettings, Policy
+from shelfcast.sources.intake import Intake, intake_fingerprints, read_intake
 from shelfcast.sources.store import Store
-from shelfcast.sources.tables import fingerprints, read_feeds, read_table
+from shelfcast.sources.tables import fingerprints, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -49,18 +48,23 @@ def run_planning_cycle(
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
     policy: Policy = Policy(),
+    workbook_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole monthly cycle, from raw feeds to an order decision per product and region.
+    """Go from raw sales reports to an order decision per product and region, in one job.
+
+    Reads the feed tables, or the XLSX files under `workbook_dir`, and stores `sales_planning`,
+    `forecasts`, `positions` and `plan`. The series that a stage cannot carry on with are kept, with
+    the reason, in `dropped_at_<stage>`.
 
     Each stage is committed together with a note of everything it was computed from. A later run
     with the same `output_dir` skips the stages whose note still holds: after a stop it resumes,
     after a change of policy it only plans again, and after new feed rows it starts over.
     """
     store = Store.for_job(spark, "run_planning_cycle", output_dir)
-    feed_files = fingerprints(spark, data_dir, *(layout.table for layout in FEEDS))
+    report_files = intake_fingerprints(spark, data_dir, workbook_dir)
     term_files = fingerprints(spark, data_dir, "lead_times", "order_minimums")
     work = [
-        (feed_files, lambda: _consolidate(store, data_dir)),
+        (report_files, lambda: _consolidate(store, read_intake(spark, data_dir, workbook_dir))),
         ([repr(settings)], lambda: _forecast(store, settings)),
         ([], lambda: _position(store)),
         ([*term_files, repr(policy)], lambda: _plan(store, data_dir, policy)),
@@ -71,6 +75,7 @@ def run_planning_cycle(
         if store.marks.get(stage) == basis:
             logger.info("Stage %s is already finished", stage)
             continue
+        logger.info("Running stage %s", stage)
         run()
         outdated = dict.fromkeys(STAGES[STAGES.index(stage) + 1 :])
         store.commit(**{stage: basis}, **outdated)
@@ -83,13 +88,14 @@ def cycle_dropped_series(
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
     policy: Policy = Policy(),
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """List the series that the cycle leaves without a plan, with the stage and the reason.
 
     Whatever is unfinished of the cycle in `output_dir` is run first.
     """
     root = Store.for_job(spark, "cycle_dropped_series", output_dir).root
-    run_planning_cycle(spark, data_dir, root, settings, policy)
+    run_planning_cycle(spark, data_dir, root, settings, policy, workbook_dir)
     store = Store(spark, root)
     dropped = (
         store.read(f"dropped_at_{stage}").select(*SERIES, F.lit(stage).alias("stage"), "reason")
@@ -98,9 +104,8 @@ def cycle_dropped_series(
     return reduce(DataFrame.unionByName, dropped)
 
 
-def _consolidate(store: Store, data_dir: str) -> None:
-    rows = union_sources(read_feeds(store.spark, data_dir))
-    store_fact(store, first_reports(rows), rejected_rows(rows))
+def _consolidate(store: Store, intake: Intake) -> None:
+    store_fact(store, intake)
     undated = store.read("quarantine").where("sku != ''").select(*SERIES).distinct()
     loaded = store.read(FACT_TABLE).select(*SERIES).distinct()
     lost = undated.join(loaded, list(SERIES), "left_anti")

@@ -11,9 +11,10 @@ from shelfcast.sources.tables import read_demand, read_feed, read_feeds, read_hi
 def approx_active_skus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many products sold by month, year and region, from mergeable summaries.
+    """Count distinct selling products approximately, per month, year, region and overall.
 
-    The stored `active_sku_sketches` can answer any wider grouping without the history.
+    Counts come from HyperLogLog sketches, which unlike plain counts can be merged. The stored
+    `active_sku_sketches` answer any wider grouping without the history.
     """
     store = Store.for_job(spark, "approx_active_skus", output_dir)
     store.replace("active_sku_sketches", sketches.active_sku_sketches(read_demand(spark, data_dir)))
@@ -22,31 +23,54 @@ def approx_active_skus(
 
 
 def approx_cover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of stock cover in each region and category over the whole history."""
+    """Give the approximate lower decile, median and upper decile of stock cover.
+
+    One row per region and category, over all reports with sales and a stock count.
+    """
     return sketches.cover_quantiles(read_history(spark, data_dir))
 
 
 def approx_frequent_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot catch-all product codes that flood a raw feed and that deduplication would collapse."""
+    """Detect product codes that take up a hundredth or more of a raw feed.
+
+    Such a code is usually a dumping ground for many products, of whose rows deduplication would
+    keep only one per period. Counts come from a sketch, so they are approximate.
+    """
     return sketches.frequent_skus(feeds.union_sources(read_feeds(spark, data_dir)))
 
 
 def pooled_seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each category's yearly pattern per region, undistorted by launches and endings."""
+    """Fit twelve monthly factors that the series of a region and category share.
+
+    Each series keeps a level of its own, so a launch or an ending is not read as a season. The
+    factors average 1.
+    """
     return seasonality.pooled_seasonal_factors(read_demand(spark, data_dir))
 
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 6) -> DataFrame:
-    """Group series with a similar seasonal shape, so that they can be planned together."""
+    """Cluster series by the shape of their year, ignoring how much they sell.
+
+    One row per series that sells in every month, with its twelve-month `profile`. Clusters are
+    numbered by the month in which they peak.
+    """
     return seasonality.seasonal_profile_clusters(read_demand(spark, data_dir), clusters)
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how likely a stocked series is to be out of stock at its next report."""
+    """Score the chance that a series which has stock now reports none next time.
+
+    A logistic regression is trained on all but the last six months. Those months' cases are
+    returned with their `probability` and their true outcome.
+    """
     return stockouts.stockout_risk(read_history(spark, data_dir))
 
 
 def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for each category of the US feed how much a point of discount lifts units sold."""
+    """Regress units sold on the discount given, per category of the US feed.
+
+    Products are only compared with themselves, so a best seller that is often on offer does not
+    pass for an effect. Also gives the uplift that ten points of discount would bring.
+    """
     rows = feeds.standardise(read_feed(spark, data_dir, US), US, [pricing.DISCOUNT])
     return pricing.discount_uplift(rows)

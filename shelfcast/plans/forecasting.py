@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpointed
 from shelfcast.operators import backtesting, forecasting, sparse_series
-from shelfcast.schemas import FORECAST_FIGURES, REPORT_KEY, SERIES
+from shelfcast.operators.reports import FACT_TABLE
+from shelfcast.schemas import DEMAND, FORECAST_FIGURES, REPORT_KEY, SERIES, conform
 from shelfcast.settings import ForecastSettings
 from shelfcast.sources.files import require_values
 from shelfcast.sources.store import Store
@@ -24,14 +25,19 @@ def forecast_demand(
     data_dir: str,
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
+    fact_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast the coming months of demand, with an interval, for every product and region.
+    """Fit a trend times a yearly season to every series, and publish its next months.
 
-    Stores forecasts and actuals as CSV and JSON, each series' `forecast_status` and a
-    `forecast_summary`. Settings that `tune_forecast_settings` left in `output_dir` are applied.
+    One row per series and month start after its own last report, with a point forecast and an
+    interval in whole units. Reads `demand_history`, or the consolidation stored in `fact_dir`.
+
+    Stores forecasts and actuals as CSV and JSON, a `forecast_summary`, and a `forecast_status` that
+    says why a series was skipped. Settings that `tune_forecast_settings` left in `output_dir` are
+    applied.
     """
     store = Store.for_job(spark, "forecast_demand", output_dir)
-    series = forecasting.prepare_history(read_demand(spark, data_dir), settings)
+    series = forecasting.prepare_history(_read_demand(spark, data_dir, fact_dir), settings)
     if TUNED_SETTINGS in store:
         tuned = store.read(TUNED_SETTINGS).select(*SERIES, *forecasting.MODEL_SETTINGS)
         series = series.join(tuned, list(SERIES), "left")
@@ -53,7 +59,10 @@ def forecast_demand(
 def forecast_run_summary(
     spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """Fit every series without storing anything, and count what a real run would publish."""
+    """Fit every series without storing anything, and count what a real run would publish.
+
+    One row: forecast rows and products, actuals rows, and the series that are too short or fail.
+    """
     series = forecasting.prepare_history(read_demand(spark, data_dir), settings)
     return forecasting.forecast_run_summary(forecasting.fit_forecast(series, settings))
 
@@ -64,7 +73,11 @@ def export_actuals(
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
-    """Publish the observed demand of every forecastable series as CSV and JSON."""
+    """Write past sales as CSV and JSON, in the shape that is charted next to the forecasts.
+
+    One row per report of each series that is long enough to forecast. Units are whole, and unknown
+    or negative ones show as 0.
+    """
     store = Store.for_job(spark, "export_actuals", output_dir)
     series = checkpointed(forecasting.prepare_history(read_demand(spark, data_dir), settings))
     actuals = forecasting.actuals(series)
@@ -79,7 +92,11 @@ def forecast_status(
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
-    """Store for every series whether it can be forecast, for which months, or why not."""
+    """Say which series have enough history to forecast, without fitting any.
+
+    One row per series, stored as `forecast_status`: `ok` with its first and last forecast month, or
+    else `too_short` or `failed` with the reason.
+    """
     store = Store.for_job(spark, "forecast_status", output_dir)
     series = forecasting.prepare_history(read_demand(spark, data_dir), settings)
     store.replace("forecast_status", forecasting.forecast_status(series, settings))
@@ -88,14 +105,21 @@ def forecast_status(
 
 
 def forecast_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each series' forecast in `planner_forecasts` to its expected monthly demand."""
+    """Average each series' rows in `planner_forecasts` into one monthly demand figure.
+
+    More `forecast_rows` than `forecast_dates` reveal a series that is listed twice.
+    """
     return forecasting.forecast_average(read_table(spark, data_dir, "planner_forecasts"))
 
 
 def forecast_file_handover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Hand forecasts on as CSV and JSON files, and return both as a strict reader sees them."""
+    """Export `planner_forecasts` as CSV and JSON, and return both as a strict reader sees them.
+
+    Each row comes back once per `file_format`, unchanged except that CSV turns empty text into
+    null. A wrong header or a malformed record fails the read.
+    """
     store = Store.for_job(spark, "forecast_file_handover", output_dir)
     store.replace_all(_for_handover("forecasts", read_table(spark, data_dir, "planner_forecasts")))
     store.commit()
@@ -112,7 +136,11 @@ def forecast_file_handover(
 def forecast_components(
     spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """Split each series' history into trend and yearly season, to show what drives its forecast."""
+    """Explain each series' forecast by the trend and the season fitted to its past.
+
+    One row per report of a forecastable series. `seasonal` is relative and averages 0 over a year,
+    and `fitted` is the trend times one plus that.
+    """
     return forecasting.forecast_components(read_demand(spark, data_dir), settings)
 
 
@@ -121,13 +149,16 @@ def forecast_backtest(
     data_dir: str,
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
+    fact_dir: str | None = None,
 ) -> DataFrame:
-    """Test the forecast model on the last months against simply repeating last year.
+    """Hide the history's last months from the model and see how well it predicts them.
 
+    One row per hidden report, with the forecast and, as a yardstick, the same month of last year.
     Both total errors and the interval hit rate are logged and stored in `backtest_summary`.
     """
     store = Store.for_job(spark, "forecast_backtest", output_dir)
-    store.replace("backtest", backtesting.backtest(read_demand(spark, data_dir), settings))
+    history = _read_demand(spark, data_dir, fact_dir)
+    store.replace("backtest", backtesting.backtest(history, settings))
     tested = store.read("backtest")
     store.replace("backtest_summary", backtesting.backtest_summary(tested), "json")
     store.commit()
@@ -140,28 +171,46 @@ def tune_forecast_settings(
     data_dir: str,
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
+    fact_dir: str | None = None,
 ) -> DataFrame:
-    """Choose each series' trend flexibility and seasonal detail from trials on its own past.
+    """Pick a trend flexibility and a number of seasonal harmonics for each series.
 
-    The choices are stored, and `forecast_demand` applies them when given the same `output_dir`.
+    Every candidate pair forecasts the series' last three horizons from what came before. One row
+    per forecastable series shows the pair to use, the best pair, and the errors of the best and the
+    usual one. `forecast_demand` applies the stored choices when given the same `output_dir`.
     """
     store = Store.for_job(spark, "tune_forecast_settings", output_dir)
-    store.replace(TUNED_SETTINGS, backtesting.tune_settings(read_demand(spark, data_dir), settings))
+    history = _read_demand(spark, data_dir, fact_dir)
+    store.replace(TUNED_SETTINGS, backtesting.tune_settings(history, settings))
     store.commit()
     return store.read(TUNED_SETTINGS)
 
 
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a steady rate for slow movers, whose many zero periods defeat a seasonal model."""
+    """Give each slow mover one demand rate per period, by Croston's method.
+
+    Covers the series that sell in at most seven reports of ten, where a season would mostly fit
+    noise. The rate is the smoothed size of a sale over the smoothed wait between sales.
+    """
     return sparse_series.intermittent_demand(read_demand(spark, data_dir))
 
 
 def forecast_new_products(
     spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """Forecast the series too short for their own model by borrowing similar products' season."""
+    """Forecast young series from their own level and the season of their category.
+
+    These are the series that `forecast_demand` skips as too short. One row per series and month
+    ahead, in unrounded units.
+    """
     return sparse_series.forecast_new_products(read_demand(spark, data_dir), settings)
 
 
+def _read_demand(spark: SparkSession, data_dir: str, fact_dir: str | None) -> DataFrame:
+    if fact_dir:
+        return conform(Store(spark, fact_dir).read(FACT_TABLE), DEMAND, FACT_TABLE)
+    return read_demand(spark, data_dir)
+
+
 def _for_handover(table: str, rows: DataFrame) -> dict[str, tuple[DataFrame, str]]:
     return {f"{table}_{name}": (rows, name) for name in HANDOVER_FORMATS}

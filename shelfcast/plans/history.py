@@ -8,45 +8,80 @@ from shelfcast.sources.tables import read_demand, read_history
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names and categories of every series, and mark the pair that forecasts show."""
+    """Show the names and categories under which each series has been reported.
+
+    One row per series and label pair, with its rows and dates. `is_chosen` marks the pair that
+    sorts first, which is the one printed on forecasts and actuals.
+    """
     return series.series_catalog(read_demand(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months in which a series sent no report, including series that have gone silent."""
+    """List the holes in each series' reporting calendar, so that they can be chased.
+
+    One row per unbroken run of months without a report, from the series' first month to the
+    history's last. A run that reaches the end is `still_silent`.
+    """
     return history.reporting_gaps(read_demand(spark, data_dir))
 
 
 def calendar_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure yearly growth by calendar months, which gaps and four-weekly reports cannot shift."""
+    """Compare each month of a series with the same calendar month a year before.
+
+    The fact table's growth looks twelve reports back, which is not a year after a gap or in a
+    four-weekly series. One row per series and reported month, with its trailing twelve-month total.
+    """
     return history.calendar_month_growth(read_demand(spark, data_dir))
 
 
 def sku_region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each product's yearly dollar revenue and price side by side across regions."""
+    """Pivot each product's yearly dollar revenue and last price into a column per region.
+
+    `price_ratio`, the highest price over the lowest, points to products priced out of line.
+    """
     return history.sku_region_comparison(read_history(spark, data_dir))
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Show how many times a year each region and category sells the stock that it holds."""
+    """Show how many times a year each region and category sells the stock that it holds.
+
+    One row per region, category and year, with sales and mean stock both valued at cost.
+    """
     return history.inventory_turnover(read_history(spark, data_dir), policy)
 
 
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how series move between stock risk bands from one report to the next."""
+    """Tabulate which risk band follows which, from one report of a series to its next.
+
+    One row per region, year and pair of bands, with that pair's `share` of all moves out of its
+    first band. This tells whether low stock tends to recover or to persist.
+    """
     return history.risk_transitions(read_history(spark, data_dir))
 
 
 def low_cover_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each unbroken stretch in which a series held under one month of stock."""
+    """List the episodes in which a series stayed below one month of cover.
+
+    One row per run of consecutive such reports, with its depth, how often the shelf was empty and
+    whether it is `ongoing`.
+    """
     return history.low_cover_spells(read_history(spark, data_dir))
 
 
 def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class every series by its share of regional revenue and the steadiness of its demand."""
+    """Sort series into classes of importance (A, B, C) and of predictability (X, Y, Z).
+
+    A series is A within the top four fifths of its region's revenue and C in the last twentieth. X,
+    Y and Z follow the coefficient of variation of its units.
+    """
     return history.abc_xyz_classes(read_history(spark, data_dir))
 
 
 def demand_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag spikes and collapses in demand that would distort imputation and forecasts."""
+    """Pick out the reports whose units are far from normal for their series.
+
+    The `score` is the distance from the series' median in median absolute deviations, which the
+    outliers themselves barely move. A series needs twelve known values, and a report a score beyond
+    five.
+    """
     return history.demand_outliers(read_demand(spark, data_dir))

@@ -12,10 +12,10 @@ from shelfcast.operators.consolidation import clean_products, clean_reports
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import rejected_rows, union_sources
 from shelfcast.operators.reports import FACT_TABLE
-from shelfcast.schemas import FACT, FORECAST_FIGURES, MAPPED_CELLS, REPORT_KEY, SERIES
+from shelfcast.schemas import FACT, FORECAST_FIGURES, LABELS, MAPPED_CELLS, REPORT_KEY, SERIES
 from shelfcast.settings import ForecastSettings
 from shelfcast.sources.store import Store
-from shelfcast.sources.tables import fingerprints, read_feeds, read_history, read_table
+from shelfcast.sources.tables import fingerprints, read_demand, read_feeds, read_history, read_table
 
 _DELIVERED_REPORTS = "delivered_reports"
 _MERGED_HISTORY = "merged_history"
@@ -27,7 +27,7 @@ def refresh_fact_incrementally(
     output_dir: str | None = None,
     first_month: dt.date = dt.date(2024, 11, 1),
 ) -> DataFrame:
-    """Merge new and late feed deliveries into the stored fact table, product by product.
+    """Fold each month's feed deliveries into the stored fact table, product by product.
 
     What arrived before `first_month` is the opening delivery, and each later month of arrival is
     one more. Every delivery is committed with its row count in the mark `deliveries`, so a later
@@ -67,22 +67,23 @@ def merge_delivery(store: Store, rows: DataFrame) -> None:
 def merge_history_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert late and restated rows into a stored copy of the demand history.
+    """Apply `history_updates` to a stored copy of the history, the newest version winning.
 
-    The first run starts from `demand_history`. Later runs with the same `output_dir` continue from
-    the merged table and write only the rows that change. Updates without a key are quarantined.
+    Each row's `origin` is `kept`, `updated` or `inserted`. The first run starts from
+    `demand_history`. Later runs with the same `output_dir` continue from `merged_history` and write
+    only the rows that change. Updates without a product or date go to `quarantined_updates`.
     """
     store = Store.for_job(spark, "merge_history_updates", output_dir)
     arrived = read_table(spark, data_dir, "history_updates")
     if _MERGED_HISTORY in store:
         stored = store.read_matching(_MERGED_HISTORY, arrived, REPORT_KEY)
-        rows = updates.apply_updates(stored, arrived).where("changed")
+        rows = updates.changed_rows(stored, arrived)
     else:
-        rows = updates.apply_updates(updates.as_mergeable(read_history(spark, data_dir)), arrived)
+        rows = updates.merge_history(read_history(spark, data_dir), arrived)
     invalid = arrived.where(~updates.is_valid_update()).distinct()
     side_by_side(
         spark,
-        lambda: store.upsert(_MERGED_HISTORY, rows.drop("changed"), REPORT_KEY),
+        lambda: store.upsert(_MERGED_HISTORY, rows, REPORT_KEY),
         lambda: store.upsert("quarantined_updates", invalid, ["update_id"]),
     )
     store.commit()
@@ -91,7 +92,11 @@ def merge_history_updates(
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far late and restated rows move the published demand of each region and month."""
+    """Preview what merging the updates would do to each region's monthly units.
+
+    One row per region and month that an update touches, counting its new, changed and merely
+    repeated rows beside the month's total before and after.
+    """
     arrived = read_table(spark, data_dir, "history_updates")
     return updates.restatement_impact(read_history(spark, data_dir), arrived)
 
@@ -102,27 +107,28 @@ def refresh_changed_forecasts(
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
-    """Refit only the series that history updates touch, and merge them into the stored forecasts.
+    """Keep stored forecasts current by fitting again only the series that have an update.
 
-    All series are forecast first, unless that is already stored for this history and settings.
-    A series that can no longer be forecast loses its rows.
+    All series are forecast first, unless that is already stored for this history and settings. The
+    figures equal those of a full run on the merged history, and a series that can no longer be
+    forecast loses its rows.
     """
     store = Store.for_job(spark, "refresh_changed_forecasts", output_dir)
-    history = read_history(spark, data_dir)
+    history = read_demand(spark, data_dir).drop(*LABELS)
 
-    def figures(forecasts: DataFrame, refitted: bool) -> DataFrame:
-        return forecasts.select(*REPORT_KEY, F.lit(refitted).alias("refitted"), *FORECAST_FIGURES)
+    def forecast(demand: DataFrame, refitted: bool) -> DataFrame:
+        fitted = forecasting.fit_forecast(forecasting.prepare_history(demand, settings), settings)
+        months = forecasting.finalise_forecast(fitted, keep_unfitted=refitted)
+        return months.select(*REPORT_KEY, F.lit(refitted).alias("refitted"), *FORECAST_FIGURES)
 
     history_files, update_files = fingerprints(spark, data_dir, "demand_history", "history_updates")
     basis = [history_files, repr(settings)]
     if store.marks.get("forecast_basis") != basis:
-        forecasts = forecasting.forecast_demand(history, settings)
-        store.replace("live_forecasts", figures(forecasts, refitted=False))
+        store.replace("live_forecasts", forecast(history, refitted=False))
         store.commit(forecast_basis=basis, refitted_for=None)
     if store.marks["refitted_for"] != update_files:
-        touched = updates.updated_series(history, read_table(spark, data_dir, "history_updates"))
-        fitted = forecasting.fit_forecast(forecasting.prepare_history(touched, settings), settings)
-        refits = figures(forecasting.finalise_forecast(fitted, keep_unfitted=True), refitted=True)
+        touched = updates.updated_demand(history, read_table(spark, data_dir, "history_updates"))
+        refits = forecast(touched, refitted=True)
         store.upsert("live_forecasts", refits, SERIES, keep=F.isnotnull("date"))
         store.commit(refitted_for=update_files)
     return store.read("live_forecasts")

@@ -23,7 +23,10 @@ def plan_replenishment(
     positions_csv: str | None = None,
     forecasts_csv: str | None = None,
 ) -> DataFrame:
-    """Decide for every stock position when to order, how much and at what cost.
+    """Recommend an order date, quantity and cost for each line of the stock list.
+
+    An order is needed if cover is under the target, or if the forecast runs stock below the safety
+    level. It is timed to arrive at that breach and sized, in whole lots, to restore the target.
 
     Stores the plan as CSV, most urgent first, with its totals and the `unplanned_positions`.
     Positions and forecasts come from the input tables unless CSV files are named.
@@ -49,26 +52,37 @@ def plan_replenishment(
 def export_planner_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = Policy()
 ) -> DataFrame:
-    """Give buyers the plan as one numbered CSV work list, most urgent first."""
+    """Number the whole plan in the order that buyers should work through it.
+
+    `priority` runs from 1 by urgency and then least cover, across all regions. The list is stored
+    in that order as the CSV table `planner_list`.
+    """
     store = Store.for_job(spark, "export_planner_list", output_dir)
-    work_list = checkpointed(replenishment.planner_list(read_plan(spark, data_dir, policy)))
-    store.replace("planner_list", work_list.orderBy("priority"), "csv")
+    work_list = replenishment.planner_list(read_plan(spark, data_dir, policy))
+    store.replace("planner_list", work_list, "csv")
     store.commit()
     return work_list
 
 
 def urgency_summary(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Total the plan's positions, units and cost by urgency."""
+    """Add up the plan's lines, units and cost for each level of urgency.
+
+    `Planned` lines are included, so the sum can exceed that of `order_totals`.
+    """
     return replenishment.urgency_summary(read_plan(spark, data_dir, policy))
 
 
 def order_totals(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """State how many orders are needed now, for how many units and at what cost."""
+    """Give the plan's bottom line in one row: needed orders, their units and their cost."""
     return replenishment.order_totals(read_plan(spark, data_dir, policy))
 
 
 def planner_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the positions that cannot be planned, or would be planned on doubtful inputs."""
+    """Vet the stock list against the forecasts and supplier terms, ahead of planning.
+
+    One row per position and problem. A `blocking` problem keeps the position out of the plan. The
+    others mean that it is planned on a default, or on something that is listed twice.
+    """
     return input_problems(
         read_positions(spark, data_dir),
         read_forecasts(spark, data_dir),
@@ -78,7 +92,10 @@ def planner_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_inventory(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Run each position's stock down against its forecast, month by month, without receipts."""
+    """Show each position's stock and cover after every forecast month, if nothing is ordered.
+
+    These are the paths from which the plan reads its stockout and safety dates.
+    """
     positions, forecasts = read_positions(spark, data_dir), read_forecasts(spark, data_dir)
     return projection.project_inventory(positions, forecasts, policy)
 

@@ -8,21 +8,32 @@ from shelfcast.sources.tables import read_history
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each product, region and calendar month, also as the view `monthly_summary`."""
+    """Roll the history up to one row per product, region and calendar month.
+
+    Gives total units and dollar revenue, mean rolling demand and cover, the highest stock and a
+    risk label. Also offered to SQL as the view `monthly_summary`.
+    """
     summary = reports.monthly_summary(metrics.planning_metrics(read_history(spark, data_dir)))
     summary.createOrReplaceTempView("monthly_summary")
     return summary
 
 
 def inventory_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what is closest to running out, and where, also as a view of the same name."""
+    """List the stock cover of every series at the history's latest date, thinnest first.
+
+    Cover is stock over the mean units of the last three reports. A series that stopped reporting
+    earlier is absent. Also offered to SQL as the view `inventory_risk_snapshot`.
+    """
     snapshot = reports.inventory_risk_snapshot(_latest_cover(spark, data_dir))
     snapshot.createOrReplaceTempView("inventory_risk_snapshot")
     return snapshot
 
 
 def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare regions, categories and years, also as the view `regional_performance`."""
+    """Total units, whole-dollar revenue and distinct products per region, category and year.
+
+    Also offered to SQL as the view `regional_performance`.
+    """
     yearly = _in_dollars(spark, data_dir).withColumn("year", F.year("date"))
     performance = reports.regional_performance(yearly)
     performance.createOrReplaceTempView("regional_performance")
@@ -30,22 +41,35 @@ def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the series in each stock risk band at the latest reporting date."""
+    """Break the latest stock snapshot down by risk band, the largest band first.
+
+    Shares are whole percents, rounded one by one, so they may not add up to a hundred.
+    """
     return reports.risk_distribution(_latest_cover(spark, data_dir))
 
 
 def lowest_cover(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List the series with the least stock cover at the latest reporting date."""
+    """Take the head of the latest stock snapshot: the series that will run out first.
+
+    Ties are settled by region and then product code.
+    """
     return reports.lowest_cover(_latest_cover(spark, data_dir), places)
 
 
 def top_skus_by_revenue(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """Find the products with the highest dollar revenue over all regions and dates."""
+    """Rank the best-selling products by whole-dollar revenue over the entire history.
+
+    A product that was renamed competes under each of its names separately.
+    """
     return reports.top_skus(_in_dollars(spark, data_dir), places)
 
 
 def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the control totals by which stakeholders sign off the stored history."""
+    """Describe the stored history in one row that can be checked against the books.
+
+    Counts rows and products, lists regions and categories, and gives the date range, total units
+    and exact dollar revenue.
+    """
     return audit.audit_totals(_in_dollars(spark, data_dir))
 
 

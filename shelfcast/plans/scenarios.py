@@ -10,45 +10,70 @@ from shelfcast.sources.planner_files import read_forecasts, read_positions
 
 
 def stockout_scenarios(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Find when each position runs short under low, point and high demand, and what that costs."""
+    """Stress each position with the low, point and high forecast.
+
+    Three rows per position give the dates of falling below safety and of running out, and the units
+    and revenue that would then go unserved.
+    """
     positions, forecasts = read_positions(spark, data_dir), read_forecasts(spark, data_dir)
     return projection.stockout_scenarios(positions, forecasts, policy)
 
 
 def excess_stock(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Find the stock, and the cash in it, that still exceeds the target when the forecast ends."""
+    """List the positions that are overstocked even after all forecast demand is sold.
+
+    Gives the units beyond the target cover and what they cost. `dead_stock` has no demand at all.
+    """
     positions, forecasts = read_positions(spark, data_dir), read_forecasts(spark, data_dir)
     return projection.excess_stock(positions, forecasts, policy)
 
 
 def regional_transfers(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Propose moving a product's spare stock to regions below safety stock before buying more."""
+    """Cover one region's shortage of a product from another region's surplus.
+
+    A region gives what exceeds the target cover and takes what it lacks to the safety level,
+    largest amounts first. One row per product, giver and taker.
+    """
     return transfers.regional_transfers(read_positions(spark, data_dir), policy)
 
 
 def rolling_order_schedule(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
-    """Plan every order over the horizon, letting each receipt change the months after it."""
+    """Schedule all receipts that keep a position above safety stock until its forecast ends.
+
+    The plan holds only the next order. This has one row per position and month, with opening stock,
+    demand, receipt, closing stock and the day to order.
+    """
     positions = with_terms(read_positions(spark, data_dir), data_dir, policy)
     return projection.rolling_order_schedule(positions, read_forecasts(spark, data_dir), policy)
 
 
 def policy_scenarios(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Compare the orders and spend under other targets, safety levels and supplier delays."""
+    """Price the plan under a grid of target covers, safety levels and supplier delays.
+
+    One row per combination, with the orders, units and cost that it would call for.
+    """
     positions = with_terms(read_positions(spark, data_dir), data_dir, policy)
     return purchasing.policy_scenarios(positions, read_forecasts(spark, data_dir), policy=policy)
 
 
 def purchase_calendar(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Lay out by month the spend that the plan commits and the units that will arrive."""
+    """Spread the needed orders over the months in which they are placed and delivered.
+
+    One row per region, category and month, with running spend for cash planning. An overdue order
+    counts as placed on the policy's date.
+    """
     return purchasing.purchase_calendar(read_plan(spark, data_dir, policy), policy)
 
 
 def combined_purchase_orders(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
-    """Pool the regions' orders for a product and month, so that its minimum is met only once."""
+    """Pool the regions' orders for a product and month, so that its minimum is met only once.
+
+    One row per product and month. `saved_units` is the stock that pooling avoids buying.
+    """
     positions = with_terms(read_positions(spark, data_dir), data_dir, policy)
     assessed = assess_positions(positions, read_forecasts(spark, data_dir), policy)
     return purchasing.combined_orders(decide_orders(assessed, policy), policy)
@@ -57,13 +82,21 @@ def combined_purchase_orders(
 def fund_orders_by_priority(
     spark: SparkSession, data_dir: str, policy: Policy = Policy(), budget_share: float = 0.5
 ) -> DataFrame:
-    """Show which needed orders a limited budget pays for when the most urgent come first."""
+    """Draw the line in the buyers' queue at which a partial budget runs out.
+
+    One row per needed order with a cost, its place and the running total. The budget is
+    `budget_share` of what all those orders cost.
+    """
     return purchasing.fund_by_priority(read_plan(spark, data_dir, policy), budget_share)
 
 
 def affordable_target_cover(
     spark: SparkSession, data_dir: str, policy: Policy = Policy(), budget_share: float = 0.6
 ) -> DataFrame:
-    """Find the highest cover target that each region can afford under a reduced budget."""
+    """Lower each region's cover target evenly until its orders fit a partial budget.
+
+    One row per region, with the target to a hundredth of a month and the orders that it leads to.
+    The budget is `budget_share` of what the policy's own target would cost.
+    """
     positions = with_terms(read_positions(spark, data_dir), data_dir, policy)
     return purchasing.affordable_target_cover(positions, budget_share, policy)

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.cluster import checkpointed, side_by_side
+from shelfcast.cluster import checkpointed
 from shelfcast.operators import reports
-from shelfcast.operators.duplicates import first_reports
-from shelfcast.operators.feeds import rejected_rows
 from shelfcast.plans.consolidation import store_fact
 from shelfcast.settings import COLOURED_RISK_LABELS
-from shelfcast.sources import workbooks
+from shelfcast.sources import intake, workbooks
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_table
 
@@ -16,7 +14,11 @@ from shelfcast.sources.tables import read_table
 def workbook_intake_report(
     spark: SparkSession, data_dir: str, workbook_dir: str | None = None
 ) -> DataFrame:
-    """Tell each sender whether their workbook can be loaded and which columns it lacks."""
+    """Give each uploaded workbook a verdict that can be sent back to its dealer.
+
+    One row per file. Its `status` is `ok`, `empty`, `missing_columns` (which are listed) or
+    `unreadable`, or `unknown_feed` for a file in a folder whose name points to no region.
+    """
     unpacked = workbooks.unpack(_files(spark, data_dir, workbook_dir), with_rows=False)
     return workbooks.verdicts(unpacked).drop("reason")
 
@@ -27,13 +29,14 @@ def read_workbooks(
     output_dir: str | None = None,
     workbook_dir: str | None = None,
 ) -> DataFrame:
-    """Read workbooks into typed standard rows, each traceable to its file and sheet row.
+    """Unpack the first sheet of every workbook into typed rows in the standard columns.
 
-    Files that cannot be used are listed with a reason in `unusable_workbooks`.
+    Each row keeps its `file_id` and `sheet_row`, and repeats stay. A file that is damaged or lacks
+    a header gives no rows, and is listed with the reason in `unusable_workbooks`.
     """
     store = Store.for_job(spark, "read_workbooks", output_dir)
     unpacked = checkpointed(workbooks.unpack(_files(spark, data_dir, workbook_dir)))
-    _set_aside_unusable(store, unpacked)
+    store.replace("unusable_workbooks", workbooks.unusable(unpacked))
     store.commit()
     return workbooks.sheet_rows(unpacked).drop("raw_cells")
 
@@ -44,23 +47,18 @@ def consolidate_workbooks(
     output_dir: str | None = None,
     workbook_dir: str | None = None,
 ) -> DataFrame:
-    """Build the fact table from workbooks, and a planner export with colour-marked risk labels.
+    """Build the fact table from workbooks, with a CSV export whose risk labels carry a colour.
 
-    Of repeated reports, the earliest upload and then the highest row on its sheet wins. Defines an
-    unrounded `monthly_summary` view and returns the export, which leaves out the exchange rate.
+    Cleans, stores and verifies as `consolidate_sales` does. Of repeated reports, the earliest
+    upload and then the highest row on its sheet wins. Defines an unrounded `monthly_summary` view
+    and returns the rows of `planner_export`, which leaves out the exchange rate.
     """
     store = Store.for_job(spark, "consolidate_workbooks", output_dir)
-    unpacked = checkpointed(workbooks.unpack(_files(spark, data_dir, workbook_dir)))
-    rows = workbooks.sheet_rows(unpacked)
-    kept, rejected = first_reports(rows, workbooks.ORIGIN), rejected_rows(rows, workbooks.ORIGIN)
-    store_fact(store, kept, rejected, COLOURED_RISK_LABELS)
+    uploads = intake.from_workbooks(_files(spark, data_dir, workbook_dir))
+    store_fact(store, uploads, COLOURED_RISK_LABELS)
     fact = store.read(reports.FACT_TABLE)
     export = fact.drop("fx_rate_to_usd")
-    side_by_side(
-        spark,
-        lambda: store.replace("planner_export", reports.sort_master(export), "csv"),
-        lambda: _set_aside_unusable(store, unpacked),
-    )
+    store.replace("planner_export", reports.sort_master(export), "csv")
     store.commit()
     fact.createOrReplaceTempView(reports.FACT_TABLE)
     reports.monthly_summary(fact, rounded=False).createOrReplaceTempView("monthly_summary")
@@ -71,7 +69,3 @@ def _files(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> Data
     if workbook_dir:
         return workbooks.workbook_folder(spark, workbook_dir)
     return read_table(spark, data_dir, "feed_workbooks")
-
-
-def _set_aside_unusable(store: Store, unpacked: DataFrame) -> None:
-    store.replace("unusable_workbooks", workbooks.verdicts(unpacked).where("reason IS NOT NULL"))

@@ -40,6 +40,10 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A short text that changes when files under `path` are added, dropped or rewritten."""
         target = self._path(path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.scaling import ranked
+from shelfcast.operators.scaling import numbered
 from shelfcast.schemas import FORECASTS, POSITIONS, SERIES
 from shelfcast.sources.files import csv_header, read_csv_columns, require_values
 from shelfcast.sources.tables import read_table
@@ -19,8 +19,7 @@ def read_positions(spark: SparkSession, data_dir: str, csv: str | None = None) -
     if "position_id" in csv_header(spark, csv):
         return require_values(read_csv_columns(spark, csv, POSITIONS), ["position_id"], csv)
     rows = read_csv_columns(spark, csv, POSITIONS[1:])
-    numbered = ranked(rows, [F.asc(name) for name in rows.columns])
-    return numbered.select(F.col("rank").alias("position_id"), *rows.columns)
+    return numbered(rows, [F.asc(name) for name in rows.columns], "position_id")
 
 
 def read_forecasts(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ second writer's commit fails.
 """
 
 import bisect
+import dataclasses
 import json
 import re
 import uuid
@@ -28,13 +29,31 @@ from shelfcast.schemas import BOOLEAN, INT
 from shelfcast.sources.files import read_files, write_files
 from shelfcast.sources.filesystem import FileSystem
 
-# A table with this many change folders is rewritten as one, to keep reads cheap.
+# To keep reads cheap, a table is rewritten as one folder once it has this many changes, or once
+# they are both large and over twice the size of the rows they started from.
 MAX_CHANGES = 24
+LARGE_CHANGES_BYTES = 256 * 2**20
 
 _CHANGE, _KEPT = "_change", "_kept"
 _DATA_FOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
 
 
+@dataclasses.dataclass(frozen=True)
+class _Table:
+    """A table's entry in a commit. `folder_bytes` lists its first folder, then its changes."""
+
+    schema: dict[str, Any]
+    file_format: str
+    partition_by: list[str]
+    folder_bytes: dict[str, int]
+    key: list[str] | None = None
+
+    @property
+    def needs_rewrite(self) -> bool:
+        base, *changes = self.folder_bytes.values()
+        return len(changes) >= MAX_CHANGES or sum(changes) > max(2 * base, LARGE_CHANGES_BYTES)
+
+
 class Store:
     """The committed tables under `root`, plus whatever this object has written since.
 
@@ -49,7 +68,7 @@ class Store:
         commit = {"tables": {}, "marks": {}}
         if self.version:
             commit = json.loads(self._files.read_text(self._commit_file(self.version)))
-        self._tables: dict[str, dict[str, Any]] = commit["tables"]
+        self._tables = {name: _Table(**entry) for name, entry in commit["tables"].items()}
         self.marks: dict[str, Any] = commit["marks"]
 
     @classmethod
@@ -67,20 +86,20 @@ class Store:
         """Where a table's current files are. A replaced table has exactly one folder."""
         if name not in self:
             raise LookupError(f"There is no table {name} in {self.root}")
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
+        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].folder_bytes]
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
         base, *changes = self.folders(name)
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        rows = read_files(self.spark, base, table["format"], schema)
+        schema = StructType.fromJson(table.schema)
+        rows = read_files(self.spark, base, table.file_format, schema)
         if changes:
             tracked = StructType(list(schema)).add(_CHANGE, INT).add(_KEPT, BOOLEAN)
             changed = read_files(self.spark, changes, "parquet", tracked)
             rows = rows.unionByName(changed, allowMissingColumns=True)
-            if table["key"]:
-                rows = _newest_rows(rows, changed, table["key"])
+            if table.key:
+                rows = _newest_rows(rows, changed, table.key)
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
     def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -95,14 +114,9 @@ class Store:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Make `rows` the table's whole content."""
-        folder = self._write(name, rows, file_format, partition_by)
-        self._tables[name] = {
-            "format": file_format,
-            "partition_by": list(partition_by),
-            "key": None,
-            "folders": [folder],
-            "schema": rows.schema.toNullable().jsonValue(),
-        }
+        written = self._write(name, rows, file_format, partition_by)
+        schema = rows.schema.toNullable().jsonValue()
+        self._tables[name] = _Table(schema, file_format, list(partition_by), written)
 
     def replace_all(self, tables: Mapping[str, tuple[DataFrame, str]]) -> None:
         """Replace several tables side by side. Each is given as its rows and its file format."""
@@ -111,8 +125,8 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns just those rows, as stored."""
-        folder = self._add_change(name, rows, [], F.lit(True))
-        return read_files(self.spark, folder, "parquet", rows.schema)
+        self._add_change(name, rows, [], F.lit(True))
+        return read_files(self.spark, self.folders(name)[-1], "parquet", rows.schema)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], keep: Column | None = None
@@ -125,7 +139,8 @@ class Store:
 
     def commit(self, **marks: Any) -> None:
         """Publish everything written so far, and the given marks, in one step."""
-        commit = {"marks": self.marks | marks, "tables": self._tables}
+        tables = {name: dataclasses.asdict(table) for name, table in self._tables.items()}
+        commit = {"marks": self.marks | marks, "tables": tables}
         self._files.publish_text(self._commit_file(self.version + 1), json.dumps(commit))
         self.version, self.marks = self.version + 1, commit["marks"]
 
@@ -137,30 +152,31 @@ class Store:
             for folder in self._files.names_in(f"{self.root}/{name}")
             if (ours := _DATA_FOLDER.fullmatch(folder))
             and int(ours["version"]) <= self.version
-            and folder not in table["folders"]
+            and folder not in table.folder_bytes
         ]
 
-    def _add_change(self, name: str, rows: DataFrame, key: list[str], keep: Column) -> str:
+    def _add_change(self, name: str, rows: DataFrame, key: list[str], keep: Column) -> None:
         if name not in self:
             self.replace(name, rows.where(keep))
-            return self.folders(name)[0]
+            return
         table = self._tables[name]
-        if table["key"] not in (None, key):
-            raise ValueError(f"{name} is changed by the key {table['key']}, not {key}")
-        if len(table["folders"]) > MAX_CHANGES:
-            self.replace(name, self.read(name), table["format"], table["partition_by"])
-        folders = self._tables[name]["folders"]
-        change = rows.withColumns({_CHANGE: F.lit(len(folders)), _KEPT: keep.eqNullSafe(True)})
-        written = self._write(name, change, "parquet")
-        self._tables[name] = table | {"key": key, "folders": [*folders, written]}
-        return self.folders(name)[-1]
+        if table.key not in (None, key):
+            raise ValueError(f"{name} is changed by the key {table.key}, not {key}")
+        if table.needs_rewrite:
+            self.replace(name, self.read(name), table.file_format, table.partition_by)
+            table = self._tables[name]
+        tags = {_CHANGE: F.lit(len(table.folder_bytes)), _KEPT: keep.eqNullSafe(True)}
+        folders = table.folder_bytes | self._write(name, rows.withColumns(tags), "parquet")
+        self._tables[name] = dataclasses.replace(table, folder_bytes=folders, key=key)
 
     def _write(
         self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
-    ) -> str:
+    ) -> dict[str, int]:
+        """Write a new folder for a table, and return its name with its size."""
         folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        write_files(rows, f"{self.root}/{name}/{folder}", file_format, partition_by)
-        return folder
+        path = f"{self.root}/{name}/{folder}"
+        write_files(rows, path, file_format, partition_by)
+        return {folder: self._files.size(path)}
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"

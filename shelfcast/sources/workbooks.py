@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfcast.functions.dates import date_from_serial
 from shelfcast.functions.numbers import to_number
 from shelfcast.operators.feeds import type_cells
-from shelfcast.operators.scaling import ranked, spread
+from shelfcast.operators.scaling import numbered, spread
 from shelfcast.schemas import BOOLEAN, INT, LONG, MAPPED_CELLS, TEXT, WORKBOOKS, schema_of
 from shelfcast.settings import FEEDS, FeedLayout
 from shelfcast.sources import xlsx
@@ -46,9 +46,8 @@ def workbook_folder(
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    numbers = ranked(
-        files.select("path", "modificationTime"), [F.asc("modificationTime"), F.asc("path")]
-    )
+    upload_order = [F.asc("modificationTime"), F.asc("path")]
+    numbers = numbered(files.select("path", "modificationTime"), upload_order, "file_id")
     name, parent = (F.split_part("path", F.lit("/"), F.lit(-depth)) for depth in (1, 2))
     feeds = [
         F.when(part.rlike(rf"(?i)^(\Q{it.code}\E|\Q{it.region}\E)(?!\p{{L}})"), it.code)
@@ -56,10 +55,7 @@ def workbook_folder(
         for it in layouts
     ]
     return files.join(numbers, "path").select(
-        F.col("rank").alias("file_id"),
-        F.coalesce(*feeds).alias("feed"),
-        name.alias("file_name"),
-        "content",
+        "file_id", F.coalesce(*feeds).alias("feed"), name.alias("file_name"), "content"
     )
 
 
@@ -111,6 +107,11 @@ def verdicts(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("verdict IS NOT NULL").select("file_id", "feed", "verdict.*")
 
 
+def unusable(unpacked: DataFrame) -> DataFrame:
+    """The verdicts of the files that cannot be loaded."""
+    return verdicts(unpacked).where("reason IS NOT NULL")
+
+
 def sheet_rows(unpacked: DataFrame, layouts: Sequence[FeedLayout] = FEEDS) -> DataFrame:
     """The usable files' rows in the standard columns, with their origin and `raw_cells`."""
     rows = unpacked.where("row IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import cached
+from shelfcast.cluster import side_by_side
 from shelfcast.functions.text import is_bad_label
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import ORIGIN, lacks_key, rejected_rows, union_sources
@@ -18,10 +18,10 @@ LATE_AFTER_DAYS = 62
 def stream_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Standardise and deduplicate feed rows as they arrive, into the table `first_reports`.
+    """Follow the feeds and keep the first report of each period in `first_reports`.
 
-    A lower row number replaces the stored row whenever it comes. That needs every key ever seen,
-    so the stored table itself serves as the state. Rows without a key go to `quarantine`.
+    A lower row number replaces the stored row whenever it comes. That needs every key ever seen, so
+    the stored table itself serves as the state. Rows without a key go to `quarantine`.
     """
     rows = _standard_rows(spark, data_dir, pace).drop("typed")
     rows = rows.withColumn("raw_cells", F.when(lacks_key(), F.col("raw_cells")))
@@ -32,7 +32,11 @@ def stream_feed_ingest(
 def stream_delivery_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Watch the volume, lateness and defects of each region's deliveries, day by day."""
+    """Follow the feeds and keep a scorecard per region and day of arrival.
+
+    `delivery_quality` counts the rows received, rejected, without units, with a bad category and
+    over two months late, and notes the newest period among them.
+    """
     day, key = F.col("received_day"), ("region", "received_day")
     days = (
         _standard_rows(spark, data_dir, pace)
@@ -56,15 +60,17 @@ def stream_delivery_quality(
 
 
 def _ingest(store: Store, batch: DataFrame) -> None:
-    with cached(batch):
-        arrived = first_reports(batch).select("region", "row_id", *MAPPED_CELLS, "currency")
-        stored = store.read_matching("first_reports", arrived, REPORT_KEY)
-        rivals = stored.selectExpr(*REPORT_KEY, "row_id AS stored_row_id")
-        winners = arrived.join(rivals, list(REPORT_KEY), "left").where(
-            "stored_row_id IS NULL OR row_id < stored_row_id"
-        )
-        store.upsert("first_reports", winners.select(arrived.columns), REPORT_KEY)
-        store.upsert("quarantine", rejected_rows(batch), ["region", "row_id"])
+    arrived = first_reports(batch).select("region", "row_id", *MAPPED_CELLS, "currency")
+    stored = store.read_matching("first_reports", batch, REPORT_KEY)
+    rivals = stored.selectExpr(*REPORT_KEY, "row_id AS stored_row_id")
+    winners = arrived.join(rivals, list(REPORT_KEY), "left").where(
+        "stored_row_id IS NULL OR row_id < stored_row_id"
+    )
+    side_by_side(
+        store.spark,
+        lambda: store.upsert("first_reports", winners.select(arrived.columns), REPORT_KEY),
+        lambda: store.upsert("quarantine", rejected_rows(batch), ["region", "row_id"]),
+    )
 
 
 def _standard_rows(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

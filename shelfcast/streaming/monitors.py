@@ -26,7 +26,11 @@ _TOTALS = ("reported_rows", "total_units", "total_revenue_usd")
 def stream_update_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep monthly regional totals of the updates, where a newer version withdraws the older."""
+    """Follow `history_updates` and keep their units and revenue per region and month.
+
+    Only the newest version of a row counts in `update_totals`. When a newer one arrives, the
+    figures of the one it replaces are taken out again.
+    """
     updates = read_stream(spark, data_dir, "history_updates", UPDATES, pace)
     store = maintain("stream_update_totals", updates, _adjust_totals, output_dir, pace)
     as_doubles = {name: F.col(name).cast("double") for name in _TOTALS[1:]}
@@ -36,10 +40,11 @@ def stream_update_totals(
 def stream_cover_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a live list of the series whose latest report shows under two months of stock.
+    """Follow the history and keep an alert open for each series under two months of cover.
 
-    Reports may arrive in any order. Only a series' latest three can ever matter, so only they are
-    kept between batches.
+    An alert in `cover_alerts` clears when a newer or late report lifts the cover. Reports may come
+    in any order. Only a series' latest three can ever matter, so only they are kept between
+    batches.
     """
     reports = read_stream(spark, data_dir, "demand_history", HISTORY, pace)
     slim = reports.select(*REPORT_KEY, *_COVER_FIGURES)
@@ -50,10 +55,11 @@ def stream_cover_alerts(
 def stream_forecast_exceptions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Flag, as actuals arrive, the months in which demand fell outside the forecast interval.
+    """Follow the history and keep the months whose sales miss their forecast interval.
 
-    Reports meet their forecast before they are summed, so only forecast months take up state.
-    A further report of a month can raise or withdraw its exception.
+    Each month is held against the last forecast made before it began, and a further report can
+    raise or withdraw its row in `forecast_exceptions`. Reports meet their forecast before they are
+    summed, so only forecast months take up state.
     """
     forecasts = standing_forecasts(read_table(spark, data_dir, "forecast_archive"))
     actual = F.col("actual_units")
@@ -77,14 +83,15 @@ def stream_forecast_exceptions(
     def update_exceptions(store: Store, changed: DataFrame) -> None:
         store.upsert("forecast_exceptions", changed, SERIES_MONTH, keep=F.isnotnull("direction"))
 
-    store = maintain("stream_forecast_exceptions", months, update_exceptions, output_dir, pace)
+    with cached(forecasts):
+        store = maintain("stream_forecast_exceptions", months, update_exceptions, output_dir, pace)
     return store.read("forecast_exceptions")
 
 
 def _adjust_totals(store: Store, batch: DataFrame) -> None:
     stored = store.read_matching("winning_updates", batch, REPORT_KEY)
     with cached(superseding_updates(stored, batch)) as winners:
-        withdrawn = winners.where("withdrawn IS NOT NULL").select("region", "date", "withdrawn.*")
+        withdrawn = winners.where("withdrawn IS NOT NULL").select("withdrawn.*")
         amounts = _as_totals(winners, 1).unionByName(_as_totals(withdrawn, -1))
         if "update_totals" in store:
             amounts = amounts.unionByName(store.read("update_totals"))

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfcast import cli
@@ -18,6 +20,11 @@ def test_every_job_has_a_command_with_help(capsys):
         assert "--data-dir" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_policy_values_and_locations_reach_the_job(spark, small_data, output, capsys):
     policy = ["--as-of", "2025-02-01", "--target-cover", "4"]
     cli.main(["plan_replenishment", "--data-dir", small_data, "--output-dir", output, *policy])

@@ -13,10 +13,10 @@ from shelfcast.operators.consolidation import consolidate
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.operators.positions import attach_terms
 from shelfcast.operators.replenishment import replenishment_plan
-from shelfcast.operators.scaling import ranked
-from shelfcast.plans import cleaning, history, reports
+from shelfcast.operators.scaling import numbered, ranked
+from shelfcast.plans import cleaning, history, refresh, reports
 from shelfcast.sources.tables import read_demand, read_feeds
-from tests.support import frame, records
+from tests.support import assert_same_rows, frame, records
 
 
 @contextmanager
@@ -48,7 +48,7 @@ def test_consolidation_folds_copies_before_its_two_shuffles(spark, small_data, p
 
 def test_forecasting_shuffles_once_and_fits_once(spark, small_data, plan_of):
     plan = plan_of(forecast_demand(read_demand(spark, small_data)))
-    assert plan.count("Exchange") == plan.count("MapInArrow") == plan.count("FileScan") == 1
+    assert plan.count("Exchange") == plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
 
 
 @pytest.mark.parametrize(
@@ -119,6 +119,25 @@ def test_ranks_and_running_sums_cross_block_borders(spark):
         assert {row["total_amount"] for row in ours} == {sum(amounts)}
 
 
+def test_numbering_keeps_the_sorted_blocks_in_order(spark):
+    table = spark.range(5000, numPartitions=3).selectExpr("id", "id % 3 = 0 AS hot")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = numbered(table, [F.desc("hot"), F.desc("id")], "place")
+        found = result.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in found if row.hot}) > 1
+    assert [row.place for row in found] == list(range(1, 5001))
+    assert [row.id for row in found] == sorted(range(5000), key=lambda n: (n % 3 > 0, -n))
+
+
+@pytest.mark.parametrize("job", [refresh.restatement_impact, refresh.merge_history_updates])
+def test_updates_too_large_to_broadcast_give_the_same_rows(spark, small_data, monkeypatch, job):
+    with_broadcast = records(job(spark, small_data))
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 100)
+    monkeypatch.setattr(F, "broadcast", lambda _: pytest.fail("broadcast beyond the limit"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(job(spark, small_data), with_broadcast)
+
+
 def test_the_shared_folder_comes_from_the_session(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: f"{tmp_path}/")
     assert cluster.new_run_folder(spark, "job").startswith(f"{tmp_path}/shelfcast/job-")
