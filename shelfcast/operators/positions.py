@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import broadcast_if_small
 from shelfcast.functions.stock import coverage_months, risk_band
 from shelfcast.operators.scaling import look_up
 from shelfcast.operators.series import in_date_order, latest_reports
@@ -31,9 +32,7 @@ def attach_lead_time(
     rows: DataFrame, lead_times: DataFrame, policy: Policy = Policy()
 ) -> DataFrame:
     """Add `lead_time_weeks` by exact category, or the policy's default."""
-    return rows.join(lead_times, "category", "left").fillna(
-        {"lead_time_weeks": policy.default_lead_weeks}
-    )
+    return _with_lead_time(rows, lead_times).fillna({"lead_time_weeks": policy.default_lead_weeks})
 
 
 def attach_moq(rows: DataFrame, minimums: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -44,7 +43,7 @@ def attach_moq(rows: DataFrame, minimums: DataFrame, policy: Policy = Policy())
 def attach_terms(
     positions: DataFrame, lead_times: DataFrame, minimums: DataFrame, policy: Policy = Policy()
 ) -> DataFrame:
-    """Add both supplier terms. Spark broadcasts either table only while it measures as small."""
+    """Add both supplier terms. Either table is broadcast only while it measures as small."""
     return attach_moq(attach_lead_time(positions, lead_times, policy), minimums, policy)
 
 
@@ -99,7 +98,7 @@ def input_problems(
         .groupBy(*SERIES)
         .agg(F.max("date_rows").alias("date_rows"), F.sum("listings").alias("listings"))
     )
-    terms = positions.join(lead_times, "category", "left").join(minimums, "sku", "left")
+    terms = _with_lead_time(positions, lead_times).join(minimums, "sku", "left")
     blocking = blocking_problems(has_forecast=F.isnotnull("date_rows"))
     doubtful = {
         "repeated_position": F.col("listings") > 1,
@@ -118,6 +117,11 @@ def input_problems(
     )
 
 
+def _with_lead_time(rows: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """Categories are so few that a shuffle by them would leave most of a cluster idle."""
+    return rows.join(broadcast_if_small(lead_times), "category", "left")
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     """A row without a product or region belongs to no series and must match nothing."""
     return rows.where("sku IS NOT NULL AND region IS NOT NULL")

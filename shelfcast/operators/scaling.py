@@ -26,7 +26,13 @@ def keys_of(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch."""
+    """The rows of a large table whose key occurs in a batch.
+
+    If the key has a `date`, the scan also skips what is stored for periods before the batch's.
+    """
+    if "date" in key:
+        (earliest,) = batch.agg(F.min("date").cast("string")).first()
+        table = table.where(F.col("date") >= F.lit(earliest).cast("date"))
     return table.join(keys_of(batch, key), list(key), "left_semi")
 
 

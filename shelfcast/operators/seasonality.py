@@ -1,8 +1,9 @@
 """Month-of-year patterns that series share: pooled by category, or found by clustering."""
 
 import math
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,8 +104,12 @@ def seasonal_profile_clusters(history: DataFrame, clusters: int = 6) -> DataFram
     tasks = max(4, math.ceil(count / _PROFILES_PER_TASK))
     laid_out = checkpointed(profiles.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES))
     points = laid_out.withColumn("features", array_to_vector("profile"))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3) for seed in _CLUSTER_SEEDS]
-    fits = side_by_side(history.sparkSession, *(lambda k=k: k.fit(points) for k in starts))
+
+    def fit_from(seed: int) -> KMeansModel:
+        # The default solver fails if it finds fewer distinct shapes than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(points)
+
+    fits = side_by_side(history.sparkSession, *(partial(fit_from, seed) for seed in _CLUSTER_SEEDS))
     model = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
 
     peaks = [(centre.argmax(), centre.max(), n) for n, centre in enumerate(model.clusterCenters())]

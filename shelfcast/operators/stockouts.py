@@ -1,7 +1,7 @@
 """A model, learned across all series, of running out of stock by the next report."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +64,7 @@ def _learn(cases: DataFrame) -> Column:
         F.col("stocked_out").cast("double").alias("label"),
     )
     # The slight penalty keeps the weights finite when the signals separate the cases completely.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=10 / count, tol=1e-4)
-    model = regression.fit(examples)
+    model = LogisticRegression(regParam=10 / count).fit(examples)
     # Tasks finish in any order, which shows in the last digits of the weights.
     score = F.lit(round(model.intercept, 6))
     for name, weight in zip(SIGNALS, model.coefficients.tolist(), strict=True):

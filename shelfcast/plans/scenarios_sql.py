@@ -21,8 +21,8 @@ STOCKOUT_SCENARIOS = f"""
     WITH {POSITIONS_WITH_TERMS},
     demand AS (
         SELECT sku, region, date, unnest(['low', 'point', 'high']) AS scenario,
-               unnest([forecast_low, forecast_units, forecast_high]) AS units
-        FROM planner_forecasts
+               unnest([sum(forecast_low), sum(forecast_units), sum(forecast_high)]) AS units
+        FROM planner_forecasts GROUP BY sku, region, date
     ),
     run_down AS (
         SELECT *, greatest(0, s - sum(units)

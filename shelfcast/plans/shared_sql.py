@@ -204,12 +204,14 @@ POSITIONS_WITH_TERMS = """
     )"""
 
 PROJECTED_STOCK = f"""{POSITIONS_WITH_TERMS},
+    dated AS (
+        SELECT sku, region, date, sum(forecast_units)::BIGINT AS demand
+        FROM planner_forecasts GROUP BY ALL
+    ),
     projected AS (
-        SELECT position_id, sku, region, s, a, date, sum(forecast_units)::BIGINT AS demand,
-               greatest(0, s - sum(sum(forecast_units))
-                               OVER (PARTITION BY position_id ORDER BY date)) AS stock
-        FROM terms JOIN planner_forecasts USING (sku, region)
-        GROUP BY position_id, sku, region, s, a, date
+        SELECT position_id, sku, region, s, a, date, demand,
+               greatest(0, s - sum(demand) OVER (PARTITION BY position_id ORDER BY date)) AS stock
+        FROM terms JOIN dated USING (sku, region)
     )"""
 
 PLAN_ROWS = f"""{PROJECTED_STOCK},

@@ -10,8 +10,9 @@ from shelfcast.schemas import TEXT, conform, require_columns, schema_of
 
 FILE_FORMATS = ("parquet", "csv", "json")
 
-# RFC 4180 quoting. Spark's own default escapes with backslashes, which spreadsheets misread.
-_CSV = {"header": True, "quote": '"', "escape": '"'}
+# RFC 4180 quoting, in which only the quote is special. By default Spark escapes with backslashes,
+# which spreadsheets misread, and takes a NUL character before a quote for an escape.
+_CSV = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _WRITE_OPTIONS = {
     "parquet": {},

@@ -29,8 +29,8 @@ from shelfcast.schemas import BOOLEAN, INT
 from shelfcast.sources.files import read_files, write_files
 from shelfcast.sources.filesystem import FileSystem
 
-# To keep reads cheap, a table is rewritten as one folder once it has this many changes, or once
-# they are both large and over twice the size of the rows they started from.
+# To keep reads cheap, a table's changes are folded together once there are this many, or once they
+# are both large and over twice the size of the rows they started from.
 MAX_CHANGES = 24
 LARGE_CHANGES_BYTES = 256 * 2**20
 
@@ -49,7 +49,7 @@ class _Table:
     key: list[str] | None = None
 
     @property
-    def needs_rewrite(self) -> bool:
+    def needs_folding(self) -> bool:
         base, *changes = self.folder_bytes.values()
         return len(changes) >= MAX_CHANGES or sum(changes) > max(2 * base, LARGE_CHANGES_BYTES)
 
@@ -90,16 +90,14 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        base, *changes = self.folders(name)
+        base, *change_folders = self.folders(name)
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         rows = read_files(self.spark, base, table.file_format, schema)
-        if changes:
-            tracked = StructType(list(schema)).add(_CHANGE, INT).add(_KEPT, BOOLEAN)
-            changed = read_files(self.spark, changes, "parquet", tracked)
-            rows = rows.unionByName(changed, allowMissingColumns=True)
-            if table.key:
-                rows = _newest_rows(rows, changed, table.key)
+        if change_folders:
+            changes = self._read_changes(table, change_folders)
+            rows = rows.unionByName(changes, allowMissingColumns=True)
+            rows = _newest_rows(rows, changes, table.key).where(f"{_KEPT} IS NOT FALSE")
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
     def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -162,13 +160,35 @@ class Store:
         table = self._tables[name]
         if table.key not in (None, key):
             raise ValueError(f"{name} is changed by the key {table.key}, not {key}")
-        if table.needs_rewrite:
-            self.replace(name, self.read(name), table.file_format, table.partition_by)
+        if table.needs_folding:
+            self._fold(name)
             table = self._tables[name]
         tags = {_CHANGE: F.lit(len(table.folder_bytes)), _KEPT: keep.eqNullSafe(True)}
         folders = table.folder_bytes | self._write(name, rows.withColumns(tags), "parquet")
         self._tables[name] = dataclasses.replace(table, folder_bytes=folders, key=key)
 
+    def _fold(self, name: str) -> None:
+        """Merge the first folder that its successors outweigh with all of them.
+
+        Rows are thus copied only into a folder of twice the size, and a long run of small changes
+        never causes a large table to be rewritten.
+        """
+        table = self._tables[name]
+        sizes = list(table.folder_bytes.values())
+        first = next((n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :])), 1)
+        if first == 0:
+            self.replace(name, self.read(name), table.file_format, table.partition_by)
+            return
+        changes = self._read_changes(table, self.folders(name)[first:])
+        merged = _newest_rows(changes, changes, table.key).withColumn(_CHANGE, F.lit(first))
+        untouched = dict(list(table.folder_bytes.items())[:first])
+        folders = untouched | self._write(name, merged, "parquet")
+        self._tables[name] = dataclasses.replace(table, folder_bytes=folders)
+
+    def _read_changes(self, table: _Table, folders: list[str]) -> DataFrame:
+        tagged = StructType.fromJson(table.schema).add(_CHANGE, INT).add(_KEPT, BOOLEAN)
+        return read_files(self.spark, folders, "parquet", tagged)
+
     def _write(
         self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
     ) -> dict[str, int]:
@@ -195,10 +215,13 @@ class Store:
 
 def _newest_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key, the rows of the last change that touched it, or else its original rows."""
+    if not key:
+        return rows
     whole_key = F.struct(*key)
     last_change = changes.groupBy(whole_key.alias("_key")).agg(F.max(_CHANGE).alias("_last"))
     return (
         rows.withColumn("_key", whole_key)
         .join(broadcast_if_small(last_change), "_key", "left")
-        .where(f"_last IS NULL OR ({_CHANGE} = _last AND {_KEPT})")
+        .where(f"_last IS NULL OR {_CHANGE} = _last")
+        .drop("_key", "_last")
     )

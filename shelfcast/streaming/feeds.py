@@ -66,9 +66,11 @@ def _ingest(store: Store, batch: DataFrame) -> None:
     winners = arrived.join(rivals, list(REPORT_KEY), "left").where(
         "stored_row_id IS NULL OR row_id < stored_row_id"
     )
+    # Stored year by year, old periods can be skipped when later batches look for their rivals.
+    by_year = winners.select(arrived.columns).sortWithinPartitions(F.year("date"))
     side_by_side(
         store.spark,
-        lambda: store.upsert("first_reports", winners.select(arrived.columns), REPORT_KEY),
+        lambda: store.upsert("first_reports", by_year, REPORT_KEY),
         lambda: store.upsert("quarantine", rejected_rows(batch), ["region", "row_id"]),
     )
 

@@ -8,9 +8,12 @@ from shelfcast.operators import audit, reports
 from shelfcast.operators.categories import repair_category
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import standardise
+from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.operators.imputation import impute
 from shelfcast.operators.metrics import planning_metrics
-from shelfcast.plans import cleaning, consolidation
+from shelfcast.plans import cleaning, consolidation, database, forecasting
+from shelfcast.plans.consolidation_sql import EXTRACT_SIZES
+from shelfcast.plans.database_sql import FACT_PROFILE
 from shelfcast.schemas import FACT, MissingColumnsError
 from shelfcast.settings import AU, EU, US
 from shelfcast.sources.store import Store
@@ -22,6 +25,7 @@ from tests.support import (
     frame,
     records,
     report,
+    run_sql,
     series,
     values,
     write_tables,
@@ -174,6 +178,17 @@ def test_analysts_query_the_stored_table_without_the_feeds(spark, feeds, output)
     assert [row.sku for row in found.collect()] == ["C", "A", "B"]
 
 
+def test_later_jobs_take_the_stored_table_without_the_feeds(spark, small_data, output):
+    fact = consolidation.consolidate_sales(spark, small_data, output)
+
+    def run(job):
+        return job(spark, "/no/feeds/here", fact_dir=output)
+
+    assert_same_rows(run(consolidation.export_master_extracts), run_sql(small_data, EXTRACT_SIZES))
+    assert_same_rows(run(database.publish_to_database), run_sql(small_data, FACT_PROFILE))
+    assert_same_rows(run(forecasting.forecast_demand), forecast_demand(fact))
+
+
 def test_extracts_are_ordered_and_each_region_stands_alone(spark, sample_data, output):
     sizes = consolidation.export_master_extracts(spark, sample_data, output, file_format="csv")
     rows = dict(sizes.select("extract_name", "row_count").collect())

@@ -14,7 +14,7 @@ HEADER = ",".join(FORECASTS.names)
 # Made-up product names, chosen to trip up quoting.
 HARD_NAMES = [
     *("a,b", '"', '""', ' "a" ', "\\", '\\"', "end\\", "a\nb", "a\r\nb", "a\rb", "\n", " x\t", " "),
-    *("#1", "\ufeffx", "nul\x00", "null", "青 😀", "x" * 5000, "", None),
+    *("#1", "\ufeffx", "nul\x00", "a,nul\x00", "null", "青 😀", "x" * 5000, "", None),
 ]
 
 

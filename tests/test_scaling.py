@@ -13,10 +13,10 @@ from shelfcast.operators.consolidation import consolidate
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.operators.positions import attach_terms
 from shelfcast.operators.replenishment import replenishment_plan
-from shelfcast.operators.scaling import numbered, ranked
+from shelfcast.operators.scaling import matching, numbered, ranked
 from shelfcast.plans import cleaning, history, refresh, reports
 from shelfcast.sources.tables import read_demand, read_feeds
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, records, series
 
 
 @contextmanager
@@ -72,6 +72,12 @@ def test_scans_skip_unused_columns_and_rows(spark, small_data, plan_of):
     assert "PushedFilters: [IsNotNull(units_sold)]" in plan
 
 
+def test_a_batch_does_not_read_earlier_periods(spark, small_data, plan_of):
+    batch = frame(spark, "demand_history", series([1, 2], "2024-10-01"))
+    plan = plan_of(matching(read_demand(spark, small_data), batch, ["date"]))
+    assert "GreaterThanOrEqual(date,2024-10-01)" in plan and "BroadcastHashJoin" in plan
+
+
 def test_every_planner_join_splits_a_hot_key(spark, plan_of):
     positions = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "id AS position_id",

@@ -87,6 +87,20 @@ def test_changes_that_outweigh_the_table_are_folded_early(spark, output, rows, m
     assert content(store)[:2] == [("a", 2), ("k0", 0)] and store.read("t").count() == 2001
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, output, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGES", 3)
+    store = Store(spark, output)
+    expected = {f"k{n}": n for n in range(5000)}
+    store.upsert("t", rows(*expected.items()), ["key"])
+    (base,) = store.folders("t")
+    for n in range(7):
+        change = {f"k{n}": None, "same": n, "k0": 7 if n > 4 else None}
+        store.upsert("t", rows(*change.items()), ["key"], keep=F.isnotnull("value"))
+        expected |= change
+    assert store.folders("t")[0] == base and len(store.folders("t")) <= 4
+    assert content(store) == sorted((it for it in expected.items() if None not in it), key=repr)
+
+
 def test_a_table_keeps_to_one_key(spark, output, rows):
     store = Store(spark, output)
     for _ in range(2):

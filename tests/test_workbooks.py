@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfcast.plans import cleaning, consolidation_sql, workbooks
+from shelfcast.plans import cleaning, consolidation_sql, cycle, workbooks
 from shelfcast.schemas import MAPPED_CELLS
 from shelfcast.settings import AU, COLOURED_RISK_LABELS, EU, FEEDS, RISK_LABELS
 from shelfcast.sources import xlsx
@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     csv_lines,
     day,
+    month,
     records,
     run_sql,
     table_rows,
@@ -150,6 +151,25 @@ def test_a_folder_is_read_in_upload_order(spark, tmp_path):
     ]
 
 
+def test_the_cycle_runs_from_a_folder_and_notices_new_uploads(spark, tmp_path, output):
+    terms = write_tables(tmp_path / "data", lead_times=[], order_minimums=[])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def plan_after(file_name, months, stock):
+        rows = [["A", "Tarp", "Tarps", str(month(n)), 10, 2.5, 25, stock] for n in months]
+        (inbox / file_name).write_bytes(workbook([AU_HEADERS, *rows]))
+        plan = cycle.run_planning_cycle(spark, terms, output, workbook_dir=str(inbox))
+        return values(plan, "region", "last_date", "coverage_months", by=["sku"])
+
+    # The damaged file is made up for the test.
+    (inbox / "au_damaged.xlsx").write_bytes(b"PK")
+    assert plan_after("au_first_half.xlsx", range(6), 70) == [("Australia", month(5), 7.0)]
+    assert plan_after("au_july.xlsx", [6], 5) == [("Australia", month(6), 0.5)]
+    set_aside = Store(spark, output).read("unusable_workbooks")
+    assert values(set_aside, "file_name", by=["file_id"]) == ["au_damaged.xlsx"]
+
+
 def test_the_intake_report_accounts_for_every_sample_row(spark, sample_data):
     usable = workbooks.workbook_intake_report(spark, sample_data).where("status = 'ok'")
     counts = workbooks.read_workbooks(spark, sample_data).groupBy("file_id").count()
