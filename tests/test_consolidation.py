@@ -151,6 +151,12 @@ def test_consolidation_stores_quarantine_and_audit(spark, feeds, output):
     ]
 
 
+def test_a_mistyped_year_is_loaded_and_shows_in_the_audit(spark, feeds, output):
+    write_tables(feeds, feed_us=[feed_row(US, 1, date="0223-01-01")])
+    assert consolidation.consolidate_sales(spark, feeds, output).count() == 5
+    assert Store(spark, output).read("audit").first().first_date == day("0223-01-01")
+
+
 def test_a_rerun_replaces_the_table_and_its_catalog_views(spark, feeds, output):
     consolidation.consolidate_sales(spark, feeds, output, catalog_database="planning")
     write_tables(feeds, feed_us=[feed_row(US, 1, local_revenue="-2.5")])
