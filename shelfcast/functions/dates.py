@@ -5,12 +5,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIELD = re.compile("y+|M+|d+")
 _FIELD_SHAPES = {
-    "yyyy": "(?<year>(?!0000)[0-9]{4})",
-    "MM": "(?<month>[0-9]{2})",
-    "dd": "(?<day>[0-9]{2})",
-    "M": "(?<month>[0-9]{1,2})",
-    "d": "(?<day>[0-9]{1,2})",
+    "yyyy": "((?!0000)[0-9]{4})",
+    "MM": "([0-9]{2})",
+    "dd": "([0-9]{2})",
+    "M": "([0-9]{1,2})",
+    "d": "([0-9]{1,2})",
 }
 
 # Spreadsheet serial numbers count days from this date, up to 9999-12-31.
@@ -24,8 +25,9 @@ def parse_date(cell: Column, pattern: str) -> Column:
     The fields are rearranged and cast. Spark's pattern parser is slower, depends on session
     settings, and also takes signed years and extra zeros.
     """
-    shape = re.sub("y+|M+|d+", lambda field: _FIELD_SHAPES[field[0]], re.escape(pattern))
-    iso = F.regexp_replace(cell, rf"(?Us)\A(?:\s*{shape}\s*|.*)\z", "${year}-${month}-${day}")
+    shape = _FIELD.sub(lambda field: _FIELD_SHAPES[field[0]], re.escape(pattern))
+    groups = {field[0]: f"${number}" for number, field in enumerate(_FIELD.findall(pattern), 1)}
+    iso = F.regexp_replace(cell, rf"(?Us)\A(?:\s*{shape}\s*|.*)\z", "{y}-{M}-{d}".format(**groups))
     return iso.try_cast("date")
 
 

@@ -7,7 +7,8 @@ rules here. For 2.675, stored as 2.67499999..., `round_scaled` gives 2.68 and `r
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BEYOND_PLAIN_DIGITS = r"[^0-9.]"
+from shelfcast.functions.text import ends_between
+
 _PADDED_DECIMAL = r"(?U)\A\s*([0-9.eE+-]+)\s*\z"
 
 
@@ -16,8 +17,8 @@ def to_number(cell: Column) -> Column:
 
     A bare cast would also accept `NaN`, `Infinity`, `7d` and hexadecimal literals.
     """
-    unpadded = F.regexp_extract(cell, _PADDED_DECIMAL, 1)
-    text = F.when(cell.rlike(_BEYOND_PLAIN_DIGITS), unpadded).otherwise(cell)
+    is_safe = ends_between(cell, "0", "9") & ~cell.startswith("0x") & ~cell.startswith("0X")
+    text = F.when(is_safe, cell).otherwise(F.regexp_extract(cell, _PADDED_DECIMAL, 1))
     return finite(text.try_cast("double"))
 
 

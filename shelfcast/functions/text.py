@@ -17,9 +17,18 @@ _TITLE_CASED = r"\A\P{L}*+(?:\p{Lu}\p{Ll}*+(?:\P{L}++|\z))*+\z"
 _LETTER_OR_OTHER_RUN = r"\p{L}+|\P{L}+"
 
 
-def strip_text(text: Column | str) -> Column:
+def strip_text(text: Column) -> Column:
     """Remove white space of any kind, such as tabs and no-break spaces, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(ends_between(text, "!", "~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def ends_between(text: Column, low: str, high: str) -> Column:
+    """Whether the first and the last character both lie in an ASCII range.
+
+    Most cells are clean. This spares them trimming and pattern matching, which cost far more.
+    """
+    last = F.substring(text.cast("binary"), -1, 1)
+    return (text >= low) & (text < chr(ord(high) + 1)) & last.between(low.encode(), high.encode())
 
 
 def title_case(text: Column) -> Column:

@@ -41,7 +41,7 @@ def type_cells(cells: DataFrame, layouts: Sequence[FeedLayout]) -> DataFrame:
     for layout in layouts:
         parsed = parse_date(F.col("date"), layout.date_pattern)
         date = F.when(region == layout.region, parsed).otherwise(date)
-    texts = {name: strip_text(name) for name in ("sku", *LABELS)}
+    texts = {name: strip_text(F.col(name)) for name in ("sku", *LABELS)}
     figures = {name: to_number(F.col(name)) for name in FIGURES}
     return cells.withColumns({"date": date, **texts, **figures})
 

@@ -7,7 +7,7 @@ updates that measure as small are broadcast and the history is only scanned.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import broadcast_if_small
+from shelfcast.cluster import broadcast_if_small, checkpointed
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.scaling import keys_of, matching
@@ -85,7 +85,7 @@ def updated_demand(history: DataFrame, updates: DataFrame) -> DataFrame:
 def restatement_impact(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Per region and month that updates touch: what they change, and the units before and after."""
     values, new = F.struct(*REPORT_VALUES), F.col("new")
-    winners = winning_updates(updates).select(*REPORT_KEY, values.alias("new"))
+    winners = checkpointed(winning_updates(updates).select(*REPORT_KEY, values.alias("new")))
     month = ("region", month_start("date").alias("month"))
     reported = (
         history.join(broadcast_if_small(winners), list(REPORT_KEY), "left")

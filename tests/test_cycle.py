@@ -4,6 +4,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.audit import InvalidInputError
 from shelfcast.operators.forecasting import forecast_demand
@@ -109,6 +110,15 @@ def test_only_unfinished_or_outdated_stages_run_again(spark, data, output, monke
     assert run() == (4, 9.0, 50)
 
 
+def test_a_stage_refuses_a_damaged_input(spark, data, output):
+    cycle.run_planning_cycle(spark, data, output)
+    store = Store(spark, output)
+    store.replace("forecasts", store.read("forecasts").withColumn("forecast_low", F.lit(-1)))
+    store.commit(position=None)
+    with pytest.raises(InvalidInputError, match="forecasts breaks the rule .* in 6 case"):
+        cycle.run_planning_cycle(spark, data, output)
+
+
 def test_ambiguous_supplier_terms_stop_the_last_stage(spark, data, output):
     write_tables(data, order_minimums=[{"sku": "planned", "moq": moq} for moq in (5, 10)])
     with pytest.raises(InvalidInputError, match="order_minimums repeats a key.*planned"):

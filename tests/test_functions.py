@@ -38,7 +38,8 @@ def test_strip_text_removes_every_kind_of_white_space(check):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = "".join(set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - set(separators))
     cases = {f"{spaces}a b{spaces}": "a b", spaces: "", "à": "à", None: None}
-    check(text.strip_text, "string", cases)
+    one_sided = {padded: "a" for space in spaces for padded in (f"a{space}", f"{space}a")}
+    check(text.strip_text, "string", cases | one_sided | {"": ""})
 
 
 def test_title_case_starts_a_word_after_any_non_letter(check):
@@ -63,7 +64,7 @@ def test_placeholders_are_case_sensitive(check):
 def test_to_number_takes_only_decimals(check):
     good = {" 12 ": 12.0, "\u00a0-.5\t": -0.5, "+6.": 6.0, "12E+00": 12.0, "1e-2": 0.01}
     bad = ["1,000", "", ".", "NaN", "Infinity", "1d", "7f", "0x1p3", "1e", "1 2", "１２", "1e999"]
-    bad.append(None)
+    bad += ["0X1P3", "-0x1p3", "1_000", "12\x00", None]
     check(numbers.to_number, "string", good | dict.fromkeys(bad))
 
 
