@@ -18,25 +18,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import plans, streaming
 from shelfcast.sources.database import Database
-from shelfcast.sources.files import FILE_FORMATS, write_files
+from shelfcast.sources.files import FILE_FORMATS, with_flat_cells, write_files
 from shelfcast.sources.store import Store
 
 Job = Callable[..., DataFrame]
 
+OPTION_HELP = {
+    "output_dir": "where to store tables; without it, a new folder under spark.checkpoint.dir",
+    "fact_dir": "the output folder of an earlier consolidation or cycle",
+    "workbook_dir": "a folder of XLSX reports",
+    "positions_csv": "a CSV stock list to use in place of the table",
+    "forecasts_csv": "a CSV forecast file to use in place of the table",
+    "catalog_database": "a database in Spark's catalog for the fact table and its views",
+    "file_format": f"one of {', '.join(FILE_FORMATS)}",
+    "sql": "a Spark SQL query",
+    "horizon": "months to forecast",
+    "interval_width": "the share of outcomes that the interval should hold",
+    "min_rows": "reports that a series needs for a forecast of its own",
+    "flexibility": "how freely the trend may bend",
+    "harmonics": "sine waves in the yearly season",
+    "as_of": "the day on which the plan is made",
+    "target_cover": "months of stock that an order restores",
+    "safety_cover": "months of stock not to fall under",
+    "cost_ratio": "purchase cost as a share of the list price",
+    "default_lead_weeks": "the lead time of a category that has none",
+    "default_moq": "the minimum order quantity of a product that has none",
+    "budget_share": "the budget as a share of the full cost",
+    "tolerance": "the relative difference up to which two figures agree",
+    "limit": "the tracking signal beyond which a series is listed",
+    "places": "rows in the ranking",
+    "clusters": "groups to form",
+    "files_per_batch": "the most files that a micro-batch takes from each table",
+    "poll_interval": "keep running, and look for new files this often, such as '1 minute'",
+}
+
+_PARSERS = {dt.date: dt.date.fromisoformat, int: int, float: float}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
     jobs = find_jobs()
-    options = build_parser(jobs).parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("shelfcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"shelfcast {options.command}").getOrCreate()
+    parser = build_parser(jobs)
+    options = parser.parse_args(arguments)
     if options.command == "outputs":
-        _print_outputs(Store(spark, options.output_dir), options.superseded)
+        _print_outputs(Store(_start_spark("outputs"), options.output_dir), options.superseded)
         return
     job = jobs[options.command]
-    result = job(spark, options.data_dir, **_job_arguments(job, vars(options)))
+    try:
+        job_arguments = _job_arguments(job, vars(options))
+    except (ValueError, OSError) as error:
+        parser.error(str(error))
+    result = job(_start_spark(options.command), options.data_dir, **job_arguments)
     if options.save_to:
-        write_files(result, options.save_to, options.save_as)
+        saved = with_flat_cells(result) if options.save_as == "csv" else result
+        write_files(saved, options.save_to, options.save_as)
     elif options.show:
         result.show(options.show, truncate=40)
 
@@ -57,10 +92,11 @@ def find_jobs() -> dict[str, Job]:
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    """A parser with a command for each job, and the command `outputs`."""
     parser = argparse.ArgumentParser(prog="shelfcast", description="Run a planning job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     outputs = commands.add_parser("outputs", help="Print where the tables of an output folder are.")
-    outputs.add_argument("--output-dir", required=True)
+    outputs.add_argument("--output-dir", required=True, help="the folder that jobs stored into")
     outputs.add_argument("--superseded", action="store_true", help="list outdated folders instead")
     for name, job in jobs.items():
         about = inspect.getdoc(job)
@@ -71,14 +107,21 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--data-dir", default=".", help="the folder of input tables")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        command.add_argument("--save-to", metavar="DIR", help="write the result to a new folder")
-        command.add_argument("--save-as", choices=FILE_FORMATS, default="parquet")
         for parameter, default in _optional_parameters(job).items():
             _add_options(command, parameter, default)
+        result = command.add_argument_group("what to do with the result")
+        result.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        result.add_argument("--save-to", metavar="DIR", help="write it to a new folder instead")
+        result.add_argument("--save-as", choices=FILE_FORMATS, default="parquet")
     return parser
 
 
+def _start_spark(command: str) -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
+    return SparkSession.builder.appName(f"shelfcast {command}").getOrCreate()
+
+
 def _optional_parameters(job: Job) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.values()
     return {it.name: it.default for it in parameters if it.default is not it.empty}
@@ -94,9 +137,13 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: Any) -> N
         for field, value in dataclasses.asdict(default).items():
             _add_options(command, field, value)
     else:
-        parse = {dt.date: dt.date.fromisoformat, int: int, float: float}.get(type(default), str)
-        shown = None if default is None or "\n" in str(default) else f"default: {default}"
-        command.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help=shown)
+        is_shown = default is not None and "\n" not in str(default)
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=_PARSERS.get(type(default), str),
+            default=default,
+            help=OPTION_HELP.get(name, "") + (f" (default: {default})" if is_shown else ""),
+        )
 
 
 def _job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:

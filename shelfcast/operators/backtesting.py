@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_number, month_start
 from shelfcast.functions.numbers import sum_or_zero
+from shelfcast.operators.archive import paired_with_actuals
 from shelfcast.operators.forecasting import (
     MIN_KNOWN_ROWS,
     MODEL_SETTINGS,
     estimate,
     prepare_history,
+    reports_in_date_order,
     whole_figures,
 )
 from shelfcast.operators.scaling import spread
@@ -60,6 +62,37 @@ def backtest_summary(tested: DataFrame) -> DataFrame:
     )
 
 
+def value_added(
+    archive: DataFrame, history: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """Per region and archived run, the planners' absolute error beside that of the model.
+
+    The model is fitted to what was reported before each run, and both are scored on the same
+    months. `value_added` is the share of the model's error that the planners avoided.
+    """
+    scored = paired_with_actuals(archive.where("date >= run_date"), history)
+    month = F.struct("date", "forecast_units", "actual_units")
+    runs = scored.groupBy(*SERIES, "run_date").agg(
+        F.sort_array(F.collect_list(month)).alias("held")
+    )
+    series = history.groupBy(*SERIES).agg(reports_in_date_order().alias("reports"))
+    training = F.filter("reports", lambda report: report["date"] < F.col("run_date"))
+    trials = runs.join(series, list(SERIES)).withColumn("training", training)
+    tested = _estimate_held_out(trials.where(_is_testable(settings)), settings)
+    months = tested.select("region", "run_date", F.inline(F.arrays_zip("held", "estimates")))
+
+    actual, planned = F.col("held.actual_units"), F.col("held.forecast_units")
+    modelled = F.rint("estimates.point")
+    errors = months.groupBy("region", "run_date").agg(
+        F.count("*").alias("pairs"),
+        F.sum(actual).alias("actual_units"),
+        F.sum(F.abs(planned - actual)).alias("planner_error"),
+        F.sum(F.abs(modelled - actual)).alias("model_error"),
+        F.sum(F.abs((planned + modelled) / 2 - actual)).alias("blend_error"),
+    )
+    return errors.withColumn("value_added", 1 - F.try_divide("planner_error", "model_error"))
+
+
 def tune_settings(
     history: DataFrame,
     settings: ForecastSettings = ForecastSettings(),

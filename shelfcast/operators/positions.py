@@ -117,6 +117,39 @@ def input_problems(
     )
 
 
+def disputed_figures(
+    positions: DataFrame, feed_rows: DataFrame, forecasts: DataFrame, tolerance: float = 0.1
+) -> DataFrame:
+    """One row per position and `figure` that is off by more than the share `tolerance`.
+
+    Stock is held against the feeds' last count, demand against the forecast file's mean, and cover
+    against the position's own stock and demand. A figure that either side lacks is not compared.
+    """
+    # Of one period's copies, the first report counts.
+    recency = F.struct("date", F.bitwise_not("row_id"))
+    stock = F.col("current_inventory")
+    is_count = F.isnotnull("date") & stock.isNotNull()
+    counted = feed_rows.groupBy(*SERIES).agg(
+        F.max_by(stock, F.when(is_count, recency)).alias("counted")
+    )
+    means = forecasts.groupBy(*SERIES).agg(F.avg("forecast_units").alias("mean_forecast"))
+    evidence = _keyed(counted).join(_keyed(means), list(SERIES), "full")
+    expectations = {
+        "current_inventory": F.col("counted"),
+        "forecast_monthly_avg": F.col("mean_forecast"),
+        "coverage_months": coverage_months(stock, F.col("forecast_monthly_avg")),
+    }
+    comparisons = [
+        F.struct(F.lit(name).alias("figure"), F.col(name).alias("listed"), value.alias("expected"))
+        for name, value in expectations.items()
+    ]
+    return (
+        look_up(positions, evidence, SERIES, "left")
+        .select("position_id", *SERIES, F.inline(F.array(*comparisons)))
+        .where(F.abs(F.col("listed") - F.col("expected")) > tolerance * F.abs("expected"))
+    )
+
+
 def _with_lead_time(rows: DataFrame, lead_times: DataFrame) -> DataFrame:
     """Categories are so few that a shuffle by them would leave most of a cluster idle."""
     return rows.join(broadcast_if_small(lead_times), "category", "left")

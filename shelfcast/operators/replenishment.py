@@ -1,5 +1,7 @@
 """The replenishment plan: when to order for each position, how much and at what cost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,14 +128,14 @@ def order_cost(quantity: Column, policy: Policy) -> Column:
     return quantity * F.col("price_usd") * policy.cost_ratio
 
 
-def priority_order() -> list[Column]:
-    """Most urgent first, then least cover, then the order of the stock list."""
-    return [urgency_rank(F.col("urgency")).asc(), F.asc("coverage_months"), F.asc("position_id")]
+def priority_order(ties: Sequence[str] = ("position_id",)) -> list[Column]:
+    """Most urgent first, then least cover, and then by `ties`: the order of the stock list."""
+    return [urgency_rank(F.col("urgency")).asc(), F.asc("coverage_months"), *map(F.asc, ties)]
 
 
-def prioritise_plan(plan: DataFrame) -> DataFrame:
+def prioritise_plan(plan: DataFrame, ties: Sequence[str] = ("position_id",)) -> DataFrame:
     """The plan in the order in which buyers should work through it."""
-    return plan.orderBy(*priority_order())
+    return plan.orderBy(*priority_order(ties))
 
 
 def planner_list(plan: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.cluster import checkpointed
-from shelfcast.operators import archive, metrics, positions
-from shelfcast.settings import Policy
+from shelfcast.operators import archive, backtesting, metrics, positions
+from shelfcast.settings import ForecastSettings, Policy
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_demand, read_history, read_table
 
@@ -43,6 +43,18 @@ def forecast_bias_alerts(spark: SparkSession, data_dir: str, limit: float = 4.0)
     return archive.biased_series(_archive(spark, data_dir), read_demand(spark, data_dir), limit)
 
 
+def forecast_value_added(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """Ask whether the planners' past estimates beat what the model would have said at the time.
+
+    One row per region and run, with the total absolute error of the planners, of the model and of
+    their average. A negative `value_added` means that the model alone would have done better.
+    """
+    history = read_demand(spark, data_dir)
+    return backtesting.value_added(_archive(spark, data_dir), history, settings)
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each archived forecast beside the previous one for the same series and month.
 

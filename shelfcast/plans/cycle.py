@@ -53,8 +53,8 @@ def run_planning_cycle(
     """Go from raw sales reports to an order decision per product and region, in one job.
 
     Reads the feed tables, or the XLSX files under `workbook_dir`, and stores `sales_planning`,
-    `forecasts`, `positions` and `plan`. The series that a stage cannot carry on with are kept, with
-    the reason, in `dropped_at_<stage>`.
+    `forecasts`, `positions`, `plan` and, most urgent first, the buyers' `plan_csv`. The series that
+    a stage cannot carry on with are kept, with the reason, in `dropped_at_<stage>`.
 
     Each stage is committed together with a note of everything it was computed from. A later run
     with the same `output_dir` skips the stages whose note still holds: after a stop it resumes,
@@ -151,7 +151,13 @@ def _plan(store: Store, data_dir: str, policy: Policy) -> None:
     assessed = checkpointed(replenishment.assess_positions(with_terms, forecasts, policy))
     decided = replenishment.decide_orders(assessed, policy)
     plan = decided.select(*dict.fromkeys(replenishment.PLAN_COLUMNS + _RESULT))
-    _store_stage(store, "plan", "plan", plan, replenishment.unplanned_positions(assessed))
+    unplanned = replenishment.unplanned_positions(assessed)
+    for_buyers = replenishment.prioritise_plan(plan.select(*replenishment.PLAN_COLUMNS), SERIES)
+    side_by_side(
+        store.spark,
+        lambda: _store_stage(store, "plan", "plan", plan, unplanned),
+        lambda: store.replace("plan_csv", for_buyers, "csv"),
+    )
 
 
 def _store_stage(store: Store, stage: str, table: str, rows: DataFrame, dropped: DataFrame) -> None:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.cluster import checkpointed
 from shelfcast.operators import projection, replenishment
-from shelfcast.operators.positions import attach_terms, input_problems
+from shelfcast.operators.feeds import union_sources
+from shelfcast.operators.positions import attach_terms, disputed_figures, input_problems
 from shelfcast.settings import Policy
 from shelfcast.sources.planner_files import read_forecasts, read_positions
 from shelfcast.sources.store import Store
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_feeds, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -91,6 +92,18 @@ def planner_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_stock_list(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Find the figures in the stock list that the other tables contradict.
+
+    The plan takes the sender's stock, demand and cover on trust. One row per position and figure
+    sets the `listed` value beside the one `expected` from the feeds' last stock count, from the
+    forecast file, or from the position's own stock and demand.
+    """
+    feed_rows = union_sources(read_feeds(spark, data_dir))
+    positions, forecasts = read_positions(spark, data_dir), read_forecasts(spark, data_dir)
+    return disputed_figures(positions, feed_rows, forecasts, tolerance)
+
+
 def project_inventory(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Show each position's stock and cover after every forecast month, if nothing is ordered.
 

@@ -1,6 +1,14 @@
 """The results of the order planning jobs in DuckDB SQL."""
 
-from shelfcast.plans.shared_sql import PLAN_ROWS, PROJECTED_STOCK, URGENCY_RANK, exact, money
+from shelfcast.plans.shared_sql import (
+    KEPT_REPORTS,
+    PLAN_ROWS,
+    PROJECTED_STOCK,
+    URGENCY_RANK,
+    exact,
+    money,
+    scaled,
+)
 
 REPLENISHMENT_PLAN = f"WITH {PLAN_ROWS} SELECT * FROM plan"
 
@@ -63,3 +71,23 @@ INVENTORY_PROJECTION = f"""
            stock = 0 AS out_of_stock, cover < 1.5 AS below_safety
     FROM covered
 """
+
+DISPUTED_STOCK_FIGURES = f"""
+    WITH {KEPT_REPORTS},
+    counts AS (
+        SELECT sku, region, first(current_inventory ORDER BY date DESC, row_id) AS counted
+        FROM standard WHERE date IS NOT NULL AND current_inventory IS NOT NULL GROUP BY ALL
+    ),
+    means AS (SELECT sku, region, avg(forecast_units) AS mean FROM planner_forecasts GROUP BY ALL),
+    compared AS (
+        SELECT position_id, sku, region,
+               unnest(['current_inventory', 'forecast_monthly_avg', 'coverage_months']) AS figure,
+               unnest([current_inventory, forecast_monthly_avg, coverage_months]) AS listed,
+               unnest([counted, mean,
+                       {scaled("current_inventory / nullif(forecast_monthly_avg, 0)", 1)}
+               ]) AS expected
+        FROM stock_positions
+        LEFT JOIN counts USING (sku, region) LEFT JOIN means USING (sku, region)
+    )
+    SELECT * FROM compared WHERE abs(listed - expected) > 0.1::DOUBLE * abs(expected)
+"""

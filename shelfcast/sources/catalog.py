@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from shelfcast.sources.filesystem import FileSystem
 from shelfcast.sources.store import Store
 
 
@@ -11,8 +12,9 @@ def save_table(store: Store, table: str, database: str, views: Mapping[str, str]
     The name is a view of the files, so moving it to a new load is one step and copies nothing.
     """
     (folder,) = store.folders(table)
+    files = FileSystem(store.spark, folder).full_address(folder)
     columns = ", ".join(store.read(table).columns)
-    queries = {table: f"SELECT {columns} FROM parquet.`{folder}`", **views}
+    queries = {table: f"SELECT {columns} FROM parquet.`{files}`", **views}
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, query in queries.items():
         store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")

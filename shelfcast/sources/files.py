@@ -41,6 +41,12 @@ def write_files(
     writer.save(folder, partitionBy=list(partition_by) or None)
 
 
+def with_flat_cells(rows: DataFrame) -> DataFrame:
+    """Turn arrays, maps and structs into JSON text, which a CSV cell can hold."""
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    return rows.withColumns({name: F.to_json(f"`{name}`") for name in nested})
+
+
 def read_files(
     spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType
 ) -> DataFrame:
@@ -53,6 +59,7 @@ def read_files(
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of a CSV file, or of a folder of them."""
     return spark.read.options(**_READ_OPTIONS["csv"]).csv(path).columns
 
 

@@ -18,6 +18,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def full_address(self, path: str) -> str:
+        """The path in a form that means the same from any working directory or cluster."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The entries of a folder, sorted."""
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))

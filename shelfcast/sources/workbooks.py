@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcast.cluster import broadcast_if_small
 from shelfcast.functions.dates import date_from_serial
 from shelfcast.functions.numbers import to_number
 from shelfcast.operators.feeds import type_cells
@@ -54,7 +55,7 @@ def workbook_folder(
         for part in (name, parent)
         for it in layouts
     ]
-    return files.join(numbers, "path").select(
+    return files.join(broadcast_if_small(numbers), "path").select(
         "file_id", F.coalesce(*feeds).alias("feed"), name.alias("file_name"), "content"
     )
 

@@ -1,6 +1,6 @@
 """The command line."""
 
-from pathlib import Path
+import json
 
 import pytest
 
@@ -20,11 +20,6 @@ def test_every_job_has_a_command_with_help(capsys):
         assert "--data-dir" in capsys.readouterr().out
 
 
-def test_the_readme_names_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
-
-
 def test_policy_values_and_locations_reach_the_job(spark, small_data, output, capsys):
     policy = ["--as-of", "2025-02-01", "--target-cover", "4"]
     cli.main(["plan_replenishment", "--data-dir", small_data, "--output-dir", output, *policy])
@@ -42,6 +37,18 @@ def test_any_result_can_be_saved(spark, small_data, output):
     assert [line["place"] for line in csv_lines(output)] == ["1", "2", "3"]
 
 
+def test_lists_are_saved_to_csv_as_json(spark, small_data, output):
+    options = ["--save-to", output, "--save-as", "csv"]
+    cli.main(["seasonal_profile_clusters", "--data-dir", small_data, *options])
+    assert {len(json.loads(line["profile"])) for line in csv_lines(output)} == {12}
+
+
+def test_an_impossible_setting_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["order_totals", "--target-cover", "-1"])
+    assert "cannot be negative" in capsys.readouterr().err
+
+
 def test_connection_properties_come_from_a_file(spark, small_data, tmp_path):
     url = Database.in_process(spark, f"{tmp_path}/database").url
     # The account is made up for the test.

@@ -11,12 +11,13 @@ from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.plans import cycle
 from shelfcast.plans.consolidation_sql import CONSOLIDATED_SALES
 from shelfcast.plans.replenishment_sql import REPLENISHMENT_PLAN
-from shelfcast.settings import US, Policy
+from shelfcast.settings import URGENCY_LEVELS, US, Policy
 from shelfcast.sources.store import Store
 from tests.awkward_data import write_awkward_tables
 from tests.support import (
     SCHEMAS,
     assert_same_rows,
+    csv_lines,
     feed_row,
     month,
     records,
@@ -50,7 +51,7 @@ def data(tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_the_cycle_equals_its_stages(spark, small_data, tmp_path, tables):
+def test_the_cycle_equals_its_stages(spark, small_data, tmp_path, output, tables):
     data = small_data if tables == "sample" else write_awkward_tables(tmp_path / "in", seed=9)
     fact = run_sql(data, CONSOLIDATED_SALES).sort_by("date")
     latest = {(row["sku"], row["region"]): row for row in records(fact)}
@@ -68,10 +69,14 @@ def test_the_cycle_equals_its_stages(spark, small_data, tmp_path, tables):
     plan = records(run_sql(handed, REPLENISHMENT_PLAN))
     planned = [positions[row["position_id"]] | row for row in plan]
 
-    found = cycle.run_planning_cycle(spark, data)
+    found = cycle.run_planning_cycle(spark, data, output)
     assert planned
     assert_same_rows(found, [{name: row[name] for name in found.columns} for row in planned])
 
+    lines = csv_lines(Store(spark, output).folders("plan_csv")[0])
+    order = [(URGENCY_LEVELS.index(it["urgency"]), float(it["coverage_months"])) for it in lines]
+    assert len(lines) == len(planned) and order == sorted(order)
+
 
 def test_every_dropped_series_has_a_stage_and_a_reason(spark, data, output):
     assert values(cycle.run_planning_cycle(spark, data, output), "sku", by=["sku"]) == ["planned"]
@@ -115,7 +120,7 @@ def test_a_stage_refuses_a_damaged_input(spark, data, output):
     store = Store(spark, output)
     store.replace("forecasts", store.read("forecasts").withColumn("forecast_low", F.lit(-1)))
     store.commit(position=None)
-    with pytest.raises(InvalidInputError, match="forecasts breaks the rule .* in 6 case"):
+    with pytest.raises(InvalidInputError, match="forecasts breaks the rule .* in 18 case"):
         cycle.run_planning_cycle(spark, data, output)
 
 

@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from shelfcast.operators import backtesting, forecasting
+from shelfcast.plans import archive
 from shelfcast.plans import forecasting as jobs
 from shelfcast.plans.forecasting_sql import FORECAST_STATUS
-from shelfcast.schemas import FORECAST_FIGURES, FORECASTS, MissingColumnsError
+from shelfcast.schemas import FORECAST_FIGURES, FORECASTS, SERIES, MissingColumnsError
 from shelfcast.settings import ForecastSettings
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_demand
@@ -20,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     csv_lines,
     day,
+    forecast_rows,
     frame,
     json_lines,
     month,
@@ -239,3 +241,48 @@ def test_tuning_frees_a_turning_trend_and_feeds_the_forecast(spark, tmp_path, ou
     assert (young.flexibility, young.harmonics) == (default.flexibility, default.harmonics)
     assert (young.origins, young.best_mean_abs_error) == (0, None)
     assert error(jobs.forecast_demand(spark, data, output)) < untuned
+
+
+def test_tuning_scores_equal_separate_forecasts_from_each_origin(spark, history, tmp_path):
+    rows = table_rows(write_awkward_tables(tmp_path, seed=4), "demand_history")
+    own = series([None if n % 11 == 0 else 900 + 370 * (n % 7) for n in range(36)], sku="own")
+    tuned = records(backtesting.tune_settings(history(rows + own)))
+    forecastable = forecasting.forecast_demand(history(rows + own)).select(*SERIES).distinct()
+    assert values(tuned, *SERIES, by=SERIES) == values(forecastable, *SERIES, by=SERIES)
+    tried = [row for row in tuned if row["origins"]]
+    assert all(row["best_mean_abs_error"] <= row["default_mean_abs_error"] for row in tried)
+
+    sold = {row["date"]: row["units_sold"] for row in own}
+    pasts = [row | {"sku": str(known)} for known in (18, 24, 30) for row in own[:known]]
+    forecasts = values(forecasting.forecast_demand(history(pasts)), "date", "forecast_units")
+    misses = [abs(units - sold[date]) for date, units in forecasts if sold[date] is not None]
+    (found,) = (row for row in tuned if row["sku"] == "own")
+    assert found["tested_rows"] == len(misses)
+    # Published forecasts are whole units, while trials are scored unrounded.
+    assert found["default_mean_abs_error"] == pytest.approx(sum(misses) / len(misses), abs=0.5)
+
+
+def test_planners_and_model_are_scored_on_the_same_months(spark, tmp_path):
+    def run(sku, run_date, start, units):
+        return forecast_rows(sku, units, start, run_date=day(run_date))
+
+    sales = series([10] * 6 + [16, None, -3], sku="A") + series([5] * 3, "2023-06-01", sku="new")
+    runs = [
+        *run("A", "2023-07-01", "2023-06-01", [99, 14, 99, 2, 99]),
+        *run("A", "2023-03-01", "2023-03-01", [10, 10]),
+        *run("new", "2023-07-01", "2023-07-01", [5]),
+        *run("never sold", "2023-07-01", "2023-07-01", [5]),
+    ]
+    data = write_tables(tmp_path, demand_history=sales, forecast_archive=runs)
+    assert records(archive.forecast_value_added(spark, data)) == [
+        {
+            "region": "USA",
+            "run_date": day("2023-07-01"),
+            "pairs": 2,
+            "actual_units": 16,
+            "planner_error": 2 + 2,
+            "model_error": 6 + 10,
+            "blend_error": 4 + 6,
+            "value_added": 0.75,
+        }
+    ]

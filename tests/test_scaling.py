@@ -78,7 +78,7 @@ def test_a_batch_does_not_read_earlier_periods(spark, small_data, plan_of):
     assert "GreaterThanOrEqual(date,2024-10-01)" in plan and "BroadcastHashJoin" in plan
 
 
-def test_every_planner_join_splits_a_hot_key(spark, plan_of):
+def test_every_planner_join_splits_a_hot_key(spark, plan_of, monkeypatch):
     positions = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "id AS position_id",
         "IF(id % 3 = 0, '0', string(id)) AS sku",
@@ -100,6 +100,7 @@ def test_every_planner_join_splits_a_hot_key(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
     with session_settings(spark, as_if_large):
         plan = replenishment_plan(attach_terms(positions, lead_times, products), forecasts)
         assert len(plan.collect()) == 20_000 + 666

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from shelfcast.sources.store import Store
 
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: spark.createDataFrame(list(pairs), "key string, value int").coalesce(1)
+    def build(*pairs):
+        table = pa.table(list(zip(*pairs)), names=["key", "value"])
+        return spark.createDataFrame(table, "key string, value int").coalesce(1)
+
+    return build
 
 
 def content(store, name="t"):
