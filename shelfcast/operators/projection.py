@@ -17,11 +17,6 @@ ENDLESS_COVER = 99.0
 
 DEMAND_SCENARIOS = {"low": "forecast_low", "point": "forecast_units", "high": "forecast_high"}
 
-_SCHEDULE = (
-    "array<struct<month:date,opening_stock:double,demand:bigint,"
-    "receipt_units:bigint,closing_stock:double>>"
-)
-
 
 def first_breach(policy: Policy, figure: str = "forecast_units") -> dict[str, Column]:
     """For a position with a `path`: the first dates without stock and under safety, else null."""
@@ -124,32 +119,36 @@ def rolling_order_schedule(
     """
     average, moq = F.col("forecast_monthly_avg"), F.col("moq")
 
-    def add_month(schedule: Column, month: Column) -> Column:
-        carried = F.try_element_at(schedule, F.lit(-1))["closing_stock"]
-        opening = F.coalesce(carried, "on_hand")
-        rest = opening - month["forecast_units"]
-        receipt = F.when(rest < F.col("floor"), whole_lots(F.col("goal") - rest, moq)).otherwise(0)
-        row = F.struct(
-            month["date"].alias("month"),
-            opening.alias("opening_stock"),
-            month["forecast_units"].alias("demand"),
-            receipt.alias("receipt_units"),
-            (rest + receipt).alias("closing_stock"),
-        )
-        return F.concat(schedule, F.array(row))
+    def receipt(rest: Column) -> Column:
+        top_up = whole_lots(policy.target_cover * average - rest, moq)
+        return F.when(rest < policy.safety_cover * average, top_up).otherwise(0)
+
+    def add_month(stocks: Column, demand: Column) -> Column:
+        rest = F.element_at(stocks, -1) - demand
+        return F.concat(stocks, F.array(rest + receipt(rest)))
 
     orderable = with_figures(positions).where((average > 0) & (moq > 0))
-    levels = {
-        "on_hand": clip_at_zero(F.col("current_inventory")),
-        "floor": policy.safety_cover * average,
-        "goal": policy.target_cover * average,
-    }
-    schedule = F.aggregate("path", F.array().cast(_SCHEDULE), add_month)
-    months = (
-        attach_forecast(orderable, forecasts)
-        .withColumns(levels)
-        .select("position_id", *SERIES, "lead_time_weeks", F.inline_outer(schedule))
+    on_hand = F.array(clip_at_zero(F.col("current_inventory")))
+    all_but_last = F.slice("path.forecast_units", 1, F.size("path") - 1)
+    schedule = F.arrays_zip(
+        F.col("path.date").alias("month"),
+        F.aggregate(all_but_last, on_hand, add_month).alias("opening_stock"),
+        F.col("path.forecast_units").alias("demand"),
     )
+    rest, received = F.col("opening_stock") - F.col("demand"), F.col("receipt_units")
     ordered_on = shift_days(F.col("month"), F.col("lead_time_weeks") * -7)
-    order_date = F.when(F.col("receipt_units") > 0, ordered_on)
-    return months.withColumn("order_date", order_date).drop("lead_time_weeks")
+    return (
+        attach_forecast(orderable, forecasts)
+        .select("*", F.inline_outer(schedule))
+        .withColumn("receipt_units", receipt(rest))
+        .select(
+            "position_id",
+            *SERIES,
+            "month",
+            "opening_stock",
+            "demand",
+            received,
+            (rest + received).alias("closing_stock"),
+            F.when(received > 0, ordered_on).alias("order_date"),
+        )
+    )

@@ -29,9 +29,9 @@ from shelfcast.schemas import BOOLEAN, INT
 from shelfcast.sources.files import read_files, write_files
 from shelfcast.sources.filesystem import FileSystem
 
-# To keep reads cheap, a table's changes are folded together once there are this many, or once they
-# are both large and over twice the size of the rows they started from.
+# To keep reads cheap, a table's newest changes are folded together once it has this many.
 MAX_CHANGES = 24
+# Upserts beyond this size, and beyond half of the table's, are merged into it at once.
 LARGE_CHANGES_BYTES = 256 * 2**20
 
 _CHANGE, _KEPT = "_change", "_kept"
@@ -48,11 +48,6 @@ class _Table:
     folder_bytes: dict[str, int]
     key: list[str] | None = None
 
-    @property
-    def needs_folding(self) -> bool:
-        base, *changes = self.folder_bytes.values()
-        return len(changes) >= MAX_CHANGES or sum(changes) > max(2 * base, LARGE_CHANGES_BYTES)
-
 
 class Store:
     """The committed tables under `root`, plus whatever this object has written since.
@@ -129,11 +124,14 @@ class Store:
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], keep: Column | None = None
     ) -> None:
-        """Replace all stored rows that share a `key` with one of `rows`, writing only `rows`.
+        """Replace all stored rows that share a `key` with one of `rows`, as a folder of changes.
 
         A row that fails `keep` clears its key and is not stored itself.
         """
         self._add_change(name, rows, list(key), F.lit(True) if keep is None else keep)
+        base, *changes = self._tables[name].folder_bytes.values()
+        if sum(changes) > max(LARGE_CHANGES_BYTES, base / 2):
+            self._rewrite(name)
 
     def commit(self, **marks: Any) -> None:
         """Publish everything written so far, and the given marks, in one step."""
@@ -160,7 +158,7 @@ class Store:
         table = self._tables[name]
         if table.key not in (None, key):
             raise ValueError(f"{name} is changed by the key {table.key}, not {key}")
-        if table.needs_folding:
+        if len(table.folder_bytes) > MAX_CHANGES:
             self._fold(name)
             table = self._tables[name]
         tags = {_CHANGE: F.lit(len(table.folder_bytes)), _KEPT: keep.eqNullSafe(True)}
@@ -177,7 +175,7 @@ class Store:
         sizes = list(table.folder_bytes.values())
         first = next((n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :])), 1)
         if first == 0:
-            self.replace(name, self.read(name), table.file_format, table.partition_by)
+            self._rewrite(name)
             return
         changes = self._read_changes(table, self.folders(name)[first:])
         merged = _newest_rows(changes, changes, table.key).withColumn(_CHANGE, F.lit(first))
@@ -185,6 +183,10 @@ class Store:
         folders = untouched | self._write(name, merged, "parquet")
         self._tables[name] = dataclasses.replace(table, folder_bytes=folders)
 
+    def _rewrite(self, name: str) -> None:
+        table = self._tables[name]
+        self.replace(name, self.read(name), table.file_format, table.partition_by)
+
     def _read_changes(self, table: _Table, folders: list[str]) -> DataFrame:
         tagged = StructType.fromJson(table.schema).add(_CHANGE, INT).add(_KEPT, BOOLEAN)
         return read_files(self.spark, folders, "parquet", tagged)

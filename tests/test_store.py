@@ -81,15 +81,13 @@ def test_many_changes_are_folded_into_one_folder(spark, output, rows, monkeypatc
     assert content(reader, "log") == [("x", n) for n in range(6)]
 
 
-def test_changes_that_outweigh_the_table_are_folded_early(spark, output, rows, monkeypatch):
+def test_a_large_change_leaves_one_folder_to_read(spark, output, rows, monkeypatch):
     monkeypatch.setattr(store_module, "LARGE_CHANGES_BYTES", 0)
     store = Store(spark, output)
-    store.upsert("t", rows(("a", 1)), ["key"])
+    store.upsert("t", rows(("a", 1), ("k0", 9)), ["key"])
     store.upsert("t", rows(*((f"k{n}", n) for n in range(2000))), ["key"])
-    outweighed = store.folders("t")
-    store.upsert("t", rows(("a", 2)), ["key"])
-    assert len(store.folders("t")) == 2 and not set(outweighed) & set(store.folders("t"))
-    assert content(store)[:2] == [("a", 2), ("k0", 0)] and store.read("t").count() == 2001
+    assert len(store.folders("t")) == 1
+    assert content(store)[:2] == [("a", 1), ("k0", 0)] and store.read("t").count() == 2001
 
 
 def test_small_changes_never_rewrite_a_large_table(spark, output, rows, monkeypatch):
