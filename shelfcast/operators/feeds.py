@@ -88,13 +88,13 @@ def cell_defects(rows: DataFrame) -> DataFrame:
 
 
 def _cells(raw: DataFrame, layout: FeedLayout, extra: Sequence[str] = ()) -> DataFrame:
-    require_columns(raw.columns, (*ORIGIN, *layout.headers.values(), *extra), layout.table)
+    require_columns(raw.columns, (*ORIGIN, *layout.columns.values(), *extra), layout.table)
     by_header = {
         name.lower(): F.col(f"`{name}`").cast("string")
         for name in raw.columns
         if name.lower() not in ORIGIN
     }
-    mapped = [by_header[layout.headers[name].lower()].alias(name) for name in MAPPED_CELLS]
+    mapped = [by_header[layout.columns[name]].alias(name) for name in MAPPED_CELLS]
     return raw.select(
         F.lit(layout.region).alias("region"),
         *ORIGIN,

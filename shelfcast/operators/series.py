@@ -15,10 +15,12 @@ from shelfcast.schemas import LABELS, SERIES
 
 
 def whole_series() -> WindowSpec:
+    """The window of all of a series' rows."""
     return Window.partitionBy(*SERIES)
 
 
 def in_date_order() -> WindowSpec:
+    """The window of a series, oldest row first."""
     return whole_series().orderBy("date")
 
 

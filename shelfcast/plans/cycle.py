@@ -12,9 +12,10 @@ from shelfcast.operators.audit import require_rule, require_unique
 from shelfcast.operators.positions import attach_terms, inventory_position
 from shelfcast.operators.reports import FACT_TABLE
 from shelfcast.plans.consolidation import store_fact
+from shelfcast.plans.forecasting import TUNED_SETTINGS, with_tuned_settings
 from shelfcast.schemas import DEMAND, FORECASTS, SERIES, conform
-from shelfcast.settings import ForecastSettings, Policy
-from shelfcast.sources.intake import Intake, intake_fingerprints, read_intake
+from shelfcast.settings import USD_RATES, ForecastSettings, Policy
+from shelfcast.sources.intake import intake_fingerprints, read_intake
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import fingerprints, read_table
 
@@ -63,9 +64,10 @@ def run_planning_cycle(
     store = Store.for_job(spark, "run_planning_cycle", output_dir)
     report_files = intake_fingerprints(spark, data_dir, workbook_dir)
     term_files = fingerprints(spark, data_dir, "lead_times", "order_minimums")
+    tuning = store.folders(TUNED_SETTINGS) if TUNED_SETTINGS in store else []
     work = [
-        (report_files, lambda: _consolidate(store, read_intake(spark, data_dir, workbook_dir))),
-        ([repr(settings)], lambda: _forecast(store, settings)),
+        ([*report_files, repr(USD_RATES)], lambda: _consolidate(store, data_dir, workbook_dir)),
+        ([*tuning, repr(settings)], lambda: _forecast(store, settings)),
         ([], lambda: _position(store)),
         ([*term_files, repr(policy)], lambda: _plan(store, data_dir, policy)),
     ]
@@ -104,8 +106,8 @@ def cycle_dropped_series(
     return reduce(DataFrame.unionByName, dropped)
 
 
-def _consolidate(store: Store, intake: Intake) -> None:
-    store_fact(store, intake)
+def _consolidate(store: Store, data_dir: str, workbook_dir: str | None) -> None:
+    store_fact(store, read_intake(store.spark, data_dir, workbook_dir))
     undated = store.read("quarantine").where("sku != ''").select(*SERIES).distinct()
     loaded = store.read(FACT_TABLE).select(*SERIES).distinct()
     lost = undated.join(loaded, list(SERIES), "left_anti")
@@ -115,7 +117,7 @@ def _consolidate(store: Store, intake: Intake) -> None:
 def _forecast(store: Store, settings: ForecastSettings) -> None:
     history = conform(store.read(FACT_TABLE), DEMAND, FACT_TABLE)
     require_rule(history.select("sku", "date"), "sku != '' AND date IS NOT NULL", FACT_TABLE)
-    series = forecasting.prepare_history(history, settings)
+    series = with_tuned_settings(forecasting.prepare_history(history, settings), store)
     fitted = checkpointed(forecasting.fit_forecast(series, settings).drop("reports"))
     forecasts = forecasting.finalise_forecast(fitted)
     _store_stage(store, "forecast", "forecasts", forecasts, fitted.where("status != 'ok'"))

@@ -38,10 +38,7 @@ def forecast_demand(
     """
     store = Store.for_job(spark, "forecast_demand", output_dir)
     series = forecasting.prepare_history(_read_demand(spark, data_dir, fact_dir), settings)
-    if TUNED_SETTINGS in store:
-        tuned = store.read(TUNED_SETTINGS).select(*SERIES, *forecasting.MODEL_SETTINGS)
-        series = series.join(tuned, list(SERIES), "left")
-    fitted = checkpointed(forecasting.fit_forecast(series, settings))
+    fitted = checkpointed(forecasting.fit_forecast(with_tuned_settings(series, store), settings))
     forecasts = forecasting.finalise_forecast(fitted)
     store.replace_all(
         {
@@ -177,7 +174,7 @@ def tune_forecast_settings(
 
     Every candidate pair forecasts the series' last three horizons from what came before. One row
     per forecastable series shows the pair to use, the best pair, and the errors of the best and the
-    usual one. `forecast_demand` applies the stored choices when given the same `output_dir`.
+    usual one. `forecast_demand` and the cycle apply the choices when given the same `output_dir`.
     """
     store = Store.for_job(spark, "tune_forecast_settings", output_dir)
     history = _read_demand(spark, data_dir, fact_dir)
@@ -206,6 +203,14 @@ def forecast_new_products(
     return sparse_series.forecast_new_products(read_demand(spark, data_dir), settings)
 
 
+def with_tuned_settings(series: DataFrame, store: Store) -> DataFrame:
+    """Prepared series with the model settings that tuning has stored for them, if any."""
+    if TUNED_SETTINGS not in store:
+        return series
+    tuned = store.read(TUNED_SETTINGS).select(*SERIES, *forecasting.MODEL_SETTINGS)
+    return series.join(tuned, list(SERIES), "left")
+
+
 def _read_demand(spark: SparkSession, data_dir: str, fact_dir: str | None) -> DataFrame:
     if fact_dir:
         return conform(Store(spark, fact_dir).read(FACT_TABLE), DEMAND, FACT_TABLE)

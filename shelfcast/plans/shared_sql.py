@@ -6,19 +6,23 @@ route. Upper-case names here are lists of common table expressions.
 
 
 def scaled(value: str, digits: int) -> str:
+    """Rounding after scaling in doubles, as `round_scaled`."""
     return f"(round_even(({value}) * {10**digits}, 0) / {10**digits} + 0)"
 
 
 def exact(value: str, digits: int) -> str:
+    """Rounding of the exact binary value, as `round_exact`."""
     return f"(printf('%.{digits}f', {value})::DOUBLE + 0)"
 
 
 def trimmed(cell: str) -> str:
+    """A cell without its padding, as `strip_text`."""
     space = r"[\pZ\t-\r\x{85}]+"
     return f"regexp_replace({cell}, '^{space}|{space}$', '', 'g')"
 
 
 def number(cell: str) -> str:
+    """A cell as a finite decimal or null, as `to_number`."""
     decimal = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     text = trimmed(cell)
     return f"""CASE WHEN regexp_full_match({text}, '{decimal}')
@@ -26,6 +30,7 @@ def number(cell: str) -> str:
 
 
 def day(cell: str, day_first: bool = False) -> str:
+    """A cell as a real day or null, as `parse_date`."""
     shape = r"\d\d?/\d\d?/\d{4}" if day_first else r"\d{4}-\d\d-\d\d"
     form = "%d/%m/%Y" if day_first else "%Y-%m-%d"
     text = trimmed(cell)
@@ -34,20 +39,24 @@ def day(cell: str, day_first: bool = False) -> str:
 
 
 def is_bad(category: str) -> str:
+    """Whether a category is blank or a placeholder."""
     return f"coalesce({category} IN ('', 'TBC', 'UNKNOWN'), true)"
 
 
 def risk(cover: str) -> str:
+    """The risk label of a cover."""
     return f"""CASE WHEN {cover} IS NULL THEN 'Unknown'
         WHEN {cover} < 1 THEN 'Critical - Stockout Risk' WHEN {cover} < 2 THEN 'High - Low Stock'
         WHEN {cover} < 3 THEN 'Medium - Monitor' ELSE 'Healthy' END"""
 
 
 def money(dollars: str) -> str:
+    """Dollars as a decimal, for exact sums."""
     return f"sum(({dollars})::DECIMAL(28, 2))"
 
 
 def month_of(date: str) -> str:
+    """The first day of a date's month."""
     return f"date_trunc('month', {date})::DATE"
 
 

@@ -21,6 +21,11 @@ class FeedLayout:
     headers: Mapping[str, str]
     other_headers: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """`headers` as the feed's table spells them: in lower case."""
+        return {name: header.lower() for name, header in self.headers.items()}
+
 
 AU = FeedLayout(
     code="AU",

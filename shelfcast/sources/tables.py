@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where an input table is."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 

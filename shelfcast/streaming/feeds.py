@@ -77,7 +77,7 @@ def _ingest(store: Store, batch: DataFrame) -> None:
 
 def _standard_rows(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     def follow(layout: FeedLayout) -> DataFrame:
-        required = (*ORIGIN, *layout.headers.values())
+        required = (*ORIGIN, *layout.columns.values())
         return read_stream(spark, data_dir, layout.table, feed_schema(layout), pace, required)
 
     return union_sources({layout: follow(layout) for layout in FEEDS})

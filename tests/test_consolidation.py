@@ -60,7 +60,7 @@ def feeds(tmp_path):
 
 def test_missing_feed_columns_are_all_named(spark):
     raw = frame(spark, "feed_eu", []).drop("qty_sold", "price_eur")
-    with pytest.raises(MissingColumnsError, match="feed_eu lacks the columns: Qty_Sold, Price_EUR"):
+    with pytest.raises(MissingColumnsError, match="feed_eu lacks the columns: qty_sold, price_eur"):
         standardise(raw, EU)
 
 

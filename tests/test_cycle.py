@@ -10,6 +10,7 @@ from shelfcast.operators.audit import InvalidInputError
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.plans import cycle
 from shelfcast.plans.consolidation_sql import CONSOLIDATED_SALES
+from shelfcast.plans.forecasting import tune_forecast_settings
 from shelfcast.plans.replenishment_sql import REPLENISHMENT_PLAN
 from shelfcast.settings import URGENCY_LEVELS, US, Policy
 from shelfcast.sources.store import Store
@@ -113,6 +114,8 @@ def test_only_unfinished_or_outdated_stages_run_again(spark, data, output, monke
     newest = feed_row(US, 99, sku="planned", date=str(month(6)), current_inventory="9")
     write_tables(data, feed_us=[newest])
     assert run() == (4, 9.0, 50)
+    tune_forecast_settings(spark, data, output, fact_dir=output)
+    assert run() == (3, 9.0, 50)
 
 
 def test_a_stage_refuses_a_damaged_input(spark, data, output):
