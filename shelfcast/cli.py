@@ -133,6 +133,9 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: Any) -> N
         command.add_argument(
             "--jdbc-properties", metavar="FILE", help="lines of name=value, such as the password"
         )
+        command.add_argument(
+            "--jdbc-connections", type=int, default=Database.connections, help="parallel inserts"
+        )
     elif dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
             _add_options(command, field, value)
@@ -150,7 +153,7 @@ def _job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     arguments = {}
     for name, default in _optional_parameters(job).items():
         if name == "database":
-            arguments[name] = _database(options["jdbc_url"], options["jdbc_properties"])
+            arguments[name] = _database(options) if options["jdbc_url"] else None
         elif dataclasses.is_dataclass(default):
             fields = {field: options[field] for field in dataclasses.asdict(default)}
             arguments[name] = dataclasses.replace(default, **fields)
@@ -159,9 +162,11 @@ def _job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     return arguments
 
 
-def _database(url: str | None, properties_file: str | None) -> Database | None:
-    lines = Path(properties_file).read_text().splitlines() if properties_file else []
-    return Database(url, dict(line.split("=", 1) for line in lines if "=" in line)) if url else None
+def _database(options: dict[str, Any]) -> Database:
+    file = options["jdbc_properties"]
+    lines = Path(file).read_text().splitlines() if file else []
+    properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    return Database(options["jdbc_url"], properties, options["jdbc_connections"])
 
 
 def _print_outputs(store: Store, superseded: bool) -> None:

@@ -123,7 +123,10 @@ def store_fact(store: Store, intake: Intake, risk_labels: Sequence[str] = RISK_L
     """Write and verify the fact table, with its audit and what is set aside. The caller commits."""
     cleaned = clean_reports(intake.reports, risk_labels=risk_labels)
     observed, figures = audit.observe_cleaning(cleaned)
-    set_aside = {name: (rows, "parquet") for name, rows in intake.set_aside.items()}
+    # Without the hint, every input split would leave a tiny file of rejects.
+    set_aside = {
+        name: (rows.hint("rebalance"), "parquet") for name, rows in intake.set_aside.items()
+    }
     side_by_side(
         store.spark,
         lambda: store.replace(FACT_TABLE, observed.select(FACT.names), partition_by=["region"]),

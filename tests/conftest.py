@@ -7,8 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-# On tables this small, the optimising compiler costs more time than it ever wins back.
-JVM_FOR_SHORT_QUERIES = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# On tables this small, Spark's fixed costs take all the time. These settings change no plan.
+FOR_SHORT_QUERIES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,11 +25,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_FOR_SHORT_QUERIES)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=FOR_SHORT_QUERIES)
     )
     # Started elsewhere, Python workers cannot import the package, just as on a bare cluster.
     with chdir(tmp_path_factory.mktemp("spark")):
