@@ -43,6 +43,7 @@ OPTION_HELP = {
     "cost_ratio": "purchase cost as a share of the list price",
     "default_lead_weeks": "the lead time of a category that has none",
     "default_moq": "the minimum order quantity of a product that has none",
+    "first_month": "the first month of arrival to merge on its own",
     "budget_share": "the budget as a share of the full cost",
     "tolerance": "the relative difference up to which two figures agree",
     "limit": "the tracking signal beyond which a series is listed",
@@ -112,7 +113,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         result = command.add_argument_group("what to do with the result")
         result.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         result.add_argument("--save-to", metavar="DIR", help="write it to a new folder instead")
-        result.add_argument("--save-as", choices=FILE_FORMATS, default="parquet")
+        result.add_argument("--save-as", choices=FILE_FORMATS, default="parquet", help="its format")
     return parser
 
 

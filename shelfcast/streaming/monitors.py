@@ -57,7 +57,7 @@ def stream_forecast_exceptions(
 ) -> DataFrame:
     """Follow the history and keep the months whose sales miss their forecast interval.
 
-    Each month is held against the last forecast made before it began, and a further report can
+    Each month is held against the last forecast made by its first day, and a further report can
     raise or withdraw its row in `forecast_exceptions`. Reports meet their forecast before they are
     summed, so only forecast months take up state.
     """

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import re
 
 import pytest
 
@@ -17,7 +18,10 @@ def test_every_job_has_a_command_with_help(capsys):
     for name in jobs:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
-        assert "--data-dir" in capsys.readouterr().out
+        options = set(re.findall(r"\[--([a-z-]+)", capsys.readouterr().out))
+        assert "data-dir" in options
+        from_parameters = {it for it in options if not re.match("data-dir|show|save-|jdbc-", it)}
+        assert {it.replace("-", "_") for it in from_parameters} <= cli.OPTION_HELP.keys()
 
 
 def test_policy_values_and_locations_reach_the_job(spark, small_data, output, capsys):
