@@ -71,6 +71,9 @@ def run_planning_cycle(
         ([], lambda: _position(store)),
         ([*term_files, repr(policy)], lambda: _plan(store, data_dir, policy)),
     ]
+    if FACT_TABLE in store and store.folders(FACT_TABLE) != store.marks.get("cycle_fact"):
+        logger.info("Another job has written %s, so it is built again", FACT_TABLE)
+        store.marks.pop("consolidate", None)
     basis: list[str] = []
     for stage, (own_inputs, run) in zip(STAGES, work, strict=True):
         basis = basis + own_inputs
@@ -80,7 +83,7 @@ def run_planning_cycle(
         logger.info("Running stage %s", stage)
         run()
         outdated = dict.fromkeys(STAGES[STAGES.index(stage) + 1 :])
-        store.commit(**{stage: basis}, **outdated)
+        store.commit(**{stage: basis}, **outdated, cycle_fact=store.folders(FACT_TABLE))
     return store.read("plan").select(*_RESULT)
 
 

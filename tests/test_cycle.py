@@ -12,7 +12,7 @@ from shelfcast.plans import cycle
 from shelfcast.plans.consolidation_sql import CONSOLIDATED_SALES
 from shelfcast.plans.forecasting import tune_forecast_settings
 from shelfcast.plans.replenishment_sql import REPLENISHMENT_PLAN
-from shelfcast.settings import URGENCY_LEVELS, US, Policy
+from shelfcast.settings import URGENCY_LEVELS, US, ForecastSettings, Policy
 from shelfcast.sources.store import Store
 from tests.awkward_data import write_awkward_tables
 from tests.support import (
@@ -118,6 +118,15 @@ def test_only_unfinished_or_outdated_stages_run_again(spark, data, output, monke
     assert run() == (3, 9.0, 50)
 
 
+def test_a_fact_table_from_another_job_is_not_taken_for_finished(spark, data, output):
+    before = records(cycle.run_planning_cycle(spark, data, output))
+    store = Store(spark, output)
+    store.replace("sales_planning", store.read("sales_planning").where("sku != 'planned'"))
+    store.commit()
+    wider = ForecastSettings(interval_width=0.9)
+    assert_same_rows(cycle.run_planning_cycle(spark, data, output, wider), before)
+
+
 def test_a_stage_refuses_a_damaged_input(spark, data, output):
     cycle.run_planning_cycle(spark, data, output)
     store = Store(spark, output)

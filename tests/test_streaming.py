@@ -1,5 +1,9 @@
 """Streams end in the same tables whatever the batch boundaries, restarts and replays."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -30,6 +34,13 @@ STREAMS = {
 }
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_batches_stops_and_replays_do_not_matter(spark, tmp_path, output, monkeypatch, job):
     tables, sql = STREAMS[job]
@@ -95,6 +106,27 @@ def test_a_further_report_withdraws_or_raises_an_exception(spark, tmp_path, outp
     assert exceptions_after("2023-01-16", 1) == [(21, "above")]
 
 
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, output):
+    inbox = tmp_path / "demand_history.parquet"
+    inbox.mkdir()
+    sent = write_tables(tmp_path / "outbox", demand_history=[report(month(5), 20)])
+    pace = Pace(poll_interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(monitors.stream_cover_alerts, spark, str(tmp_path), output, pace)
+        wait_until(lambda: spark.streams.active or job.done())
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                (file,) = Path(sent).glob("*/part-*")
+                file.rename(inbox / file.name)
+                wait_until(lambda: "cover_alerts" in Store(spark, output))
+                query.processAllAvailable()
+                assert query.isActive
+            finally:
+                query.stop()
+    assert values(job.result(), "date", "coverage_months") == [(month(5), 1.2)]
+
+
 def test_a_stream_may_start_before_any_file_arrives(spark, tmp_path):
     (tmp_path / "history_updates.parquet").mkdir()
     assert monitors.stream_update_totals(spark, str(tmp_path)).collect() == []
