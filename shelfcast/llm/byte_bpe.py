@@ -47,7 +47,8 @@ def encode_texts(
     def encode(texts: pa.Array) -> pa.Array:
         return encoder().encode(texts)
 
-    return documents.withColumn(ids, encode(utf8_bytes(text)))
+    # Encoding is repeatable. The mark only stops Spark from repeating it for each use of the ids.
+    return documents.withColumn(ids, encode.asNondeterministic()(utf8_bytes(text)))
 
 
 def decode_ids(
