@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs, repeats, simhash, toxicity
-from shelfcast.llm.runtime import staged
+from shelfcast.llm.runtime import staged, whole_row
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,11 +27,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts. A document stays even if nothing is left of it."""
-    cut = repeats.remove_repeats(docs, whole_characters=True, kept="text")
-    text = F.col("text").cast("string")
-    return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(
-        *docs.columns
-    )
+    rows = docs.select("doc_id", "text", whole_row(docs).withField("text", F.lit("")).alias("row"))
+    cut = repeats.remove_repeats(rows, whole_characters=True)
+    text = F.when(F.isnotnull("text"), F.col("kept_bytes").cast("string"))
+    row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
