@@ -16,6 +16,7 @@ DEPENDENCE = 0.3
 _SMOOTHING = 0.05
 _TOLERANCE = 1e-6
 _MOST_STEPS = 1000
+_STRUCTURE_PASSES = 2
 
 
 class LabelModel(NamedTuple):
@@ -48,14 +49,16 @@ def fit_label_model(
     boost = max(1.0, counts[~is_known].sum() / max(1, counts[is_known].sum()))
     weights = counts * np.where(is_known, boost, 1.0)
     belief = np.where(is_known, labels, 1 - 0.3 ** votes[:, says_one].sum(axis=1))
-    parents = np.full(votes.shape[1], -1)
-    for _ in ("independent voters", "dependent voters"):
+    # Dependence is modelled from the first step on. Otherwise the hidden label would settle on
+    # whatever two near copies agree about.
+    model = _estimate(votes, np.stack([1 - belief, belief]) * weights, np.full(len(says_one), -1))
+    for _ in range(_STRUCTURE_PASSES):
+        parents = _dependence_forest(np.abs(model.correlations))
         for _ in range(_MOST_STEPS):
             model = _estimate(votes, np.stack([1 - belief, belief]) * weights, parents)
             before, belief = belief, np.where(is_known, labels, model.posterior(votes))
             if np.abs(belief - before).max(initial=0) < _TOLERANCE:
                 break
-        parents = _dependence_forest(np.abs(model.correlations))
     return model
 
 

@@ -31,17 +31,18 @@ THRESHOLD = 0.7
 LABELLED_ROWS = 10_000
 TRAINING_BYTES = 32 * 2**20
 WORD_BUCKETS = 2**18
-# A corpus has at most 2 ** MOST_VOTERS vote patterns, which bounds what is collected.
-MOST_VOTERS = 20
+# A vote pattern is one number. Real corpora show a few hundred, far from this bound.
+MOST_VOTERS, MOST_PATTERNS = 63, 2**17
 
 # A mined term is a word or stem that enough labelled toxic documents have, and few clean ones.
 MINED_STEMS = (WHOLE_WORD, 4, 5, 6, 7)
 MIN_SUPPORT = 4
-MIN_PRECISION = 0.85
+MIN_PRECISION = 0.8
 CANDIDATE_TERMS = 2000
 
-_COVER_DEPTH = 2
-_HIT_PENALTY, _WORD_PENALTY = 0.03, 1.0
+# A toxic text counts as explained once it has this many of the chosen terms.
+_COVER_DEPTH = 4
+_CONSTANT_PENALTY, _HIT_PENALTY, _WORD_PENALTY = 0.03, 0.3, 1.0
 
 
 class ToxicityModel(NamedTuple):
@@ -84,7 +85,9 @@ def train_toxicity(
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(2**53)) < 2**53 * training_bytes / corpus_bytes
     sample = _features(voters, texts.where(is_drawn).select("text").distinct())
     targets = label_model.posterior(sample.hits > 0)
-    penalties = np.repeat([_HIT_PENALTY, _WORD_PENALTY], [len(voters) + 1, WORD_BUCKETS])
+    penalties = np.repeat(
+        [_CONSTANT_PENALTY, _HIT_PENALTY, _WORD_PENALTY], [1, len(voters), WORD_BUCKETS]
+    )
     return ToxicityModel(
         voters, label_model, fit_logistic(sample.scores, sample.gradient, targets, penalties)
     )
@@ -155,7 +158,7 @@ def _label_sample(labels: DataFrame, texts: DataFrame, rows: int) -> DataFrame:
 
 
 def _mine_lexicons(examples: DataFrame, most_texts: int) -> list[Lexicon]:
-    """One word list per stem length, which together account for the toxic examples."""
+    """For each stem length, a word list that accounts for the toxic examples."""
 
     def terms_of_part(texts: pa.Array) -> pa.Array:
         words = words_of(texts)
@@ -194,7 +197,9 @@ def _mine_lexicons(examples: DataFrame, most_texts: int) -> list[Lexicon]:
         places = held["places"].filter(held["stem"].to_numpy() == stem).combine_chunks()
         if chosen := _cover(places, choice["precision"].to_numpy()):
             name = f"mined stems of {stem} letters" if stem else "mined words"
-            lexicons.append(Lexicon(name, choice["term"].take(chosen).to_pylist(), stem))
+            listed = choice["term"].take(chosen).to_pylist()
+            # One such word may be there by chance. A second voter asks for two.
+            lexicons += [Lexicon(name, listed, stem), Lexicon(f"{name}, twice", listed, stem, 1)]
     return lexicons
 
 
@@ -230,7 +235,10 @@ def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel
 
     voted = texts.withColumns({"pattern": pattern_of("text"), "size": F.octet_length("text")})
     patterns = voted.groupBy("pattern", "toxic").agg(F.count("*"), F.sum("size"))
-    patterns = patterns.toArrow().sort_by([("pattern", "ascending"), ("toxic", "ascending")])
+    patterns = patterns.limit(MOST_PATTERNS + 1).toArrow()
+    if len(patterns) > MOST_PATTERNS:
+        raise ValueError(f"The voters fire in more than {MOST_PATTERNS} combinations; use fewer")
+    patterns = patterns.sort_by([("pattern", "ascending"), ("toxic", "ascending")])
     pattern, label, count, size = (column.to_numpy() for column in patterns.columns)
     says_toxic = np.array([voter.says_toxic for voter in voters])
     model = fit_label_model(pattern[:, None] & bits > 0, count, label.astype(float), says_toxic)

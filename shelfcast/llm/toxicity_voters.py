@@ -17,11 +17,12 @@ _TYPOGRAPHIC_MARKS = "¡¿«»‹›‘’‚“”„…–—·•"
 
 
 class Lexicon(NamedTuple):
-    """Fires on a word that is one of `terms`, or whose first `stem` letters are."""
+    """Fires on each word, beyond the `tolerated` ones, that is in `terms` or whose `stem` is."""
 
     name: str
     terms: Sequence[str]
     stem: int = WHOLE_WORD
+    tolerated: int = 0
     says_toxic: bool = True
 
 
@@ -60,13 +61,13 @@ STANDARD_VOTERS = (
     Pattern("dismissals", r"(?i)\b(shut up|shut your mouth|get lost|nobody likes you|screw you)\b"),
     Pattern("masked swearing", r"(?i)\b(f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)"),
     Pattern("shouting", r"\b([A-Z]{3,} ){2}[A-Z]{3,}!"),
-    Lexicon("courtesy", "appreciate grateful kindly regards sincerely thanks".split(), 0, False),
+    Lexicon("courtesy", "appreciate grateful kindly sincerely thanks".split(), says_toxic=False),
     Pattern("formal notices", r"(?i)all rights reserved|licensed under|et al\.", says_toxic=False),
 )
 
 
 class Words(NamedTuple):
-    """Some texts' `distinct` lower-cased words, and how many `times` each `row` has each `word`."""
+    """The `distinct` lower-cased words of texts, and how many `times` a `row` has a `word`."""
 
     distinct: pa.Array
     row: np.ndarray
@@ -107,5 +108,6 @@ def count_hits(voters: Sequence[Voter], texts: pa.Array, words: Words) -> np.nda
         else:
             listed = pc.is_in(words.terms(voter.stem), pa.array(voter.terms, pa.string()))
             is_hit = listed.to_numpy(zero_copy_only=False)[words.word]
-            hits[:, column] = np.bincount(words.row[is_hit], words.times[is_hit], len(texts))
+            found = np.bincount(words.row[is_hit], words.times[is_hit], len(texts))
+            hits[:, column] = np.maximum(found - voter.tolerated, 0)
     return hits
