@@ -26,9 +26,11 @@ Job = Callable[..., DataFrame]
 OPTION_HELP = {
     "output_dir": "where to store tables; without it, a new folder under spark.checkpoint.dir",
     "fact_dir": "the output folder of an earlier consolidation or cycle",
+    "plan_dir": "the output folder of a cycle, whose plan is used in place of a new one",
     "workbook_dir": "a folder of XLSX reports",
     "positions_csv": "a CSV stock list to use in place of the table",
     "forecasts_csv": "a CSV forecast file to use in place of the table",
+    "single_line_csv": "no CSV cell holds a line break, so large files can be split over tasks",
     "catalog_database": "a database in Spark's catalog for the fact table and its views",
     "file_format": f"one of {', '.join(FILE_FORMATS)}",
     "sql": "a Spark SQL query",
@@ -37,6 +39,7 @@ OPTION_HELP = {
     "min_rows": "reports that a series needs for a forecast of its own",
     "flexibility": "how freely the trend may bend",
     "harmonics": "sine waves in the yearly season",
+    "use_tuning": "apply the settings that tune_forecast_settings left in the output folder",
     "as_of": "the day on which the plan is made",
     "target_cover": "months of stock that an order restores",
     "safety_cover": "months of stock not to fall under",
@@ -140,6 +143,9 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: Any) -> N
     elif dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
             _add_options(command, field, value)
+    elif default is False:
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, action="store_true", help=OPTION_HELP.get(name, ""))
     else:
         is_shown = default is not None and "\n" not in str(default)
         command.add_argument(

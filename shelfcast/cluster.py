@@ -56,14 +56,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows now, and say whether they are under the limit for a broadcast."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    (size,) = rows.agg(F.sum(row_bytes)).first()
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure one side of a join now, and mark it for broadcast only if it is under the limit.
+    """Mark one side of a join for broadcast if it measures as small.
 
     Adaptive execution finds that out too, but only once the other side has been shuffled.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    (size,) = rows.agg(F.sum(row_bytes)).first()
-    return F.broadcast(rows) if (size or 0) <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -17,6 +17,7 @@ _FIELD_SHAPES = {
 # Spreadsheet serial numbers count days from this date, up to 9999-12-31.
 _SERIAL_EPOCH = "1899-12-30"
 _SERIALS_OF_YEARS_1_TO_9999 = (-693_593, 2_958_465)
+_LONGEST_SHIFT = 2**31 - 2**23
 
 
 def parse_date(cell: Column, pattern: str) -> Column:
@@ -44,9 +45,13 @@ def format_date(day: Column, missing: str | None = None) -> Column:
 
 
 def shift_days(day: Column, days: Column) -> Column:
-    """Move a date by the whole part of `days`; null if that leaves the years 1 to 9999."""
-    moved = F.date_add(day, F.when(F.abs(days) < 10_000 * 366, days).cast("int"))
-    return F.when(F.year(moved).between(1, 9999), moved)
+    """Move a date by the whole part of `days`, also beyond the year 9999.
+
+    A span of millions of years, which no date can hold, stops the job.
+    """
+    problem = F.concat(F.lit("No date lies this many days away: "), days.cast("string"))
+    whole_days = F.when(F.abs(days) > _LONGEST_SHIFT, F.raise_error(problem)).otherwise(days)
+    return F.date_add(day, whole_days.cast("int"))
 
 
 def calendar_parts(day: Column) -> dict[str, Column]:

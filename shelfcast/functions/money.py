@@ -22,7 +22,9 @@ def in_usd(amount: str, rates: Mapping[str, float] = USD_RATES) -> Column:
 
 def to_cents(dollars: Column) -> Column:
     """Whole cents as a decimal, whose sums depend on neither row order nor table size."""
-    return F.rint(dollars * 100).cast("long").cast("decimal(19,0)")
+    cents, wide = F.rint(dollars * 100), "decimal(38,0)"
+    # Going through a bigint is several times faster, and serves all but absurd amounts.
+    return F.when(F.abs(cents) < 2.0**53, cents.cast("long").cast(wide)).otherwise(cents.cast(wide))
 
 
 def to_dollars(cents: Column, digits: int = 2) -> Column:

@@ -60,10 +60,11 @@ def clip_at_zero(value: Column) -> Column:
     return F.when(value < 0, 0).otherwise(value)
 
 
-def to_whole(value: Column, default: int | None = None) -> Column:
-    """Cut off the fraction. Null, and anything too large for a bigint, becomes `default`."""
-    whole = value.try_cast("long")
-    return whole if default is None else F.coalesce(whole, F.lit(default))
+def to_whole(value: Column, *row_key: str) -> Column:
+    """Cut off the fraction. A value too large for a bigint stops the job, naming its `row_key`."""
+    row = F.to_json(F.struct(*row_key, value.alias("figure")))
+    refusal = F.raise_error(F.concat(F.lit("Too large for a whole number: "), row))
+    return F.when(F.abs(value) >= 2.0**63, refusal).otherwise(value).cast("long")
 
 
 def sum_or_zero(value: Column | str) -> Column:

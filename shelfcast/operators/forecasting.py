@@ -15,7 +15,7 @@ from shelfcast.functions.dates import month_start, months_after
 from shelfcast.functions.numbers import to_whole
 from shelfcast.operators import seasonal_model
 from shelfcast.operators.series import demand, label_order
-from shelfcast.schemas import DATE, DOUBLE, FORECAST_FIGURES, LABELS, SERIES, schema_of
+from shelfcast.schemas import DATE, DOUBLE, FORECAST_FIGURES, LABELS, REPORT_KEY, SERIES, schema_of
 from shelfcast.settings import ForecastSettings
 
 # The model travels with each task, so executors do not need this package installed.
@@ -35,12 +35,12 @@ def forecast_demand(
 
 
 def prepare_history(
-    history: DataFrame, settings: ForecastSettings = ForecastSettings()
+    history: DataFrame, settings: ForecastSettings = ForecastSettings(), *also: Column
 ) -> DataFrame:
     """One row per series: its `reports` in date order, and whether it can be fitted.
 
     If the history has labels, the series gets its smallest pair, so a renamed product is not
-    forecast twice.
+    forecast twice. Further aggregates per series can be taken in the same pass through `also`.
     """
     series = history.groupBy(*SERIES).agg(
         *(F.min(label_order())[name].alias(name) for name in _labels_in(history)),
@@ -48,6 +48,7 @@ def prepare_history(
         F.count("units_sold").alias("known_rows"),
         F.max("date").alias("last_date"),
         reports_in_date_order().alias("reports"),
+        *also,
     )
     too_short = F.col("history_rows") < settings.min_rows
     too_empty = F.col("known_rows") < MIN_KNOWN_ROWS
@@ -115,17 +116,16 @@ def whole_figures() -> list[Column]:
     ]
 
 
-def finalise_forecast(fitted: DataFrame, keep_unfitted: bool = False) -> DataFrame:
-    """One row per series and forecast month. Unfitted series can be kept as a row without date."""
-    months = F.inline_outer("estimates") if keep_unfitted else F.inline("estimates")
-    named = (*SERIES, *_labels_in(fitted))
-    return fitted.select(*named, months).select(*named, "date", *whole_figures())
+def finalise_forecast(fitted: DataFrame, *carried: str) -> DataFrame:
+    """One row per series and forecast month, with any `carried` columns of its series."""
+    named = (*SERIES, *_labels_in(fitted), *carried)
+    return fitted.select(*named, F.inline("estimates")).select(*named, "date", *whole_figures())
 
 
 def actuals(series: DataFrame) -> DataFrame:
     """The observed whole units of every prepared series that is long enough, fitted or not."""
     reports = series.where("status != 'too_short'").select(*SERIES, *LABELS, F.inline("reports"))
-    units = to_whole(F.col("units"), default=0)
+    units = F.coalesce(to_whole(F.col("units"), *REPORT_KEY), F.lit(0))
     return reports.select(*SERIES, *LABELS, "date", units.alias("actual_units"))
 
 
@@ -160,9 +160,13 @@ def forecast_run_summary(fitted: DataFrame) -> DataFrame:
 def forecast_components(
     history: DataFrame, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """Every report of each fittable series, beside the model's trend and season on its date."""
+    """Every report of each fittable series, beside the model's trend and season on its date.
+
+    A series whose fit fails keeps its reports, with null in place of the model's figures.
+    """
     series = prepare_history(history, settings).where("status = 'ok'").select(*SERIES, "reports")
     fitted = estimate(series, F.col("reports"), F.col("reports.date"), settings)
+    fitted = fitted.withColumn("estimates", F.coalesce("estimates", F.array()))
     paired = fitted.select(*SERIES, F.inline(F.arrays_zip("reports", "estimates")))
     return paired.selectExpr(
         *SERIES,

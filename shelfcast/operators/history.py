@@ -86,7 +86,8 @@ def inventory_turnover(history: DataFrame, policy: Policy = Policy()) -> DataFra
     """Per region, category and year: the cost of what was sold over the cost of the stock held.
 
     A series holds its mean reported stock for the months in which it reports, so neither a part
-    year nor four-weekly reports distort `turns_per_year`. Only complete, priced reports count.
+    year nor four-weekly reports distort `turns_per_year`. `mean_stock_usd` averages over the
+    months in which the group reports. Only complete, priced reports count.
     """
     unit_cost = in_usd("local_price") * policy.cost_ratio
     groups = ("region", "category", "year")
@@ -97,15 +98,15 @@ def inventory_turnover(history: DataFrame, policy: Policy = Policy()) -> DataFra
         .agg(
             F.sum(demand() * F.col("unit_cost")).alias("sold"),
             F.avg(clip_at_zero(F.col("current_inventory")) * F.col("unit_cost")).alias("held"),
-            F.expr("bit_count(bit_or(shiftleft(1, month(date))))").alias("months"),
+            F.expr("bit_or(shiftleft(1, month(date)))").alias("month_bits"),
         )
     )
-    stock_years = F.sum(F.col("held") * F.col("months") / 12)
+    stock_months = F.sum(F.col("held") * F.bit_count("month_bits"))
     return series.groupBy(*groups).agg(
         F.count("*").alias("skus"),
         F.sum("sold").alias("cost_of_sales_usd"),
-        stock_years.alias("mean_stock_usd"),
-        F.try_divide(F.sum("sold"), stock_years).alias("turns_per_year"),
+        (stock_months / F.bit_count(F.bit_or("month_bits"))).alias("mean_stock_usd"),
+        F.try_divide(F.sum("sold"), stock_months / 12).alias("turns_per_year"),
     )
 
 

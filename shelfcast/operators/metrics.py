@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import broadcast_if_small
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.functions.money import usd_rate
 from shelfcast.functions.numbers import round_scaled
 from shelfcast.functions.stock import coverage_months, risk_band
-from shelfcast.operators.series import in_date_order, latest_date
-from shelfcast.schemas import LABELS, REPORT_KEY
+from shelfcast.operators.series import in_date_order
+from shelfcast.schemas import LABELS, REPORT_KEY, SERIES
 from shelfcast.settings import RISK_LABELS, USD_RATES
 
 ROLLING_REPORTS = 3
@@ -78,9 +79,18 @@ def stock_cover(history: DataFrame) -> DataFrame:
 def latest_stock_cover(history: DataFrame) -> DataFrame:
     """The rows of `stock_cover` at the table's latest date.
 
-    Earlier rows only lend their units, so their labels are left behind before the shuffle.
+    Only the last few months are shuffled. Older rows are fetched for just those series that have
+    too few reports in them. Earlier rows only lend their units, so their labels are left behind.
     """
-    shown = F.when(F.col("date") == latest_date(history), F.struct(*LABELS, "current_inventory"))
-    slim = history.select(*REPORT_KEY, "units_sold", shown.alias("shown"))
+    (last,) = history.agg(F.max("date").cast("string")).first()
+    date, last = F.col("date"), F.lit(last).cast("date")
+    is_recent = date >= F.add_months(last, -ROLLING_REPORTS)
+    shown = F.when(date == last, F.struct(*LABELS, "current_inventory")).alias("shown")
+    recent = history.where(is_recent).select(*REPORT_KEY, "units_sold", shown)
+    is_short = (F.count("*") < ROLLING_REPORTS) & (F.max("date") == last)
+    short = recent.groupBy(*SERIES).agg(is_short.alias("is_short")).where("is_short")
+    older = history.where(~is_recent).select(*REPORT_KEY, "units_sold")
+    older = older.join(broadcast_if_small(short), list(SERIES), "left_semi")
+    slim = recent.unionByName(older, allowMissingColumns=True)
     latest = slim.withColumn("rolling_3m_avg", rolling_mean()).where("shown IS NOT NULL")
     return with_cover(latest.select(*REPORT_KEY, "shown.*", "rolling_3m_avg"))

@@ -11,18 +11,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import broadcast_if_small
 from shelfcast.functions.stock import coverage_months, risk_band
+from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.scaling import look_up
 from shelfcast.operators.series import in_date_order, latest_reports
 from shelfcast.schemas import LABELS, REPORT_KEY, SERIES
 from shelfcast.settings import Policy
 
+# What a position takes from its series' latest report.
+STOCK_REPORT = (*LABELS, "price_usd", "current_inventory")
+
 
 def inventory_position(fact: DataFrame, averages: DataFrame) -> DataFrame:
     """Pair each series' own latest report with its `forecast_monthly_avg`, adding cover and risk.
 
     Unlike the risk snapshot, this keeps a series that has stopped reporting, so it gets a plan.
     """
-    latest = latest_reports(fact, [*LABELS, "price_usd", "current_inventory"])
+    return position_from_latest(latest_reports(fact, STOCK_REPORT), averages)
+
+
+def position_from_latest(latest: DataFrame, averages: DataFrame) -> DataFrame:
+    """`inventory_position`, given one row per series with its `STOCK_REPORT`."""
     cover = coverage_months(F.col("current_inventory"), F.col("forecast_monthly_avg"))
     positions = latest.join(averages, list(SERIES)).withColumn("coverage_months", cover)
     return positions.withColumn("risk_level", risk_band(F.col("coverage_months")))
@@ -57,12 +65,17 @@ def attach_forecast(
 
     Rows that repeat a date add up.
     """
+    return look_up(positions, forecast_paths(forecasts, figures), SERIES, how)
+
+
+def forecast_paths(forecasts: DataFrame, figures: Sequence[str] = ("forecast_units",)) -> DataFrame:
+    """One row per series with the `path` of `attach_forecast`."""
     dated = _keyed(forecasts).groupBy(*REPORT_KEY).agg(*(F.sum(f).alias(f) for f in figures))
     so_far = in_date_order().rowsBetween(Window.unboundedPreceding, 0)
     to_date = F.struct(*(F.sum(figure).over(so_far).alias(figure) for figure in figures))
     running = dated.withColumn("to_date", to_date)
     path = F.sort_array(F.collect_list(F.struct("date", *figures, "to_date")))
-    return look_up(positions, running.groupBy(*SERIES).agg(path.alias("path")), SERIES, how)
+    return running.groupBy(*SERIES).agg(path.alias("path"))
 
 
 def attach_forecast_total(positions: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -118,20 +131,22 @@ def input_problems(
 
 
 def disputed_figures(
-    positions: DataFrame, feed_rows: DataFrame, forecasts: DataFrame, tolerance: float = 0.1
+    positions: DataFrame,
+    feed_rows: DataFrame,
+    forecasts: DataFrame,
+    tolerance: float = 0.1,
+    policy: Policy = Policy(),
 ) -> DataFrame:
     """One row per position and `figure` that is off by more than the share `tolerance`.
 
     Stock is held against the feeds' last count, demand against the forecast file's mean, and cover
     against the position's own stock and demand. A figure that either side lacks is not compared.
+    The `gap` is the listed less the expected figure, and `gap_cost_usd` the purchase cost of the
+    units that it stands for.
     """
-    # Of one period's copies, the first report counts.
-    recency = F.struct("date", F.bitwise_not("row_id"))
-    stock = F.col("current_inventory")
-    is_count = F.isnotnull("date") & stock.isNotNull()
-    counted = feed_rows.groupBy(*SERIES).agg(
-        F.max_by(stock, F.when(is_count, recency)).alias("counted")
-    )
+    stock, figure = F.col("current_inventory"), F.col("figure")
+    counts = first_reports(feed_rows, values=["current_inventory"]).where(stock.isNotNull())
+    counted = counts.groupBy(*SERIES).agg(F.max_by(stock, "date").alias("counted"))
     means = forecasts.groupBy(*SERIES).agg(F.avg("forecast_units").alias("mean_forecast"))
     evidence = _keyed(counted).join(_keyed(means), list(SERIES), "full")
     expectations = {
@@ -143,10 +158,14 @@ def disputed_figures(
         F.struct(F.lit(name).alias("figure"), F.col(name).alias("listed"), value.alias("expected"))
         for name, value in expectations.items()
     ]
+    gap = F.col("listed") - F.col("expected")
+    units = F.when(figure == "coverage_months", gap * F.col("forecast_monthly_avg")).otherwise(gap)
+    cost = (F.abs(units) * F.col("price_usd") * policy.cost_ratio).alias("gap_cost_usd")
     return (
         look_up(positions, evidence, SERIES, "left")
-        .select("position_id", *SERIES, F.inline(F.array(*comparisons)))
-        .where(F.abs(F.col("listed") - F.col("expected")) > tolerance * F.abs("expected"))
+        .select("*", F.inline(F.array(*comparisons)))
+        .where(F.abs(gap) > tolerance * F.abs("expected"))
+        .select("position_id", *SERIES, figure, "listed", "expected", gap.alias("gap"), cost)
     )
 
 

@@ -19,7 +19,7 @@ from shelfcast.functions.stock import (
 )
 from shelfcast.operators.positions import attach_forecast_total, with_figures
 from shelfcast.operators.replenishment import order_cost, priority_order, reorder_decision
-from shelfcast.operators.scaling import look_up, ranked
+from shelfcast.operators.scaling import look_up_group, ranked
 from shelfcast.schemas import SERIES
 from shelfcast.settings import Policy
 
@@ -164,7 +164,7 @@ def affordable_target_cover(
         .agg(F.max("budget_usd").alias("budget_usd"), F.max(step).alias("floor"))
     )
     steps = F.sequence(floor, F.least(floor + gap - 1, F.lit(top)))
-    fine = _price_steps(look_up(buyable, gaps, ["region"]), steps, gaps.columns, policy)
+    fine = _price_steps(look_up_group(buyable, gaps, ["region"]), steps, gaps.columns, policy)
     target = (step / 100).alias("target_cover")
     outcome = F.struct(target, "cost_usd", "total_units", "orders_placed")
     return (

@@ -12,7 +12,8 @@ from shelfcast.functions.stock import net_requirement, order_quantity, order_urg
 from shelfcast.operators.positions import attach_forecast, blocking_problems
 from shelfcast.operators.projection import first_breach
 from shelfcast.operators.scaling import numbered
-from shelfcast.settings import Policy
+from shelfcast.schemas import SERIES
+from shelfcast.settings import URGENCY_LEVELS, Policy
 
 DAYS_PER_MONTH = 30
 
@@ -56,13 +57,15 @@ def assess_positions(
     positions: DataFrame, forecasts: DataFrame, policy: Policy = Policy()
 ) -> DataFrame:
     """Add each position's breach dates and, if it cannot be planned, the `reason`."""
+    return assess_paths(attach_forecast(positions, forecasts, how="left"), policy)
+
+
+def assess_paths(positions: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """`assess_positions` for positions that already carry their forecast `path`."""
     problems = blocking_problems(has_forecast=F.isnotnull("path"))
     found = F.concat_ws(",", *(F.when(test, name) for name, test in problems.items()))
-    return (
-        attach_forecast(positions, forecasts, how="left")
-        .withColumns({**first_breach(policy), "reason": F.nullif(found, F.lit(""))})
-        .drop("path")
-    )
+    reason = F.nullif(found, F.lit(""))
+    return positions.withColumns({**first_breach(policy), "reason": reason}).drop("path")
 
 
 def unplanned_positions(assessed: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def decide_orders(assessed: DataFrame, policy: Policy = Policy()) -> DataFrame:
             {
                 "urgency": order_urgency(needed, F.datediff("order_date", today)),
                 "order_value_usd": round_exact(order_cost(F.col("order_qty"), policy), 2),
-                "current_stock": to_whole(stock),
+                "current_stock": to_whole(stock, *SERIES),
                 "monthly_demand": round_exact(average, 1),
                 "coverage_months": round_exact(current_cover(), 1),
                 "safety_stock_months": F.lit(float(policy.safety_cover)),
@@ -138,10 +141,10 @@ def prioritise_plan(plan: DataFrame, ties: Sequence[str] = ("position_id",)) ->
     return plan.orderBy(*priority_order(ties))
 
 
-def planner_list(plan: DataFrame) -> DataFrame:
+def planner_list(plan: DataFrame, ties: Sequence[str] = ("position_id",)) -> DataFrame:
     """The plan as one sorted, numbered work list over all regions, without the policy columns."""
     shown = plan.drop("safety_stock_months", "target_cover_months", "order_needed")
-    return numbered(shown, priority_order(), "priority")
+    return numbered(shown, priority_order(ties), "priority")
 
 
 def urgency_summary(plan: DataFrame) -> DataFrame:
@@ -164,3 +167,19 @@ def order_totals(plan: DataFrame) -> DataFrame:
         sum_or_zero("order_qty").alias("total_units"),
         money_sum_or_zero(F.col("order_value_usd")).alias("total_value_usd"),
     )
+
+
+def plan_totals(plan: DataFrame) -> DataFrame:
+    """Positions, units and cost per `item`: every urgency, even an empty one, and `needed`."""
+    items = F.array_compact(F.array("urgency", F.when(F.col("order_needed"), "needed")))
+    lines = plan.select(F.explode(items).alias("item"), "order_qty", "order_value_usd")
+    all_items = plan.sparkSession.tvf.explode(F.lit([*URGENCY_LEVELS, "needed"])).toDF("item")
+    return (
+        lines.unionByName(all_items, allowMissingColumns=True)
+        .groupBy("item")
+        .agg(
+            F.count("order_qty").alias("positions"),
+            sum_or_zero("order_qty").alias("total_units"),
+            money_sum_or_zero(F.col("order_value_usd")).alias("total_value_usd"),
+        )
+    )

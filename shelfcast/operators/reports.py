@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.money import money_sum
-from shelfcast.functions.numbers import mean_of_tenths
+from shelfcast.cluster import checkpointed
+from shelfcast.functions.money import money_sum, to_cents, to_dollars
+from shelfcast.functions.numbers import mean_of_tenths, sum_or_zero
 from shelfcast.operators.series import latest_date
 from shelfcast.schemas import LABELS, SERIES
 
@@ -120,6 +121,54 @@ def top_skus(fact: DataFrame, places: int = 5) -> DataFrame:
     return _leaders(totals, order, places)
 
 
+def sign_off(fact: DataFrame, products: int = 5) -> DataFrame:
+    """Control totals by `section`: the whole table, regions, categories, risk and top products.
+
+    The table is scanned once, into about a row per series, from which all sections are added up.
+    """
+    risk = F.when(F.col("date") == latest_date(fact), F.col("inventory_risk"))
+    with_risk = fact.withColumn("risk", risk)
+    series = with_risk.groupBy(*SERIES, *LABELS, "risk").agg(
+        F.count("*").alias("row_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.sum("units_sold").alias("total_units"),
+        F.sum(to_cents(F.col("revenue_usd"))).alias("cents"),
+    )
+    series = checkpointed(series)
+    figures = {
+        "row_count": sum_or_zero("row_count"),
+        "distinct_skus": F.count_distinct("sku"),
+        "first_date": F.min("first_date"),
+        "last_date": F.max("last_date"),
+        "total_units": F.sum("total_units"),
+    }
+    sums = [it.alias(name) for name, it in (figures | {"cents": F.sum("cents")}).items()]
+
+    total = series.agg(F.lit("total").alias("section"), F.lit(1).alias("place"), *sums)
+    labels = "stack(3, 'region', region, 'category', category, 'risk', risk) AS (section, label)"
+    groups = series.selectExpr("*", labels).where("label IS NOT NULL").groupBy("section", "label")
+    section = Window.partitionBy("section")
+    at_risk = F.when(F.col("section") == "risk", F.col("row_count"))
+    groups = groups.agg(*sums).withColumns(
+        {
+            "place": F.row_number().over(section.orderBy(at_risk.desc(), "label")),
+            "share_pct": F.rint(at_risk / F.sum("row_count").over(section) * 100).cast("int"),
+        }
+    )
+    by_product = series.groupBy(F.col("sku").alias("label"), "product_name").agg(*sums)
+    dollars = to_dollars(F.col("cents"), digits=0)
+    order = [dollars.desc_nulls_last(), F.asc("label"), F.asc_nulls_last("product_name")]
+    best = _leaders(by_product, order, products).withColumn("section", F.lit("top_product"))
+
+    revenue = to_dollars(F.col("cents")).alias("total_revenue_usd")
+    return (
+        total.unionByName(groups, allowMissingColumns=True)
+        .unionByName(best, allowMissingColumns=True)
+        .select("section", "place", "label", "product_name", *figures, revenue, "share_pct")
+    )
+
+
 def _least_cover_first() -> list[Column]:
     """Region and product break ties, which also lets a sort split a very common cover."""
     return [F.asc_nulls_last("inventory_coverage_months"), F.asc("region"), F.asc("sku")]

@@ -28,11 +28,11 @@ def keys_of(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
-    If the key has a `date`, the scan also skips what is stored for periods before the batch's.
+    If the key has a `date`, the scan also skips what is stored for periods outside the batch's.
     """
     if "date" in key:
-        (earliest,) = batch.agg(F.min("date").cast("string")).first()
-        table = table.where(F.col("date") >= F.lit(earliest).cast("date"))
+        span = batch.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
+        table = table.where(F.col("date").between(*(F.lit(end).cast("date") for end in span)))
     return table.join(keys_of(batch, key), list(key), "left_semi")
 
 
@@ -50,6 +50,11 @@ def look_up(
     return rows.withColumn("_key", whole_key).join(keyed, "_key", how).drop("_key")
 
 
+def look_up_group(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`look_up` for a key with so few values that a shuffle by it would leave most tasks idle."""
+    return look_up(rows, broadcast_if_small(checkpointed(groups)), key)
+
+
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort all rows by a total `order` and put their number, from 1, in a first column `name`.
 

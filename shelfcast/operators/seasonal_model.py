@@ -10,6 +10,8 @@ the curvature at the fitted mode, so nothing is random and a retried task gives
 Arrays hold one series per row, in units of that series' mean. No row affects another.
 """
 
+import copy
+import itertools
 from statistics import NormalDist
 
 import numpy as np
@@ -32,6 +34,10 @@ _LOWEST_NOISY_LEVEL = 0.1
 _DOUBT_FROM, _OUTLIER_FROM = 1.5, 2.5
 _SPIKE_SHARE = 0.07
 
+# The change of any weight, in units of the series' mean, under which a fit has converged.
+TOLERANCE, _ROUGH_TOLERANCE = 1e-5, 1e-3
+_FREE_STEPS = 200
+
 _LARGEST_FIGURE = 2.0**62
 _PADDING = 8
 _DATES_PER_FIT = 8_192
@@ -86,19 +92,18 @@ class _Model:
         self.trend_prior = np.c_[ones * _LEVEL_PRIOR, ones * _SLOPE_PRIOR, bends]
         self.season_prior = ones * np.tile(_SEASON_PRIOR / self.harmonics**2, 2)
         self.weights = np.zeros_like(np.c_[self.trend_prior, self.season_prior])
+        self.covariance = np.zeros((*self.weights.shape, self.weights.shape[1]))
         self.dispersion = ones
         self.terms = self._terms(days)
 
     def fit(self):
         """Fit a calm trend and a smooth season, then free whichever leaves a pattern behind."""
-        for _ in range(3):
-            self._step(recurring=False)
+        self._converge(np.zeros_like(self.known), _ROUGH_TOLERANCE)
         surprise = self._surprise()[0] * self.known
         recurring = self._recurring_outliers(surprise)
         self.season_prior[recurring.any(axis=1)] = _SEASON_PRIOR
         self.trend_prior[self._strays_for_long(surprise), 1:] *= _FREED_TREND
-        for _ in range(4):
-            self._step(recurring)
+        self._converge(recurring, TOLERANCE)
         return self
 
     def estimate(self, days, interval_width):
@@ -114,7 +119,37 @@ class _Model:
         mean = self.mean
         return np.stack([trend * mean, season, point * mean, low * mean, high * mean])
 
-    def _step(self, recurring):
+    def _converge(self, recurring, tolerance):
+        """Step each series until it stands still. It then leaves, so others cannot move it on.
+
+        Reweighting can make a series circle around its mode. Its steps are halved whenever they
+        swing back, and shrink steadily if it is still moving after many, so every fit ends.
+        """
+        rows = np.arange(len(self.weights))
+        moving, pace, last = self._only(rows), np.ones_like(self.years), np.zeros_like(self.years)
+        for steps in itertools.count():
+            weights, dispersion = moving.weights, moving.dispersion
+            moving._step(recurring[rows], pace)
+            for name in ("weights", "dispersion", "covariance"):
+                getattr(self, name)[rows] = getattr(moving, name)
+            step = np.c_[moving.weights - weights, np.log(moving.dispersion / dispersion) / 10]
+            goes_on = np.abs(step).max(axis=1) > tolerance
+            if not goes_on.any():
+                return
+            swings = _row_sum(step * last) < -0.5 * _row_sum(last**2)
+            pace = pace * np.where(swings, 0.5, 0.9 if steps > _FREE_STEPS else 1)
+            rows, pace, last = rows[goes_on], pace[goes_on], step[goes_on]
+            moving = moving._only(goes_on)
+
+    def _only(self, rows):
+        part = copy.copy(self)
+        for name, values in vars(self).items():
+            if name not in ("harmonics", "terms"):
+                setattr(part, name, values[rows])
+        part.terms = tuple(values[rows] for values in self.terms)
+        return part
+
+    def _step(self, recurring, pace):
         precision = np.c_[self.trend_prior, self.season_prior] ** -2.0
         surprise, deviation = self._surprise()
         trust = np.where(recurring, 1, np.minimum(1, _DOUBT_FROM / np.abs(surprise)) ** 1.5)
@@ -123,12 +158,13 @@ class _Model:
         curvature = weighted @ gradient + precision[:, None, :] * np.eye(precision.shape[1])
         self.covariance = np.linalg.inv(curvature)
         pull = _times(weighted, surprise * deviation) - precision * self.weights
-        self.weights = self.weights + _times(self.covariance, pull)
+        self.weights = self.weights + pace * _times(self.covariance, pull)
 
         freedom_spent = _row_sum(1 - self.covariance.diagonal(axis1=1, axis2=2) * precision)
         spare = np.maximum(_row_sum(self.known) - freedom_spent, 0.5)
         measured = np.maximum(self.dispersion * self._squared_surprise() / spare, 1e-6)
-        self.dispersion = measured ** (spare / (spare + _NOISE_PRIOR_REPORTS))
+        shrunk = measured ** (spare / (spare + _NOISE_PRIOR_REPORTS))
+        self.dispersion = self.dispersion * (shrunk / self.dispersion) ** pace
 
     def _squared_surprise(self):
         """Summed with the few worst outliers capped. Frequent ones are lumpy demand, and count."""

@@ -1,5 +1,6 @@
 """Month-of-year patterns that series share: pooled by category, or found by clustering."""
 
+import logging
 import math
 from functools import partial
 
@@ -8,15 +9,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpointed, side_by_side
+from shelfcast.cluster import checkpointed, fits_broadcast, side_by_side
 from shelfcast.operators.scaling import look_up
 from shelfcast.operators.series import demand
 from shelfcast.schemas import SERIES
 
+logger = logging.getLogger(__name__)
+
 GROUP = ("region", "category")
 
 _SWEEPS_PER_CHECK = 3
 _CLUSTER_SEEDS = (1, 2, 3)
+_MOST_CLUSTER_STEPS = 300
 _PROFILES_PER_TASK = 100_000
 
 
@@ -72,10 +76,10 @@ def pooled_seasonal_factors(
         .groupBy(*GROUP, "reports")
         .agg(by_month("sum(units[{m}])").alias("units"), F.count("*").alias("series"))
     )
-    factors = None
+    few_groups, factors = fits_broadcast(_sweep(patterns, None, False)), None
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECK):
         for _ in range(_SWEEPS_PER_CHECK):
-            factors = _sweep(patterns, factors)
+            factors = _sweep(patterns, factors, few_groups)
         factors = checkpointed(factors)
         if factors.where(F.col("misfit") > tolerance).isEmpty():
             months = by_month("struct({m} + 1, factors[{m}], series_count, observed[{m}])")
@@ -107,10 +111,13 @@ def seasonal_profile_clusters(history: DataFrame, clusters: int = 6) -> DataFram
 
     def fit_from(seed: int) -> KMeansModel:
         # The default solver fails if it finds fewer distinct shapes than clusters.
-        return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(points)
+        method = KMeans(k=clusters, seed=seed, maxIter=_MOST_CLUSTER_STEPS, tol=1e-3, solver="row")
+        return method.fit(points)
 
     fits = side_by_side(history.sparkSession, *(partial(fit_from, seed) for seed in _CLUSTER_SEEDS))
     model = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+    if model.summary.numIter >= _MOST_CLUSTER_STEPS:
+        logger.warning("The clusters were still moving after %d steps", _MOST_CLUSTER_STEPS)
 
     peaks = [(centre.argmax(), centre.max(), n) for n, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(peaks).index(peak) for peak in peaks])
@@ -118,12 +125,13 @@ def seasonal_profile_clusters(history: DataFrame, clusters: int = 6) -> DataFram
     return model.transform(points).select(*SERIES, "profile", cluster)
 
 
-def _sweep(patterns: DataFrame, factors: DataFrame | None) -> DataFrame:
+def _sweep(patterns: DataFrame, factors: DataFrame | None, few_groups: bool) -> DataFrame:
     """Fit the levels to the given factors (flat at first), and then the factors to those levels."""
     if factors is None:
         current = patterns.withColumn("factors", by_month("1D"))
     else:
-        current = look_up(patterns, factors.select(*GROUP, "factors"), GROUP)
+        known = factors.select(*GROUP, "factors")
+        current = look_up(patterns, F.broadcast(known) if few_groups else known, GROUP)
     level = sum_of_months("units[{m}]") / sum_of_months("reports[{m}] * factors[{m}]")
     groups = (
         current.withColumn("level", level)

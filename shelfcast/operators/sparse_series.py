@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import checkpointed
 from shelfcast.functions.dates import months_after
 from shelfcast.operators.forecasting import reports_in_date_order
-from shelfcast.operators.scaling import look_up
+from shelfcast.operators.scaling import look_up_group
 from shelfcast.operators.seasonality import GROUP, by_month, month_of_year_totals, sum_of_months
 from shelfcast.schemas import SERIES
 from shelfcast.settings import ForecastSettings
@@ -64,7 +64,7 @@ def forecast_new_products(
     series = checkpointed(month_of_year_totals(history))
     is_new = (F.col("history_rows") < settings.min_rows) & (F.array_max("reports") > 0)
     level = sum_of_months("units[{m}]") / sum_of_months("reports[{m}] * season[{m}]")
-    months = look_up(series.where(is_new), _borrowed_seasons(series, settings), GROUP).select(
+    months = look_up_group(series.where(is_new), _borrowed_seasons(series, settings), GROUP).select(
         "*",
         level.alias("level"),
         F.explode(months_after("last_date", settings.horizon)).alias("date"),

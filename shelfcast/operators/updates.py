@@ -4,6 +4,8 @@ Updates are usually far fewer than the history's rows. No join here is a full ou
 updates that measure as small are broadcast and the history is only scanned.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shelfcast.cluster import broadcast_if_small, checkpointed
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.scaling import keys_of, matching
-from shelfcast.schemas import REPORT_KEY, REPORT_VALUES, SERIES
+from shelfcast.schemas import LABELS, REPORT_KEY, REPORT_VALUES, SERIES
 
 # Of two versions of a row, the later arrival wins, and then the higher id.
 VERSION = ("received_at", "update_id")
@@ -70,18 +72,27 @@ def changed_rows(merged: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def updated_demand(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """All merged units of just the series that have an update, partitioned by series."""
+    """All merged labels and units of just the series that have an update, partitioned by series."""
     touched = matching(history, updates.where(is_valid_update()), SERIES)
-    old = touched.selectExpr(*REPORT_KEY, "units_sold", "false AS is_update")
-    new = winning_updates(updates).selectExpr(*REPORT_KEY, "units_sold", "true AS is_update")
+    values = F.struct(*LABELS, "units_sold").alias("values")
+    old = touched.select(*REPORT_KEY, values, F.lit(False).alias("is_update"))
+    new = winning_updates(updates).select(*REPORT_KEY, values, F.lit(True).alias("is_update"))
     return (
         old.unionByName(new)
         .repartition(*SERIES)
         .groupBy(*REPORT_KEY)
-        .agg(F.max_by("units_sold", "is_update").alias("units_sold"))
+        .agg(F.max_by("values", "is_update").alias("values"))
+        .select(*REPORT_KEY, "values.*")
     )
 
 
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each unique `key` whose row differs, with the `old` and the `new` row. One may be null."""
+    row = F.struct(*new.columns)
+    old, new = old.select(*key, row.alias("old")), new.select(*key, row.alias("new"))
+    return old.join(new, list(key), "full").where("NOT old <=> new")
+
+
 def restatement_impact(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Per region and month that updates touch: what they change, and the units before and after."""
     values, new = F.struct(*REPORT_VALUES), F.col("new")

@@ -10,22 +10,22 @@ from shelfcast.operators import audit, reports
 from shelfcast.operators.consolidation import clean_products, clean_reports
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import union_sources
-from shelfcast.operators.portable_views import planning_views
 from shelfcast.operators.reports import FACT_TABLE
-from shelfcast.operators.series import slice_rows
 from shelfcast.schemas import FACT
 from shelfcast.settings import FEEDS, RISK_LABELS
-from shelfcast.sources.catalog import save_table
+from shelfcast.sources.catalog import commit_fact
 from shelfcast.sources.intake import Intake, read_intake
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_feeds
 
+SIGN_OFF = "sign_off"
+
 REVENUE_AT_RISK_BY_CATEGORY = """
     WITH this_year AS (SELECT max(year) AS year FROM sales_planning),
     low_stock AS (
         SELECT m.region, m.category,
                count(DISTINCT m.sku) AS low_stock_skus,
-               sum(CAST(m.total_revenue_usd AS DECIMAL(18, 2))) AS revenue
+               sum(CAST(m.total_revenue_usd AS DECIMAL(38, 2))) AS revenue
         FROM monthly_summary m
         JOIN inventory_risk_snapshot s ON s.sku = m.sku AND s.region = m.region
         WHERE s.coverage_months < 2 AND m.year = (SELECT year FROM this_year)
@@ -55,19 +55,36 @@ def consolidate_sales(
 
     The table is read back and verified, then published with a `quarantine` of rows that lack a
     product or date and an `audit` of what was cleaned. It and the planning views are named in this
-    session and, given a `catalog_database`, for everyone who shares the catalog.
+    session and, given a `catalog_database`, for everyone who shares the catalog. Those names
+    follow the table whenever a later job changes it in the same `output_dir`.
     """
     store = Store.for_job(spark, "consolidate_sales", output_dir)
     store_fact(store, read_intake(spark, data_dir, workbook_dir))
-    store.commit()
-    if catalog_database:
-        views = planning_views(f"{catalog_database}.{FACT_TABLE}", quote="`")
-        save_table(store, FACT_TABLE, catalog_database, views)
+    commit_fact(store, catalog_database)
     fact = store.read(FACT_TABLE)
     reports.register_views(fact)
     return fact
 
 
+def sign_off_consolidation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fact_dir: str | None = None
+) -> DataFrame:
+    """Report the control totals by which stakeholders accept a consolidated fact table.
+
+    One row for the whole table, each region, each category, each risk band at the latest date and
+    the five products with most revenue, stored as `sign_off`. The table is the one in `fact_dir`,
+    or else the feeds are consolidated first.
+    """
+    root = Store.for_job(spark, "sign_off_consolidation", output_dir).root
+    if fact_dir is None:
+        consolidate_sales(spark, data_dir, root)
+    store = Store(spark, root)
+    report = reports.sign_off(Store(spark, fact_dir or root).read(FACT_TABLE))
+    store.replace(SIGN_OFF, report, "json")
+    store.commit()
+    return store.read(SIGN_OFF)
+
+
 def query_planning_views(
     spark: SparkSession,
     data_dir: str,
@@ -107,14 +124,10 @@ def export_master_extracts(
     master = store.read("master")
     store.replace("inventory_risk", reports.risk_list(reports.latest_snapshot(master)), file_format)
 
-    extracts = {
-        "All Regions": master,
-        **{layout.region: slice_rows(master, extract=layout.region) for layout in FEEDS},
-        "Inventory Risk": store.read("inventory_risk"),
-    }
-    sizes = checkpointed(
-        audit.extract_sizes({name: rows.drop("extract") for name, rows in extracts.items()})
-    )
+    regions = {layout.region: F.col("region") == layout.region for layout in FEEDS}
+    sizes = audit.extract_sizes(master.drop("extract"), {"All Regions": F.lit(True), **regions})
+    at_risk = audit.extract_sizes(store.read("inventory_risk"), {"Inventory Risk": F.lit(True)})
+    sizes = checkpointed(sizes.unionByName(at_risk))
     store.commit()
     return sizes
 

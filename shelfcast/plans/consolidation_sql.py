@@ -33,3 +33,32 @@ EXTRACT_SIZES = f"""
     SELECT extract_name, column_count, count(sku) AS row_count, count(DISTINCT sku) AS distinct_skus
     FROM extracts LEFT JOIN members USING (extract_name) GROUP BY ALL
 """
+
+SIGN_OFF_REPORT = f"""
+    WITH {FACT_ROWS},
+    members AS (
+        SELECT 'total' AS section, NULL AS label, NULL AS name, fact.*
+        FROM (SELECT 1) LEFT JOIN fact ON true
+        UNION ALL SELECT 'region', region, NULL, * FROM fact
+        UNION ALL SELECT 'category', category, NULL, * FROM fact WHERE category IS NOT NULL
+        UNION ALL SELECT 'top_product', sku, product_name, * FROM fact
+        UNION ALL SELECT 'risk', inventory_risk, NULL, * FROM fact
+                  WHERE date = (SELECT max(date) FROM fact)
+    ),
+    sections AS (
+        SELECT section, label, name, count(sku) AS row_count, count(DISTINCT sku) AS distinct_skus,
+               min(date) AS first_date, max(date) AS last_date,
+               sum(units_sold)::BIGINT AS total_units, {money("revenue_usd")} AS revenue
+        FROM members GROUP BY section, label, name
+    )
+    SELECT section,
+           (row_number() OVER (PARTITION BY section ORDER BY
+                CASE section WHEN 'risk' THEN row_count WHEN 'top_product' THEN round(revenue) END
+                DESC NULLS LAST, label, name NULLS LAST))::INT AS place,
+           label, name AS product_name, row_count, distinct_skus, first_date, last_date,
+           total_units, revenue::DOUBLE AS total_revenue_usd,
+           CASE section WHEN 'risk' THEN
+                round_even(row_count / sum(row_count) OVER (PARTITION BY section) * 100, 0)::INT
+           END AS share_pct
+    FROM sections QUALIFY section <> 'top_product' OR place <= 5
+"""

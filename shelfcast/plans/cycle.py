@@ -7,22 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpointed, side_by_side
+from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators import forecasting, replenishment
-from shelfcast.operators.audit import require_rule, require_unique
-from shelfcast.operators.positions import attach_terms, inventory_position
-from shelfcast.operators.reports import FACT_TABLE
-from shelfcast.plans.consolidation import store_fact
-from shelfcast.plans.forecasting import TUNED_SETTINGS, with_tuned_settings
-from shelfcast.schemas import DEMAND, FORECASTS, SERIES, conform
+from shelfcast.operators.audit import checked, require_rule, require_unique
+from shelfcast.operators.positions import (
+    STOCK_REPORT,
+    attach_terms,
+    forecast_paths,
+    position_from_latest,
+)
+from shelfcast.operators.reports import FACT_TABLE, sign_off
+from shelfcast.plans.consolidation import SIGN_OFF, store_fact
+from shelfcast.plans.forecasting import fit_series, store_forecast_files, tuning_note
+from shelfcast.schemas import FACT, FORECASTS, SERIES, conform
 from shelfcast.settings import USD_RATES, ForecastSettings, Policy
-from shelfcast.sources.intake import intake_fingerprints, read_intake
+from shelfcast.sources.catalog import commit_fact
+from shelfcast.sources.intake import intake_fingerprint, read_intake
 from shelfcast.sources.store import Store
-from shelfcast.sources.tables import fingerprints, read_table
+from shelfcast.sources.tables import read_table, tables_fingerprint
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("consolidate", "forecast", "position", "plan")
 
+_FITS = "cycle_fits"
+_PUBLISHED_UNITS = {
+    "forecasts_csv": "forecast_units",
+    "forecasts_json": "forecast_units",
+    "actuals_csv": "actual_units",
+    "actuals_json": "actual_units",
+    "plan_csv": "order_qty",
+}
 _RESULT = (
     *SERIES,
     "category",
@@ -62,14 +77,14 @@ def run_planning_cycle(
     after a change of policy it only plans again, and after new feed rows it starts over.
     """
     store = Store.for_job(spark, "run_planning_cycle", output_dir)
-    report_files = intake_fingerprints(spark, data_dir, workbook_dir)
-    term_files = fingerprints(spark, data_dir, "lead_times", "order_minimums")
-    tuning = store.folders(TUNED_SETTINGS) if TUNED_SETTINGS in store else []
+    report_files = intake_fingerprint(spark, data_dir, workbook_dir)
+    term_files = tables_fingerprint(spark, data_dir, "lead_times", "order_minimums")
+    tuning = tuning_note(store, settings)
     work = [
-        ([*report_files, repr(USD_RATES)], lambda: _consolidate(store, data_dir, workbook_dir)),
+        ([report_files, repr(USD_RATES)], lambda: _consolidate(store, data_dir, workbook_dir)),
         ([*tuning, repr(settings)], lambda: _forecast(store, settings)),
         ([], lambda: _position(store)),
-        ([*term_files, repr(policy)], lambda: _plan(store, data_dir, policy)),
+        ([term_files, repr(policy)], lambda: _plan(store, data_dir, policy)),
     ]
     if FACT_TABLE in store and store.folders(FACT_TABLE) != store.marks.get("cycle_fact"):
         logger.info("Another job has written %s, so it is built again", FACT_TABLE)
@@ -83,10 +98,53 @@ def run_planning_cycle(
         logger.info("Running stage %s", stage)
         run()
         outdated = dict.fromkeys(STAGES[STAGES.index(stage) + 1 :])
-        store.commit(**{stage: basis}, **outdated, cycle_fact=store.folders(FACT_TABLE))
+        commit_fact(store, **{stage: basis}, **outdated, cycle_fact=store.folders(FACT_TABLE))
     return store.read("plan").select(*_RESULT)
 
 
+def publish_cycle_results(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForecastSettings = ForecastSettings(),
+    policy: Policy = Policy(),
+    workbook_dir: str | None = None,
+) -> DataFrame:
+    """Run the cycle and hand all its results over, without fitting any series a second time.
+
+    Beside `plan_csv` it stores forecasts and actuals as CSV and JSON, the buyers' numbered
+    `planner_list`, the `plan_totals` and the fact table's `sign_off` report. The result is a
+    delivery note: the records, products and units of each file as read back, and the positions,
+    units and cost of each urgency and of all needed orders.
+    """
+    root = Store.for_job(spark, "publish_cycle_results", output_dir).root
+    run_planning_cycle(spark, data_dir, root, settings, policy, workbook_dir)
+    store = Store(spark, root)
+    plan = store.read("plan").select(*replenishment.PLAN_COLUMNS)
+    side_by_side(
+        spark,
+        lambda: store_forecast_files(store, store.read(_FITS), settings),
+        lambda: store.replace("planner_list", replenishment.planner_list(plan, SERIES), "csv"),
+        lambda: store.replace("plan_totals", replenishment.plan_totals(plan), "json"),
+        lambda: store.replace(SIGN_OFF, sign_off(store.read(FACT_TABLE)), "json"),
+    )
+    files = (
+        store.read(table).agg(
+            F.lit(table).alias("item"),
+            F.count("*").alias("file_rows"),
+            F.count_distinct("sku").alias("file_skus"),
+            F.lit(None).cast("long").alias("positions"),
+            sum_or_zero(units).alias("total_units"),
+        )
+        for table, units in _PUBLISHED_UNITS.items()
+    )
+    note = reduce(DataFrame.unionByName, files)
+    note = note.unionByName(store.read("plan_totals"), allowMissingColumns=True)
+    store.replace("delivery_note", note, "json")
+    store.commit()
+    return store.read("delivery_note")
+
+
 def cycle_dropped_series(
     spark: SparkSession,
     data_dir: str,
@@ -111,31 +169,36 @@ def cycle_dropped_series(
 
 def _consolidate(store: Store, data_dir: str, workbook_dir: str | None) -> None:
     store_fact(store, read_intake(store.spark, data_dir, workbook_dir))
-    undated = store.read("quarantine").where("sku != ''").select(*SERIES).distinct()
-    loaded = store.read(FACT_TABLE).select(*SERIES).distinct()
-    lost = undated.join(loaded, list(SERIES), "left_anti")
-    store.replace("dropped_at_consolidate", lost.withColumn("reason", F.lit("no valid date")))
 
 
 def _forecast(store: Store, settings: ForecastSettings) -> None:
-    history = conform(store.read(FACT_TABLE), DEMAND, FACT_TABLE)
-    require_rule(history.select("sku", "date"), "sku != '' AND date IS NOT NULL", FACT_TABLE)
-    series = with_tuned_settings(forecasting.prepare_history(history, settings), store)
-    fitted = checkpointed(forecasting.fit_forecast(series, settings).drop("reports"))
-    forecasts = forecasting.finalise_forecast(fitted)
-    _store_stage(store, "forecast", "forecasts", forecasts, fitted.where("status != 'ok'"))
+    """The only pass over the fact table, which also takes what later stages need of a series."""
+    fact = conform(store.read(FACT_TABLE), FACT, FACT_TABLE)
+    history = checked(fact, "sku != '' AND date IS NOT NULL", FACT_TABLE)
+    latest = F.max_by(F.struct(*STOCK_REPORT), "date").alias("latest")
+    store.replace(_FITS, fit_series(history, store, settings, latest))
+    fitted = store.read(_FITS)
+    forecasts, unfitted = forecasting.finalise_forecast(fitted), fitted.where("status != 'ok'")
+    undated = store.read("quarantine").where("sku != ''").select(*SERIES).distinct()
+    lost = undated.join(fitted, list(SERIES), "left_anti").selectExpr("*", "'no valid date' reason")
+    side_by_side(
+        store.spark,
+        lambda: _store_stage(store, "forecast", "forecasts", forecasts, unfitted),
+        lambda: store.replace("dropped_at_consolidate", lost),
+    )
 
 
 def _position(store: Store) -> None:
     forecasts = conform(store.read("forecasts"), FORECASTS, "forecasts")
     in_order = "forecast_low >= 0 AND forecast_units BETWEEN forecast_low AND forecast_high"
     require_rule(forecasts, in_order, "forecasts")
-    months = F.sort_array(F.collect_list(F.struct("date", "forecast_units")))
-    averages = forecasts.groupBy(*SERIES).agg(
-        F.avg("forecast_units").alias("forecast_monthly_avg"),
-        months["forecast_units"].alias("forecast_units"),
+    demand = forecast_paths(forecasts.repartition(*SERIES)).selectExpr(
+        "*",
+        "path.forecast_units",
+        "element_at(path, -1).to_date.forecast_units / size(path) AS forecast_monthly_avg",
     )
-    positions = checkpointed(inventory_position(store.read(FACT_TABLE), averages))
+    latest = store.read(_FITS).select(*SERIES, "last_date", "latest.*")
+    positions = checkpointed(position_from_latest(latest, demand))
     has_stock = F.isnotnull("current_inventory")
     dropped = positions.where(~has_stock).withColumn("reason", F.lit("no stock was ever reported"))
     _store_stage(store, "position", "positions", positions.where(has_stock), dropped)
@@ -152,8 +215,7 @@ def _plan(store: Store, data_dir: str, policy: Policy) -> None:
         lambda: require_unique(minimums, ["sku"], "order_minimums"),
     )
     with_terms = attach_terms(positions, lead_times, minimums, policy)
-    forecasts = store.read("forecasts")
-    assessed = checkpointed(replenishment.assess_positions(with_terms, forecasts, policy))
+    assessed = checkpointed(replenishment.assess_paths(with_terms, policy))
     decided = replenishment.decide_orders(assessed, policy)
     plan = decided.select(*dict.fromkeys(replenishment.PLAN_COLUMNS + _RESULT))
     unplanned = replenishment.unplanned_positions(assessed)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpointed
@@ -33,24 +33,15 @@ def forecast_demand(
     interval in whole units. Reads `demand_history`, or the consolidation stored in `fact_dir`.
 
     Stores forecasts and actuals as CSV and JSON, a `forecast_summary`, and a `forecast_status` that
-    says why a series was skipped. Settings that `tune_forecast_settings` left in `output_dir` are
-    applied.
+    says why a series was skipped. With `use_tuning`, the settings that `tune_forecast_settings`
+    left in `output_dir` are applied.
     """
     store = Store.for_job(spark, "forecast_demand", output_dir)
-    series = forecasting.prepare_history(_read_demand(spark, data_dir, fact_dir), settings)
-    fitted = checkpointed(forecasting.fit_forecast(with_tuned_settings(series, store), settings))
-    forecasts = forecasting.finalise_forecast(fitted)
-    store.replace_all(
-        {
-            **_for_handover("forecasts", forecasts),
-            **_for_handover("actuals", forecasting.actuals(fitted)),
-            "forecast_status": (forecasting.forecast_status(fitted, settings), "parquet"),
-            "forecast_summary": (forecasting.forecast_run_summary(fitted), "json"),
-        }
-    )
+    fitted = checkpointed(fit_series(_read_demand(spark, data_dir, fact_dir), store, settings))
+    store_forecast_files(store, fitted, settings)
     store.commit()
     logger.info("Forecast run: %s", store.read("forecast_summary").first().asDict())
-    return forecasts
+    return forecasting.finalise_forecast(fitted)
 
 
 def forecast_run_summary(
@@ -174,7 +165,7 @@ def tune_forecast_settings(
 
     Every candidate pair forecasts the series' last three horizons from what came before. One row
     per forecastable series shows the pair to use, the best pair, and the errors of the best and the
-    usual one. `forecast_demand` and the cycle apply the choices when given the same `output_dir`.
+    usual one. Forecasts in the same `output_dir` apply the choices only if `use_tuning` is set.
     """
     store = Store.for_job(spark, "tune_forecast_settings", output_dir)
     history = _read_demand(spark, data_dir, fact_dir)
@@ -203,12 +194,32 @@ def forecast_new_products(
     return sparse_series.forecast_new_products(read_demand(spark, data_dir), settings)
 
 
-def with_tuned_settings(series: DataFrame, store: Store) -> DataFrame:
-    """Prepared series with the model settings that tuning has stored for them, if any."""
-    if TUNED_SETTINGS not in store:
-        return series
-    tuned = store.read(TUNED_SETTINGS).select(*SERIES, *forecasting.MODEL_SETTINGS)
-    return series.join(tuned, list(SERIES), "left")
+def fit_series(
+    history: DataFrame, store: Store, settings: ForecastSettings, *also: Column
+) -> DataFrame:
+    """Prepare and fit every series, under its stored tuning if the settings ask for that."""
+    series = forecasting.prepare_history(history, settings, *also)
+    if settings.use_tuning:
+        tuned = store.read(TUNED_SETTINGS).select(*SERIES, *forecasting.MODEL_SETTINGS)
+        series = series.join(tuned, list(SERIES), "left")
+    return forecasting.fit_forecast(series, settings)
+
+
+def tuning_note(store: Store, settings: ForecastSettings) -> list[str]:
+    """Which tuning `fit_series` would apply, so that a new one makes stored fits outdated."""
+    return store.folders(TUNED_SETTINGS) if settings.use_tuning else []
+
+
+def store_forecast_files(store: Store, fitted: DataFrame, settings: ForecastSettings) -> None:
+    """Write forecasts, actuals, status and summary from stored fits. The caller commits."""
+    store.replace_all(
+        {
+            **_for_handover("forecasts", forecasting.finalise_forecast(fitted)),
+            **_for_handover("actuals", forecasting.actuals(fitted)),
+            "forecast_status": (forecasting.forecast_status(fitted, settings), "parquet"),
+            "forecast_summary": (forecasting.forecast_run_summary(fitted), "json"),
+        }
+    )
 
 
 def _read_demand(spark: SparkSession, data_dir: str, fact_dir: str | None) -> DataFrame:

@@ -72,13 +72,15 @@ INVENTORY_TURNOVER = f"""
     series AS (
         SELECT region, category, year, sku, sum({DEMAND} * price_usd * 0.4) AS sold,
                avg(greatest(current_inventory, 0) * price_usd * 0.4)
-                   * count(DISTINCT month) / 12 AS held
+                   * count(DISTINCT month) / 12 AS held,
+               list(month) AS months
         FROM metrics
         WHERE price_usd > 0 AND units_sold IS NOT NULL AND current_inventory IS NOT NULL
         GROUP BY region, category, year, sku
     )
     SELECT region, category, year, count(*) AS skus, sum(sold) AS cost_of_sales_usd,
-           sum(held) AS mean_stock_usd, sum(sold) / nullif(sum(held), 0) AS turns_per_year
+           sum(held) * 12 / list_unique(flatten(list(months))) AS mean_stock_usd,
+           sum(sold) / nullif(sum(held), 0) AS turns_per_year
     FROM series GROUP BY region, category, year
 """
 

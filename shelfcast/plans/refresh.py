@@ -1,24 +1,46 @@
 """Jobs that bring stored tables up to date without rebuilding them."""
 
 import datetime as dt
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import side_by_side
+from shelfcast.cluster import checkpointed, side_by_side
 from shelfcast.functions.dates import month_start
 from shelfcast.operators import forecasting, updates
 from shelfcast.operators.consolidation import clean_products, clean_reports
 from shelfcast.operators.duplicates import first_reports
-from shelfcast.operators.feeds import rejected_rows, union_sources
+from shelfcast.operators.feeds import ORIGIN, rejected_rows, union_sources
 from shelfcast.operators.reports import FACT_TABLE
-from shelfcast.schemas import FACT, FORECAST_FIGURES, LABELS, MAPPED_CELLS, REPORT_KEY, SERIES
-from shelfcast.settings import ForecastSettings
+from shelfcast.operators.scaling import keys_of, matching
+from shelfcast.plans.forecasting import fit_series, store_forecast_files, tuning_note
+from shelfcast.schemas import FACT, FORECAST_FIGURES, MAPPED_CELLS, REPORT_KEY, SERIES
+from shelfcast.settings import USD_RATES, ForecastSettings
+from shelfcast.sources.catalog import commit_fact
 from shelfcast.sources.store import Store
-from shelfcast.sources.tables import fingerprints, read_demand, read_feeds, read_history, read_table
-
-_DELIVERED_REPORTS = "delivered_reports"
+from shelfcast.sources.tables import (
+    read_demand,
+    read_feeds,
+    read_history,
+    read_table,
+    tables_fingerprint,
+)
+
+_DELIVERED = "reports_delivered_"
+_QUARANTINE = "quarantine"
 _MERGED_HISTORY = "merged_history"
+_FITTED_SERIES, _FITTED_UPDATES = "fitted_series", "fitted_updates"
+
+
+class Delivery(NamedTuple):
+    """The feed rows that `is_part` picks, with their number and a hash of all their cells."""
+
+    name: str
+    is_part: Column
+    size: int
+    digest: int
 
 
 def refresh_fact_incrementally(
@@ -30,38 +52,80 @@ def refresh_fact_incrementally(
     """Fold each month's feed deliveries into the stored fact table, product by product.
 
     What arrived before `first_month` is the opening delivery, and each later month of arrival is
-    one more. Every delivery is committed with its row count in the mark `deliveries`, so a later
-    run skips it unless it has grown. The result equals a full consolidation.
+    one more. Every delivery is committed with its row count and a hash of its content in the mark
+    `deliveries`, so a later run merges it again only if it has changed. Only the fact rows that
+    differ are written, and the result equals a full consolidation. If a delivery is gone, or
+    another job has written the table, it is built afresh.
     """
     store = Store.for_job(spark, "refresh_fact_incrementally", output_dir)
     rows = union_sources(read_feeds(spark, data_dir))
-    for name, is_part, size in _deliveries(rows, first_month.replace(day=1)):
-        merged = store.marks.get("deliveries", {})
-        if merged.get(name) != size:
-            merge_delivery(store, rows.where(is_part))
-            store.commit(deliveries=merged | {name: size})
+    deliveries = list_deliveries(rows, first_month.replace(day=1))
+
+    def basis() -> list:
+        return [*store.state_of(FACT_TABLE, _QUARANTINE), repr(USD_RATES)]
+
+    merged = store.marks.get("deliveries", {})
+    if store.marks.get("refreshed") != basis() or merged.keys() - {it.name for it in deliveries}:
+        store.forget(FACT_TABLE, _QUARANTINE, *_delivered_tables(store))
+        merged = {}
+    for delivery in deliveries:
+        note = {"rows": delivery.size, "hash": delivery.digest}
+        if merged.get(delivery.name) != note:
+            merge_delivery(store, rows, delivery)
+            merged = merged | {delivery.name: note}
+            commit_fact(store, deliveries=merged, refreshed=basis())
     return store.read(FACT_TABLE)
 
 
-def merge_delivery(store: Store, rows: DataFrame) -> None:
-    """Recompute the fact rows of the products in a delivery of standard rows. The caller commits.
+def list_deliveries(rows: DataFrame, first_month: dt.date) -> list[Delivery]:
+    """The deliveries among standard rows, oldest first. No cell is parsed for this."""
+    received, cells = F.col("received_at"), F.map_values("raw_cells")
+    digest = F.xxhash64("region", *ORIGIN, cells, F.transform(cells, lambda it: it.isNull()))
+    by_month = rows.groupBy(month_start(received.cast("date")).alias("month"))
+    months = by_month.agg(F.count("*").alias("size"), F.bit_xor(digest).alias("digest")).collect()
+
+    def from_month(month: dt.date, later: int = 0) -> Column:
+        return received >= F.add_months(F.lit(month), later).cast("timestamp_ntz")
+
+    earlier = [it for it in months if it.month < first_month]
+    opening = (sum(it.size for it in earlier), sum(it.digest for it in earlier))
+    return [Delivery(f"before {first_month:%Y-%m}", ~from_month(first_month), *opening)] + [
+        Delivery(f"{month:%Y-%m}", from_month(month) & ~from_month(month, later=1), *figures)
+        for month, *figures in sorted(months)
+        if month >= first_month
+    ]
+
+
+def merge_delivery(store: Store, rows: DataFrame, delivery: Delivery) -> None:
+    """Put a delivery in place of its earlier version, if any, and revise the fact table.
 
-    One new report can move its series' medians and its product's category in every region, so the
-    product is the unit of change. Cleaning cannot be undone, so reports are also kept as delivered.
+    One new report can move its series' medians and its product's category in every region, so
+    whole products are recomputed. Cleaning cannot be undone, so reports are also kept as delivered.
+    The caller commits.
     """
-    is_opening = _DELIVERED_REPORTS not in store
-    arrived, _ = side_by_side(
+    table, rows = _DELIVERED + delivery.name.replace(" ", "_"), rows.where(delivery.is_part)
+    before = store.read(table) if table in store else None
+    once_rejected = store.read(_QUARANTINE).where(delivery.is_part) if table in store else None
+    rejected, origin = rejected_rows(rows), ["region", "row_id"]
+    side_by_side(
         store.spark,
-        lambda: store.append(_DELIVERED_REPORTS, first_reports(rows).drop("copies")),
-        lambda: store.upsert("quarantine", rejected_rows(rows), ["region", "row_id"]),
+        lambda: store.replace(table, first_reports(rows).drop("copies")),
+        lambda: store.upsert(_QUARANTINE, rejected, origin, withdrawn=once_rejected),
     )
-    if is_opening:
-        fact = clean_reports(arrived).select(FACT.names)
-        store.replace(FACT_TABLE, fact, partition_by=["region"])
+    news = store.read(table)
+    if FACT_TABLE not in store:
+        store.upsert(FACT_TABLE, clean_reports(news).select(FACT.names), REPORT_KEY)
         return
-    affected = store.read_matching(_DELIVERED_REPORTS, arrived, ["sku"])
-    revised = clean_products(first_reports(affected.repartition("sku")))
-    store.upsert(FACT_TABLE, revised.select(FACT.names), ["sku"])
+    if before is not None:
+        news = updates.differences(before, news, REPORT_KEY)
+    products = keys_of(checkpointed(news.select("sku").distinct()), ["sku"])
+    delivered = reduce(DataFrame.unionByName, map(store.read, _delivered_tables(store)))
+    affected = delivered.join(products, "sku", "left_semi").repartition("sku")
+    revised = clean_products(first_reports(affected)).select(FACT.names)
+    stored = store.read(FACT_TABLE).join(products, "sku", "left_semi")
+    changes = checkpointed(updates.differences(stored, revised, REPORT_KEY))
+    changed, gone = changes.where("new IS NOT NULL").select("new.*"), changes.where("new IS NULL")
+    store.upsert(FACT_TABLE, changed, REPORT_KEY, withdrawn=gone)
 
 
 def merge_history_updates(
@@ -71,22 +135,28 @@ def merge_history_updates(
 
     Each row's `origin` is `kept`, `updated` or `inserted`. The first run starts from
     `demand_history`. Later runs with the same `output_dir` continue from `merged_history` and write
-    only the rows that change. Updates without a product or date go to `quarantined_updates`.
+    only the rows that change. If the history itself has changed, all updates so far are applied to
+    it afresh. Updates without a product or date go to `quarantined_updates`.
     """
     store = Store.for_job(spark, "merge_history_updates", output_dir)
     arrived = read_table(spark, data_dir, "history_updates")
-    if _MERGED_HISTORY in store:
+    invalid = arrived.where(~updates.is_valid_update()).distinct()
+    history_files = tables_fingerprint(spark, data_dir, "demand_history")
+    if store.marks.get("merged_onto") == history_files:
         stored = store.read_matching(_MERGED_HISTORY, arrived, REPORT_KEY)
-        rows = updates.changed_rows(stored, arrived)
+        rows = checkpointed(updates.changed_rows(stored, arrived))
     else:
+        if _MERGED_HISTORY in store:
+            winners = store.read(_MERGED_HISTORY).where("origin != 'kept'").drop("origin")
+            arrived = arrived.unionByName(winners)
+            store.forget(_MERGED_HISTORY)
         rows = updates.merge_history(read_history(spark, data_dir), arrived)
-    invalid = arrived.where(~updates.is_valid_update()).distinct()
     side_by_side(
         spark,
         lambda: store.upsert(_MERGED_HISTORY, rows, REPORT_KEY),
         lambda: store.upsert("quarantined_updates", invalid, ["update_id"]),
     )
-    store.commit()
+    store.commit(merged_onto=history_files)
     merged = store.read(_MERGED_HISTORY)
     return merged.select("region", *MAPPED_CELLS, "currency", "origin", "update_id")
 
@@ -107,44 +177,41 @@ def refresh_changed_forecasts(
     output_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
-    """Keep stored forecasts current by fitting again only the series that have an update.
+    """Keep the published forecasts current by fitting again only the series with a new update.
 
     All series are forecast first, unless that is already stored for this history and settings. The
-    figures equal those of a full run on the merged history, and a series that can no longer be
-    forecast loses its rows.
+    winning updates are kept, so they may come in separate batches. The tables of `forecast_demand`
+    are then written from the stored fits. Their figures equal those of a full run on the merged
+    history, and a series that can no longer be forecast loses its rows.
     """
     store = Store.for_job(spark, "refresh_changed_forecasts", output_dir)
-    history = read_demand(spark, data_dir).drop(*LABELS)
+    history, arrived = read_demand(spark, data_dir), read_table(spark, data_dir, "history_updates")
 
-    def forecast(demand: DataFrame, refitted: bool) -> DataFrame:
-        fitted = forecasting.fit_forecast(forecasting.prepare_history(demand, settings), settings)
-        months = forecasting.finalise_forecast(fitted, keep_unfitted=refitted)
-        return months.select(*REPORT_KEY, F.lit(refitted).alias("refitted"), *FORECAST_FIGURES)
+    def store_fits(demand: DataFrame, refitted: bool) -> None:
+        fitted = fit_series(demand, store, settings).withColumn("refitted", F.lit(refitted))
+        store.upsert(_FITTED_SERIES, checkpointed(fitted) if refitted else fitted, SERIES)
 
-    history_files, update_files = fingerprints(spark, data_dir, "demand_history", "history_updates")
-    basis = [history_files, repr(settings)]
+    history_files = tables_fingerprint(spark, data_dir, "demand_history")
+    basis = [history_files, repr(settings), tuning_note(store, settings)]
     if store.marks.get("forecast_basis") != basis:
-        store.replace("live_forecasts", forecast(history, refitted=False))
+        store.forget(_FITTED_SERIES)
+        store_fits(history, refitted=False)
         store.commit(forecast_basis=basis, refitted_for=None)
-    if store.marks["refitted_for"] != update_files:
-        touched = updates.updated_demand(history, read_table(spark, data_dir, "history_updates"))
-        refits = forecast(touched, refitted=True)
-        store.upsert("live_forecasts", refits, SERIES, keep=F.isnotnull("date"))
-        store.commit(refitted_for=update_files)
-    return store.read("live_forecasts")
-
-
-def _deliveries(rows: DataFrame, first_month: dt.date) -> list[tuple[str, Column, int]]:
-    """Each delivery's name, the condition for its rows and their number, oldest first."""
-    received = F.col("received_at")
-    sizes = dict(rows.groupBy(month_start(received.cast("date"))).count().collect())
 
-    def from_month(month: dt.date, later: int = 0) -> Column:
-        return received >= F.add_months(F.lit(month), later).cast("timestamp_ntz")
-
-    opening = sum(size for month, size in sizes.items() if month < first_month)
-    return [(f"before {first_month:%Y-%m}", ~from_month(first_month), opening)] + [
-        (f"{month:%Y-%m}", from_month(month) & ~from_month(month, later=1), size)
-        for month, size in sorted(sizes.items())
-        if month >= first_month
-    ]
+    update_files = tables_fingerprint(spark, data_dir, "history_updates")
+    if store.marks["refitted_for"] != [update_files, store.state_of("forecasts_csv")]:
+        rivals = store.read_matching(_FITTED_UPDATES, arrived, REPORT_KEY)
+        news = checkpointed(updates.superseding_updates(rivals, arrived).drop("withdrawn"))
+        store.upsert(_FITTED_UPDATES, news, REPORT_KEY)
+        unfitted = store.read(_FITTED_UPDATES)
+        if store.marks["refitted_for"]:
+            unfitted = matching(unfitted, news, SERIES)
+        store_fits(updates.updated_demand(history, unfitted), refitted=True)
+        store_forecast_files(store, store.read(_FITTED_SERIES), settings)
+        store.commit(refitted_for=[update_files, store.state_of("forecasts_csv")])
+    forecasts = forecasting.finalise_forecast(store.read(_FITTED_SERIES), "refitted")
+    return forecasts.select(*REPORT_KEY, "refitted", *FORECAST_FIGURES)
+
+
+def _delivered_tables(store: Store) -> list[str]:
+    return [name for name in store if name.startswith(_DELIVERED)]

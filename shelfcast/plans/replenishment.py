@@ -23,6 +23,7 @@ def plan_replenishment(
     policy: Policy = Policy(),
     positions_csv: str | None = None,
     forecasts_csv: str | None = None,
+    single_line_csv: bool = False,
 ) -> DataFrame:
     """Recommend an order date, quantity and cost for each line of the stock list.
 
@@ -30,11 +31,13 @@ def plan_replenishment(
     level. It is timed to arrive at that breach and sized, in whole lots, to restore the target.
 
     Stores the plan as CSV, most urgent first, with its totals and the `unplanned_positions`.
-    Positions and forecasts come from the input tables unless CSV files are named.
+    Positions and forecasts come from the input tables unless CSV files are named. Each CSV file is
+    read by one task, since names may hold line breaks, unless `single_line_csv` rules that out.
     """
     store = Store.for_job(spark, "plan_replenishment", output_dir)
-    positions = with_terms(read_positions(spark, data_dir, positions_csv), data_dir, policy)
-    forecasts = read_forecasts(spark, data_dir, forecasts_csv)
+    positions = read_positions(spark, data_dir, positions_csv, single_line_csv)
+    positions = with_terms(positions, data_dir, policy)
+    forecasts = read_forecasts(spark, data_dir, forecasts_csv, single_line_csv)
     assessed = checkpointed(replenishment.assess_positions(positions, forecasts, policy))
     plan = replenishment.plan_columns(replenishment.decide_orders(assessed, policy))
     store.replace_all(
@@ -51,7 +54,11 @@ def plan_replenishment(
 
 
 def export_planner_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = Policy()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = Policy(),
+    plan_dir: str | None = None,
 ) -> DataFrame:
     """Number the whole plan in the order that buyers should work through it.
 
@@ -59,23 +66,28 @@ def export_planner_list(
     in that order as the CSV table `planner_list`.
     """
     store = Store.for_job(spark, "export_planner_list", output_dir)
-    work_list = replenishment.planner_list(read_plan(spark, data_dir, policy))
+    plan = read_plan(spark, data_dir, policy, plan_dir)
+    work_list = replenishment.planner_list(plan, SERIES if plan_dir else ["position_id"])
     store.replace("planner_list", work_list, "csv")
     store.commit()
     return work_list
 
 
-def urgency_summary(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+def urgency_summary(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy(), plan_dir: str | None = None
+) -> DataFrame:
     """Add up the plan's lines, units and cost for each level of urgency.
 
     `Planned` lines are included, so the sum can exceed that of `order_totals`.
     """
-    return replenishment.urgency_summary(read_plan(spark, data_dir, policy))
+    return replenishment.urgency_summary(read_plan(spark, data_dir, policy, plan_dir))
 
 
-def order_totals(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+def order_totals(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy(), plan_dir: str | None = None
+) -> DataFrame:
     """Give the plan's bottom line in one row: needed orders, their units and their cost."""
-    return replenishment.order_totals(read_plan(spark, data_dir, policy))
+    return replenishment.order_totals(read_plan(spark, data_dir, policy, plan_dir))
 
 
 def planner_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +104,19 @@ def planner_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_stock_list(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+def reconcile_stock_list(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.1, policy: Policy = Policy()
+) -> DataFrame:
     """Find the figures in the stock list that the other tables contradict.
 
     The plan takes the sender's stock, demand and cover on trust. One row per position and figure
     sets the `listed` value beside the one `expected` from the feeds' last stock count, from the
-    forecast file, or from the position's own stock and demand.
+    forecast file, or from the position's own stock and demand. Sort by `gap_cost_usd` to see the
+    disputes that matter most.
     """
     feed_rows = union_sources(read_feeds(spark, data_dir))
     positions, forecasts = read_positions(spark, data_dir), read_forecasts(spark, data_dir)
-    return disputed_figures(positions, feed_rows, forecasts, tolerance)
+    return disputed_figures(positions, feed_rows, forecasts, tolerance, policy)
 
 
 def project_inventory(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
@@ -113,8 +128,12 @@ def project_inventory(spark: SparkSession, data_dir: str, policy: Policy = Polic
     return projection.project_inventory(positions, forecasts, policy)
 
 
-def read_plan(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
-    """The plan for the input tables, with nothing stored."""
+def read_plan(
+    spark: SparkSession, data_dir: str, policy: Policy, plan_dir: str | None = None
+) -> DataFrame:
+    """The plan of the cycle in `plan_dir`, or else a new one for the input tables."""
+    if plan_dir:
+        return Store(spark, plan_dir).read("plan").select(*replenishment.PLAN_COLUMNS)
     positions = with_terms(read_positions(spark, data_dir), data_dir, policy)
     return replenishment.replenishment_plan(positions, read_forecasts(spark, data_dir), policy)
 

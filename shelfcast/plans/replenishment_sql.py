@@ -75,12 +75,12 @@ INVENTORY_PROJECTION = f"""
 DISPUTED_STOCK_FIGURES = f"""
     WITH {KEPT_REPORTS},
     counts AS (
-        SELECT sku, region, first(current_inventory ORDER BY date DESC, row_id) AS counted
-        FROM standard WHERE date IS NOT NULL AND current_inventory IS NOT NULL GROUP BY ALL
+        SELECT sku, region, first(current_inventory ORDER BY date DESC) AS counted
+        FROM kept WHERE current_inventory IS NOT NULL GROUP BY ALL
     ),
     means AS (SELECT sku, region, avg(forecast_units) AS mean FROM planner_forecasts GROUP BY ALL),
     compared AS (
-        SELECT position_id, sku, region,
+        SELECT position_id, sku, region, price_usd, unnest([1, 1, forecast_monthly_avg]) AS units,
                unnest(['current_inventory', 'forecast_monthly_avg', 'coverage_months']) AS figure,
                unnest([current_inventory, forecast_monthly_avg, coverage_months]) AS listed,
                unnest([counted, mean,
@@ -89,5 +89,7 @@ DISPUTED_STOCK_FIGURES = f"""
         FROM stock_positions
         LEFT JOIN counts USING (sku, region) LEFT JOIN means USING (sku, region)
     )
-    SELECT * FROM compared WHERE abs(listed - expected) > 0.1::DOUBLE * abs(expected)
+    SELECT * EXCLUDE (price_usd, units), listed - expected AS gap,
+           abs((listed - expected) * units) * price_usd * 0.4 AS gap_cost_usd
+    FROM compared WHERE abs(listed - expected) > 0.1::DOUBLE * abs(expected)
 """

@@ -1,81 +1,93 @@
-"""The standard reports on the stored demand history."""
+"""The standard reports, on the demand history or on the fact table stored in a `fact_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import audit, metrics, reports
+from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_history
 
 
-def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Roll the history up to one row per product, region and calendar month.
 
     Gives total units and dollar revenue, mean rolling demand and cover, the highest stock and a
     risk label. Also offered to SQL as the view `monthly_summary`.
     """
-    summary = reports.monthly_summary(metrics.planning_metrics(read_history(spark, data_dir)))
+    summary = reports.monthly_summary(_with_metrics(spark, data_dir, fact_dir))
     summary.createOrReplaceTempView("monthly_summary")
     return summary
 
 
-def inventory_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_risk_snapshot(
+    spark: SparkSession, data_dir: str, fact_dir: str | None = None
+) -> DataFrame:
     """List the stock cover of every series at the history's latest date, thinnest first.
 
     Cover is stock over the mean units of the last three reports. A series that stopped reporting
     earlier is absent. Also offered to SQL as the view `inventory_risk_snapshot`.
     """
-    snapshot = reports.inventory_risk_snapshot(_latest_cover(spark, data_dir))
+    snapshot = reports.inventory_risk_snapshot(_latest_cover(spark, data_dir, fact_dir))
     snapshot.createOrReplaceTempView("inventory_risk_snapshot")
     return snapshot
 
 
-def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_performance(
+    spark: SparkSession, data_dir: str, fact_dir: str | None = None
+) -> DataFrame:
     """Total units, whole-dollar revenue and distinct products per region, category and year.
 
     Also offered to SQL as the view `regional_performance`.
     """
-    yearly = _in_dollars(spark, data_dir).withColumn("year", F.year("date"))
-    performance = reports.regional_performance(yearly)
+    performance = reports.regional_performance(_with_metrics(spark, data_dir, fact_dir))
     performance.createOrReplaceTempView("regional_performance")
     return performance
 
 
-def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_distribution(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Break the latest stock snapshot down by risk band, the largest band first.
 
     Shares are whole percents, rounded one by one, so they may not add up to a hundred.
     """
-    return reports.risk_distribution(_latest_cover(spark, data_dir))
+    return reports.risk_distribution(_latest_cover(spark, data_dir, fact_dir))
 
 
-def lowest_cover(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def lowest_cover(
+    spark: SparkSession, data_dir: str, places: int = 10, fact_dir: str | None = None
+) -> DataFrame:
     """Take the head of the latest stock snapshot: the series that will run out first.
 
     Ties are settled by region and then product code.
     """
-    return reports.lowest_cover(_latest_cover(spark, data_dir), places)
+    return reports.lowest_cover(_latest_cover(spark, data_dir, fact_dir), places)
 
 
-def top_skus_by_revenue(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def top_skus_by_revenue(
+    spark: SparkSession, data_dir: str, places: int = 5, fact_dir: str | None = None
+) -> DataFrame:
     """Rank the best-selling products by whole-dollar revenue over the entire history.
 
     A product that was renamed competes under each of its names separately.
     """
-    return reports.top_skus(_in_dollars(spark, data_dir), places)
+    return reports.top_skus(_with_metrics(spark, data_dir, fact_dir), places)
 
 
-def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_totals(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Describe the stored history in one row that can be checked against the books.
 
     Counts rows and products, lists regions and categories, and gives the date range, total units
     and exact dollar revenue.
     """
-    return audit.audit_totals(_in_dollars(spark, data_dir))
+    return audit.audit_totals(_with_metrics(spark, data_dir, fact_dir))
 
 
-def _in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.convert_currency(read_history(spark, data_dir))
+def _with_metrics(spark: SparkSession, data_dir: str, fact_dir: str | None) -> DataFrame:
+    """Spark drops the metrics, and their shuffle, that a report does not use."""
+    if fact_dir:
+        return Store(spark, fact_dir).read(reports.FACT_TABLE)
+    return metrics.planning_metrics(read_history(spark, data_dir))
 
 
-def _latest_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_cover(spark: SparkSession, data_dir: str, fact_dir: str | None) -> DataFrame:
+    if fact_dir:
+        return reports.latest_snapshot(Store(spark, fact_dir).read(reports.FACT_TABLE))
     return metrics.latest_stock_cover(read_history(spark, data_dir))

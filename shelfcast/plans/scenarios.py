@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import projection, purchasing, transfers
+from shelfcast.operators import policy_replay, projection, purchasing, transfers
 from shelfcast.operators.replenishment import assess_positions, decide_orders
 from shelfcast.plans.replenishment import read_plan, with_terms
 from shelfcast.settings import Policy
 from shelfcast.sources.planner_files import read_forecasts, read_positions
+from shelfcast.sources.tables import read_history
 
 
 def stockout_scenarios(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
@@ -19,6 +20,20 @@ def stockout_scenarios(spark: SparkSession, data_dir: str, policy: Policy = Poli
     return projection.stockout_scenarios(positions, forecasts, policy)
 
 
+def replay_reorder_policy(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy()
+) -> DataFrame:
+    """Show how the policy would have fared on each series' real demand.
+
+    Starting from the earliest known stock, each month receives what is due, serves what it can and
+    orders by the plan's rule, with the mean demand of the last three months for a forecast. One
+    row per series gives the sales lost, the orders placed and the mean stock held.
+    """
+    calendars = policy_replay.demand_calendars(read_history(spark, data_dir))
+    orderable = with_terms(calendars, data_dir, policy).where("moq > 0")
+    return policy_replay.replay_policy(orderable, policy)
+
+
 def excess_stock(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """List the positions that are overstocked even after all forecast demand is sold.
 

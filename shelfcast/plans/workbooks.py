@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.cluster import checkpointed
 from shelfcast.operators import reports
+from shelfcast.operators.scaling import spread
 from shelfcast.plans.consolidation import store_fact
 from shelfcast.settings import COLOURED_RISK_LABELS
 from shelfcast.sources import intake, workbooks
+from shelfcast.sources.catalog import commit_fact
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_table
 
@@ -59,7 +61,7 @@ def consolidate_workbooks(
     fact = store.read(reports.FACT_TABLE)
     export = fact.drop("fx_rate_to_usd")
     store.replace("planner_export", reports.sort_master(export), "csv")
-    store.commit()
+    commit_fact(store)
     fact.createOrReplaceTempView(reports.FACT_TABLE)
     reports.monthly_summary(fact, rounded=False).createOrReplaceTempView("monthly_summary")
     return export
@@ -68,4 +70,5 @@ def consolidate_workbooks(
 def _files(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> DataFrame:
     if workbook_dir:
         return workbooks.workbook_folder(spark, workbook_dir)
-    return read_table(spark, data_dir, "feed_workbooks")
+    # One row group can hold thousands of files, far more than a task should parse.
+    return spread(read_table(spark, data_dir, "feed_workbooks"), "file_id")

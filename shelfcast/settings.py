@@ -131,6 +131,7 @@ class ForecastSettings:
 
     `flexibility` is the expected yearly drift of the trend's slope, as a share of mean demand.
     `harmonics` is the number of sine waves in the season; six can draw any monthly pattern.
+    With `use_tuning`, jobs take both from the tuning in their output folder, series by series.
     """
 
     horizon: int = 6
@@ -138,6 +139,7 @@ class ForecastSettings:
     min_rows: int = 6
     flexibility: float = 0.05
     harmonics: int = 6
+    use_tuning: bool = False
 
     def __post_init__(self) -> None:
         if min(self.horizon, self.min_rows, self.harmonics) < 1:

@@ -1,20 +1,48 @@
-"""Lasting names, in Spark's catalog, for stored tables."""
+"""Lasting names, in Spark's catalog, for the stored fact table and its views."""
 
-from collections.abc import Mapping
+from typing import Any
 
+from shelfcast.operators.portable_views import planning_views
+from shelfcast.operators.reports import FACT_TABLE
 from shelfcast.sources.filesystem import FileSystem
-from shelfcast.sources.store import Store
+from shelfcast.sources.store import IN_USE, KEPT, Store
 
 
-def save_table(store: Store, table: str, database: str, views: Mapping[str, str]) -> None:
-    """Point `database.table` at a replaced Parquet table's current files, and define `views`.
+def commit_fact(store: Store, database: str | None = None, **marks: Any) -> None:
+    """Commit, and point the catalog's names at the fact table's current files.
 
-    The name is a view of the files, so moving it to a new load is one step and copies nothing.
+    A `database` is remembered, so every later job that writes the table keeps it current too. The
+    folders that the names read count as in use until the names have moved on.
     """
-    (folder,) = store.folders(table)
-    files = FileSystem(store.spark, folder).full_address(folder)
-    columns = ", ".join(store.read(table).columns)
-    queries = {table: f"SELECT {columns} FROM parquet.`{files}`", **views}
+    databases = sorted({*store.marks.get("catalog_databases", []), database} - {None})
+    store.commit(**marks, catalog_databases=databases)
+    if database or databases and store.marks.get(IN_USE) != store.folders(FACT_TABLE):
+        for name in databases:
+            _define_names(store, name)
+        store.commit(**{IN_USE: store.folders(FACT_TABLE)})
+
+
+def _define_names(store: Store, database: str) -> None:
+    """The table's name is a view of its files, so moving it is one step and copies nothing."""
+    views = planning_views(f"{database}.{FACT_TABLE}", quote="`")
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, query in queries.items():
+    for name, query in {FACT_TABLE: _query_of(store, FACT_TABLE), **views}.items():
         store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+
+def _query_of(store: Store, name: str) -> str:
+    """SQL that gives what `Store.read` does."""
+    table, rows = store[name], store.read(name)
+    if rows.isEmpty():
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in rows.dtypes)
+        return f"SELECT {nulls} WHERE false"
+    home = FileSystem(store.spark, store.root).full_address(f"{store.root}/{name}")
+    columns, slices = ", ".join(rows.columns), ",".join(table.slices.values())
+    if not table.changes:
+        return f"SELECT {columns} FROM parquet.`{home}/{{{slices}}}`"
+    changed = f"SELECT {columns} FROM parquet.`{home}/{table.changes}` WHERE {KEPT}"
+    same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in table.key)
+    unchanged = f"""
+        SELECT /*+ BROADCAST(new) */ {columns} FROM parquet.`{home}/{{{slices}}}` old
+        ANTI JOIN parquet.`{home}/{table.changes}` new ON {same_key}"""
+    return f"{changed} UNION ALL {unchanged}" if slices else changed

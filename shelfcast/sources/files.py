@@ -48,14 +48,14 @@ def with_flat_cells(rows: DataFrame) -> DataFrame:
 
 
 def read_files(
-    spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType
+    spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType, **options
 ) -> DataFrame:
     """Read under a declared schema. A malformed record or a differing CSV header fails the job.
 
     CSV cannot tell empty text from null and gives null for both.
     """
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
-    return reader.schema(schema).load(paths)
+    return reader.schema(schema).load(paths, **options)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -63,13 +63,19 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS["csv"]).csv(path).columns
 
 
-def read_csv_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns from someone else's CSV, which may order or extend them freely."""
+def read_csv_columns(
+    spark: SparkSession, path: str, schema: StructType, single_line: bool = False
+) -> DataFrame:
+    """Read the declared columns from someone else's CSV, which may order or extend them freely.
+
+    A file can be split over tasks only if every record is known to be a `single_line`.
+    """
     header = csv_header(spark, path)
     require_columns(header, schema.names, path)
     declared = {field.name.lower(): field.dataType for field in schema}
     in_file = schema_of(**{name: declared.get(name.lower(), TEXT) for name in header})
-    return conform(read_files(spark, path, "csv", in_file), schema, path)
+    rows = read_files(spark, path, "csv", in_file, multiLine=not single_line)
+    return conform(rows, schema, path)
 
 
 def require_values(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:

@@ -3,13 +3,15 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class FileSystem:
-    """The storage that holds `location`. Nothing here deletes or overwrites."""
+    """The storage that holds `location`. Nothing here deletes, and only `swap_text` overwrites."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._api, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._path = self._api.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -35,22 +37,33 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
+        draft = self._draft(path, text)
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def swap_text(self, path: str, text: str) -> None:
+        """Give a file new text, so that a reader never sees part of it."""
+        context = self._api.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        options = self._gateway.new_array(self._api.Options.Rename, 1)
+        options[0] = self._api.Options.Rename.OVERWRITE
+        context.rename(self._draft(path, text), self._path(path), options)
+
+    def _draft(self, path: str, text: str):
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        return draft
+
 
-    def size(self, folder: str) -> int:
-        """The bytes of all files under a folder."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when any file under the paths is added, dropped or rewritten.
 
-    def fingerprint(self, path: str) -> str:
-        """A short text that changes when files under `path` are added, dropped or rewritten."""
-        target = self._path(path)
-        content = self._fs.getContentSummary(target)
-        modified = self._fs.getFileStatus(target).getModificationTime()
-        return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, {modified}"
+    It covers each file's path, length and time of change. No file is opened.
+    """
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    digest = F.xxhash64("path", "length", "modificationTime")
+    count, combined = files.agg(F.count("*"), F.bit_xor(digest)).first()
+    return f"{count} files, {combined}"

@@ -10,8 +10,8 @@ from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import Feeds, rejected_rows, union_sources
 from shelfcast.settings import FEEDS
 from shelfcast.sources import workbooks
-from shelfcast.sources.filesystem import FileSystem
-from shelfcast.sources.tables import fingerprints, read_feeds
+from shelfcast.sources.filesystem import fingerprint
+from shelfcast.sources.tables import read_feeds, tables_fingerprint
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ def read_intake(spark: SparkSession, data_dir: str, workbook_dir: str | None) ->
     return from_feeds(read_feeds(spark, data_dir))
 
 
-def intake_fingerprints(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> list[str]:
-    """Notes on the files behind `read_intake`, which change when those files do."""
+def intake_fingerprint(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> str:
+    """A note on the files behind `read_intake`, which changes when those files do."""
     if workbook_dir:
-        return [FileSystem(spark, workbook_dir).fingerprint(workbook_dir)]
-    return fingerprints(spark, data_dir, *(layout.table for layout in FEEDS))
+        return fingerprint(spark, workbook_dir)
+    return tables_fingerprint(spark, data_dir, *(layout.table for layout in FEEDS))

@@ -12,19 +12,24 @@ from shelfcast.sources.tables import read_table
 _DATED_DEMAND = ("date", "forecast_units")
 
 
-def read_positions(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
+def read_positions(
+    spark: SparkSession, data_dir: str, csv: str | None = None, single_line: bool = False
+) -> DataFrame:
     """The stock list. A CSV file without `position_id` is numbered in the order of its values."""
     if csv is None:
         return read_table(spark, data_dir, "stock_positions")
-    if "position_id" in csv_header(spark, csv):
-        return require_values(read_csv_columns(spark, csv, POSITIONS), ["position_id"], csv)
-    rows = read_csv_columns(spark, csv, POSITIONS[1:])
+    if "position_id" in map(str.lower, csv_header(spark, csv)):
+        rows = read_csv_columns(spark, csv, POSITIONS, single_line)
+        return require_values(rows, ["position_id"], csv)
+    rows = read_csv_columns(spark, csv, POSITIONS[1:], single_line)
     return numbered(rows, [F.asc(name) for name in rows.columns], "position_id")
 
 
-def read_forecasts(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
+def read_forecasts(
+    spark: SparkSession, data_dir: str, csv: str | None = None, single_line: bool = False
+) -> DataFrame:
     """The forecast file. Of a CSV file, only the series, date and point forecast are needed."""
     if csv is None:
         return read_table(spark, data_dir, "planner_forecasts")
     schema = StructType([FORECASTS[name] for name in (*SERIES, *_DATED_DEMAND)])
-    return require_values(read_csv_columns(spark, csv, schema), _DATED_DEMAND, csv)
+    return require_values(read_csv_columns(spark, csv, schema, single_line), _DATED_DEMAND, csv)

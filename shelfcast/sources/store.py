@@ -4,6 +4,7 @@ Spark's `overwrite` deletes the old files first, so a job that stops halfway lea
 Here every write goes to a new folder, and one small commit file says which folders are current:
 
     <root>/<table>/<version>-<id>/part-*
+    <root>/<table>/_CURRENT                 that folder's name, for readers without this class
     <root>/_commits/<version>.json
 
 Readers see the state before a commit or after it, never a mixture. One job writes at a time; a
@@ -15,7 +16,7 @@ import dataclasses
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -23,30 +24,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.cluster import broadcast_if_small, new_run_folder, side_by_side
+from shelfcast.cluster import fits_broadcast, new_run_folder, side_by_side
 from shelfcast.operators.scaling import matching
-from shelfcast.schemas import BOOLEAN, INT
+from shelfcast.schemas import BOOLEAN
 from shelfcast.sources.files import read_files, write_files
 from shelfcast.sources.filesystem import FileSystem
 
-# To keep reads cheap, a table's newest changes are folded together once it has this many.
-MAX_CHANGES = 24
-# Upserts beyond this size, and beyond half of the table's, are merged into it at once.
-LARGE_CHANGES_BYTES = 256 * 2**20
+POINTER = "_CURRENT"
+# The mark that lists folders which something outside the store still reads.
+IN_USE = "folders_in_use"
+KEPT = "_kept"
 
-_CHANGE, _KEPT = "_change", "_kept"
+_SLICE = "_slice"
 _DATA_FOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
 
 
 @dataclasses.dataclass(frozen=True)
-class _Table:
-    """A table's entry in a commit. `folder_bytes` lists its first folder, then its changes."""
+class Table:
+    """A table's entry in a commit: a folder per slice and, if upserted, its pending `changes`."""
 
     schema: dict[str, Any]
     file_format: str
-    partition_by: list[str]
-    folder_bytes: dict[str, int]
+    slices: dict[str, str]
     key: list[str] | None = None
+    changes: str | None = None
 
 
 class Store:
@@ -63,13 +64,16 @@ class Store:
         commit = {"tables": {}, "marks": {}}
         if self.version:
             commit = json.loads(self._files.read_text(self._commit_file(self.version)))
-        self._tables = {name: _Table(**entry) for name, entry in commit["tables"].items()}
+        self._tables = {name: Table(**entry) for name, entry in commit["tables"].items()}
         self.marks: dict[str, Any] = commit["marks"]
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None) -> "Store":
         """The caller's output location, or a new one in the cluster's shared folder."""
-        return cls(spark, output_dir or new_run_folder(spark, job))
+        store = cls(spark, output_dir or new_run_folder(spark, job))
+        # The last job here may have stopped between its commit and this step.
+        store._move_pointers()
+        return store
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -77,27 +81,32 @@ class Store:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
-    def folders(self, name: str) -> list[str]:
-        """Where a table's current files are. A replaced table has exactly one folder."""
+    def __getitem__(self, name: str) -> Table:
         if name not in self:
             raise LookupError(f"There is no table {name} in {self.root}")
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].folder_bytes]
+        return self._tables[name]
+
+    def folders(self, name: str) -> list[str]:
+        """Where a table's current files are, changes last. A replaced table has exactly one."""
+        folders = (*self[name].slices.values(), self[name].changes)
+        return [f"{self.root}/{name}/{folder}" for folder in folders if folder]
+
+    def state_of(self, *names: str) -> list[list[str] | None]:
+        """A note for a mark that changes whenever any job writes one of these tables."""
+        return [self.folders(name) if name in self else None for name in names]
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        base, *change_folders = self.folders(name)
-        table = self._tables[name]
-        schema = StructType.fromJson(table.schema)
-        rows = read_files(self.spark, base, table.file_format, schema)
-        if change_folders:
-            changes = self._read_changes(table, change_folders)
-            rows = rows.unionByName(changes, allowMissingColumns=True)
-            rows = _newest_rows(rows, changes, table.key).where(f"{_KEPT} IS NOT FALSE")
-        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
+        return self._read(name, self[name].slices)
 
     def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a key with a batch of like rows; none before the first one."""
-        return matching(self.read(name), batch, key) if name in self else batch.limit(0)
+        """The stored rows that share the table's key with a batch of like rows, if there are any.
+
+        Slices that the batch does not touch are not opened.
+        """
+        if name not in self:
+            return batch.limit(0)
+        return matching(self._read(name, _slices_of(batch, key)), batch, key)
 
     def replace(
         self,
@@ -107,31 +116,56 @@ class Store:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Make `rows` the table's whole content."""
-        written = self._write(name, rows, file_format, partition_by)
-        schema = rows.schema.toNullable().jsonValue()
-        self._tables[name] = _Table(schema, file_format, list(partition_by), written)
+        folder = self._write(name, rows, file_format, partition_by)
+        self._tables[name] = Table(rows.schema.toNullable().jsonValue(), file_format, {"": folder})
 
     def replace_all(self, tables: Mapping[str, tuple[DataFrame, str]]) -> None:
         """Replace several tables side by side. Each is given as its rows and its file format."""
         writes = (partial(self.replace, name, *table) for name, table in tables.items())
         side_by_side(self.spark, *writes)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be. Returns just those rows, as stored."""
-        self._add_change(name, rows, [], F.lit(True))
-        return read_files(self.spark, self.folders(name)[-1], "parquet", rows.schema)
+    def forget(self, *names: str) -> None:
+        """Leave tables out of the next commit. Their files stay."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], keep: Column | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        keep: Column | None = None,
+        withdrawn: DataFrame | None = None,
     ) -> None:
-        """Replace all stored rows that share a `key` with one of `rows`, as a folder of changes.
+        """Replace all stored rows that share a `key` with one of `rows`, or create the table.
+
+        A row that fails `keep` clears its key and is not stored itself, as do all of `withdrawn`.
 
-        A row that fails `keep` clears its key and is not stored itself.
+        If the key has a date, the table is sliced by quarter. Changes wait in a folder of their own
+        for as long as their keys can be broadcast, so reading never shuffles the table. Beyond
+        that, they are merged into the slices that they touch.
         """
-        self._add_change(name, rows, list(key), F.lit(True) if keep is None else keep)
-        base, *changes = self._tables[name].folder_bytes.values()
-        if sum(changes) > max(LARGE_CHANGES_BYTES, base / 2):
-            self._rewrite(name)
+        key, keep = list(key), F.lit(True) if keep is None else keep.eqNullSafe(True)
+        if name not in self:
+            slices = self._write_slices(name, rows.where(keep), key)
+            self._tables[name] = Table(rows.schema.toNullable().jsonValue(), "parquet", slices, key)
+            return
+        table = self[name]
+        if table.key != key and (table.key or _slice_number(key) is not None):
+            raise ValueError(f"{name} is changed by the key {table.key}, not {key}")
+        changes = rows.withColumn(KEPT, keep)
+        if withdrawn is not None:
+            cleared = withdrawn.select(*key, F.lit(False).alias(KEPT))
+            changes = changes.unionByName(cleared, allowMissingColumns=True)
+        if table.changes:
+            changes = _overlaid(self._read_changes(name), changes, changes, key)
+        folder = self._write(name, changes, "parquet")
+        self._tables[name] = dataclasses.replace(table, key=key, changes=folder)
+        if not fits_broadcast(keys := self._read_changes(name).select(*key)):
+            touched = _slices_of(keys, key)
+            merged = self._write_slices(name, self._read(name, touched, broadcast=False), key)
+            untouched = {it: at for it, at in table.slices.items() if it not in touched}
+            self._tables[name] = Table(table.schema, "parquet", untouched | merged, key)
 
     def commit(self, **marks: Any) -> None:
         """Publish everything written so far, and the given marks, in one step."""
@@ -139,66 +173,56 @@ class Store:
         commit = {"marks": self.marks | marks, "tables": tables}
         self._files.publish_text(self._commit_file(self.version + 1), json.dumps(commit))
         self.version, self.marks = self.version + 1, commit["marks"]
+        self._move_pointers()
 
     def superseded_folders(self) -> list[str]:
         """Data folders of earlier or stopped runs, for the storage's retention job to expire."""
-        return [
+        used = [*self.marks.get(IN_USE, []), *(it for name in self for it in self.folders(name))]
+        earlier = (
             f"{self.root}/{name}/{folder}"
-            for name, table in self._tables.items()
+            for name in (self._files.names_in(self.root) if self.version else ())
             for folder in self._files.names_in(f"{self.root}/{name}")
-            if (ours := _DATA_FOLDER.fullmatch(folder))
-            and int(ours["version"]) <= self.version
-            and folder not in table.folder_bytes
-        ]
+            if (ours := _DATA_FOLDER.fullmatch(folder)) and int(ours["version"]) <= self.version
+        )
+        return [it for it in earlier if not any(it.rpartition("/")[2] in path for path in used)]
 
-    def _add_change(self, name: str, rows: DataFrame, key: list[str], keep: Column) -> None:
-        if name not in self:
-            self.replace(name, rows.where(keep))
-            return
-        table = self._tables[name]
-        if table.key not in (None, key):
-            raise ValueError(f"{name} is changed by the key {table.key}, not {key}")
-        if len(table.folder_bytes) > MAX_CHANGES:
-            self._fold(name)
-            table = self._tables[name]
-        tags = {_CHANGE: F.lit(len(table.folder_bytes)), _KEPT: keep.eqNullSafe(True)}
-        folders = table.folder_bytes | self._write(name, rows.withColumns(tags), "parquet")
-        self._tables[name] = dataclasses.replace(table, folder_bytes=folders, key=key)
-
-    def _fold(self, name: str) -> None:
-        """Merge the first folder that its successors outweigh with all of them.
-
-        Rows are thus copied only into a folder of twice the size, and a long run of small changes
-        never causes a large table to be rewritten.
-        """
-        table = self._tables[name]
-        sizes = list(table.folder_bytes.values())
-        first = next((n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :])), 1)
-        if first == 0:
-            self._rewrite(name)
-            return
-        changes = self._read_changes(table, self.folders(name)[first:])
-        merged = _newest_rows(changes, changes, table.key).withColumn(_CHANGE, F.lit(first))
-        untouched = dict(list(table.folder_bytes.items())[:first])
-        folders = untouched | self._write(name, merged, "parquet")
-        self._tables[name] = dataclasses.replace(table, folder_bytes=folders)
+    def _read(self, name: str, slices: Collection[str], broadcast: bool = True) -> DataFrame:
+        table = self[name]
+        schema = StructType.fromJson(table.schema)
+        folders = [f"{self.root}/{name}/{at}" for it, at in table.slices.items() if it in slices]
+        rows = read_files(self.spark, folders, table.file_format, schema)
+        if table.changes:
+            changes = self._read_changes(name)
+            keys = F.broadcast(changes) if broadcast else changes
+            rows = _overlaid(rows, changes.where(KEPT).drop(KEPT), keys, table.key)
+        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
-    def _rewrite(self, name: str) -> None:
-        table = self._tables[name]
-        self.replace(name, self.read(name), table.file_format, table.partition_by)
+    def _read_changes(self, name: str) -> DataFrame:
+        tagged = StructType.fromJson(self[name].schema).add(KEPT, BOOLEAN)
+        return read_files(self.spark, self.folders(name)[-1], "parquet", tagged)
 
-    def _read_changes(self, table: _Table, folders: list[str]) -> DataFrame:
-        tagged = StructType.fromJson(table.schema).add(_CHANGE, INT).add(_KEPT, BOOLEAN)
-        return read_files(self.spark, folders, "parquet", tagged)
+    def _write_slices(self, name: str, rows: DataFrame, key: Sequence[str]) -> dict[str, str]:
+        if (number := _slice_number(key)) is None:
+            return {"": self._write(name, rows, "parquet")}
+        folder = self._write(name, rows.withColumn(_SLICE, number), "parquet", [_SLICE])
+        entries = self._files.names_in(f"{self.root}/{name}/{folder}")
+        return {entry: f"{folder}/{entry}" for entry in entries if entry.startswith(_SLICE)}
 
     def _write(
         self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
-    ) -> dict[str, int]:
-        """Write a new folder for a table, and return its name with its size."""
+    ) -> str:
+        """Write a new folder for a table, and return its name."""
         folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/{folder}"
-        write_files(rows, path, file_format, partition_by)
-        return {folder: self._files.size(path)}
+        write_files(rows, f"{self.root}/{name}/{folder}", file_format, partition_by)
+        return folder
+
+    def _move_pointers(self) -> None:
+        """Point at each table that is one plain folder. Any other pointer is left empty."""
+        for name, table in self._tables.items():
+            pointer = f"{self.root}/{name}/{POINTER}"
+            folder = "" if table.changes else table.slices.get("", "")
+            if folder != (self._files.read_text(pointer) if self._files.exists(pointer) else ""):
+                self._files.swap_text(pointer, folder)
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
@@ -215,15 +239,20 @@ class Store:
         return bisect.bisect_left(range(1, limit), True, key=is_free)
 
 
-def _newest_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the last change that touched it, or else its original rows."""
-    if not key:
-        return rows
-    whole_key = F.struct(*key)
-    last_change = changes.groupBy(whole_key.alias("_key")).agg(F.max(_CHANGE).alias("_last"))
-    return (
-        rows.withColumn("_key", whole_key)
-        .join(broadcast_if_small(last_change), "_key", "left")
-        .where(f"_last IS NULL OR {_CHANGE} = _last")
-        .drop("_key", "_last")
-    )
+def _slice_number(key: Sequence[str]) -> Column | None:
+    """The year and quarter of the key's date, such as 20244, if it has one."""
+    dates = [name for name in ("date", "month") if name in key]
+    return F.coalesce(F.year(dates[0]) * 10 + F.quarter(dates[0]), F.lit(0)) if dates else None
+
+
+def _slices_of(rows: DataFrame, key: Sequence[str]) -> set[str]:
+    if (number := _slice_number(key)) is None:
+        return {""}
+    return {f"{_SLICE}={found}" for found in rows.agg(F.collect_set(number)).first()[0]}
+
+
+def _overlaid(old: DataFrame, new: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows, and the old ones whose key is not among `keys`. Null matches null."""
+    whole_key = F.struct(*key).alias("_key")
+    spared = old.select("*", whole_key).join(keys.select(whole_key), "_key", "left_anti")
+    return spared.drop("_key").unionByName(new)

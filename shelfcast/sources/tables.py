@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.settings import FEEDS, FeedLayout
-from shelfcast.sources.filesystem import FileSystem
+from shelfcast.sources.filesystem import fingerprint
 
 TABLE_SCHEMAS = {
     "feed_workbooks": schemas.WORKBOOKS,
@@ -26,10 +26,9 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def fingerprints(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
-    """Notes on the tables' files, by which a job tells a resumed run from one on new input."""
-    files = FileSystem(spark, str(data_dir))
-    return [files.fingerprint(table_path(data_dir, table)) for table in tables]
+def tables_fingerprint(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A note on the tables' files, by which a job tells a resumed run from one on new input."""
+    return fingerprint(spark, *(table_path(data_dir, table) for table in tables))
 
 
 def read_table(

@@ -1,6 +1,6 @@
 """Dealers' XLSX workbooks as a Spark source.
 
-Files are spread over tasks, which only unpack cells to text. Trimming and typing happen in Spark,
+The task that reads a file only unpacks its cells to text. Trimming and typing happen in Spark,
 by the same rules as for the feeds.
 """
 
@@ -16,7 +16,7 @@ from shelfcast.cluster import broadcast_if_small
 from shelfcast.functions.dates import date_from_serial
 from shelfcast.functions.numbers import to_number
 from shelfcast.operators.feeds import type_cells
-from shelfcast.operators.scaling import numbered, spread
+from shelfcast.operators.scaling import numbered
 from shelfcast.schemas import BOOLEAN, INT, LONG, MAPPED_CELLS, TEXT, WORKBOOKS, schema_of
 from shelfcast.settings import FEEDS, FeedLayout
 from shelfcast.sources import xlsx
@@ -99,8 +99,7 @@ def unpack(
                     records = []
         yield pa.RecordBatch.from_struct_array(pa.array(records, record_type))
 
-    files = spread(workbooks.select(WORKBOOKS.names), "file_id")
-    return files.mapInArrow(unpack_batches, _UNPACKED)
+    return workbooks.select(WORKBOOKS.names).mapInArrow(unpack_batches, _UNPACKED)
 
 
 def verdicts(unpacked: DataFrame) -> DataFrame:

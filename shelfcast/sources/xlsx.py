@@ -9,6 +9,7 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
+_LAST_ROW = 2**20
 
 
 class Numeric(str):
@@ -25,10 +26,13 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         shared = []
         if "sharedStrings" in parts:
             shared = list(map(_text, ElementTree.fromstring(archive.read(parts["sharedStrings"]))))
-        number = 0
+        number, seen = 0, set()
         for _, element in ElementTree.iterparse(archive.open(parts[link])):
             if element.tag.endswith("}row"):
                 number = int(element.get("r", number + 1))
+                if number in seen or not 1 <= number <= _LAST_ROW:
+                    raise ValueError(f"row number {number} is repeated or out of range")
+                seen.add(number)
                 if cells := _cells(element, shared):
                     yield number, cells
                 element.clear()

@@ -1,5 +1,7 @@
 """Streams over the history and its updates: live totals, alerts and exceptions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.archive import SERIES_MONTH, standing_forecasts
 from shelfcast.operators.duplicates import dedup_first
 from shelfcast.operators.metrics import ROLLING_REPORTS, stock_cover
-from shelfcast.operators.series import demand, whole_series
+from shelfcast.operators.scaling import matching
+from shelfcast.operators.series import monthly_actuals, whole_series
 from shelfcast.operators.updates import superseding_updates
 from shelfcast.schemas import FORECAST_FIGURES, HISTORY, REPORT_KEY, SERIES, UPDATES
 from shelfcast.sources.store import Store
@@ -58,34 +61,32 @@ def stream_forecast_exceptions(
     """Follow the history and keep the months whose sales miss their forecast interval.
 
     Each month is held against the last forecast made by its first day, and a further report can
-    raise or withdraw its row in `forecast_exceptions`. Reports meet their forecast before they are
-    summed, so only forecast months take up state.
+    raise or withdraw its row in `forecast_exceptions`. The sums so far are stored by quarter, for
+    forecast months only, and a batch looks up just its own months there and in the archive.
     """
-    forecasts = standing_forecasts(read_table(spark, data_dir, "forecast_archive"))
+    reports = read_stream(spark, data_dir, "demand_history", HISTORY, pace)
+    review = partial(_review_months, data_dir)
+    slim = reports.select(*REPORT_KEY, "units_sold")
+    store = maintain("stream_forecast_exceptions", slim, review, output_dir, pace)
+    return store.read("forecast_exceptions")
+
+
+def _review_months(data_dir: str, store: Store, batch: DataFrame) -> None:
+    arrived = monthly_actuals(batch)
+    archive = read_table(store.spark, data_dir, "forecast_archive")
+    forecasts = matching(archive, arrived.withColumnRenamed("month", "date"), REPORT_KEY)
+    so_far = store.read_matching("monthly_actuals", arrived, SERIES_MONTH)
     actual = F.col("actual_units")
+    both = arrived.unionByName(so_far)
+    sums = both.groupBy(*SERIES_MONTH).agg(F.sum(actual).alias("actual_units"))
     direction = F.when(actual < F.col("forecast_low"), "below").when(
         actual > F.col("forecast_high"), "above"
     )
-    months = (
-        read_stream(spark, data_dir, "demand_history", HISTORY, pace)
-        .where("units_sold IS NOT NULL")
-        .withColumn("month", month_start("date"))
-        .join(forecasts, list(SERIES_MONTH))
-        .groupBy(*SERIES_MONTH)
-        .agg(
-            F.max("run_date").alias("run_date"),
-            F.sum(demand()).alias("actual_units"),
-            *(F.max_by(figure, "run_date").alias(figure) for figure in FORECAST_FIGURES),
-        )
-        .withColumn("direction", direction)
-    )
-
-    def update_exceptions(store: Store, changed: DataFrame) -> None:
-        store.upsert("forecast_exceptions", changed, SERIES_MONTH, keep=F.isnotnull("direction"))
-
-    with cached(forecasts):
-        store = maintain("stream_forecast_exceptions", months, update_exceptions, output_dir, pace)
-    return store.read("forecast_exceptions")
+    with cached(sums.join(standing_forecasts(forecasts), list(SERIES_MONTH))) as months:
+        shown = (*SERIES_MONTH, "run_date", actual, *FORECAST_FIGURES, direction.alias("direction"))
+        is_exception = F.isnotnull("direction")
+        store.upsert("monthly_actuals", months.select(arrived.columns), SERIES_MONTH)
+        store.upsert("forecast_exceptions", months.select(*shown), SERIES_MONTH, keep=is_exception)
 
 
 def _adjust_totals(store: Store, batch: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast.cluster import cached
 from shelfcast.schemas import require_columns
 from shelfcast.sources.filesystem import FileSystem
 from shelfcast.sources.store import Store
@@ -57,16 +58,21 @@ def maintain(
 ) -> Store:
     """Run a stream, committing each micro-batch's changes to the job's store as a whole.
 
-    After a stop, Spark replays the batch that was under way, perhaps one already committed here.
-    So `apply_batch` must change nothing when it sees a batch for the second time.
+    Each batch is read once, however often `apply_batch` uses it. After a stop, Spark replays the
+    batch that was under way; if that was already committed here, it is not applied again.
     """
     spark = stream.sparkSession
     root = Store.for_job(spark, job, output_dir).root
 
     def commit_batch(batch: DataFrame, batch_id: int | None) -> None:
-        store = Store(batch.sparkSession, root)
-        apply_batch(store, batch)
-        store.commit(**{job: {"last_batch": batch_id}})
+        store, progress = Store(batch.sparkSession, root), {"last_batch": batch_id}
+        if store.marks.get(job) == progress:
+            # A stream's own aggregation state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with cached(batch):
+            apply_batch(store, batch)
+        store.commit(**{job: progress})
 
     interval = pace.poll_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import SCHEMAS, write_tables
+
 # On tables this small, Spark's fixed costs take all the time. These settings change no plan.
 FOR_SHORT_QUERIES = {
     "spark.driver.extraJavaOptions": (
@@ -36,16 +38,47 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_set("sf0.01")
 
 
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain
+
+
+@pytest.fixture
+def result_of(spark, tmp_path_factory):
+    """Run a job on the given tables. Rows come sorted, as tuples, with doubles to six decimals."""
+
+    def run(job, *arguments, **tables):
+        data = write_tables(tmp_path_factory.mktemp("data"), **dict.fromkeys(SCHEMAS, []) | tables)
+        rows = [
+            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row)
+            for row in job(spark, data, *arguments).collect()
+        ]
+        return sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
+
+    return run

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -109,6 +110,27 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
+def rewrite_table(folder, table: str, rows) -> None:
+    """Put other rows into a table's first file, which keeps its name."""
+    pq.write_table(arrow_table(table, rows), Path(folder) / f"{table}.parquet" / "part-000.parquet")
+
+
+@contextmanager
+def session_settings(spark, settings):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def current_folder(output, table: str) -> Path:
+    """A table's files, found as another program would: through its pointer."""
+    return Path(output, table, Path(output, table, "_CURRENT").read_text())
+
+
 def table_rows(data_dir, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

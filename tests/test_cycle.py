@@ -1,16 +1,19 @@
 """The monthly cycle equals its stages run one by one, and can be resumed."""
 
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import forecasting
 from shelfcast.operators.audit import InvalidInputError
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.plans import cycle
 from shelfcast.plans.consolidation_sql import CONSOLIDATED_SALES
 from shelfcast.plans.forecasting import tune_forecast_settings
+from shelfcast.plans.replenishment import order_totals
 from shelfcast.plans.replenishment_sql import REPLENISHMENT_PLAN
 from shelfcast.settings import URGENCY_LEVELS, US, ForecastSettings, Policy
 from shelfcast.sources.store import Store
@@ -19,9 +22,12 @@ from tests.support import (
     SCHEMAS,
     assert_same_rows,
     csv_lines,
+    current_folder,
     feed_row,
+    json_lines,
     month,
     records,
+    rewrite_table,
     run_sql,
     table_rows,
     values,
@@ -115,7 +121,39 @@ def test_only_unfinished_or_outdated_stages_run_again(spark, data, output, monke
     write_tables(data, feed_us=[newest])
     assert run() == (4, 9.0, 50)
     tune_forecast_settings(spark, data, output, fact_dir=output)
-    assert run() == (3, 9.0, 50)
+    assert run() == (0, 9.0, 50)
+    assert run(settings=ForecastSettings(use_tuning=True)) == (3, 9.0, 50)
+
+
+def test_a_file_rewritten_at_the_same_size_is_noticed(spark, data, output):
+    def quantity_and_size(moq):
+        rewrite_table(data, "order_minimums", [{"sku": "planned", "moq": moq}])
+        (file,) = Path(data, "order_minimums.parquet").iterdir()
+        plan = cycle.run_planning_cycle(spark, data, output).where("sku = 'planned'")
+        return plan.first().order_qty, file.stat().st_size
+
+    quantity, size = quantity_and_size(50)
+    assert quantity == 50 and quantity_and_size(70) == (70, size)
+
+
+def test_publishing_hands_over_every_result_from_one_fit(spark, data, output, monkeypatch):
+    cycle.run_planning_cycle(spark, data, output)
+    monkeypatch.setattr(forecasting, "estimate", lambda *_: pytest.fail("fitted a second time"))
+    cycle.publish_cycle_results(spark, data, output)
+    note = cycle.publish_cycle_results(spark, data, output, policy=Policy(default_moq=7))
+    nothing = (None, None, 0, 0, 0.0)
+    assert {row[0]: row[1:] for row in note.collect()} == {
+        **dict.fromkeys(["forecasts_csv", "forecasts_json"], (18, 3, None, 180, None)),
+        **dict.fromkeys(["actuals_csv", "actuals_json"], (24, 4, None, 180, None)),
+        "plan_csv": (1, 1, None, 35, None),
+        **dict.fromkeys(["OVERDUE", "needed"], (None, None, 1, 35, 140.0)),
+        **dict.fromkeys(["This Week", "This Month", "Upcoming", "Planned"], nothing),
+    }
+    (line,) = csv_lines(current_folder(output, "planner_list"))
+    assert (line["priority"], line["sku"], line["order_qty"]) == ("1", "planned", "35")
+    sign_off = json_lines(current_folder(output, "sign_off"))
+    assert [row["row_count"] for row in sign_off if row["section"] == "total"] == [29]
+    assert order_totals(spark, "/no/tables/here", plan_dir=output).collect() == [(1, 35, 140.0)]
 
 
 def test_a_fact_table_from_another_job_is_not_taken_for_finished(spark, data, output):

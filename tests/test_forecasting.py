@@ -240,7 +240,19 @@ def test_tuning_frees_a_turning_trend_and_feeds_the_forecast(spark, tmp_path, ou
     assert tuned.best_mean_abs_error < tuned.default_mean_abs_error
     assert (young.flexibility, young.harmonics) == (default.flexibility, default.harmonics)
     assert (young.origins, young.best_mean_abs_error) == (0, None)
-    assert error(jobs.forecast_demand(spark, data, output)) < untuned
+    assert error(jobs.forecast_demand(spark, data, output)) == untuned
+    with_tuning = ForecastSettings(use_tuning=True)
+    assert error(jobs.forecast_demand(spark, data, output, with_tuning)) < untuned
+
+
+def test_further_steps_would_not_change_the_fit(spark, sample_data, monkeypatch):
+    def fitted():
+        parts = jobs.forecast_components(spark, sample_data)
+        return values(parts, "fitted", by=[*SERIES, "date"])
+
+    usual = fitted()
+    monkeypatch.setattr(forecasting.seasonal_model, "TOLERANCE", 1e-9)
+    assert usual == pytest.approx(fitted(), rel=1e-3, abs=0.01)
 
 
 def test_tuning_scores_equal_separate_forecasts_from_each_origin(spark, history, tmp_path):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.functions import dates, money, numbers, stock, text
@@ -96,9 +97,14 @@ def test_serial_numbers_become_days(check):
     check(dates.date_from_serial, "double", cases)
 
 
-def test_shift_days_truncates_and_survives_absurd_spans(check):
-    cases = {1.9: day("2024-12-02"), -1.9: day("2024-11-30"), 3.5e6: None, 1e300: None}
-    check(lambda days: dates.shift_days(F.lit(day("2024-12-01")), days), "double", cases)
+def test_shift_days_truncates_and_goes_beyond_the_year_9999(check):
+    def shifted(days):
+        return dates.shift_days(F.lit(day("2024-12-01")), days).cast("string")
+
+    cases = {1.9: "2024-12-02", -1.9: "2024-11-30", 146_097 * 25.0: "+12024-12-01", None: None}
+    check(shifted, "double", cases)
+    with pytest.raises(PySparkException, match="No date lies this many days away: 1.0E300"):
+        check(shifted, "double", {1e300: None})
 
 
 def test_future_months_start_strictly_after_the_date(check):
@@ -142,7 +148,9 @@ def test_money_sums_have_no_binary_residue(spark):
 
 def test_clipping_and_truncating_keep_nulls(check):
     check(numbers.clip_at_zero, "double", {-3.2: 0.0, 2.5: 2.5, None: None})
-    check(numbers.to_whole, "double", {-3.9: -3, 3.9: 3, 1e30: None, None: None})
+    check(numbers.to_whole, "double", {-3.9: -3, 3.9: 3, None: None})
+    with pytest.raises(PySparkException, match="Too large for a whole number.*1.0E30"):
+        check(numbers.to_whole, "double", {1e30: None})
 
 
 def test_only_known_currencies_have_a_rate(check):

@@ -1,20 +1,26 @@
 """Incremental jobs reach the same tables as full ones, whatever the batching, stops and repeats."""
 
+from unittest import mock
+
 import pytest
 
 from shelfcast.operators.feeds import union_sources
 from shelfcast.operators.forecasting import forecast_demand
-from shelfcast.plans import refresh, refresh_sql
-from shelfcast.settings import AU, EU, US
+from shelfcast.plans import forecasting, refresh, refresh_sql
+from shelfcast.plans.consolidation import consolidate_sales
+from shelfcast.settings import AU, EU, US, ForecastSettings
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_feeds
 from tests.awkward_data import write_awkward_tables
 from tests.support import (
     assert_same_rows,
+    csv_lines,
+    current_folder,
     day,
     feed_row,
     month,
     records,
+    rewrite_table,
     run_sql,
     series,
     table_rows,
@@ -51,16 +57,54 @@ def test_late_rows_revise_their_product_and_no_other(spark, feeds, output):
     australia = fact.where("region = 'Australia'")
     assert values(australia, "units_sold", "category") == [(40, "Tents"), (40, "Tents")]
     store = Store(spark, output)
-    assert store.marks["deliveries"] == {"before 2024-11": 3, "2024-11": 1, "2024-12": 3}
-    _, *changes = store.folders("sales_planning")
-    assert set(values(spark.read.parquet(*changes), "sku")) == {"A"}
+    sizes = {name: note["rows"] for name, note in store.marks["deliveries"].items()}
+    assert sizes == {"before 2024-11": 3, "2024-11": 1, "2024-12": 3}
+    assert set(values(spark.read.parquet(store.folders("sales_planning")[-1]), "sku")) == {"A"}
+
+
+def test_a_small_delivery_writes_only_the_rows_that_differ(spark, tmp_path, output):
+    steady = [feed_row(US, n, date=str(month(n))) for n in range(22)]
+    newest = feed_row(US, 99, "2024-12-02", date=str(month(22)))
+    data = write_tables(tmp_path / "data", feed_au=[], feed_eu=[], feed_us=[*steady, newest])
+    assert refresh.refresh_fact_incrementally(spark, data, output).count() == 23
+    written = spark.read.parquet(f"{output}/sales_planning/00000002-*")
+    assert values(written, "date") == [month(22)]
+
+
+def test_corrected_and_withdrawn_rows_reach_the_table(spark, feeds, output):
+    refresh.refresh_fact_incrementally(spark, feeds, output)
+    corrected = [feed_row(EU, n, "2024-12-03", sku=f"B{n}", units_sold="7777") for n in (1, 2)]
+    rewrite_table(feeds, "feed_eu", corrected)
+    fact = refresh.refresh_fact_incrementally(spark, feeds, output)
+    europe = values(fact.where("region = 'Europe'"), "sku", "units_sold", by=["sku"])
+    assert europe == [("B1", 7777), ("B2", 7777)]
+    assert_same_rows(fact, run_sql(feeds, refresh_sql.REFRESHED_FACT))
+    assert Store(spark, output).read("quarantine").isEmpty()
+
+    rewrite_table(feeds, "feed_au", [])
+    fact = refresh.refresh_fact_incrementally(spark, feeds, output)
+    assert values(fact, "sku", by=["sku"]) == ["B1", "B2", "untouched"]
+
+
+def test_a_table_of_another_job_is_rebuilt_and_its_catalog_name_follows(spark, feeds, tmp_path):
+    output = str(tmp_path / "output")
+    other = write_tables(tmp_path / "other", feed_au=[], feed_eu=[], feed_us=[feed_row(US, 1)])
+    consolidate_sales(spark, other, output, catalog_database="refreshed")
+    (outdated,) = Store(spark, output).folders("sales_planning")
+    expected = run_sql(feeds, refresh_sql.REFRESHED_FACT)
+    assert_same_rows(refresh.refresh_fact_incrementally(spark, feeds, output), expected)
+    named = spark.newSession().table("refreshed.sales_planning")
+    assert_same_rows(named, expected)
+    superseded = Store(spark, output).superseded_folders()
+    assert outdated in superseded
+    assert not any(folder in path for folder in superseded for path in named.inputFiles())
 
 
 def test_a_stopped_merge_is_invisible_and_resumes(spark, feeds, output, monkeypatch):
     merge = refresh.merge_delivery
 
-    def stop_in_december(store, rows):
-        merge(store, rows)
+    def stop_in_december(store, *delivery):
+        merge(store, *delivery)
         if "2024-11" in store.marks.get("deliveries", {}):
             raise Stop
 
@@ -79,8 +123,9 @@ def test_a_stopped_merge_is_invisible_and_resumes(spark, feeds, output, monkeypa
 def test_merging_again_changes_nothing_unless_a_month_has_grown(spark, feeds, output):
     before = records(refresh.refresh_fact_incrementally(spark, feeds, output))
     store = Store(spark, output)
-    december = union_sources(read_feeds(spark, feeds)).where("received_at >= '2024-12-01'")
-    refresh.merge_delivery(store, december)
+    rows = union_sources(read_feeds(spark, feeds))
+    *_, december = refresh.list_deliveries(rows, day("2024-11-01"))
+    refresh.merge_delivery(store, rows, december)
     assert_same_rows(store.read("sales_planning"), before)
     assert store.read("quarantine").count() == 1
 
@@ -101,6 +146,50 @@ def test_updates_may_come_in_any_batches_and_twice(spark, tmp_path, output):
     assert values(quarantined, "update_id", by=["update_id"]) == sorted(keyless)
 
 
+def test_a_merge_follows_new_updates_and_new_history(spark, tmp_path, output):
+    def merged(**tables):
+        data = write_tables(tmp_path / "data", **tables)
+        return values(refresh.merge_history_updates(spark, data, output), "units_sold", "origin")
+
+    first, second = update(1, "2024-12-02", month(1), 8), update(2, "2024-12-09", month(0), 9)
+    assert merged(demand_history=series([5]), history_updates=[first])[1] == (8, "inserted")
+    rewrite_table(tmp_path / "data", "history_updates", [second])
+    assert merged() == [(9, "updated"), (8, "inserted")]
+    grown = merged(demand_history=series([6, 7], "2023-02-01"))
+    assert grown == [(9, "updated"), (8, "updated"), (7, "kept")]
+
+
+def test_a_second_batch_builds_on_the_first_and_refits_only_its_series(spark, tmp_path, output):
+    restated = [update(n, "2024-12-02", month(n), 50) for n in range(6)]
+    restated.append(update(6, "2024-12-02", month(0), 5, sku="B"))
+    history = [*series([5] * 6), *series([5] * 6, sku="B")]
+    data = write_tables(tmp_path / "data", demand_history=history, history_updates=restated)
+    refresh.refresh_changed_forecasts(spark, data, output)
+
+    rewrite_table(data, "history_updates", [restated[-1], update(7, "2024-12-09", month(6), 50)])
+    with mock.patch.object(refresh, "fit_series", wraps=refresh.fit_series) as fit:
+        refreshed = refresh.refresh_changed_forecasts(spark, data, output)
+    assert [set(values(call.args[0], "sku")) for call in fit.call_args_list] == [{"A"}]
+    assert values(refreshed.where("sku = 'A'"), "forecast_units") == [50] * 6
+    lines = csv_lines(current_folder(output, "forecasts_csv"))
+    published = [line for line in lines if line["sku"] == "A"]
+    expected = [(str(month(n)), "Tarp", "50") for n in range(7, 13)]
+    assert values(published, "date", "product_name", "forecast_units") == expected
+
+
+def test_a_refresh_applies_tuning_like_a_full_run(spark, tmp_path, output):
+    turning = series([100 + 40 * abs(n - 20) for n in range(48)])
+    repeat = update(1, "2024-12-02", month(0), 900)
+    data = write_tables(tmp_path / "data", demand_history=turning, history_updates=[repeat])
+    untuned = values(refresh.refresh_changed_forecasts(spark, data, output), "forecast_units")
+    forecasting.tune_forecast_settings(spark, data, output)
+    full, refreshed = (
+        values(job(spark, data, output, ForecastSettings(use_tuning=True)), "forecast_units")
+        for job in (forecasting.forecast_demand, refresh.refresh_changed_forecasts)
+    )
+    assert refreshed == full != untuned
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_refreshed_forecasts_equal_a_full_run(spark, sample_data, tmp_path, tables):
     data = sample_data if tables == "sample" else write_awkward_tables(tmp_path, seed=8)

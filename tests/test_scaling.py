@@ -2,7 +2,6 @@
 
 import random
 import re
-from contextlib import contextmanager
 from itertools import accumulate
 
 import pytest
@@ -14,29 +13,9 @@ from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.operators.positions import attach_terms
 from shelfcast.operators.replenishment import replenishment_plan
 from shelfcast.operators.scaling import matching, numbered, ranked
-from shelfcast.plans import cleaning, history, refresh, reports
+from shelfcast.plans import cleaning, forecasting, history, refresh, reports
 from shelfcast.sources.tables import read_demand, read_feeds
-from tests.support import assert_same_rows, frame, records, series
-
-
-@contextmanager
-def session_settings(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
+from tests.support import assert_same_rows, frame, records, series, session_settings
 
 
 def test_consolidation_folds_copies_before_its_two_shuffles(spark, small_data, plan_of):
@@ -78,6 +57,24 @@ def test_a_batch_does_not_read_earlier_periods(spark, small_data, plan_of):
     assert "GreaterThanOrEqual(date,2024-10-01)" in plan and "BroadcastHashJoin" in plan
 
 
+def test_the_snapshot_shuffles_only_recent_months(spark, small_data, plan_of):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(reports.lowest_cover(spark, small_data))
+    assert "GreaterThanOrEqual(date,2024-08-" in plan and "LessThan(date,2024-08-" in plan
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("job", [reports.regional_performance, reports.top_skus_by_revenue])
+def test_revenue_reports_skip_the_work_per_series(spark, small_data, plan_of, job):
+    assert "units_sold#" not in "".join(re.findall("Window.*", plan_of(job(spark, small_data))))
+
+
+def test_few_groups_are_broadcast_to_their_many_series(spark, small_data, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(forecasting.forecast_new_products(spark, small_data))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+
+
 def test_every_planner_join_splits_a_hot_key(spark, plan_of, monkeypatch):
     positions = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "id AS position_id",

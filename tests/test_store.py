@@ -1,5 +1,6 @@
 """Job output is published whole or not at all."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,8 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfcast.sources import store as store_module
+from shelfcast import cluster
+from shelfcast.schemas import REPORT_KEY
 from shelfcast.sources.store import Store
+from tests.support import csv_lines, current_folder, frame, series, session_settings, values
 
 
 @pytest.fixture
@@ -67,22 +70,19 @@ def test_upsert_replaces_whole_keys_without_rewriting_the_rest(spark, output, ro
     assert store.folders("t")[0] == base
 
 
-def test_many_changes_are_folded_into_one_folder(spark, output, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGES", 2)
+def test_many_changes_stay_in_one_folder(spark, output, rows):
     store = Store(spark, output)
     for n in range(6):
         store.upsert("t", rows(("same", n), (f"k{n}", n)), ["key"])
-        assert store.append("log", rows(("x", n))).collect() == [("x", n)]
         store.commit()
     reader = Store(spark, output)
     assert reader.version == 6
-    assert len(reader.folders("t")) <= 3
+    assert len(reader.folders("t")) == 2
     assert content(reader) == [(f"k{n}", n) for n in range(6)] + [("same", 5)]
-    assert content(reader, "log") == [("x", n) for n in range(6)]
 
 
 def test_a_large_change_leaves_one_folder_to_read(spark, output, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "LARGE_CHANGES_BYTES", 0)
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 10_000)
     store = Store(spark, output)
     store.upsert("t", rows(("a", 1), ("k0", 9)), ["key"])
     store.upsert("t", rows(*((f"k{n}", n) for n in range(2000))), ["key"])
@@ -90,8 +90,7 @@ def test_a_large_change_leaves_one_folder_to_read(spark, output, rows, monkeypat
     assert content(store)[:2] == [("a", 1), ("k0", 0)] and store.read("t").count() == 2001
 
 
-def test_small_changes_never_rewrite_a_large_table(spark, output, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGES", 3)
+def test_small_changes_neither_rewrite_nor_shuffle_a_large_table(spark, output, rows, plan_of):
     store = Store(spark, output)
     expected = {f"k{n}": n for n in range(5000)}
     store.upsert("t", rows(*expected.items()), ["key"])
@@ -100,8 +99,42 @@ def test_small_changes_never_rewrite_a_large_table(spark, output, rows, monkeypa
         change = {f"k{n}": None, "same": n, "k0": 7 if n > 4 else None}
         store.upsert("t", rows(*change.items()), ["key"], keep=F.isnotnull("value"))
         expected |= change
-    assert store.folders("t")[0] == base and len(store.folders("t")) <= 4
+    assert store.folders("t")[0] == base and len(store.folders("t")) == 2
     assert content(store) == sorted((it for it in expected.items() if None not in it), key=repr)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert re.findall(r"\w*Exchange", plan_of(store.read("t"))) == ["BroadcastExchange"]
+
+
+def test_only_touched_quarters_are_read_and_rewritten(spark, output, monkeypatch, plan_of):
+    store = Store(spark, output)
+    store.upsert("t", frame(spark, "demand_history", series([1] * 9)), REPORT_KEY)
+    first, second, third = store.folders("t")
+    batch = frame(spark, "demand_history", series([7], "2023-05-01"))
+    opened = store.read_matching("t", batch, REPORT_KEY).inputFiles()
+    assert opened and all(second in path for path in opened)
+
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
+    summer = frame(spark, "demand_history", series([1] * 3, "2023-07-01"))
+    store.upsert("t", batch, REPORT_KEY, withdrawn=summer)
+    store.commit()
+    assert [folder == first for folder in store.folders("t")] == [True, False]
+    assert not {second, third} & set(store.folders("t"))
+    assert values(store.read("t"), "units_sold") == [1, 1, 1, 1, 7, 1]
+    assert "Join" not in plan_of(store.read("t"))
+    assert not any(first.startswith(folder) for folder in store.superseded_folders())
+
+
+def test_the_pointer_follows_commits_also_after_a_stop(spark, output, rows, monkeypatch):
+    store = Store(spark, output)
+    store.replace("t", rows(("a", 1)), "csv")
+    store.commit()
+    store.replace("t", rows(("b", 2)), "csv")
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_move_pointers", lambda _: None)
+        store.commit()
+    assert csv_lines(current_folder(output, "t")) == [{"key": "a", "value": "1"}]
+    Store.for_job(spark, "next job", output)
+    assert csv_lines(current_folder(output, "t")) == [{"key": "b", "value": "2"}]
 
 
 def test_a_table_keeps_to_one_key(spark, output, rows):

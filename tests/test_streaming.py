@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.plans.shared_sql import KEPT_REPORTS
 from shelfcast.sources.store import Store
@@ -13,6 +14,7 @@ from shelfcast.streaming import feeds, feeds_sql, monitors, monitors_sql
 from shelfcast.streaming.runner import Pace
 from tests.awkward_data import write_awkward_tables
 from tests.support import (
+    SCHEMAS,
     assert_same_rows,
     day,
     forecast_rows,
@@ -80,6 +82,23 @@ def test_batches_stops_and_replays_do_not_matter(spark, tmp_path, output, monkey
         assert_same_rows(quarantined, run_sql(whole, rejected))
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_every_batch_is_read_once(spark, tmp_path, monkeypatch, job):
+    table, queries, start = STREAMS[job][0][0], [], DataStreamWriter.start
+    whole = write_awkward_tables(tmp_path / "whole", seed=10)
+    inbox = write_tables(tmp_path / "inbox", **dict.fromkeys(SCHEMAS.keys() - {table}, []))
+    for first in (0, 100):
+        write_tables(inbox, **{table: table_rows(whole, table)[first : first + 100]})
+
+    def start_and_note(writer, **options):
+        queries.append(start(writer, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    job(spark, inbox, pace=Pace(files_per_batch=1))
+    assert [progress["numInputRows"] for progress in queries[0].recentProgress] == [100, 100]
+
+
 def test_an_alert_opens_and_clears_as_reports_arrive(spark, tmp_path, output):
     def alerts_after(*reports):
         inbox = write_tables(tmp_path / "inbox", demand_history=reports)

@@ -179,3 +179,12 @@ def test_the_intake_report_accounts_for_every_sample_row(spark, sample_data):
 def test_no_workbooks_give_an_empty_table(spark, tmp_path):
     data = write_tables(tmp_path, feed_workbooks=[])
     assert workbooks.consolidate_workbooks(spark, data).isEmpty()
+
+
+def test_a_sheet_with_impossible_row_numbers_is_set_aside(spark, tmp_path):
+    numberings = [[1, 2, 3], [1, 2, 9_999_999_999], [1, 2, 2], [1, 0, 2]]
+    sheets = (workbook([AU_HEADERS, AU_ROW, AU_ROW], row_numbers=it) for it in numberings)
+    data = write_tables(tmp_path, feed_workbooks=[upload(n, it) for n, it in enumerate(sheets)])
+    verdicts = values(workbooks.workbook_intake_report(spark, data), "status", by=["file_id"])
+    assert verdicts == ["ok", "unreadable", "unreadable", "unreadable"]
+    assert values(workbooks.read_workbooks(spark, data), "file_id") == [0, 0]

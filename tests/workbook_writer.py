@@ -1,6 +1,7 @@
 """Builds small XLSX files for the tests."""
 
 import io
+import itertools
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -13,7 +14,7 @@ class RawCell(str):
     """A cell given as its XML, with `{at}` standing for its address."""
 
 
-def workbook(rows, shared_strings=True, leave_out=()) -> bytes:
+def workbook(rows, shared_strings=True, leave_out=(), row_numbers=None) -> bytes:
     """A workbook whose first tab holds `rows`, though it is stored after a scratch tab.
 
     Text becomes a string cell, a number a numeric cell, None no cell and an empty list no row.
@@ -38,7 +39,7 @@ def workbook(rows, shared_strings=True, leave_out=()) -> bytes:
             f'<row r="{n}">'
             + "".join(cell(f"{_letters(column)}{n}", value) for column, value in enumerate(row))
             + "</row>"
-            for n, row in enumerate(content, 1)
+            for n, row in zip(row_numbers or itertools.count(1), content, strict=False)
             if row
         )
         return f'<worksheet xmlns="{MAIN}"><sheetData>{xml}</sheetData></worksheet>'
