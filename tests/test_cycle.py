@@ -13,7 +13,7 @@ from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.plans import cycle
 from shelfcast.plans.consolidation_sql import CONSOLIDATED_SALES
 from shelfcast.plans.forecasting import tune_forecast_settings
-from shelfcast.plans.replenishment import order_totals
+from shelfcast.plans.replenishment import export_planner_list, order_totals
 from shelfcast.plans.replenishment_sql import REPLENISHMENT_PLAN
 from shelfcast.settings import URGENCY_LEVELS, US, ForecastSettings, Policy
 from shelfcast.sources.store import Store
@@ -154,6 +154,7 @@ def test_publishing_hands_over_every_result_from_one_fit(spark, data, output, mo
     sign_off = json_lines(current_folder(output, "sign_off"))
     assert [row["row_count"] for row in sign_off if row["section"] == "total"] == [29]
     assert order_totals(spark, "/no/tables/here", plan_dir=output).collect() == [(1, 35, 140.0)]
+    assert export_planner_list(spark, "/no/tables/here", plan_dir=output).first().sku == "planned"
 
 
 def test_a_fact_table_from_another_job_is_not_taken_for_finished(spark, data, output):
