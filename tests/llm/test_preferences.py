@@ -1,5 +1,7 @@
 """Shared turns become the prompt, and only answers are learned. All chat turns are made up."""
 
+from itertools import compress
+
 import pytest
 
 from shelfcast.llm import byte_bpe
@@ -41,10 +43,7 @@ def test_the_prompt_ends_at_the_first_difference(spark, spell):
     assert row["prompt_turns"] == 3
     assert [row[name] for name in SECTIONS] == expected
     assert [spell(row[f"{name}_ids"]) for name in SECTIONS] == expected
-    learned = [
-        spell(token for token, on in zip(row[f"{side}_ids"], row[f"{side}_mask"], strict=True) if on)
-        for side in ("chosen", "rejected")
-    ]
+    learned = [spell(compress(row[f"{side}_ids"], row[f"{side}_mask"])) for side in SECTIONS[1:]]
     assert learned == ["Four<|im_end|>Welcome<|im_end|>", "Five<|im_end|>"]
 
 
@@ -82,7 +81,8 @@ def test_a_very_long_conversation_continues_in_further_rows(spark, spell):
 
 
 def test_clashing_columns_and_empty_tables(spark):
-    turns = table(spark, f"{TURNS}, side int, chosen int, part int", [(1, 0, "user", "Hi", 1, 2, 3)])
+    schema = f"{TURNS}, side int, chosen int, part int"
+    turns = table(spark, schema, [(1, 0, "user", "Hi", 1, 2, 3)])
     (row,) = records(format_preferences(turns, turns))
     assert (row["part"], row["prompt_turns"], row["chosen"]) == (0, 1, "")
     assert pairs(spark, [], []) == []

@@ -69,8 +69,8 @@ def test_unlabelled_documents_are_told_apart(corpus, model):
 
 
 def test_the_standard_voters_need_no_labels(corpus):
-    kept = set(values(toxicity.drop_toxic(corpus, toxicity.train_toxicity(corpus)), "doc_id", by=()))
-    dropped = set(range(1500)) - kept
+    kept = toxicity.drop_toxic(corpus, toxicity.train_toxicity(corpus))
+    dropped = set(range(1500)) - set(values(kept, "doc_id", by=()))
     assert dropped <= set(range(0, 1500, 14)) and len(dropped) > 100
 
 
@@ -96,6 +96,7 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 def test_the_job_is_accurate_on_held_out_labels(spark, sample_data):
     scored = {row["doc_id"]: row for row in records(jobs.toxicity_scores(spark, sample_data))}
     assert all(it["held_out"] == (zlib.crc32(b"%d" % n) % 3 == 1) for n, it in scored.items())
-    held_out = [row for row in table_rows(sample_data, "labels") if scored[row["doc_id"]]["held_out"]]
+    labels = table_rows(sample_data, "labels")
+    held_out = [row for row in labels if scored[row["doc_id"]]["held_out"]]
     right = [scored[row["doc_id"]]["predicted"] == row["toxic"] for row in held_out]
     assert len(scored) == len(table_rows(sample_data, "documents")) and np.mean(right) >= 0.94
