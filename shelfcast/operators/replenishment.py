@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import format_date, shift_days
 from shelfcast.functions.money import money_sum_or_zero
 from shelfcast.functions.numbers import round_exact, sum_or_zero, to_whole
-from shelfcast.functions.stock import net_requirement, order_quantity, order_urgency, urgency_rank
-from shelfcast.operators.positions import attach_forecast, blocking_problems
+from shelfcast.functions.stock import (
+    is_below_safety,
+    net_requirement,
+    order_quantity,
+    order_urgency,
+    stock_left,
+    urgency_rank,
+)
+from shelfcast.operators.positions import (
+    attach_forecast,
+    attach_forecast_total,
+    blocking_problems,
+    with_figures,
+)
 from shelfcast.operators.projection import first_breach
 from shelfcast.operators.scaling import numbered
 from shelfcast.schemas import SERIES
@@ -109,6 +121,25 @@ def decide_orders(assessed: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
+def order_values(
+    positions: DataFrame, forecasts: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
+    """The plan's decisions, quantities and values without its dates, which need no forecast path.
+
+    Stock only falls, so it breaches the safety level at some date exactly if it does at the last.
+    """
+    stock, average = F.col("current_inventory"), F.col("forecast_monthly_avg")
+    at_the_end = stock_left(stock, F.col("forecast_total"))
+    breaches = is_below_safety(at_the_end, average, policy.safety_cover)
+    requirement = net_requirement(stock, average, F.col("lead_time_weeks"), policy.target_cover)
+    return (
+        attach_forecast_total(with_figures(positions).where("moq > 0"), forecasts)
+        .withColumn("order_needed", reorder_decision(breaches, policy.target_cover))
+        .withColumn("order_qty", order_quantity(requirement, F.col("moq"), F.col("order_needed")))
+        .withColumn("order_value_usd", round_exact(order_cost(F.col("order_qty"), policy), 2))
+    )
+
+
 def current_cover() -> Column:
     """A position's months of stock. Unknown cover counts as none, and so asks for an order."""
     return F.coalesce("coverage_months", F.lit(0.0))

@@ -88,7 +88,11 @@ def order_totals(
     spark: SparkSession, data_dir: str, policy: Policy = Policy(), plan_dir: str | None = None
 ) -> DataFrame:
     """Give the plan's bottom line in one row: needed orders, their units and their cost."""
-    return replenishment.order_totals(read_plan(spark, data_dir, policy, plan_dir))
+    if plan_dir:
+        return replenishment.order_totals(read_plan(spark, data_dir, policy, plan_dir))
+    positions = with_terms(read_positions(spark, data_dir), data_dir, policy)
+    orders = replenishment.order_values(positions, read_forecasts(spark, data_dir), policy)
+    return replenishment.order_totals(orders)
 
 
 def planner_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
