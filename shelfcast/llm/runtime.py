@@ -2,14 +2,16 @@
 
 import os
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import new_run_folder
+from shelfcast.llm.columnar import PORTION_BYTES, lengths_of, portions
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -56,6 +58,23 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     return built
 
 
+def portion_udf(
+    function: Callable[[pa.Array], pa.Array], result_type: str, budget: int = PORTION_BYTES
+) -> Callable:
+    """An Arrow UDF for large cells that hands back each portion's result as soon as it is made.
+
+    The function must be repeatable. It is marked otherwise only so that Spark does not evaluate it
+    again for each use of its result.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            yield from (function(rows[part]) for part in portions(lengths_of(rows), budget))
+            pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()
+
+
 def read_tokenizer_file(name: str) -> bytes:
     """A tokenizer file, by its path or by its name in the folder that TOKENIZER_DIR names."""
     path = Path(name)

@@ -8,6 +8,7 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columnar import changes, flat_lists, in_portions, rows_of, to_lists
+from shelfcast.llm.columnar import changes, flat_lists, rows_of, to_lists
 from shelfcast.llm.label_model import LabelModel, fit_label_model, fit_logistic, sigmoid
-from shelfcast.llm.runtime import per_worker, staged
+from shelfcast.llm.runtime import per_worker, portion_udf, staged
 from shelfcast.llm.toxicity_voters import (
     STANDARD_VOTERS,
     WHOLE_WORD,
@@ -44,6 +45,9 @@ CANDIDATE_TERMS = 2000
 _COVER_DEPTH = 4
 _CONSTANT_PENALTY, _HIT_PENALTY, _WORD_PENALTY = 0.03, 0.3, 1.0
 
+# Words and stems take dozens of times the room of their text, so the portions are small.
+_over_texts = partial(portion_udf, budget=2**19)
+
 
 class ToxicityModel(NamedTuple):
     """The voters, what was learned about them, and the classifier's `weights`."""
@@ -143,11 +147,7 @@ def _score(documents: DataFrame, model: ToxicityModel, text: str) -> Column:
         found = _Features(count_hits(voters, texts, words), words.row, words.buckets(WORD_BUCKETS))
         return pa.array(sigmoid(found.scores(weights())))
 
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return in_portions(score_part, texts)
-
-    return toxicity(_readable(text))
+    return _over_texts(score_part, "double")(_readable(text))
 
 
 def _label_sample(labels: DataFrame, texts: DataFrame, rows: int) -> DataFrame:
@@ -174,10 +174,7 @@ def _mine_lexicons(examples: DataFrame, most_texts: int) -> list[Lexicon]:
         offsets = np.searchsorted(row[order], np.arange(len(texts) + 1))
         return to_lists(pa.concat_arrays(found).take(order), offsets)
 
-    @F.arrow_udf("array<struct<stem: int, term: string>>")
-    def terms_of(texts: pa.Array) -> pa.Array:
-        return in_portions(terms_of_part, texts)
-
+    terms_of = _over_texts(terms_of_part, "array<struct<stem: int, term: string>>")
     terms = examples.withColumns({"text_hash": F.xxhash64("text"), "terms": terms_of("text")})
     terms = terms.select("text_hash", "toxic", F.inline("terms")).where("term != ''")
     counts = terms.groupBy("stem", "term").agg(
@@ -227,12 +224,10 @@ def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel
     """The label model for the votes on all texts, and those texts' size in bytes."""
     bits = 1 << np.arange(len(voters))
 
-    @F.arrow_udf("long")
-    def pattern_of(batch: pa.Array) -> pa.Array:
-        return in_portions(
-            lambda part: pa.array((count_hits(voters, part, words_of(part)) > 0) @ bits), batch
-        )
+    def pattern_of_part(part: pa.Array) -> pa.Array:
+        return pa.array((count_hits(voters, part, words_of(part)) > 0) @ bits)
 
+    pattern_of = _over_texts(pattern_of_part, "long")
     voted = texts.withColumns({"pattern": pattern_of("text"), "size": F.octet_length("text")})
     patterns = voted.groupBy("pattern", "toxic").agg(F.count("*"), F.sum("size"))
     patterns = patterns.limit(MOST_PATTERNS + 1).toArrow()
@@ -254,10 +249,7 @@ def _features(voters: Sequence[Voter], sample: DataFrame) -> _Features:
         buckets = to_lists(words.buckets(WORD_BUCKETS), np.searchsorted(words.row, rows))
         return pa.StructArray.from_arrays([hits, buckets], ["hits", "buckets"])
 
-    @F.arrow_udf("hits array<double>, buckets array<int>")
-    def describe(texts: pa.Array) -> pa.Array:
-        return in_portions(describe_part, texts)
-
+    describe = _over_texts(describe_part, "hits array<double>, buckets array<int>")
     found = sample.select(F.xxhash64("text").alias("order"), describe("text").alias("features"))
     found = found.toArrow().sort_by("order")["features"]
     found = pa.concat_arrays([*found.chunks, describe_part(pa.array([""])).cast(found.type)])
