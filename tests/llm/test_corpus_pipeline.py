@@ -10,7 +10,7 @@ PASSAGE = prose(-1, 60)
 
 
 def write_corpus(spark, folder, texts, toxic) -> str:
-    rows = [(n, text, "en", None, text and len(text), "extra") for n, text in texts.items()]
+    rows = [(n, text, "en", None, len(text or ""), "extra") for n, text in texts.items()]
     corpus = table(spark, f"{DOCUMENTS}, removed_spans string", rows)
     corpus.coalesce(2).write.parquet(f"{folder}/documents.parquet")
     labels = table(spark, "doc_id long, toxic int", [(n, int(n in toxic)) for n in texts])
