@@ -95,4 +95,4 @@ def document_key(doc_id: str, text: str) -> dict[str, Column]:
 
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one struct, which keeps their names from clashing with working columns."""
-    return F.struct(*(rows[position] for position in range(len(rows.columns))))
+    return F.struct(rows["*"])
