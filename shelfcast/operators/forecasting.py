@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(seasonal_model)
 MIN_KNOWN_ROWS = 2
 MODEL_SETTINGS = ("flexibility", "harmonics")
 
+_FIT_FAILED = "the fit gave no usable figures"
 _ESTIMATES = ArrayType(schema_of(date=DATE, **dict.fromkeys(seasonal_model.ESTIMATES, DOUBLE)))
 
 
@@ -75,7 +76,7 @@ def fit_forecast(series: DataFrame, settings: ForecastSettings = ForecastSetting
     return estimate(series, F.col("reports"), future, settings).withColumns(
         {
             "status": F.when(failed, "failed").otherwise(F.col("status")),
-            "reason": F.when(failed, "the fit gave no usable figures").otherwise(F.col("reason")),
+            "reason": F.when(failed, _FIT_FAILED).otherwise(F.col("reason")),
         }
     )
 
@@ -123,9 +124,15 @@ def finalise_forecast(fitted: DataFrame, *carried: str) -> DataFrame:
 
 
 def actuals(series: DataFrame) -> DataFrame:
-    """The observed whole units of every prepared series that is long enough, fitted or not."""
-    reports = series.where("status != 'too_short'").select(*SERIES, *LABELS, F.inline("reports"))
-    units = F.coalesce(to_whole(F.col("units"), *REPORT_KEY), F.lit(0))
+    """The observed whole units of every prepared series that is long enough, fitted or not.
+
+    Units too large for a whole number stop the job, unless they have already got their series
+    reported as a failed fit. Then they show as null, and the other series carry on.
+    """
+    reports = series.where("status != 'too_short'").select("*", F.inline("reports"))
+    is_reported = F.col("reason").eqNullSafe(_FIT_FAILED) & (F.col("units") >= 2.0**63)
+    whole = F.coalesce(to_whole(F.col("units"), *REPORT_KEY), F.lit(0))
+    units = F.when(is_reported, None).otherwise(whole)
     return reports.select(*SERIES, *LABELS, "date", units.alias("actual_units"))
 
 

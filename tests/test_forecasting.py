@@ -163,7 +163,9 @@ def test_the_job_reports_skipped_series_and_writes_both_formats(spark, tmp_path,
     assert (len(lines), list(lines[0]), lines[0]["date"]) == (6, FORECASTS.names, "2023-07-01")
     assert json_lines(store.folders("forecasts_json")[0])[0]["category"] is None
     assert len(csv_lines(store.folders("actuals_csv")[0])) == 18
-    assert len(json_lines(store.folders("actuals_json")[0])) == 18
+    actuals = json_lines(store.folders("actuals_json")[0])
+    assert len(actuals) == 18
+    assert {row["actual_units"] for row in actuals if row["sku"] == "absurd"} == {None, 1}
 
 
 def test_missing_history_columns_are_named(spark, history, tmp_path):
