@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from shelfcast.llm.columnar import (
     flat_bytes,
@@ -23,7 +22,7 @@ from shelfcast.llm.columnar import (
     to_lists,
 )
 from shelfcast.llm.pair_merging import PairMerger
-from shelfcast.llm.runtime import per_worker, read_tokenizer_file, utf8_bytes
+from shelfcast.llm.runtime import per_worker, portion_udf, read_tokenizer_file, utf8_bytes
 from shelfcast.llm.word_memo import WordMemo
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -42,13 +41,8 @@ def encode_texts(
     """
     content = read_tokenizer_file(ranks_file)
     encoder = per_worker(documents.sparkSession, lambda: Encoder(parse_ranks(content)))
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return encoder().encode(texts)
-
-    # Encoding is repeatable. The mark only stops Spark from repeating it for each use of the ids.
-    return documents.withColumn(ids, encode.asNondeterministic()(utf8_bytes(text)))
+    encode = portion_udf(lambda texts: encoder().encode(texts), "array<int>")
+    return documents.withColumn(ids, encode(utf8_bytes(text)))
 
 
 def decode_ids(
@@ -61,23 +55,31 @@ def decode_ids(
     """
     content = read_tokenizer_file(ranks_file)
     spellings = per_worker(rows.sparkSession, lambda: _spellings(parse_ranks(content)))
-
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        return in_portions(lambda part: _spell(part, spellings()), lists)
-
+    decode = portion_udf(lambda lists: _spell(lists, spellings()), "binary")
     return rows.withColumn(decoded, decode(ids))
 
 
-def id_bytes(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout that trainers load."""
+def encode_and_decode(
+    documents: DataFrame, ranks_file: str = RANKS_FILE, text: str = "text"
+) -> DataFrame:
+    """Both steps in one pass, for writing token files along with the proof that they lose nothing.
+
+    Adds `id_bytes`, the ids as the little-endian unsigned 32-bit integers that trainers load, and
+    `decoded`, the bytes that they spell. Texts, rows and columns are treated as in `encode_texts`.
+    """
+    content = read_tokenizer_file(ranks_file)
+    encoder = per_worker(documents.sparkSession, lambda: Encoder(parse_ranks(content)))
 
-    @F.arrow_udf(BinaryType())
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        values, offsets = flat_lists(lists)
-        return to_binary(values.to_numpy().astype("<i4", copy=False).view(np.uint8), 4 * offsets)
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        values, offsets = flat_lists(ids)
+        packed = to_binary(values.to_numpy().astype("<u4").view(np.uint8), 4 * offsets)
+        decoded = _spell(ids, encoder().spellings)
+        return pa.StructArray.from_arrays([packed, decoded], ["id_bytes", "decoded"])
 
-    return as_bytes(ids)
+    both = portion_udf(there_and_back, "id_bytes binary, decoded binary")(utf8_bytes(text))
+    fields = {name: F.col("decoded")[name] for name in ("id_bytes", "decoded")}
+    return documents.withColumn("decoded", both).withColumns(fields)
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -91,7 +93,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._spellings = _spellings(ranks)
+        self.spellings = _spellings(ranks)
         self._merger = PairMerger(ranks)
         self._memo = WordMemo(self._encode_words)
 
@@ -108,7 +110,7 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """A piece that is itself a token is that token, whether or not merging would reach it."""
-        whole = pc.index_in(pieces, self._spellings)
+        whole = pc.index_in(pieces, self.spellings)
         is_token = whole.is_valid()
         merged = to_lists(*self._merger.merge(*flat_bytes(pc.if_else(is_token, b"", pieces))))
         return pc.if_else(is_token, to_lists(whole, np.arange(len(whole) + 1)), merged)

@@ -39,11 +39,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with checksums of the ids and of the bytes."""
-    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"))
-    return byte_bpe.decode_ids(encoded).select(
+    return byte_bpe.encode_and_decode(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.id_bytes("token_ids"), 256).alias("ids_sha256"),
+        F.expr("octet_length(id_bytes) DIV 4").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -59,6 +59,8 @@ class WordMemo:
         new_results = self._compute([word.decode(errors="replace") for word in raw])
         self._words = pa.concat_arrays([self._words, new_words])
         self._results = pa.concat_arrays([self._results, new_results])
+        # Arrow's pool would otherwise hold on to every outgrown copy of the memo.
+        pa.default_memory_pool().release_unused()
         return self._results.take(places[coded.indices.to_numpy()]), offsets
 
     def _forget(self) -> None:

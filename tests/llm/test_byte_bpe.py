@@ -92,4 +92,4 @@ def test_the_job_digests_every_document_and_encodes_it_once(spark, small_data, e
     result = jobs.bpe_round_trip(spark, small_data)
     assert values(result, "n_tokens", "ids_sha256", "decoded_sha256", by=["doc_id"]) == expected
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode(") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("apply(") == 1 and "Exchange" not in plan
