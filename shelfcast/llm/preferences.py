@@ -12,19 +12,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import broadcast_if_small
 from shelfcast.llm.byte_bpe import RANKS_FILE, Encoder, parse_ranks
-from shelfcast.llm.columnar import (
-    flat_lists,
-    joined_lists,
-    lengths_of,
-    portions,
-    to_lists,
-)
-from shelfcast.llm.runtime import per_worker, read_tokenizer_file
-from shelfcast.operators.scaling import look_up
+from shelfcast.llm.columnar import flat_lists, joined_lists, lengths_of, portions, to_lists
+from shelfcast.llm.runtime import per_worker, read_tokenizer_file, staged
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLES = ("assistant",)
@@ -60,22 +54,20 @@ def format_preferences(
       reach `turns_per_row`. Then it continues in further parts, to be joined in order.
     - Other columns are ignored, and empty tables give no rows.
     """
-    turns = _aligned_turns(chosen, rejected)
-    differs = F.when(~F.forall("messages", lambda it: it["chosen"] & it["rejected"]), F.col("turn"))
-    forks = turns.groupBy("conv_id").agg(F.min(differs).alias("fork"))
-    is_prompt = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True)).alias("is_prompt")
-    messages = look_up(turns, forks, ["conv_id"]).select(
-        "conv_id", "turn", is_prompt, F.inline("messages")
+    turns = _messages(chosen, "chosen").unionByName(
+        _messages(rejected, "rejected"), allowMissingColumns=True
+    )
+    turns = turns.withColumn("part", F.expr(f"turn DIV {turns_per_row:d}"))
+    pairs = _paired(turns).join(broadcast_if_small(_forks_of_long(turns)), "conv_id", "left")
+
+    agree = F.array_append(F.zip_with(*_SIDES, lambda ours, theirs: ours.eqNullSafe(theirs)), False)
+    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.array_position(agree, False) - 1)
+    sections = pairs.withColumn("shared", shared.cast("int")).selectExpr(
+        "conv_id",
+        "part",
+        "slice(chosen, 1, shared) AS prompt",
+        *(f"slice({side}, shared + 1, size({side})) AS {side}" for side in _SIDES),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "is_prompt", *_SIDES)))
-    part = F.expr(f"turn DIV {turns_per_row:d}").alias("part")
-    pairs = messages.groupBy("conv_id", part).agg(in_order.alias("messages"))
-
-    def completion(side: str) -> Column:
-        return F.filter("messages", lambda it: it[side] & ~it["is_prompt"]).alias(side)
-
-    prompt = F.filter("messages", lambda it: it["is_prompt"]).alias("prompt")
-    sections = pairs.select("conv_id", "part", prompt, *map(completion, _SIDES))
     content, roles = read_tokenizer_file(ranks_file), list(trained_roles)
     template = per_worker(chosen.sparkSession, lambda: _Template(parse_ranks(content), roles))
     id_type = sections.schema["conv_id"].dataType.simpleString()
@@ -85,22 +77,28 @@ def format_preferences(
     )
 
 
-def _aligned_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per conversation and turn, its distinct `messages` and the sides on which each occurs."""
+def _messages(turns: DataFrame, side: str) -> DataFrame:
+    """Each turn as a struct in the column `side`."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn")
+    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    message = F.struct(turn, *texts).alias(side)
+    return turns.where(F.isnotnull("conv_id")).select("conv_id", turn, message)
+
+
+def _paired(turns: DataFrame) -> DataFrame:
+    """Both sides' messages in order, per conversation and part. This is the one large shuffle."""
+    sides = (F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES)
+    return turns.groupBy("conv_id", "part").agg(*sides)
 
-    def tagged(turns: DataFrame, side: str) -> DataFrame:
-        return turns.where(F.isnotnull("conv_id")).select(
-            "conv_id",
-            F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-            F.lit(side).alias("side"),
-        )
 
-    both = tagged(chosen, "chosen").union(tagged(rejected, "rejected"))
-    sides = (F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
-    messages = both.groupBy("conv_id", "turn", "role", "text").agg(*sides)
-    message = F.struct("role", "text", *_SIDES)
-    return messages.groupBy("conv_id", "turn").agg(F.collect_list(message).alias("messages"))
+def _forks_of_long(turns: DataFrame) -> DataFrame:
+    """For the conversations of several parts, the first part in which the sides differ."""
+    long = staged(turns.where("part != 0").select("conv_id").distinct(), "long-conversations")
+    if long.isEmpty():
+        return long.withColumn("fork", F.lit(0))
+    pairs = _paired(turns.join(broadcast_if_small(long), "conv_id", "left_semi"))
+    forks = pairs.where("chosen != rejected").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    return staged(forks, "forks")
 
 
 def _render(template, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
