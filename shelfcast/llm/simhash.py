@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from shelfcast.cluster import broadcast_if_small
 from shelfcast.llm.bk_tree import build_tree, search_tree
 from shelfcast.llm.components import connected_components, spanning_stars
-from shelfcast.llm.runtime import staged, utf8_bytes, whole_row
+from shelfcast.llm.runtime import document_key, staged, utf8_bytes, whole_row
 from shelfcast.operators.scaling import look_up, spread
 
 SHINGLE_WORDS = 3
@@ -61,11 +61,12 @@ def drop_near_duplicates(
     It is the one with the smallest id. Among rows that share this id, the text's hash decides.
     """
     _, groups = _group(documents, shingle_words, max_distance, doc_id, text)
-    key = _precedence(F.col(doc_id), F.xxhash64(text)).alias("first")
-    rows = documents.select(key, whole_row(documents).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("first").orderBy("first"))
+    key = document_key(doc_id, text)
+    firsts = groups.select(F.xxhash64("first.doc_id"), "first.hash").toDF(*key)
+    rows = documents.select(*key.values(), whole_row(documents)).toDF(*key, "row")
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     single = rows.withColumn("copy", copy).where("copy = 1")
-    return single.join(groups, "first", "left_semi").select("row.*")
+    return single.join(firsts, list(key), "left_semi").select("row.*")
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -15,7 +15,7 @@ from shelfcast.llm import jobs, simhash
 from shelfcast.llm.bk_tree import build_tree, search_tree
 from shelfcast.llm.components import connected_components, spanning_stars
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
-from tests.support import records, table_rows, values
+from tests.support import records, session_settings, table_rows, values
 
 
 def expected_fingerprint(text) -> int:
@@ -106,3 +106,10 @@ def test_the_job_matches_brute_force(spark, small_data):
     result = jobs.near_duplicates(spark, small_data)
     expected = [(f"{number:016x}", roots[doc_id]) for doc_id, number in enumerate(prints)]
     assert values(result, "fingerprint", "component_id", by=["doc_id"]) == expected
+
+
+def test_dropping_shuffles_the_texts_once(spark, small_data, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(jobs.read_table(spark, small_data, "documents"))
+        above_the_scan, _, _ = plan_of(kept).partition("FileScan")
+    assert above_the_scan.count("Exchange") == 1
