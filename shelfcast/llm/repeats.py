@@ -153,14 +153,17 @@ def _cut_out(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _divide(
     depth: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From runs to the shorter runs of a longer anchor."""
+    """From runs to the shorter runs of a longer anchor. Most are equal, and are folded at once."""
     for batch in batches:
         for part in portions(batch["windows"].to_numpy() * depth):
             whole = batch[part]
             runs = anchored_runs(*flat_bytes(whole["bytes"]), depth, anchor_bytes)
             found = _run_columns(whole, runs.row, runs.start, runs.windows, runs.anchor, depth)
             found["start"] = runs.start + whole["start"].to_numpy()[runs.row]
-            yield pa.record_batch(found | {"copies": whole["copies"].take(runs.row)})
+            codes = found["bytes"].dictionary_encode().indices.to_numpy()
+            copies = np.bincount(codes, whole["copies"].to_numpy()[runs.row]).astype(np.int64)
+            distinct = pa.record_batch(found).take(np.unique(codes, return_index=True)[1])
+            yield distinct.append_column("copies", pa.array(copies))
 
 
 def _run_columns(texts: pa.RecordBatch, row, start, windows, anchor, depth: int) -> dict:
