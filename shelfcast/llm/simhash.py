@@ -4,12 +4,15 @@ Fingerprints within d bits of each other agree on at least one of d + 1 bands of
 distinct fingerprint goes to one shard per band, chosen by that band's bits, and near ones are sure
 to meet. Every shard becomes a BK-tree that its own members search. A crowded shard is split into
 several trees, and these are broadcast to its other parts, or joined to them if they are too large.
+
+A shard's work grows with the square of its trees. So where very many fingerprints agree on a band,
+their other bits are banded in turn (Manku et al., WWW 2007), which deals them out to many shards.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched, islice, pairwise, repeat
+from functools import partial, reduce
+from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,10 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 TREE_NODES = 8192
+BUCKET_TREES = 8
+
+# At a distance of 2 this leaves 14 bits open, too few for a bucket to outgrow two trees.
+_MOST_DIVISIONS = 3
 
 
 def near_duplicate_groups(
@@ -86,20 +93,19 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_links(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tree_nodes: int = TREE_NODES
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    tree_nodes: int = TREE_NODES,
+    bucket_trees: int = BUCKET_TREES,
 ) -> DataFrame:
     """Links (`node`, `other`) that connect just what all pairs within `max_distance` bits would.
 
     Tasks reduce their pairs to stars, so a dense cluster yields no more links than it has members.
+    `tree_nodes` and `bucket_trees` size the work of a task, and do not affect what is connected.
     """
-    shards = max(1, math.ceil(4 * fingerprints.count() / tree_nodes))
-    bounds = [64 * band // (max_distance + 1) for band in range(max_distance + 2)]
-    shard_by_band = (
-        F.pmod(F.xxhash64(_bits(low, high)), F.lit(shards)) + band * shards
-        for band, (low, high) in enumerate(pairwise(bounds))
-    )
-    distinct = fingerprints.select("fingerprint").distinct()
-    members = distinct.withColumn("shard", F.explode(F.array(*shard_by_band)))
+    shards = (max_distance + 1) * max(1, math.ceil(4 * fingerprints.count() / tree_nodes))
+    buckets = band_buckets(fingerprints, max_distance, bucket_trees * tree_nodes)
+    members = buckets.select("fingerprint", F.pmod("bucket", F.lit(shards)).alias("shard"))
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_nodes).alias("parts"))
     part = F.pmod(F.xxhash64("fingerprint", "shard"), "parts").alias("part")
 
@@ -109,7 +115,7 @@ def near_links(
         return pa.array(edges, pa.list_(pa.int64()))
 
     trees = look_up(members, sizes, ["shard"]).groupBy("shard", "parts", part)
-    trees = trees.agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+    trees = trees.agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
     trees = staged(trees.withColumn("edges", edges_of("nodes")), "bk-trees")
 
     searches = trees.withColumns({"probing_part": F.col("part"), "probes": F.col("nodes")})
@@ -121,6 +127,41 @@ def near_links(
     return searches.select("nodes", "edges", "probes").mapInArrow(search, "node long, other long")
 
 
+def band_buckets(fingerprints: DataFrame, max_distance: int, limit: int) -> DataFrame:
+    """Each distinct `fingerprint` with several values of `bucket`, of which near ones share one.
+
+    A bucket with more than `limit` members is divided by the bits that it leaves open. If it is
+    still larger after a few divisions, it is returned whole.
+    """
+    members = fingerprints.select("fingerprint").distinct().selectExpr("*", "0L AS mask")
+    members, masks = _divided(members, [0], max_distance + 1)
+    settled = []
+    for _ in range(_MOST_DIVISIONS):
+        sizes = members.groupBy("bucket").count()
+        crowded = staged(sizes.where(F.col("count") > limit).select("bucket"), "crowded-bands")
+        if crowded.isEmpty():
+            break
+        crowded = broadcast_if_small(crowded)
+        settled.append(members.join(crowded, "bucket", "left_anti"))
+        too_many = staged(members.join(crowded, "bucket", "left_semi"), "crowded-fingerprints")
+        members, masks = _divided(too_many, masks, max_distance + 1)
+    return reduce(DataFrame.unionByName, settled, members).select("fingerprint", "bucket")
+
+
+def _divided(members: DataFrame, masks: list[int], bands: int) -> tuple[DataFrame, list[int]]:
+    """Each member once per band of the bits outside its `mask`, and the masks that this gives."""
+    wider = [_with_each_band(mask, bands) for mask in masks]
+    by_mask = F.map_from_arrays(F.lit(masks), F.lit(wider)).cast("map<long, array<long>>")
+    members = members.select("fingerprint", F.explode(by_mask[F.col("mask")]).alias("mask"))
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return members.withColumn("bucket", bucket), sorted({mask for some in wider for mask in some})
+
+
+def _with_each_band(mask: int, bands: int) -> list[int]:
+    bits = np.int64(1) << np.arange(64)
+    return [mask | int(band.sum()) for band in np.array_split(bits[bits & mask == 0], bands)]
+
+
 def _group(
     documents: DataFrame, shingle_words: int, max_distance: int, doc_id: str, text: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -142,10 +183,6 @@ def _precedence(doc_id: Column, text_hash: Column) -> Column:
     return F.struct(doc_id.isNull().alias("last"), doc_id.alias("doc_id"), text_hash.alias("hash"))
 
 
-def _bits(low: int, high: int) -> Column:
-    return F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-
-
 def _simhash(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))

@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -80,6 +81,38 @@ def test_crowded_shards_lose_no_link(spark, monkeypatch, broadcast_limit):
     assert found == {node: root for node, root in roots.items() if node != root}
 
 
+def sharing_a_band(count: int) -> list[int]:
+    """Fingerprints whose lowest 22 bits are 0, each with another one to three bits away."""
+    draw, prints = random.Random(3), set()
+    while len(prints) < count:
+        number = draw.getrandbits(42) << 22
+        flips = sum(1 << bit for bit in draw.sample(range(22, 64), draw.randint(1, 3)))
+        prints |= {number - 2**63, (number ^ flips) - 2**63}
+    return sorted(prints)
+
+
+@pytest.mark.parametrize("radius", [2, 3])
+def test_a_hot_band_is_divided_and_near_fingerprints_still_meet(spark, radius):
+    prints, buckets_of = sharing_a_band(1000), defaultdict(set)
+    frame = table(spark, "fingerprint long", zip(prints))
+    members = records(simhash.band_buckets(frame, radius, limit=30))
+    for row in members:
+        buckets_of[row["fingerprint"]].add(row["bucket"])
+    near = [(a, b) for a, b in combinations(prints, 2) if distance(a, b) <= radius]
+    assert near and all(buckets_of[a] & buckets_of[b] for a, b in near)
+    assert max(Counter(row["bucket"] for row in members).values()) <= 30
+
+
+def test_buckets_that_stay_crowded_after_every_division_lose_no_link(spark):
+    prints = [*sharing_a_band(100), *random.Random(4).sample(range(2**12), 60)]
+    frame = table(spark, "fingerprint long", zip(prints))
+    links = simhash.near_links(frame, 2, tree_nodes=16, bucket_trees=1)
+    roots = smallest_reachable(set(prints), lambda a, b: distance(a, b) <= 2)
+    stars = spanning_stars(*np.array(values(links, "node", "other", by=())).T)
+    expected = {node: root for node, root in roots.items() if node != root}
+    assert dict(zip(*stars, strict=True)) == expected
+
+
 def test_fingerprints_of_odd_short_and_very_long_texts(spark):
     texts = [*ODD_TEXTS, "One", "one TWO", "a b c d", "la " * 70_000, prose(1, 40_000)]
     prints = documents(spark, texts).withColumn("print", simhash.fingerprint("text"))
