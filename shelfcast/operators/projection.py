@@ -17,6 +17,8 @@ ENDLESS_COVER = 99.0
 
 DEMAND_SCENARIOS = {"low": "forecast_low", "point": "forecast_units", "high": "forecast_high"}
 
+_DATES_PER_LEG = 64
+
 
 def first_breach(policy: Policy, figure: str = "forecast_units") -> dict[str, Column]:
     """For a position with a `path`: the first dates without stock and under safety, else null."""
@@ -116,6 +118,8 @@ def rolling_order_schedule(
 
     A month that would end under the safety level is topped up to the target in whole lots, and
     the next month starts from there. No window can express that, so it is a fold over the path.
+    A fold copies all that it has listed at every step, so a long path is cut into legs: one fold
+    lists the stock that each leg opens with, and a second the stocks within a leg.
     """
     average, moq = F.col("forecast_monthly_avg"), F.col("moq")
 
@@ -123,22 +127,27 @@ def rolling_order_schedule(
         top_up = whole_lots(policy.target_cover * average - rest, moq)
         return F.when(rest < policy.safety_cover * average, top_up).otherwise(0)
 
-    def add_month(stocks: Column, demand: Column) -> Column:
-        rest = F.element_at(stocks, -1) - demand
-        return F.concat(stocks, F.array(rest + receipt(rest)))
+    def after_month(stock: Column, demand: Column) -> Column:
+        return stock - demand + receipt(stock - demand)
+
+    def after_leg(stock: Column, leg: Column) -> Column:
+        return F.aggregate(leg["forecast_units"], stock, after_month)
 
     orderable = with_figures(positions).where((average > 0) & (moq > 0))
-    on_hand = F.array(clip_at_zero(F.col("current_inventory")))
-    all_but_last = F.slice("path.forecast_units", 1, F.size("path") - 1)
+    starts = F.sequence(F.lit(1), F.size("path"), F.lit(_DATES_PER_LEG))
+    legs = F.transform(starts, lambda start: F.slice("path", start, _DATES_PER_LEG))
+    on_hand = _before_each(legs, clip_at_zero(F.col("current_inventory")), after_leg)
+    demands = F.col("leg.forecast_units")
     schedule = F.arrays_zip(
-        F.col("path.date").alias("month"),
-        F.aggregate(all_but_last, on_hand, add_month).alias("opening_stock"),
-        F.col("path.forecast_units").alias("demand"),
+        F.col("leg.date").alias("month"),
+        _before_each(demands, F.col("on_hand"), after_month).alias("opening_stock"),
+        demands.alias("demand"),
     )
     rest, received = F.col("opening_stock") - F.col("demand"), F.col("receipt_units")
     ordered_on = shift_days(F.col("month"), F.col("lead_time_weeks") * -7)
     return (
         attach_forecast(orderable, forecasts)
+        .select("*", F.inline_outer(F.arrays_zip(legs.alias("leg"), on_hand.alias("on_hand"))))
         .select("*", F.inline_outer(schedule))
         .withColumn("receipt_units", receipt(rest))
         .select(
@@ -152,3 +161,12 @@ def rolling_order_schedule(
             F.when(received > 0, ordered_on).alias("order_date"),
         )
     )
+
+
+def _before_each(steps: Column, first: Column, after: Callable[[Column, Column], Column]) -> Column:
+    """The value that a fold holds before each of one or more steps."""
+    return F.aggregate(
+        F.slice(steps, 1, F.size(steps) - 1),
+        F.array(first),
+        lambda held, step: F.concat(held, F.array(after(F.element_at(held, -1), step))),
+    )

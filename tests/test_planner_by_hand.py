@@ -4,6 +4,8 @@ import math
 from fractions import Fraction
 from itertools import groupby
 
+import pytest
+
 from shelfcast.plans import forecasting, replenishment, scenarios
 from tests.awkward_data import write_awkward_tables
 from tests.support import (
@@ -182,3 +184,20 @@ def test_replays_equal_exact_arithmetic(spark, sample_data, tmp_path):
                 figures = replayed(reports, weeks.get(reports[-1]["category"], 12), moq)
                 expected.append(dict(zip(found.columns, (*key, *figures), strict=True)))
         assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("dates", [1, 64, 65, 3000])
+def test_a_long_schedule_carries_its_stock_through_every_date(result_of, dates):
+    demands = [37 * n % 101 for n in range(dates)]
+    found = result_of(
+        scenarios.rolling_order_schedule,
+        stock_positions=[position(1, 80.5, 40.0, 2.0)],
+        planner_forecasts=forecast_rows("P1", demands),
+    )
+    stock, expected = 80.5, []
+    for demand in demands:
+        rest = stock - demand
+        receipt = math.ceil((120 - rest) / 50) * 50 if rest < 60 else 0
+        expected.append((stock, demand, receipt, rest + receipt))
+        stock = rest + receipt
+    assert [row[4:8] for row in found] == expected
