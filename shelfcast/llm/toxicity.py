@@ -7,6 +7,7 @@
    all words, so that it also picks up vocabulary that no voter lists.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -39,8 +40,9 @@ MOST_VOTERS, MOST_PATTERNS = 63, 2**17
 MINED_STEMS = (WHOLE_WORD, 4, 5, 6, 7)
 MIN_SUPPORT = 4
 MIN_PRECISION = 0.8
-CANDIDATE_TERMS = 2000
 
+# How many terms are fetched at a time. It bounds memory, and has no effect on which are chosen.
+_PAGE_TERMS = 2000
 # A toxic text counts as explained once it has this many of the chosen terms.
 _COVER_DEPTH = 4
 _CONSTANT_PENALTY, _HIT_PENALTY, _WORD_PENALTY = 0.03, 0.3, 1.0
@@ -80,7 +82,7 @@ def train_toxicity(
     else:
         known = F.broadcast(_label_sample(labels, texts, labelled_rows))
         examples = texts.join(known, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-        voters = (*voters, *_mine_lexicons(staged(examples, "labelled-texts"), labelled_rows))
+        voters = (*voters, *_mine_lexicons(staged(examples, "labelled-texts")))
         texts = texts.join(known, "doc_id", "left")
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"At most {MOST_VOTERS} voters are supported, mined ones included")
@@ -157,8 +159,11 @@ def _label_sample(labels: DataFrame, texts: DataFrame, rows: int) -> DataFrame:
     return staged(present.orderBy(F.xxhash64("doc_id")).limit(rows), "labels")
 
 
-def _mine_lexicons(examples: DataFrame, most_texts: int) -> list[Lexicon]:
-    """For each stem length, a word list that accounts for the toxic examples."""
+def _mine_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """For each stem length, a word list that accounts for the toxic examples.
+
+    Every term with enough support and precision is a candidate.
+    """
 
     def terms_of_part(texts: pa.Array) -> pa.Array:
         words = words_of(texts)
@@ -178,48 +183,64 @@ def _mine_lexicons(examples: DataFrame, most_texts: int) -> list[Lexicon]:
     terms = examples.withColumns({"text_hash": F.xxhash64("text"), "terms": terms_of("text")})
     terms = terms.select("text_hash", "toxic", F.inline("terms")).where("term != ''")
     counts = terms.groupBy("stem", "term").agg(
-        F.sum("toxic").alias("support"), F.avg("toxic").alias("precision")
+        F.sum("toxic").alias("support"),
+        F.avg("toxic").alias("precision"),
+        F.count_if(F.col("toxic") == 0).alias("clean"),
+        F.collect_list(F.when(F.col("toxic") == 1, F.col("text_hash"))).alias("texts"),
     )
     telling = counts.where(f"support >= {MIN_SUPPORT} AND precision >= {MIN_PRECISION}")
-    place = F.row_number().over(Window.partitionBy("stem").orderBy(F.desc("support"), "term")) - 1
-    candidates = telling.withColumn("place", place).where(F.col("place") < CANDIDATE_TERMS)
-    candidates = staged(candidates, "candidate-terms")
-
-    held = terms.where("toxic = 1").join(F.broadcast(candidates), ["stem", "term"])
-    held = held.groupBy("text_hash", "stem").agg(F.collect_list("place").alias("places"))
-    held = held.orderBy("text_hash", "stem").limit(most_texts * len(MINED_STEMS)).toArrow()
-    candidates, lexicons = candidates.toArrow().sort_by("place"), []
+    candidates, lexicons = staged(telling, "candidate-terms"), []
     for stem in MINED_STEMS:
-        choice = candidates.filter(candidates["stem"].to_numpy() == stem)
-        places = held["places"].filter(held["stem"].to_numpy() == stem).combine_chunks()
-        if chosen := _cover(places, choice["precision"].to_numpy()):
+        if listed := _cover(candidates.where(F.col("stem") == stem)):
             name = f"mined stems of {stem} letters" if stem else "mined words"
-            listed = choice["term"].take(chosen).to_pylist()
             # One such word may be there by chance. A second voter asks for two.
             lexicons += [Lexicon(name, listed, stem), Lexicon(f"{name}, twice", listed, stem, 1)]
     return lexicons
 
 
-def _cover(terms_by_text: pa.Array, precisions: np.ndarray) -> list[int]:
+def _cover(candidates: DataFrame, page_terms: int = _PAGE_TERMS) -> list[str]:
     """Choose terms greedily while they occur in enough toxic texts that are not yet explained.
 
     This leaves out the harmless words of a toxic text that happens to have many near copies.
+
+    Ties go to the higher support, then to the first term. Gains only fall, so the best term of a
+    page is the best of all until it ranks behind where the page ended. Then a new page is fetched.
     """
-    terms, offsets = flat_lists(terms_by_text)
-    has_term = np.zeros((len(terms_by_text), len(precisions)), bool)
-    has_term[rows_of(offsets), terms.to_numpy()] = True
-    support, explained = has_term.sum(axis=0), np.zeros(len(has_term), int)
-    # A clean text with the term outweighs several toxic ones.
-    gains = support - 3 * np.rint(support / precisions - support)
-    chosen = []
-    while gains.max(initial=0) >= MIN_SUPPORT:
-        chosen.append(best := int(gains.argmax()))
-        explained += has_term[:, best]
-        gains -= has_term[has_term[:, best] & (explained == _COVER_DEPTH)].sum(axis=0)
-        gains[best] = 0
+    chosen, depths = [], Counter()
+    while page := _best_terms(candidates, chosen, depths, page_terms):
+        page = page.sort_by([("support", "descending"), ("term", "ascending")])
+        hashes, offsets = flat_lists(page["texts"].combine_chunks())
+        coded, gains = hashes.dictionary_encode(), page["gain"].to_numpy().copy()
+        texts = coded.dictionary.to_numpy()
+        has_term = np.zeros((len(texts), len(page)), bool)
+        has_term[coded.indices.to_numpy(), rows_of(offsets)] = True
+        explained = np.array([depths[text] for text in texts.tolist()])
+        page_end = min((gain, -place) for place, gain in enumerate(gains))
+        is_last = len(page) < page_terms
+        while gains[best := int(gains.argmax())] >= MIN_SUPPORT:
+            if not is_last and (gains[best], -best) < page_end:
+                break
+            chosen.append(page["term"][best].as_py())
+            depths.update(texts[has_term[:, best]].tolist())
+            explained += has_term[:, best]
+            gains -= has_term[has_term[:, best] & (explained == _COVER_DEPTH)].sum(axis=0)
+            gains[best] = 0
+        if is_last:
+            break
     return chosen
 
 
+def _best_terms(candidates: DataFrame, chosen: list[str], depths: Counter, count: int) -> pa.Table:
+    """The `count` unchosen terms of highest `gain`, with their toxic `texts` left to explain."""
+    left = candidates.where(~F.col("term").isin(chosen))
+    if done := ", ".join(f"{text}L" for text, depth in depths.items() if depth >= _COVER_DEPTH):
+        left = left.withColumn("texts", F.expr(f"filter(texts, it -> it NOT IN ({done}))"))
+    # A clean text with the term outweighs several toxic ones.
+    left = left.withColumn("gain", F.size("texts") - 3 * F.col("clean"))
+    ranked = left.where(f"gain >= {MIN_SUPPORT}").orderBy(F.desc("gain"), F.desc("support"), "term")
+    return ranked.select("term", "support", "gain", "texts").limit(count).toArrow()
+
+
 def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, int]:
     """The label model for the votes on all texts, and those texts' size in bytes."""
     bits = 1 << np.arange(len(voters))

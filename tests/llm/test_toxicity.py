@@ -5,6 +5,8 @@ All texts, the insults among them, are made up for the tests.
 
 import random
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +70,40 @@ def test_unlabelled_documents_are_told_apart(corpus, model):
     assert len(wrong) <= 5
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    # Made up for the test: 2,401 harmless words, each in more toxic texts than any insult is.
+    long = " ".join(map("".join, product("bcdfhjt", repeat=4)))
+    rows = [invented_document(doc_id) for doc_id in range(1500)]
+    rows += [(f"{long} idiot {copy}", 1) for copy in range(200)]
+    corpus = documents(spark, [text for text, _ in rows])
+    known = [(n, toxic) for n, (_, toxic) in enumerate(rows) if not 600 <= n < 1500]
+    model = toxicity.train_toxicity(corpus, table(spark, "doc_id long, toxic int", known))
+    (mined,) = (voter.terms for voter in model.voters if voter.name == "mined words")
+    kept = set(values(toxicity.drop_toxic(corpus, model).select("doc_id"), "doc_id", by=()))
+    wrong = [n for n in range(600, 1500) if (n not in kept) != rows[n][1]]
+    assert len(wrong) <= 5
+    assert set(SLURS) <= set(mined)
+
+
+@pytest.mark.parametrize("page_terms", [1, 7, 1000])
+def test_the_terms_chosen_do_not_depend_on_the_page_size(spark, page_terms):
+    draw = random.Random(0)
+    terms = {f"t{n}": (draw.sample(range(-10, 10), draw.randint(4, 9)), n % 2) for n in range(40)}
+    left, depths, expected = sorted(terms, key=lambda it: (-len(terms[it][0]), it)), Counter(), []
+
+    def gain(term):
+        texts, clean = terms[term]
+        return sum(depths[text] < 4 for text in texts) - 3 * clean
+
+    while gain(best := max(left, key=gain)) >= toxicity.MIN_SUPPORT:
+        left.remove(best)
+        expected.append(best)
+        depths.update(terms[best][0])
+    rows = [(term, len(texts), clean, texts) for term, (texts, clean) in terms.items()]
+    candidates = table(spark, "term string, support long, clean long, texts array<long>", rows)
+    assert toxicity._cover(candidates, page_terms) == expected and len(expected) > 7
+
+
 def test_the_standard_voters_need_no_labels(corpus):
     kept = toxicity.drop_toxic(corpus, toxicity.train_toxicity(corpus))
     dropped = set(range(1500)) - set(values(kept, "doc_id", by=()))
