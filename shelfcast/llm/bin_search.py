@@ -10,9 +10,20 @@ from itertools import combinations
 import numpy as np
 
 
-def pack_bins(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's bin, numbered from 0, and its offset there. Sizes are from 1 to `capacity`."""
-    bins = improve(best_fit(sizes.tolist(), capacity), capacity)
+def pack_bins(
+    sizes: np.ndarray, capacity: int, earlier: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's bin, numbered from 0, and its offset there. Sizes are from 1 to `capacity`.
+
+    Given each piece's bin in an `earlier` packing, no more bins are used than there.
+    """
+    start = best_fit(sizes.tolist(), capacity)
+    if earlier is not None:
+        held_in = {}
+        for number, size in zip(earlier.tolist(), sizes.tolist(), strict=True):
+            held_in.setdefault(number, []).append(size)
+        start = min(start, list(held_in.values()), key=len)
+    bins = improve(start, capacity)
     counts = [len(held) for held in bins]
     slots = np.array([size for held in bins for size in held], np.int64)
     starts = np.cumsum(slots) - slots
@@ -23,6 +34,14 @@ def pack_bins(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(np.arange(len(bins)), counts)[slot_of], offsets[slot_of]
 
 
+def in_emptiest_bins(bins: np.ndarray, sizes: np.ndarray, capacity: int, count: int) -> np.ndarray:
+    """Mark the pieces of whole underfull bins, emptiest first, until `count` pieces are marked."""
+    fills = np.bincount(bins, sizes)
+    order = np.argsort(fills, kind="stable")
+    held = np.bincount(bins)[order]
+    return np.isin(bins, order[(np.cumsum(held) - held < count) & (fills[order] < capacity)])
+
+
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     """Put each size, largest first, into the bin where it leaves the least room."""
     bins, with_room = [], [[] for _ in range(capacity)]

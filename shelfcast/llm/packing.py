@@ -4,6 +4,7 @@ Only a document that is longer than a sequence is ever cut.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
-from shelfcast.llm.bin_search import pack_bins
+from shelfcast.llm.bin_search import in_emptiest_bins, pack_bins
 from shelfcast.llm.columnar import (
     flat_lists,
     joined_lists,
@@ -32,6 +33,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 POOL_PIECES = 2**14
 
+# The emptiest sequences of this many pools make up one pool of the next level.
+_POOLS_MERGED = 32
 # A word never holds a visible character followed by a space, so this can stand between words.
 _BETWEEN_WORDS = "| "
 _WORDS_PER_CALL = 256
@@ -88,31 +91,40 @@ def pack_pieces(
     """Give every row a `sequence_id` and an `offset` there, by its `length` of 1 to `capacity`.
 
     Rows are dealt evenly, whatever they hold, into pools of about `pool_pieces`, and each pool is
-    packed by `bin_search`. A pool costs less than one sequence of padding of its own. Offsets run
-    without gaps from 0. Every row is placed once, also a repeated one, and keeps its other columns;
-    columns with the two new names are replaced. A length outside the range is an error.
+    packed by `bin_search`. The emptiest sequences of all pools are then packed again together, in
+    ever fewer pools until one is left, which never adds a sequence. Offsets run without gaps from
+    0. Every row is placed once, also a repeated one, and keeps its other columns; columns with the
+    two new names are replaced. A length outside the range is an error.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
-    # Written down, the numbers stay the same when a task is run again.
-    numbered = staged(numbered, "pieces")
-    pools = max(1, math.ceil(numbered.count() / pool_pieces))
-
-    def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(pool.sort_by("n")["row"])
-        sizes = rows["length"].fill_null(0).to_numpy()
-        if sizes.min() < 1 or sizes.max() > capacity:
-            raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-        bins, offsets = pack_bins(sizes, capacity)
-        sequence_ids = bins * pools + key[0].as_py()
-        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    dealt = numbered.withColumn("pool", F.pmod(F.xxhash64("n"), F.lit(pools)).cast("int"))
-    # Pools are small but slow to pack, so adaptive execution must not merge their tasks.
-    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    by_pool = dealt.repartitionById(tasks, "pool").groupBy("pool")
-    return by_pool.applyInArrow(pack, schema.toNullable())
+    dealt, pools = _deal(pieces.drop("sequence_id", "offset"), pool_pieces)
+    handed_on = math.ceil(pool_pieces / _POOLS_MERGED)
+    places = StructType.fromDDL("sequence_id long, offset long, is_open boolean")
+    schema = StructType([*dealt.schema, *places]).toNullable()
+
+    def packed(rows: DataFrame, pools: int) -> DataFrame:
+        def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
+            pool = pool.sort_by("n")
+            sizes = pa.Table.from_struct_array(pool["row"])["length"].fill_null(0).to_numpy()
+            if sizes.min() < 1 or sizes.max() > capacity:
+                raise ValueError(f"Every piece needs a length from 1 to {capacity}")
+            earlier = pool["sequence_id"].to_numpy() if "sequence_id" in pool.schema.names else None
+            bins, offsets = pack_bins(sizes, capacity, earlier)
+            # Sequences arrive whole, so no other pool has a use for their ids.
+            ids = bins * pools + key[0].as_py() if earlier is None else np.unique(earlier)[bins]
+            is_open = in_emptiest_bins(bins, sizes, capacity, handed_on)
+            kept = {name: pool[name] for name in ("row", "n", "pool")}
+            return pa.table(kept | {"sequence_id": ids, "offset": offsets, "is_open": is_open})
+
+        # Pools are small but slow to pack, so adaptive execution must not merge their tasks.
+        tasks = min(pools, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack, schema)
+
+    placed, settled = packed(dealt, pools), []
+    while pools > 1:
+        placed, pools = staged(placed, "sequences"), math.ceil(pools / _POOLS_MERGED)
+        settled.append(placed.where("NOT is_open"))
+        placed = packed(placed.where("is_open").withColumn("pool", F.col("pool") % pools), pools)
+    return reduce(DataFrame.union, settled, placed).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -129,6 +141,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _deal(pieces: DataFrame, pool_pieces: int) -> tuple[DataFrame, int]:
+    """Each piece as `row` with a number `n` and a `pool`, and how many pools there are."""
+    numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
+    # Written down, the numbers stay the same when a task is run again.
+    numbered = staged(numbered, "pieces")
+    pools = max(1, math.ceil(numbered.count() / pool_pieces))
+    return numbered.withColumn("pool", F.pmod(F.xxhash64("n"), F.lit(pools)).cast("int")), pools
+
+
 def _word_tokenizer(content: bytes) -> WordMemo:
     """A memo that passes new words to the tokenizer many at a time, with a mark after each."""
     tokenizer = Tokenizer.from_buffer(content)
