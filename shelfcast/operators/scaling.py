@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import broadcast_if_small, checkpointed
+from shelfcast.cluster import broadcast_if_small, checkpointed, fits_broadcast
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -36,6 +36,17 @@ def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     return table.join(keys_of(batch, key), list(key), "left_semi")
 
 
+def not_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose key, which must be filled, is not among distinct `keys`.
+
+    The table is only scanned if either those keys or the remaining ones are few.
+    """
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), keys.columns, "left_anti")
+    others = table.select(keys.columns).distinct().join(keys, keys.columns, "left_anti")
+    return table.join(broadcast_if_small(checkpointed(others)), keys.columns, "left_semi")
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,20 +1,20 @@
 """Jobs that bring stored tables up to date without rebuilding them."""
 
 import datetime as dt
-from functools import reduce
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpointed, side_by_side
+from shelfcast.cluster import broadcast_if_small, checkpointed, fits_broadcast, side_by_side
 from shelfcast.functions.dates import month_start
 from shelfcast.operators import forecasting, updates
-from shelfcast.operators.consolidation import clean_products, clean_reports
+from shelfcast.operators.consolidation import clean_products
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import ORIGIN, rejected_rows, union_sources
 from shelfcast.operators.reports import FACT_TABLE
-from shelfcast.operators.scaling import keys_of, matching
+from shelfcast.operators.scaling import matching, not_matching
 from shelfcast.plans.forecasting import fit_series, store_forecast_files, tuning_note
 from shelfcast.schemas import FACT, FORECAST_FIGURES, MAPPED_CELLS, REPORT_KEY, SERIES
 from shelfcast.settings import USD_RATES, ForecastSettings
@@ -33,6 +33,11 @@ _QUARANTINE = "quarantine"
 _MERGED_HISTORY = "merged_history"
 _FITTED_SERIES, _FITTED_UPDATES = "fitted_series", "fitted_updates"
 
+# A task cleans one bucket. Once buckets have grown this many times over, they are dealt again.
+_ROWS_PER_BUCKET, _BUCKET_GROWTH = 400_000, 4
+# From this share of the table, comparing rows with the stored ones costs more than writing it.
+_REWRITE_SHARE = 0.1
+
 
 class Delivery(NamedTuple):
     """The feed rows that `is_part` picks, with their number and a hash of all their cells."""
@@ -53,9 +58,9 @@ def refresh_fact_incrementally(
 
     What arrived before `first_month` is the opening delivery, and each later month of arrival is
     one more. Every delivery is committed with its row count and a hash of its content in the mark
-    `deliveries`, so a later run merges it again only if it has changed. Only the fact rows that
-    differ are written, and the result equals a full consolidation. If a delivery is gone, or
-    another job has written the table, it is built afresh.
+    `deliveries`, so a later run merges it again only if it has changed. Only its products are
+    recomputed, and the result equals a full consolidation. If a delivery is gone, another job has
+    written the table, or the feeds have outgrown their buckets, it is built afresh.
     """
     store = Store.for_job(spark, "refresh_fact_incrementally", output_dir)
     rows = union_sources(read_feeds(spark, data_dir))
@@ -65,7 +70,9 @@ def refresh_fact_incrementally(
         return [*store.state_of(FACT_TABLE, _QUARANTINE), repr(USD_RATES)]
 
     merged = store.marks.get("deliveries", {})
-    if store.marks.get("refreshed") != basis() or merged.keys() - {it.name for it in deliveries}:
+    gone = merged.keys() - {it.name for it in deliveries}
+    room = _stored_buckets(store) * _ROWS_PER_BUCKET * _BUCKET_GROWTH
+    if store.marks.get("refreshed") != basis() or gone or sum(it.size for it in deliveries) >= room:
         store.forget(FACT_TABLE, _QUARANTINE, *_delivered_tables(store))
         merged = {}
     for delivery in deliveries:
@@ -100,32 +107,26 @@ def merge_delivery(store: Store, rows: DataFrame, delivery: Delivery) -> None:
     """Put a delivery in place of its earlier version, if any, and revise the fact table.
 
     One new report can move its series' medians and its product's category in every region, so
-    whole products are recomputed. Cleaning cannot be undone, so reports are also kept as delivered.
-    The caller commits.
+    whole products are recomputed. Cleaning cannot be undone, so reports are also kept as delivered,
+    in buckets by product, which spares later merges from shuffling them. The caller commits.
     """
+    buckets = _stored_buckets(store) or _buckets_for(rows)
     table, rows = _DELIVERED + delivery.name.replace(" ", "_"), rows.where(delivery.is_part)
     before = store.read(table) if table in store else None
     once_rejected = store.read(_QUARANTINE).where(delivery.is_part) if table in store else None
     rejected, origin = rejected_rows(rows), ["region", "row_id"]
     side_by_side(
         store.spark,
-        lambda: store.replace(table, first_reports(rows).drop("copies")),
+        lambda: store.replace_by_product(table, first_reports(rows).drop("copies"), buckets),
         lambda: store.upsert(_QUARANTINE, rejected, origin, withdrawn=once_rejected),
     )
-    news = store.read(table)
+    news, delivered = store.read(table), store.read_by_product(_delivered_tables(store))
     if FACT_TABLE not in store:
-        store.upsert(FACT_TABLE, clean_reports(news).select(FACT.names), REPORT_KEY)
+        store.upsert(FACT_TABLE, _fact_rows(delivered), REPORT_KEY)
         return
     if before is not None:
         news = updates.differences(before, news, REPORT_KEY)
-    products = keys_of(checkpointed(news.select("sku").distinct()), ["sku"])
-    delivered = reduce(DataFrame.unionByName, map(store.read, _delivered_tables(store)))
-    affected = delivered.join(products, "sku", "left_semi").repartition("sku")
-    revised = clean_products(first_reports(affected)).select(FACT.names)
-    stored = store.read(FACT_TABLE).join(products, "sku", "left_semi")
-    changes = checkpointed(updates.differences(stored, revised, REPORT_KEY))
-    changed, gone = changes.where("new IS NOT NULL").select("new.*"), changes.where("new IS NULL")
-    store.upsert(FACT_TABLE, changed, REPORT_KEY, withdrawn=gone)
+    _revise_products(store, delivered, checkpointed(news.select("sku").distinct()))
 
 
 def merge_history_updates(
@@ -213,5 +214,39 @@ def refresh_changed_forecasts(
     return forecasts.select(*REPORT_KEY, "refitted", *FORECAST_FIGURES)
 
 
+def _revise_products(store: Store, delivered: DataFrame, products: DataFrame) -> None:
+    """Recompute some products' fact rows, and write those that differ from the stored ones.
+
+    Comparing shuffles both versions. Products that hold much of a large table are therefore put in
+    place of their stored rows unseen, and the other rows are carried over as they are.
+    """
+    stored, named = store.read(FACT_TABLE), broadcast_if_small(products)
+    affected = delivered.join(named, "sku", "left_semi")
+    revised, keys = _fact_rows(affected), affected.select(*REPORT_KEY)
+    if not fits_broadcast(keys) and keys.count() >= _REWRITE_SHARE * delivered.count():
+        rows = revised.unionByName(not_matching(stored, products))
+        store.forget(FACT_TABLE)
+        store.upsert(FACT_TABLE, rows, REPORT_KEY)
+        return
+    outdated = stored.join(named, "sku", "left_semi")
+    changes = checkpointed(updates.differences(outdated, revised, REPORT_KEY))
+    changed, gone = changes.where("new IS NOT NULL").select("new.*"), changes.where("new IS NULL")
+    store.upsert(FACT_TABLE, changed, REPORT_KEY, withdrawn=gone)
+
+
+def _fact_rows(delivered: DataFrame) -> DataFrame:
+    return clean_products(first_reports(delivered)).select(FACT.names)
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    """Enough to bound a bucket's rows, in whole waves of tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / _ROWS_PER_BUCKET / cores))
+
+
+def _stored_buckets(store: Store) -> int:
+    return min((store[name].buckets for name in _delivered_tables(store)), default=0)
+
+
 def _delivered_tables(store: Store) -> list[str]:
     return [name for name in store if name.startswith(_DELIVERED)]

@@ -1,6 +1,8 @@
 """Parquet, CSV and JSON Lines files. Text survives unchanged, and reading is strict."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,26 @@ def write_files(
     writer.save(folder, partitionBy=list(partition_by) or None)
 
 
+def write_buckets(rows: DataFrame, folder: str, column: str, count: int) -> None:
+    """Write a new folder of Parquet files in `count` of Spark's buckets by `column`."""
+    writer = rows.repartition(count, column).write.bucketBy(count, column).sortBy(column)
+    with _passing_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, format="parquet", path=folder)
+
+
+def read_buckets(
+    spark: SparkSession, folders: str, schema: StructType, column: str, count: int
+) -> DataFrame:
+    """Read a pattern of folders from `write_buckets`. Grouping by `column` needs no shuffle."""
+    location = folders.replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY (`{column}`) INTO {count} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
 def with_flat_cells(rows: DataFrame) -> DataFrame:
     """Turn arrays, maps and structs into JSON text, which a CSV cell can hold."""
     nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
@@ -83,3 +105,13 @@ def require_values(rows: DataFrame, columns: Sequence[str], source: str) -> Data
     filled = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
     problem = f"Malformed record in {source}: each needs {', '.join(columns)}"
     return rows.where(F.assert_true(filled, problem).isNull())
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only by a table's name. Dropping an external table leaves its files."""
+    name = f"shelfcast_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from shelfcast.cluster import fits_broadcast, new_run_folder, side_by_side
 from shelfcast.operators.scaling import matching
 from shelfcast.schemas import BOOLEAN
-from shelfcast.sources.files import read_files, write_files
+from shelfcast.sources.files import read_buckets, read_files, write_buckets, write_files
 from shelfcast.sources.filesystem import FileSystem
 
 POINTER = "_CURRENT"
@@ -48,6 +48,7 @@ class Table:
     slices: dict[str, str]
     key: list[str] | None = None
     changes: str | None = None
+    buckets: int = 0
 
 
 class Store:
@@ -108,6 +109,13 @@ class Store:
             return batch.limit(0)
         return matching(self._read(name, _slices_of(batch, key)), batch, key)
 
+    def read_by_product(self, names: Sequence[str]) -> DataFrame:
+        """The rows of like tables from `replace_by_product`, with each product in one task."""
+        first, home = self[names[0]], self._files.full_address(self.root)
+        folders = ",".join(f"{name}/{self[name].slices['']}" for name in names)
+        schema = StructType.fromJson(first.schema)
+        return read_buckets(self.spark, f"{home}/{{{folders}}}", schema, "sku", first.buckets)
+
     def replace(
         self,
         name: str,
@@ -119,6 +127,13 @@ class Store:
         folder = self._write(name, rows, file_format, partition_by)
         self._tables[name] = Table(rows.schema.toNullable().jsonValue(), file_format, {"": folder})
 
+    def replace_by_product(self, name: str, rows: DataFrame, buckets: int) -> None:
+        """`replace`, in this many buckets by `sku`."""
+        folder, schema = self._new_folder(), rows.schema.toNullable().jsonValue()
+        address = self._files.full_address(f"{self.root}/{name}/{folder}")
+        write_buckets(rows, address, "sku", buckets)
+        self._tables[name] = Table(schema, "parquet", {"": folder}, buckets=buckets)
+
     def replace_all(self, tables: Mapping[str, tuple[DataFrame, str]]) -> None:
         """Replace several tables side by side. Each is given as its rows and its file format."""
         writes = (partial(self.replace, name, *table) for name, table in tables.items())
@@ -212,10 +227,13 @@ class Store:
         self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
     ) -> str:
         """Write a new folder for a table, and return its name."""
-        folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder()
         write_files(rows, f"{self.root}/{name}/{folder}", file_format, partition_by)
         return folder
 
+    def _new_folder(self) -> str:
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def _move_pointers(self) -> None:
         """Point at each table that is one plain folder. Any other pointer is left empty."""
         for name, table in self._tables.items():

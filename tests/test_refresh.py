@@ -4,6 +4,7 @@ from unittest import mock
 
 import pytest
 
+from shelfcast import cluster
 from shelfcast.operators.feeds import union_sources
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.plans import forecasting, refresh, refresh_sql
@@ -71,6 +72,46 @@ def test_a_small_delivery_writes_only_the_rows_that_differ(spark, tmp_path, outp
     assert values(written, "date") == [month(22)]
 
 
+@pytest.mark.parametrize("reporting", [10, 38])
+def test_a_wide_delivery_shuffles_neither_history_nor_fact_rows(
+    spark, tmp_path, output, monkeypatch, plan_of, reporting
+):
+    opening = [feed_row(US, n, sku=f"P{n % 40}", date=str(month(n // 40))) for n in range(160)]
+    late = [
+        feed_row(US, -n, "2024-12-02", sku=f"P{n}", units_sold="7") for n in range(1, reporting + 1)
+    ]
+    data = write_tables(tmp_path / "data", feed_au=[], feed_eu=[], feed_us=opening + late)
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 800)
+    with (
+        mock.patch.object(Store, "_write", autospec=True, side_effect=Store._write) as write,
+        mock.patch.object(refresh.updates, "differences", side_effect=AssertionError("compared")),
+    ):
+        fact = refresh.refresh_fact_incrementally(spark, data, output)
+    assert_same_rows(fact, run_sql(data, refresh_sql.REFRESHED_FACT))
+    plans = [plan_of(it.args[2]) for it in write.call_args_list if it.args[1] == "sales_planning"]
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
+    assert not [it for it in spark.catalog.listTables() if "buckets" in it.name]
+
+
+def test_wide_deliveries_of_awkward_and_withdrawn_rows(spark, tmp_path, monkeypatch):
+    data, output = write_awkward_tables(tmp_path / "data", seed=3), str(tmp_path / "buyer's copy")
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
+    for kept in (table_rows(data, "feed_us"), table_rows(data, "feed_us")[1:]):
+        rewrite_table(data, "feed_us", kept)
+        fact = refresh.refresh_fact_incrementally(spark, data, output)
+        assert_same_rows(fact, run_sql(data, refresh_sql.REFRESHED_FACT))
+
+
+def test_feeds_that_outgrow_their_buckets_get_more(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(refresh, "_ROWS_PER_BUCKET", 1)
+    data = write_tables(tmp_path / "data", feed_au=[], feed_eu=[], feed_us=[feed_row(US, -1)])
+    refresh.refresh_fact_incrementally(spark, data, output)
+    buckets = refresh._stored_buckets(Store(spark, output))
+    write_tables(data, feed_us=[feed_row(US, n, sku=f"P{n}") for n in range(4 * buckets)])
+    assert refresh.refresh_fact_incrementally(spark, data, output).count() == 4 * buckets + 1
+    assert refresh._stored_buckets(Store(spark, output)) == 5 * buckets
+
+
 def test_corrected_and_withdrawn_rows_reach_the_table(spark, feeds, output):
     refresh.refresh_fact_incrementally(spark, feeds, output)
     corrected = [feed_row(EU, n, "2024-12-03", sku=f"B{n}", units_sold="7777") for n in (1, 2)]
