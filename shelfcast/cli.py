@@ -33,6 +33,7 @@ OPTION_HELP = {
     "single_line_csv": "no CSV cell holds a line break, so large files can be split over tasks",
     "catalog_database": "a database in Spark's catalog for the fact table and its views",
     "file_format": f"one of {', '.join(FILE_FORMATS)}",
+    "compression": "the codec of the forecast and actuals files, such as gzip, or none",
     "sql": "a Spark SQL query",
     "horizon": "months to forecast",
     "interval_width": "the share of outcomes that the interval should hold",

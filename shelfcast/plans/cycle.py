@@ -109,6 +109,7 @@ def publish_cycle_results(
     settings: ForecastSettings = ForecastSettings(),
     policy: Policy = Policy(),
     workbook_dir: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Run the cycle and hand all its results over, without fitting any series a second time.
 
@@ -116,6 +117,9 @@ def publish_cycle_results(
     `planner_list`, the `plan_totals` and the fact table's `sign_off` report. The result is a
     delivery note: the records, products and units of each file as read back, and the positions,
     units and cost of each urgency and of all needed orders.
+
+    As plain text, forecasts and actuals take many times the space of the fact table, so they are
+    compressed unless `compression` is `none`. The files that buyers open are always plain.
     """
     root = Store.for_job(spark, "publish_cycle_results", output_dir).root
     run_planning_cycle(spark, data_dir, root, settings, policy, workbook_dir)
@@ -123,7 +127,7 @@ def publish_cycle_results(
     plan = store.read("plan").select(*replenishment.PLAN_COLUMNS)
     side_by_side(
         spark,
-        lambda: store_forecast_files(store, store.read(_FITS), settings),
+        lambda: store_forecast_files(store, store.read(_FITS), settings, compression),
         lambda: store.replace("planner_list", replenishment.planner_list(plan, SERIES), "csv"),
         lambda: store.replace("plan_totals", replenishment.plan_totals(plan), "json"),
         lambda: store.replace(SIGN_OFF, sign_off(store.read(FACT_TABLE)), "json"),

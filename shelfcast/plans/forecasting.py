@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpointed
+from shelfcast.cluster import checkpointed, side_by_side
 from shelfcast.operators import backtesting, forecasting, sparse_series
 from shelfcast.operators.reports import FACT_TABLE
 from shelfcast.schemas import DEMAND, FORECAST_FIGURES, REPORT_KEY, SERIES, conform
@@ -210,15 +210,22 @@ def tuning_note(store: Store, settings: ForecastSettings) -> list[str]:
     return store.folders(TUNED_SETTINGS) if settings.use_tuning else []
 
 
-def store_forecast_files(store: Store, fitted: DataFrame, settings: ForecastSettings) -> None:
+def store_forecast_files(
+    store: Store, fitted: DataFrame, settings: ForecastSettings, compression: str = "none"
+) -> None:
     """Write forecasts, actuals, status and summary from stored fits. The caller commits."""
-    store.replace_all(
-        {
-            **_for_handover("forecasts", forecasting.finalise_forecast(fitted)),
-            **_for_handover("actuals", forecasting.actuals(fitted)),
-            "forecast_status": (forecasting.forecast_status(fitted, settings), "parquet"),
-            "forecast_summary": (forecasting.forecast_run_summary(fitted), "json"),
-        }
+    handed_over = {
+        **_for_handover("forecasts", forecasting.finalise_forecast(fitted)),
+        **_for_handover("actuals", forecasting.actuals(fitted)),
+    }
+    reports = {
+        "forecast_status": (forecasting.forecast_status(fitted, settings), "parquet"),
+        "forecast_summary": (forecasting.forecast_run_summary(fitted), "json"),
+    }
+    side_by_side(
+        store.spark,
+        lambda: store.replace_all(handed_over, compression=compression),
+        lambda: store.replace_all(reports),
     )
 
 

@@ -36,11 +36,11 @@ _READ_OPTIONS = {
 
 
 def write_files(
-    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options
 ) -> None:
     """Write a new folder of files. Sorted rows stay in order across files sorted by name."""
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.save(folder, partitionBy=list(partition_by) or None)
+    writer.save(folder, partitionBy=list(partition_by) or None, **options)
 
 
 def write_buckets(rows: DataFrame, folder: str, column: str, count: int) -> None:

@@ -122,9 +122,10 @@ class Store:
         rows: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        **options: str,
     ) -> None:
-        """Make `rows` the table's whole content."""
-        folder = self._write(name, rows, file_format, partition_by)
+        """Make `rows` the table's whole content. The `options` go to Spark's writer."""
+        folder = self._write(name, rows, file_format, partition_by, **options)
         self._tables[name] = Table(rows.schema.toNullable().jsonValue(), file_format, {"": folder})
 
     def replace_by_product(self, name: str, rows: DataFrame, buckets: int) -> None:
@@ -134,9 +135,9 @@ class Store:
         write_buckets(rows, address, "sku", buckets)
         self._tables[name] = Table(schema, "parquet", {"": folder}, buckets=buckets)
 
-    def replace_all(self, tables: Mapping[str, tuple[DataFrame, str]]) -> None:
+    def replace_all(self, tables: Mapping[str, tuple[DataFrame, str]], **options: str) -> None:
         """Replace several tables side by side. Each is given as its rows and its file format."""
-        writes = (partial(self.replace, name, *table) for name, table in tables.items())
+        writes = (partial(self.replace, name, *table, **options) for name, table in tables.items())
         side_by_side(self.spark, *writes)
 
     def forget(self, *names: str) -> None:
@@ -224,11 +225,16 @@ class Store:
         return {entry: f"{folder}/{entry}" for entry in entries if entry.startswith(_SLICE)}
 
     def _write(
-        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str,
+        partition_by: Sequence[str] = (),
+        **options: str,
     ) -> str:
         """Write a new folder for a table, and return its name."""
         folder = self._new_folder()
-        write_files(rows, f"{self.root}/{name}/{folder}", file_format, partition_by)
+        write_files(rows, f"{self.root}/{name}/{folder}", file_format, partition_by, **options)
         return folder
 
     def _new_folder(self) -> str:

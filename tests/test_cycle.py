@@ -1,5 +1,8 @@
 """The monthly cycle equals its stages run one by one, and can be resumed."""
 
+import csv
+import gzip
+import json
 from pathlib import Path
 from statistics import fmean
 
@@ -157,6 +160,25 @@ def test_publishing_hands_over_every_result_from_one_fit(spark, data, output, mo
     assert export_planner_list(spark, "/no/tables/here", plan_dir=output).first().sku == "planned"
 
 
+def test_published_series_are_gzipped_unless_wanted_plain(spark, data, output):
+    def unpacked(table):
+        paths = sorted(current_folder(output, table).glob("part-*"))
+        files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in paths]
+        if table.endswith("csv"):
+            return [record for lines in files for record in csv.DictReader(lines)]
+        return [json.loads(line) for lines in files for line in lines]
+
+    sizes = {"forecasts_csv": 18, "forecasts_json": 18, "actuals_csv": 24, "actuals_json": 24}
+    note = records(cycle.publish_cycle_results(spark, data, output))
+    packed = {table: unpacked(table) for table in sizes}
+    assert {table: len(rows) for table, rows in packed.items()} == sizes
+
+    assert_same_rows(cycle.publish_cycle_results(spark, data, output, compression="none"), note)
+    for table, rows in packed.items():
+        read = csv_lines if table.endswith("csv") else json_lines
+        assert_same_rows(read(current_folder(output, table)), rows)
+
+
 def test_a_fact_table_from_another_job_is_not_taken_for_finished(spark, data, output):
     before = records(cycle.run_planning_cycle(spark, data, output))
     store = Store(spark, output)
