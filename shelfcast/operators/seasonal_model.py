@@ -22,6 +22,7 @@ ESTIMATES = ("trend", "seasonal", "point", "low", "high")
 _YEAR = 365.25
 # Where the trend may bend, as shares of the history. The last fifth only sets the final slope.
 _KNOTS = np.linspace(0, 0.8, 7)[1:]
+_TREND, _SEASON = slice(2 + len(_KNOTS)), slice(2 + len(_KNOTS), None)
 # Prior deviations of the level, the yearly slope and the first harmonic. Higher harmonics are
 # expected to be much smaller, unless a sharp peak or dip recurs.
 _LEVEL_PRIOR, _SLOPE_PRIOR, _SEASON_PRIOR = 10.0, 0.12, 0.27
@@ -95,6 +96,7 @@ class _Model:
         self.covariance = np.zeros((*self.weights.shape, self.weights.shape[1]))
         self.dispersion = ones
         self.terms = self._terms(days)
+        self._update_fit()
 
     def fit(self):
         """Fit a calm trend and a smooth season, then free whichever leaves a pattern behind."""
@@ -110,9 +112,10 @@ class _Model:
         """The figures named in `ESTIMATES`, stacked. The interval leans upward, as demand does."""
         terms = self._terms(days)
         trend, season = self._parts(terms)
-        gradient = self._gradient(terms)
+        gradient = self._gradient(terms, trend, season)
         point = np.maximum(trend, 0) * np.maximum(1 + season, 0)
-        variance = self._noise(point) + ((gradient @ self.covariance) * gradient).sum(axis=2)
+        doubt = ((self.covariance @ gradient) * gradient).sum(axis=1)
+        variance = self.dispersion * self._noise(point) + doubt
         reach = NormalDist().inv_cdf(0.5 + interval_width / 2) * np.sqrt(variance) * self.varies
         lean = np.minimum(reach**2 / (4 * np.maximum(point, _LOWEST_NOISY_LEVEL)), reach / 2)
         low, high = np.maximum(point - reach + lean, 0), point + reach + lean
@@ -129,42 +132,55 @@ class _Model:
         moving, pace, last = self._only(rows), np.ones_like(self.years), np.zeros_like(self.years)
         for steps in itertools.count():
             weights, dispersion = moving.weights, moving.dispersion
-            moving._step(recurring[rows], pace)
-            for name in ("weights", "dispersion", "covariance"):
-                getattr(self, name)[rows] = getattr(moving, name)
-            step = np.c_[moving.weights - weights, np.log(moving.dispersion / dispersion) / 10]
+            covariance = moving._step(recurring[rows], pace)
+            widening = np.log(moving.dispersion / dispersion)
+            step = np.hstack([moving.weights - weights, widening / 10])
+            swings = _row_sum(step * last) < -0.5 * _row_sum(last**2)
+            pace, last = pace * np.where(swings, 0.5, 0.9 if steps > _FREE_STEPS else 1), step
             goes_on = np.abs(step).max(axis=1) > tolerance
+            if goes_on.all():
+                continue
+            self.covariance[rows[~goes_on]] = covariance[~goes_on]
+            self.weights[rows], self.dispersion[rows] = moving.weights, moving.dispersion
             if not goes_on.any():
+                self._update_fit()
                 return
-            swings = _row_sum(step * last) < -0.5 * _row_sum(last**2)
-            pace = pace * np.where(swings, 0.5, 0.9 if steps > _FREE_STEPS else 1)
-            rows, pace, last = rows[goes_on], pace[goes_on], step[goes_on]
+            rows, pace, last = rows[goes_on], pace[goes_on], last[goes_on]
             moving = moving._only(goes_on)
 
     def _only(self, rows):
         part = copy.copy(self)
         for name, values in vars(self).items():
-            if name not in ("harmonics", "terms"):
+            if name not in ("harmonics", "covariance"):
                 setattr(part, name, values[rows])
-        part.terms = tuple(values[rows] for values in self.terms)
         return part
 
     def _step(self, recurring, pace):
-        precision = np.c_[self.trend_prior, self.season_prior] ** -2.0
+        """Move the weights and the dispersion, and return the weights' covariance."""
+        precision = np.hstack([self.trend_prior, self.season_prior]) ** -2.0
         surprise, deviation = self._surprise()
         trust = np.where(recurring, 1, np.minimum(1, _DOUBT_FROM / np.abs(surprise)) ** 1.5)
-        gradient = self._gradient(self.terms)
-        weighted = (gradient * (self.known * trust / deviation**2)[..., None]).swapaxes(1, 2)
-        curvature = weighted @ gradient + precision[:, None, :] * np.eye(precision.shape[1])
-        self.covariance = np.linalg.inv(curvature)
+        gradient = self._gradient(self.terms, self.trend, self.season)
+        weighted = np.einsum("swd,sd->swd", gradient, self.known * trust / deviation**2)
+        curvature = weighted @ gradient.swapaxes(1, 2)
+        np.einsum("sww->sw", curvature)[:] += precision
+        covariance = np.linalg.inv(curvature)
         pull = _times(weighted, surprise * deviation) - precision * self.weights
-        self.weights = self.weights + pace * _times(self.covariance, pull)
+        self.weights = self.weights + pace * _times(covariance, pull)
+        self._update_fit()
 
-        freedom_spent = _row_sum(1 - self.covariance.diagonal(axis1=1, axis2=2) * precision)
+        freedom_spent = _row_sum(1 - covariance.diagonal(axis1=1, axis2=2) * precision)
         spare = np.maximum(_row_sum(self.known) - freedom_spent, 0.5)
         measured = np.maximum(self.dispersion * self._squared_surprise() / spare, 1e-6)
         shrunk = measured ** (spare / (spare + _NOISE_PRIOR_REPORTS))
         self.dispersion = self.dispersion * (shrunk / self.dispersion) ** pace
+        return covariance
+
+    def _update_fit(self):
+        """Evaluate the weights at the reports, once for everything that needs the result."""
+        self.trend, self.season = self._parts(self.terms)
+        fitted = self.trend * (1 + self.season)
+        self.miss, self.noise = self.demand - fitted, self._noise(fitted)
 
     def _squared_surprise(self):
         """Summed with the few worst outliers capped. Frequent ones are lumpy demand, and count."""
@@ -192,32 +208,33 @@ class _Model:
 
     def _surprise(self):
         """Each report's distance from the fit in standard deviations, and that deviation."""
-        trend, season = self._parts(self.terms)
-        fitted = trend * (1 + season)
-        deviation = np.sqrt(self._noise(fitted))
-        return (self.demand - fitted) / deviation, deviation
+        deviation = np.sqrt(self.dispersion * self.noise)
+        return self.miss / deviation, deviation
 
     def _noise(self, fitted):
         """The variance of counting, which rules slow movers, plus one that scales with demand."""
         level = np.maximum(fitted, _LOWEST_NOISY_LEVEL)
         counting = level / np.where(self.varies, self.mean, 1)
-        return self.dispersion * (counting + (_TYPICAL_NOISE * level) ** 2)
+        return counting + (_TYPICAL_NOISE * level) ** 2
 
     def _terms(self, days):
-        time, years = ((days - self.days[:, :1]) / _YEAR)[..., None], self.years[..., None]
-        trend = [np.ones_like(time), time - years / 2, np.abs(time - years * _KNOTS) / 2]
+        """Indexed by series, weight and day. The trend's weights come before the season's."""
+        time, years = ((days - self.days[:, :1]) / _YEAR)[:, None], self.years[:, None]
+        trend = [np.ones_like(time), time - years / 2, np.abs(time - years * _KNOTS[:, None]) / 2]
         distinct_days, places = np.unique(days, return_inverse=True)
         angle = 2 * np.pi / _YEAR * distinct_days[:, None] * self.harmonics
-        return np.concatenate(trend, axis=2), np.c_[np.cos(angle), np.sin(angle)][places]
+        season = np.c_[np.cos(angle), np.sin(angle)][places].swapaxes(1, 2)
+        return np.ascontiguousarray(np.concatenate([*trend, season], axis=1))
 
     def _parts(self, terms):
-        trend_weights, season_weights = np.hsplit(self.weights, [self.trend_prior.shape[1]])
-        return 1 + _times(terms[0], trend_weights), _times(terms[1], season_weights)
-
-    def _gradient(self, terms):
-        trend, season = self._parts(terms)
-        slopes = [terms[0] * (1 + season)[..., None], terms[1] * trend[..., None]]
-        return np.concatenate(slopes, axis=2)
+        trend, season = (self.weights[:, None, it] @ terms[:, it] for it in (_TREND, _SEASON))
+        return 1 + trend[:, 0], season[:, 0]
+
+    def _gradient(self, terms, trend, season):
+        slopes = np.empty_like(terms)
+        np.einsum("swd,sd->swd", terms[:, _TREND], 1 + season, out=slopes[:, _TREND])
+        np.einsum("swd,sd->swd", terms[:, _SEASON], trend, out=slopes[:, _SEASON])
+        return slopes
 
 
 def _as_doubles(values: pa.Array) -> np.ndarray:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpointed, side_by_side
+from shelfcast.cluster import checkpointed, side_by_side, small_tasks
 from shelfcast.operators import audit, reports
 from shelfcast.operators.consolidation import clean_products, clean_reports
 from shelfcast.operators.duplicates import first_reports
@@ -140,11 +140,12 @@ def store_fact(store: Store, intake: Intake, risk_labels: Sequence[str] = RISK_L
     set_aside = {
         name: (rows.hint("rebalance"), "parquet") for name, rows in intake.set_aside.items()
     }
-    side_by_side(
-        store.spark,
-        lambda: store.replace(FACT_TABLE, observed.select(FACT.names), partition_by=["region"]),
-        lambda: store.replace_all(set_aside),
-    )
+    with small_tasks(store.spark, "8m"):
+        side_by_side(
+            store.spark,
+            lambda: store.replace(FACT_TABLE, observed.select(FACT.names), partition_by=["region"]),
+            lambda: store.replace_all(set_aside),
+        )
     sent = figures.get
     cleaning_audit = audit.cleaning_audit(sent, store.read("quarantine"))
     side_by_side(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpointed, side_by_side
+from shelfcast.cluster import checkpointed, side_by_side, small_tasks
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators import forecasting, replenishment
 from shelfcast.operators.audit import checked, require_rule, require_unique
@@ -180,7 +180,8 @@ def _forecast(store: Store, settings: ForecastSettings) -> None:
     fact = conform(store.read(FACT_TABLE), FACT, FACT_TABLE)
     history = checked(fact, "sku != '' AND date IS NOT NULL", FACT_TABLE)
     latest = F.max_by(F.struct(*STOCK_REPORT), "date").alias("latest")
-    store.replace(_FITS, fit_series(history, store, settings, latest))
+    with small_tasks(store.spark, "2m"):
+        store.replace(_FITS, fit_series(history, store, settings, latest))
     fitted = store.read(_FITS)
     forecasts, unfitted = forecasting.finalise_forecast(fitted), fitted.where("status != 'ok'")
     undated = store.read("quarantine").where("sku != ''").select(*SERIES).distinct()

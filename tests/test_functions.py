@@ -91,6 +91,17 @@ def test_day_first_dates_may_drop_leading_zeros(check):
     check(lambda cell: dates.parse_date(cell, "d/M/yyyy"), "string", good | dict.fromkeys(bad))
 
 
+@pytest.mark.parametrize(
+    "pattern, good, padded",
+    [("yyyy-MM-dd", "2023-11-12", {}), ("d/M/yyyy", "12/11/2023", {" 2/11/2023": "2023-11-02"})],
+)
+def test_one_stray_character_spoils_a_full_width_date(check, pattern, good, padded):
+    # The corrupted cells are made up for the test.
+    bad = [good[:n] + stray + good[n + 1 :] for n in range(10) for stray in " T+-/.\0é"]
+    days = {cell: day(iso) for cell, iso in ({good: "2023-11-12"} | padded).items()}
+    check(lambda cell: dates.parse_date(cell, pattern), "string", dict.fromkeys(bad) | days)
+
+
 def test_serial_numbers_become_days(check):
     cases = dict.fromkeys([44652.0, 44652.9], day("2022-04-01"))
     cases |= {0.0: day("1899-12-30"), 1e30: None}

@@ -14,8 +14,9 @@ from shelfcast.operators.positions import attach_terms
 from shelfcast.operators.replenishment import replenishment_plan
 from shelfcast.operators.scaling import matching, numbered, ranked
 from shelfcast.plans import cleaning, forecasting, history, refresh, reports
+from shelfcast.settings import US
 from shelfcast.sources.tables import read_demand, read_feeds
-from tests.support import assert_same_rows, frame, records, series, session_settings
+from tests.support import assert_same_rows, feed_row, frame, records, series, session_settings
 
 
 def test_consolidation_folds_copies_before_its_two_shuffles(spark, small_data, plan_of):
@@ -25,6 +26,22 @@ def test_consolidation_folds_copies_before_its_two_shuffles(spark, small_data, p
     assert not re.search("Python|Arrow|Join|SinglePartition", plan)
 
 
+def test_cleaning_takes_one_pass_per_kind_of_window(spark, plan_of):
+    feeds = {US: frame(spark, "feed_us", [feed_row(US, 1)])}
+    assert plan_of(consolidate(feeds)).count("Window [") == 4
+
+
+def test_small_tasks_yield_to_the_session_and_leave_it_as_it_was(spark):
+    with pytest.raises(InterruptedError), cluster.small_tasks(spark, "2m"):
+        assert spark.conf.get(cluster.TASK_SIZE_SETTING) == "2m"
+        raise InterruptedError
+    assert spark.conf.get(cluster.TASK_SIZE_SETTING, None) is None
+    with session_settings(spark, {cluster.TASK_SIZE_SETTING: "5m"}):
+        with cluster.small_tasks(spark, "2m"):
+            assert spark.conf.get(cluster.TASK_SIZE_SETTING) == "5m"
+        assert spark.conf.get(cluster.TASK_SIZE_SETTING) == "5m"
+
+
 def test_forecasting_shuffles_once_and_fits_once(spark, small_data, plan_of):
     plan = plan_of(forecast_demand(read_demand(spark, small_data)))
     assert plan.count("Exchange") == plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
