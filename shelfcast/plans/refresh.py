@@ -4,7 +4,7 @@ import datetime as dt
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import broadcast_if_small, checkpointed, fits_broadcast, side_by_side
@@ -12,7 +12,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.operators import forecasting, updates
 from shelfcast.operators.consolidation import clean_products
 from shelfcast.operators.duplicates import first_reports
-from shelfcast.operators.feeds import ORIGIN, rejected_rows, union_sources
+from shelfcast.operators.feeds import ORIGIN, lacks_key, rejected_rows, union_sources
 from shelfcast.operators.reports import FACT_TABLE
 from shelfcast.operators.scaling import matching, not_matching
 from shelfcast.plans.forecasting import fit_series, store_forecast_files, tuning_note
@@ -29,7 +29,7 @@ from shelfcast.sources.tables import (
 )
 
 _DELIVERED = "reports_delivered_"
-_QUARANTINE = "quarantine"
+_QUARANTINE, _STAGED = "quarantine", "staged_deliveries"
 _MERGED_HISTORY = "merged_history"
 _FITTED_SERIES, _FITTED_UPDATES = "fitted_series", "fitted_updates"
 
@@ -47,6 +47,11 @@ class Delivery(NamedTuple):
     size: int
     digest: int
 
+    @property
+    def note(self) -> dict[str, int]:
+        """What is recorded of a merged delivery, to tell later whether it has changed."""
+        return {"rows": self.size, "hash": self.digest}
+
 
 def refresh_fact_incrementally(
     spark: SparkSession,
@@ -65,6 +70,7 @@ def refresh_fact_incrementally(
     store = Store.for_job(spark, "refresh_fact_incrementally", output_dir)
     rows = union_sources(read_feeds(spark, data_dir))
     deliveries = list_deliveries(rows, first_month.replace(day=1))
+    opening, feed_size = deliveries[0], sum(it.size for it in deliveries)
 
     def basis() -> list:
         return [*store.state_of(FACT_TABLE, _QUARANTINE), repr(USD_RATES)]
@@ -72,14 +78,17 @@ def refresh_fact_incrementally(
     merged = store.marks.get("deliveries", {})
     gone = merged.keys() - {it.name for it in deliveries}
     room = _stored_buckets(store) * _ROWS_PER_BUCKET * _BUCKET_GROWTH
-    if store.marks.get("refreshed") != basis() or gone or sum(it.size for it in deliveries) >= room:
+    if store.marks.get("refreshed") != basis() or gone or feed_size >= room:
         store.forget(FACT_TABLE, _QUARANTINE, *_delivered_tables(store))
         merged = {}
-    for delivery in deliveries:
-        note = {"rows": delivery.size, "hash": delivery.digest}
-        if merged.get(delivery.name) != note:
-            merge_delivery(store, rows, delivery)
-            merged = merged | {delivery.name: note}
+    if due := [it for it in deliveries if merged.get(it.name) != it.note]:
+        # One scan reads the opening reports either way, so copying them would save nothing.
+        staged = _stage(store, rows.where(~opening.is_part | lacks_key()), due)
+        for delivery in due:
+            own = staged.where(F.col("delivery") == delivery.name)
+            reports = rows if delivery is opening else own.where("NOT keyless")
+            merge_delivery(store, reports, delivery, own.where("keyless"), feed_size)
+            merged = merged | {delivery.name: delivery.note}
             commit_fact(store, deliveries=merged, refreshed=basis())
     return store.read(FACT_TABLE)
 
@@ -103,18 +112,26 @@ def list_deliveries(rows: DataFrame, first_month: dt.date) -> list[Delivery]:
     ]
 
 
-def merge_delivery(store: Store, rows: DataFrame, delivery: Delivery) -> None:
+def merge_delivery(
+    store: Store,
+    rows: DataFrame,
+    delivery: Delivery,
+    keyless: DataFrame | None = None,
+    feed_size: int | None = None,
+) -> None:
     """Put a delivery in place of its earlier version, if any, and revise the fact table.
 
     One new report can move its series' medians and its product's category in every region, so
     whole products are recomputed. Cleaning cannot be undone, so reports are also kept as delivered,
     in buckets by product, which spares later merges from shuffling them. The caller commits.
+
+    Giving the delivery's `keyless` rows and the `feed_size` in rows spares a scan of `rows` each.
     """
-    buckets = _stored_buckets(store) or _buckets_for(rows)
+    buckets = _stored_buckets(store) or _buckets_for(store.spark, feed_size or rows.count())
     table, rows = _DELIVERED + delivery.name.replace(" ", "_"), rows.where(delivery.is_part)
     before = store.read(table) if table in store else None
     once_rejected = store.read(_QUARANTINE).where(delivery.is_part) if table in store else None
-    rejected, origin = rejected_rows(rows), ["region", "row_id"]
+    rejected, origin = rejected_rows(rows if keyless is None else keyless), ["region", "row_id"]
     side_by_side(
         store.spark,
         lambda: store.replace_by_product(table, first_reports(rows).drop("copies"), buckets),
@@ -214,6 +231,20 @@ def refresh_changed_forecasts(
     return forecasts.select(*REPORT_KEY, "refitted", *FORECAST_FIGURES)
 
 
+def _stage(store: Store, rows: DataFrame, deliveries: list[Delivery]) -> DataFrame:
+    """The deliveries' rows, in folders by `delivery` and `keyless`, so a merge opens only its own.
+
+    They are never published, and so are listed among the store's superseded folders.
+    """
+    name = F.coalesce(*(F.when(it.is_part, it.name) for it in deliveries))
+    tagged = rows.withColumns({"delivery": name, "keyless": lacks_key()})
+    slim = tagged.drop("typed").withColumn("raw_cells", F.when(tagged.keyless, tagged.raw_cells))
+    store.replace(_STAGED, slim.where("delivery IS NOT NULL"), partition_by=["delivery", "keyless"])
+    staged = store.read(_STAGED)
+    store.forget(_STAGED)
+    return staged
+
+
 def _revise_products(store: Store, delivered: DataFrame, products: DataFrame) -> None:
     """Recompute some products' fact rows, and write those that differ from the stored ones.
 
@@ -221,9 +252,8 @@ def _revise_products(store: Store, delivered: DataFrame, products: DataFrame) ->
     place of their stored rows unseen, and the other rows are carried over as they are.
     """
     stored, named = store.read(FACT_TABLE), broadcast_if_small(products)
-    affected = delivered.join(named, "sku", "left_semi")
-    revised, keys = _fact_rows(affected), affected.select(*REPORT_KEY)
-    if not fits_broadcast(keys) and keys.count() >= _REWRITE_SHARE * delivered.count():
+    revised = _fact_rows(delivered.join(named, "sku", "left_semi"))
+    if _hold_much_of(delivered, named):
         rows = revised.unionByName(not_matching(stored, products))
         store.forget(FACT_TABLE)
         store.upsert(FACT_TABLE, rows, REPORT_KEY)
@@ -234,14 +264,22 @@ def _revise_products(store: Store, delivered: DataFrame, products: DataFrame) ->
     store.upsert(FACT_TABLE, changed, REPORT_KEY, withdrawn=gone)
 
 
+def _hold_much_of(delivered: DataFrame, products: DataFrame) -> bool:
+    """Whether the products' reports are too many to compare. One scan sizes and counts them."""
+    total, affected, count = Observation(), Observation(), F.count("*").alias("rows")
+    keys = delivered.select(*REPORT_KEY).observe(total, count)
+    keys = keys.join(products, "sku", "left_semi").observe(affected, count)
+    return not fits_broadcast(keys) and affected.get["rows"] >= _REWRITE_SHARE * total.get["rows"]
+
+
 def _fact_rows(delivered: DataFrame) -> DataFrame:
     return clean_products(first_reports(delivered)).select(FACT.names)
 
 
-def _buckets_for(rows: DataFrame) -> int:
+def _buckets_for(spark: SparkSession, rows: int) -> int:
     """Enough to bound a bucket's rows, in whole waves of tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(rows.count() / _ROWS_PER_BUCKET / cores))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / _ROWS_PER_BUCKET / cores))
 
 
 def _stored_buckets(store: Store) -> int:

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from shelfcast import cluster
-from shelfcast.operators.feeds import union_sources
+from shelfcast.operators.feeds import rejected_rows, union_sources
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.plans import forecasting, refresh, refresh_sql
 from shelfcast.plans.consolidation import consolidate_sales
@@ -19,6 +19,7 @@ from tests.support import (
     current_folder,
     day,
     feed_row,
+    frame,
     month,
     records,
     rewrite_table,
@@ -93,6 +94,46 @@ def test_a_wide_delivery_shuffles_neither_history_nor_fact_rows(
     assert not [it for it in spark.catalog.listTables() if "buckets" in it.name]
 
 
+def test_monthly_merges_do_not_scan_the_feeds_again(spark, feeds, output):
+    with (
+        mock.patch.object(Store, "_write", autospec=True, side_effect=Store._write) as write,
+        mock.patch.object(refresh, "first_reports", wraps=refresh.first_reports) as fold,
+    ):
+        refresh.refresh_fact_incrementally(spark, feeds, output)
+    used = [it.args[2] for it in write.call_args_list] + [it.args[0] for it in fold.call_args_list]
+    assert sum(any(feeds in path for path in rows.inputFiles()) for rows in used) == 2
+    store = Store(spark, output)
+    assert "staged_deliveries" not in store
+    assert sum("/staged_deliveries/" in folder for folder in store.superseded_folders()) == 1
+
+
+@pytest.mark.parametrize("products, is_much", [(0, False), (1, False), (2, True), (20, True)])
+def test_the_share_of_products_takes_no_counting_pass(spark, monkeypatch, products, is_much):
+    reports = [row for n in range(20) for row in series([1, 2], sku=f"P{n}")]
+    delivered = frame(spark, "demand_history", reports)
+    named = spark.range(products).selectExpr("concat('P', id) AS sku")
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
+    with mock.patch.object(type(delivered), "count", side_effect=AssertionError("counted")):
+        assert refresh._hold_much_of(delivered, named) == is_much
+
+
+def test_keyless_and_repeated_rows_of_every_delivery_are_quarantined(spark, tmp_path, output):
+    # The broken cells are made up for the test.
+    rows = [
+        feed_row(US, 1, sku=None),
+        feed_row(US, 2, product_name=None, units_sold=None),
+        feed_row(US, 3, "2024-11-02", sku=" ", date="soon"),
+        feed_row(US, 4, "2024-12-02", date=None),
+        feed_row(US, 5, "2024-12-02", sku="B", category=""),
+    ]
+    data = write_tables(tmp_path / "data", feed_au=[], feed_eu=[], feed_us=rows * 2)
+    fact = refresh.refresh_fact_incrementally(spark, data, output)
+    assert_same_rows(fact, run_sql(data, refresh_sql.REFRESHED_FACT))
+    quarantined = records(Store(spark, output).read("quarantine"))
+    assert values(quarantined, "row_id", by=["row_id"]) == [1, 1, 3, 3, 4, 4]
+    assert_same_rows(quarantined, rejected_rows(union_sources(read_feeds(spark, data))))
+
+
 def test_wide_deliveries_of_awkward_and_withdrawn_rows(spark, tmp_path, monkeypatch):
     data, output = write_awkward_tables(tmp_path / "data", seed=3), str(tmp_path / "buyer's copy")
     monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
