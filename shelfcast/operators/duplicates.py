sign_off_consolidation: shuffle by product once

Symptom: Each report was shuffled twice, by period to drop copies and by product to clean it, and the product totals again for each kind of section.
Evidence: 0.06 GB of feeds wrote and read 399 MB of shuffle: 190 to drop copies, 146 to clean and 58 for the report.
Fix: Partition by product once, for the fact table and for the report; catch-all codes and feeds full of copies are still folded first, and cleaned rows need no sort by region.
Effect: at 1 GB of input CPU 1369 -> 1350 s, shuffle 5.38 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.25 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 193 MB; at 6 GB of input CPU 5637 -> 5218 s, shuffle 31.74 -> 11.14 GB, spill 3.42 -> 0.00 GB, read 8.79 -> 12.61 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1320 -> 1273 s, shuffle 4.59 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.24 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,7 +1,7 @@
 """Periods that were reported more than once, and products that have more than one spelling.
 
-A catch-all product code can hold a large share of a feed. Everything here therefore starts with an
-aggregate, which folds such a key's copies within each input split before anything is shuffled.
+A catch-all product code can hold a large share of a feed. Everything here therefore takes its rows
+through an aggregate, which folds their copies within each input split before they are shuffled.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import checkpointed
+from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.functions.text import is_blank
 from shelfcast.operators.feeds import lacks_key
-from shelfcast.schemas import FIGURES, REPORT_KEY, REPORT_VALUES
+from shelfcast.schemas import FIGURES, REPORT_KEY, REPORT_VALUES, SERIES
+
+# Up to this many rows, a product is a small part of any task even if its copies are not folded.
+CROWDED_ROWS = 10_000
+_CROWDED_PER_TASK = 10
+# Above this mean, unfolded copies would weigh on the memory of the tasks that clean products.
+_ROWS_PER_PERIOD = 1.2
 
 
 def dedup_first(
@@ -40,6 +48,42 @@ def first_reports(
     return dedup_first(rows, REPORT_KEY, order, values, is_valid_key=~lacks_key())
 
 
+def first_reports_by_product(rows: DataFrame) -> DataFrame:
+    """`first_reports` of standard rows, partitioned by product, ready to be cleaned.
+
+    Most rows are shuffled just once. Only crowded products, which would swamp their task, are
+    folded in a shuffle of their own first, or all products if copies are common everywhere.
+    """
+    sizes = checkpointed(product_sizes(rows))
+    if _copies_are_common(sizes):
+        return first_reports(rows).repartition("sku")
+    sku, crowded = F.col("sku"), crowded_products(sizes)
+    folded = first_reports(rows.where(sku.isin(crowded))).withColumnRenamed("copies", "folded")
+    others = rows.where(~sku.isin("", *crowded)).select(*REPORT_KEY, "row_id", *REPORT_VALUES)
+    by_product = others.unionByName(folded, allowMissingColumns=True).repartition("sku")
+    kept = first_reports(by_product, values=(*REPORT_VALUES, "folded"))
+    return kept.withColumn("copies", F.coalesce("folded", "copies")).drop("folded")
+
+
+def product_sizes(rows: DataFrame) -> DataFrame:
+    """Each code's `feed_rows`, and a rough count of its `periods` that parses no date."""
+    # With the code in the hash, products with the same dates do not all err the same way.
+    periods = F.approx_count_distinct(F.xxhash64(*SERIES, "typed.date"), rsd=0.3)
+    by_code = rows.where(F.col("sku") != "").groupBy("sku")
+    return by_code.agg(F.count("*").alias("feed_rows"), periods.alias("periods"))
+
+
+def crowded_products(sizes: DataFrame) -> list[str]:
+    """The codes in `product_sizes` with over `CROWDED_ROWS` rows, such as catch-all ones.
+
+    The list holds the largest, ten per shuffle task at most. Any other has under a tenth of a
+    task's share of the rows.
+    """
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = sizes.where(F.col("feed_rows") > CROWDED_ROWS).orderBy(F.desc("feed_rows"), "sku")
+    return [row.sku for row in largest.take(_CROWDED_PER_TASK * tasks)]
+
+
 def conflicting_reports(rows: DataFrame) -> DataFrame:
     """The keys whose copies disagree on a figure, with what keep-first cleaning would retain."""
     versions = (
@@ -77,3 +121,9 @@ def spelling_variants(rows: DataFrame) -> DataFrame:
         F.first("sku").over(most_used).alias("usual_sku"),
         F.first("feed_rows").over(most_used).alias("usual_feed_rows"),
     ).where("sku != usual_sku")
+
+
+def _copies_are_common(sizes: DataFrame) -> bool:
+    ordinary = sizes.where(F.col("feed_rows") <= CROWDED_ROWS)
+    feed_rows, periods = ordinary.agg(sum_or_zero("feed_rows"), sum_or_zero("periods")).first()
+    return feed_rows > _ROWS_PER_PERIOD * periods

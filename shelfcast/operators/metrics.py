@@ -5,7 +5,7 @@ The windows count reports, not months, so gaps and four-weekly reports shift the
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import broadcast_if_small
@@ -24,10 +24,14 @@ def planning_metrics(
     reports: DataFrame,
     rates: Mapping[str, float] = USD_RATES,
     risk_labels: Sequence[str] = RISK_LABELS,
+    series: WindowSpec | None = None,
 ) -> DataFrame:
-    """Add every metric. Row-wise ones come last, so that they are not carried through a shuffle."""
+    """Add every metric. Row-wise ones come last, so that they are not carried through a shuffle.
+
+    Rows leave sorted as the window `series` needs them, which is `in_date_order` by default.
+    """
     windowed = reports.withColumns(
-        {"rolling_3m_avg": rolling_mean(), "_year_ago": units_before(12)}
+        {"rolling_3m_avg": rolling_mean(series=series), "_year_ago": units_before(12, series)}
     )
     growth = yoy_growth(F.col("units_sold"), F.col("_year_ago"))
     dated = windowed.withColumns({"yoy_growth_pct": growth, **calendar_parts(F.col("date"))})
@@ -45,15 +49,15 @@ def convert_currency(reports: DataFrame, rates: Mapping[str, float] = USD_RATES)
     )
 
 
-def rolling_mean(reports: int = ROLLING_REPORTS) -> Column:
+def rolling_mean(reports: int = ROLLING_REPORTS, series: WindowSpec | None = None) -> Column:
     """The mean known units of a report and those just before it, to one decimal."""
-    recent = in_date_order().rowsBetween(1 - reports, 0)
+    recent = (series or in_date_order()).rowsBetween(1 - reports, 0)
     return round_scaled(F.avg("units_sold").over(recent), 1)
 
 
-def units_before(reports: int) -> Column:
+def units_before(reports: int, series: WindowSpec | None = None) -> Column:
     """The series' units this many reports earlier."""
-    return F.lag("units_sold", reports).over(in_date_order())
+    return F.lag("units_sold", reports).over(series or in_date_order())
 
 
 def yoy_growth(units: Column, year_ago: Column) -> Column:

@@ -27,6 +27,14 @@ _SNAPSHOT_NAMES = {
     "inventory_coverage_months": "coverage_months",
 }
 
+_SIGN_OFF_GROUPS = """stack(5,
+    'total', NULL, NULL,
+    'region', region, NULL,
+    'category', category, NULL,
+    'risk', risk, NULL,
+    'top_product', sku, product_name
+) AS (section, label, name)"""
+
 
 def register_views(fact: DataFrame) -> None:
     """Offer the fact table and its three planning views to SQL in this session."""
@@ -124,7 +132,8 @@ def top_skus(fact: DataFrame, places: int = 5) -> DataFrame:
 def sign_off(fact: DataFrame, products: int = 5) -> DataFrame:
     """Control totals by `section`: the whole table, regions, categories, risk and top products.
 
-    The table is scanned once, into about a row per series, from which all sections are added up.
+    The table is scanned once, into about a row per series. One shuffle of those by product gives
+    each product's share of every group, so a group counts its products by counting its shares.
     """
     risk = F.when(F.col("date") == latest_date(fact), F.col("inventory_risk"))
     with_risk = fact.withColumn("risk", risk)
@@ -135,19 +144,28 @@ def sign_off(fact: DataFrame, products: int = 5) -> DataFrame:
         F.sum("units_sold").alias("total_units"),
         F.sum(to_cents(F.col("revenue_usd"))).alias("cents"),
     )
-    series = checkpointed(series)
     figures = {
         "row_count": sum_or_zero("row_count"),
-        "distinct_skus": F.count_distinct("sku"),
+        "distinct_skus": F.count("sku"),
         "first_date": F.min("first_date"),
         "last_date": F.max("last_date"),
         "total_units": F.sum("total_units"),
     }
     sums = [it.alias(name) for name, it in (figures | {"cents": F.sum("cents")}).items()]
+    shares = checkpointed(
+        series.repartition("sku")
+        .selectExpr("*", _SIGN_OFF_GROUPS)
+        .where("label IS NOT NULL OR section IN ('total', 'top_product')")
+        .groupBy("sku", "section", "label", F.col("name").alias("product_name"))
+        .agg(*sums)
+        .withColumn("distinct_skus", F.isnotnull("sku").cast("long"))
+    )
+
+    def shares_in(*sections: str) -> DataFrame:
+        return shares.where(F.col("section").isin(*sections))
 
-    total = series.agg(F.lit("total").alias("section"), F.lit(1).alias("place"), *sums)
-    labels = "stack(3, 'region', region, 'category', category, 'risk', risk) AS (section, label)"
-    groups = series.selectExpr("*", labels).where("label IS NOT NULL").groupBy("section", "label")
+    total = shares_in("total").agg(F.lit("total").alias("section"), F.lit(1).alias("place"), *sums)
+    groups = shares_in("region", "category", "risk").groupBy("section", "label")
     section = Window.partitionBy("section")
     at_risk = F.when(F.col("section") == "risk", F.col("row_count"))
     groups = groups.agg(*sums).withColumns(
@@ -156,10 +174,9 @@ def sign_off(fact: DataFrame, products: int = 5) -> DataFrame:
             "share_pct": F.rint(at_risk / F.sum("row_count").over(section) * 100).cast("int"),
         }
     )
-    by_product = series.groupBy(F.col("sku").alias("label"), "product_name").agg(*sums)
     dollars = to_dollars(F.col("cents"), digits=0)
     order = [dollars.desc_nulls_last(), F.asc("label"), F.asc_nulls_last("product_name")]
-    best = _leaders(by_product, order, products).withColumn("section", F.lit("top_product"))
+    best = _leaders(shares_in("top_product"), order, products)
 
     revenue = to_dollars(F.col("cents")).alias("total_revenue_usd")
     return (

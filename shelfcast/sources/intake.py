@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.cluster import checkpointed
-from shelfcast.operators.duplicates import first_reports
+from shelfcast.operators.duplicates import first_reports, first_reports_by_product
 from shelfcast.operators.feeds import Feeds, rejected_rows, union_sources
 from shelfcast.settings import FEEDS
 from shelfcast.sources import workbooks
@@ -25,7 +25,7 @@ class Intake:
 def from_feeds(feeds: Feeds) -> Intake:
     """Of repeated reports, the one with the lowest `row_id` counts."""
     rows = union_sources(feeds)
-    return Intake(first_reports(rows), {"quarantine": rejected_rows(rows)})
+    return Intake(first_reports_by_product(rows), {"quarantine": rejected_rows(rows)})
 
 
 def from_workbooks(files: DataFrame) -> Intake:

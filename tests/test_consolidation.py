@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.operators import audit, reports
+from shelfcast.operators import audit, duplicates, reports
 from shelfcast.operators.categories import repair_category
 from shelfcast.operators.duplicates import first_reports
-from shelfcast.operators.feeds import standardise
+from shelfcast.operators.feeds import standardise, union_sources
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.operators.imputation import impute
 from shelfcast.operators.metrics import planning_metrics
@@ -71,6 +71,39 @@ def test_the_first_report_wins_even_if_incomplete(spark):
     assert_same_rows(first_reports(kept).drop("copies"), kept.drop("copies"))
 
 
+@pytest.mark.parametrize("crowded_rows, crowded", [(0, 80), (5, 1), (1000, 0)])
+def test_crowded_or_not_the_same_reports_come_first(spark, monkeypatch, crowded_rows, crowded):
+    # The broken cells are made up for the test.
+    odd = [{"sku": None}, {"sku": " "}, {"date": "soon"}, {"sku": "B", "date": None}]
+    odd += [{"product_name": None, "units_sold": None}, {"sku": " A"}, {"sku": "B", "category": ""}]
+    raw = [feed_row(US, n, **cells) for n, cells in enumerate(odd)] * 2
+    raw += [feed_row(US, 100 + n, sku=f"P{n % 190}", units_sold=str(n)) for n in range(200)]
+    rows = union_sources({US: frame(spark, "feed_us", raw), EU: frame(spark, "feed_eu", [])})
+    monkeypatch.setattr(duplicates, "CROWDED_ROWS", crowded_rows)
+    assert len(duplicates.crowded_products(duplicates.product_sizes(rows))) == crowded
+    assert_same_rows(duplicates.first_reports_by_product(rows), first_reports(rows))
+    assert duplicates.first_reports_by_product(rows.where("region = 'Europe'")).isEmpty()
+
+
+def test_a_sign_off_counts_a_product_once_per_group_whatever_its_names(spark):
+    fact = spark.sql("""
+        SELECT *, date '2023-01-01' AS date, 1L AS units_sold, 1D AS revenue_usd FROM VALUES
+            ('A', 'USA', 'Tarp', 'Tarps', 'Healthy'), ('A', 'USA', 'Tarp', 'Tarps', 'Healthy'),
+            ('A', 'USA', NULL, NULL, 'Healthy'), (NULL, NULL, NULL, 'Tarps', NULL)
+        AS fact(sku, region, product_name, category, inventory_risk)""")
+    shown = ("section", "label", "product_name", "row_count", "distinct_skus")
+    assert values(reports.sign_off(fact), *shown, by=["section", "place"]) == [
+        ("category", "Tarps", None, 3, 1),
+        ("region", "USA", None, 3, 1),
+        ("risk", "Healthy", None, 3, 1),
+        ("top_product", "A", "Tarp", 2, 1),
+        ("top_product", None, None, 1, 0),
+        ("top_product", "A", None, 1, 1),
+        ("total", None, None, 4, 1),
+    ]
+    assert values(reports.sign_off(fact.limit(0)), *shown, by=[]) == [("total", None, None, 0, 0)]
+
+
 def test_only_bad_categories_are_outvoted(history):
     reported = {"A": ["Towels", "Camp", "TBC", "tbc"], "B": ["TBC", None]}
     rows = [

@@ -3,18 +3,24 @@
 import random
 import re
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import cluster
+from shelfcast.operators import duplicates
 from shelfcast.operators.consolidation import consolidate
+from shelfcast.operators.feeds import union_sources
 from shelfcast.operators.forecasting import forecast_demand
 from shelfcast.operators.positions import attach_terms
 from shelfcast.operators.replenishment import replenishment_plan
+from shelfcast.operators.reports import sign_off
 from shelfcast.operators.scaling import matching, numbered, ranked
 from shelfcast.plans import cleaning, forecasting, history, refresh, reports
+from shelfcast.plans.consolidation import consolidate_sales
 from shelfcast.settings import US
+from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_demand, read_feeds
 from tests.support import assert_same_rows, feed_row, frame, records, series, session_settings
 
@@ -26,6 +32,37 @@ def test_consolidation_folds_copies_before_its_two_shuffles(spark, small_data, p
     assert not re.search("Python|Arrow|Join|SinglePartition", plan)
 
 
+def test_the_stored_fact_takes_one_shuffle_and_no_sort_by_region(spark, small_data, plan_of):
+    with mock.patch.object(Store, "_write", autospec=True, side_effect=Store._write) as write:
+        consolidate_sales(spark, small_data)
+    (fact,) = (it.args[2] for it in write.call_args_list if it.args[1] == "sales_planning")
+    plan = plan_of(fact.sortWithinPartitions("region"))
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == plan.count("Sort [") == 3
+
+
+def test_only_a_catch_all_code_is_folded_before_the_shuffle_by_product(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(duplicates, "CROWDED_ROWS", 20)
+    raw = [feed_row(US, n, sku=[" MISC", None, "", f"P{n}"][n % 4]) for n in range(200)]
+    rows = union_sources({US: frame(spark, "feed_us", raw)})
+    assert duplicates.crowded_products(duplicates.product_sizes(rows)) == ["MISC"]
+    plan = re.sub(r"#\d+", "", plan_of(duplicates.first_reports_by_product(rows)))
+    by_product, by_period = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert by_product == "sku" and "date" in by_period and "Union" in plan
+    assert plan.rindex("partial_min_by") > plan.rindex("Exchange")
+
+
+def test_a_feed_full_of_copies_is_folded_before_any_shuffle(spark, plan_of):
+    raw = [feed_row(US, n, sku=f"P{n % 50}") for n in range(100)]
+    rows = union_sources({US: frame(spark, "feed_us", raw)})
+    plan = plan_of(duplicates.first_reports_by_product(rows))
+    assert plan.index("partial_min_by") > plan.rindex("Exchange")
+
+
+def test_the_sections_of_a_sign_off_shuffle_no_products(spark, small_data, plan_of):
+    plan = plan_of(sign_off(consolidate(read_feeds(spark, small_data))))
+    assert not re.search(r"Exchange hashpartitioning\(.*(sku|product_name)", plan)
+
+
 def test_cleaning_takes_one_pass_per_kind_of_window(spark, plan_of):
     feeds = {US: frame(spark, "feed_us", [feed_row(US, 1)])}
     assert plan_of(consolidate(feeds)).count("Window [") == 4
