@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import side_by_side
+from shelfcast.cluster import checkpointed, side_by_side
 from shelfcast.functions.text import is_bad_label
 from shelfcast.operators.duplicates import first_reports
 from shelfcast.operators.feeds import ORIGIN, lacks_key, rejected_rows, union_sources
@@ -60,6 +60,8 @@ def stream_delivery_quality(
 
 
 def _ingest(store: Store, batch: DataFrame) -> None:
+    # This fills the batch's cache. Two writes that both found it empty would each read the files.
+    rejected = checkpointed(rejected_rows(batch))
     arrived = first_reports(batch).select("region", "row_id", *MAPPED_CELLS, "currency")
     stored = store.read_matching("first_reports", batch, REPORT_KEY)
     rivals = stored.selectExpr(*REPORT_KEY, "row_id AS stored_row_id")
@@ -69,7 +71,7 @@ def _ingest(store: Store, batch: DataFrame) -> None:
     side_by_side(
         store.spark,
         lambda: store.upsert("first_reports", winners.select(arrived.columns), REPORT_KEY),
-        lambda: store.upsert("quarantine", rejected_rows(batch), ["region", "row_id"]),
+        lambda: store.upsert("quarantine", rejected, ["region", "row_id"]),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.plans.shared_sql import KEPT_REPORTS
+from shelfcast.settings import US
 from shelfcast.sources.store import Store
 from shelfcast.streaming import feeds, feeds_sql, monitors, monitors_sql
 from shelfcast.streaming.runner import Pace
@@ -17,6 +18,7 @@ from tests.support import (
     SCHEMAS,
     assert_same_rows,
     day,
+    feed_row,
     forecast_rows,
     month,
     report,
@@ -99,6 +101,35 @@ def test_every_batch_is_read_once(spark, tmp_path, monkeypatch, job):
     assert [progress["numInputRows"] for progress in queries[0].recentProgress] == [100, 100]
 
 
+def test_a_batch_is_cached_before_its_two_writes_start(spark, tmp_path, monkeypatch):
+    inbox = write_tables(tmp_path / "inbox", feed_au=[], feed_eu=[], feed_us=[feed_row(US, 1)])
+    write_both, newly_cached = feeds.side_by_side, []
+
+    def cached_ids():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def note_and_write(*arguments):
+        newly_cached.append(len(cached_ids() - before))
+        write_both(*arguments)
+
+    before = cached_ids()
+    monkeypatch.setattr(feeds, "side_by_side", note_and_write)
+    assert feeds.stream_feed_ingest(spark, inbox).count() == 1
+    assert newly_cached == [1]
+
+
+def test_keyless_repeated_and_no_rows_are_ingested(spark, tmp_path, output):
+    # The broken cells are made up for the test.
+    first = [feed_row(US, 1, sku=None), feed_row(US, 5)] * 2
+    second = [feed_row(US, 2, sku="", date="soon"), feed_row(US, 3, product_name=None)]
+    for batch in (first, second, []):
+        inbox = write_tables(tmp_path / "inbox", feed_au=[], feed_eu=[], feed_us=batch)
+        reports = feeds.stream_feed_ingest(spark, inbox, output)
+    assert values(reports, "row_id", "product_name") == [(3, None)]
+    quarantined = values(Store(spark, output).read("quarantine"), "row_id", "reason", by=["row_id"])
+    assert quarantined == [(1, "no sku"), (1, "no sku"), (2, "no sku and no valid date")]
+
+
 def test_an_alert_opens_and_clears_as_reports_arrive(spark, tmp_path, output):
     def alerts_after(*reports):
         inbox = write_tables(tmp_path / "inbox", demand_history=reports)
